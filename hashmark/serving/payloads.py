@@ -1,0 +1,169 @@
+"""The JSON bodies of scoring requests. A body holds feature rows in one of three layouts::
+
+    split   {"columns": [names], "data": [[values], ...]}
+    named   {"inputs": {name: [values], ...}}
+    plain   {"inputs": [[values], ...]}          the features by position
+
+Names are the features in upper case, in any order; other names and keys are ignored. If a body has
+``inputs``, that decides its layout.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hashmark.functions.columns import evaluate_once
+from hashmark.functions.features import feature_array, is_finite
+from hashmark.functions.json_values import json_number, parse_object
+from hashmark.operators.running import number_rows
+
+SPLIT, NAMED, PLAIN = LAYOUTS = ("split", "named", "plain")
+BATCH_SIZE = 100
+LISTS = "array<array<variant>>"
+
+
+def parse_payloads(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add each ``payload``'s ``layout``, and either its ``feature_rows`` or its ``problem``.
+
+    The problem is the first of these that applies: ``unreadable`` (no JSON object in a known layout),
+    ``bad_columns`` (a feature is absent or repeated), ``ragged`` (lists of the wrong length),
+    ``no_rows``, ``bad_value`` (a feature value is no finite number). A request fails whole.
+    """
+    wanted = F.lit([name.upper() for name in features])
+    names, lists, positions, rows = map(F.col, ("_names", "_lists", "_positions", "_rows"))
+    by_feature = F.col("layout") == NAMED
+
+    # A named body has a list per feature; the other layouts have a list per row.
+    first_list = F.try_element_at(lists, F.get(positions, 0))
+    ragged = F.when(
+        by_feature,
+        F.exists(positions, lambda p: ~_has_size(F.element_at(lists, p), F.array_size(first_list))),
+    ).otherwise(F.exists(lists, lambda row: ~_has_size(row, F.array_size(names))))
+    shape_problem = (
+        F.when(F.col("layout").isNull(), "unreadable")
+        .when(F.array_min(positions) == 0, "bad_columns")
+        .when(F.array_size(F.filter(names, lambda n: F.array_contains(wanted, n))) > len(features), "bad_columns")
+        .when(ragged, "ragged")
+    )
+    values = F.when(
+        by_feature,
+        F.transform(
+            first_list, lambda _, i: F.transform(positions, lambda p: json_number(lists[p - 1][i]))
+        ),
+    ).otherwise(F.transform(lists, lambda row: F.transform(positions, lambda p: json_number(row[p - 1]))))
+    problem = (
+        F.when(F.col("_shape_problem").isNotNull(), F.col("_shape_problem"))
+        .when(F.array_size(rows) == 0, "no_rows")
+        .when(F.exists(rows, lambda row: F.exists(row, lambda x: ~is_finite(x))), "bad_value")
+    )
+    return (
+        _unpack(requests, wanted)
+        .withColumn("_positions", F.transform(wanted, lambda n: F.array_position(names, n).cast("int")))
+        .withColumn("_shape_problem", shape_problem)
+        .withColumn("_rows", F.when(F.col("_shape_problem").isNull(), values))
+        .withColumn("problem", problem)
+        .select(
+            *requests.columns,
+            evaluate_once(
+                layout=F.col("layout"),
+                problem=F.col("problem"),
+                feature_rows=F.when(F.col("problem").isNull(), rows),
+            ),
+        )
+    )
+
+
+def _unpack(requests: DataFrame, wanted: Column) -> DataFrame:
+    """Add the ``layout``, and the body's ``_names`` and ``_lists`` whatever the layout is."""
+    payload, body = F.col("payload"), F.col("_body")
+    named, layout = F.col("_named"), F.col("layout")
+    # A variant cannot hold an object with a repeated key, but a map can; only such bodies parse twice.
+    with_repeats = F.when(
+        payload.contains("inputs"), parse_object(payload, {"inputs": "map<string, variant>"}).inputs
+    )
+    return (
+        requests.withColumn(
+            "_body", parse_object(payload, dict.fromkeys(("columns", "data", "inputs"), "variant"))
+        )
+        .withColumns(
+            {
+                "_named": F.when(body.inputs.isNull(), with_repeats).otherwise(
+                    body.inputs.try_cast("map<string, variant>")
+                ),
+                "_columns": body.columns.try_cast("array<string>"),
+                "_by_row": F.coalesce(body.inputs, body.data).try_cast(LISTS),
+            }
+        )
+        .withColumn(
+            "layout",
+            F.when(named.isNotNull(), NAMED)
+            .when(F.col("_by_row").isNull(), None)
+            .when(body.inputs.isNotNull(), PLAIN)
+            .when(F.col("_columns").isNotNull(), SPLIT),
+        )
+        .withColumns(
+            {
+                "_names": F.when(layout == NAMED, F.map_keys(named))
+                .when(layout == SPLIT, F.col("_columns"))
+                .otherwise(wanted),
+                "_lists": F.when(layout == NAMED, F.map_values(named).try_cast(LISTS)).otherwise(
+                    F.col("_by_row")
+                ),
+            }
+        )
+    )
+
+
+def _has_size(values: Column, size: Column) -> Column:
+    return F.coalesce(F.array_size(values) == size, F.lit(False))
+
+
+def decode_rows(parsed: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per feature row of the valid payloads, with its ``row_pos`` from 0."""
+    return parsed.select(*keep, F.posexplode("feature_rows").alias("row_pos", "_row")).select(
+        *keep, "row_pos", *(F.col("_row")[i].alias(name) for i, name in enumerate(features))
+    )
+
+
+def assign_batches(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], size: int = BATCH_SIZE
+) -> DataFrame:
+    """Cut each group, in ``order``, into batches: add ``batch_no`` and ``row_pos``, both from 0."""
+    return (
+        number_rows(rows, order, by, "_number")
+        .withColumn("batch_no", F.expr(f"int((_number - 1) div {size})"))
+        .withColumn("row_pos", F.expr(f"int((_number - 1) % {size})"))
+        .drop("_number")
+    )
+
+
+def encode_batches(
+    batched: DataFrame, by: Sequence[str], features: Sequence[str], layouts: Sequence[str] = LAYOUTS
+) -> DataFrame:
+    """One ``payload`` per batch of ``assign_batches`` and ``layout``. Decoding it loses no digit."""
+    positioned = F.struct("row_pos", feature_array(features).alias("values"))
+    batches = batched.groupBy(*by, "batch_no").agg(
+        F.sort_array(F.collect_list(positioned)).getField("values").alias("_rows")
+    )
+    rows, names = F.col("_rows"), [name.upper() for name in features]
+    bodies = {
+        SPLIT: F.struct(F.lit(names).alias("columns"), rows.alias("data")),
+        NAMED: F.struct(
+            F.struct(*(_nth_of_each(rows, i).alias(n) for i, n in enumerate(names))).alias("inputs")
+        ),
+        PLAIN: F.struct(rows.alias("inputs")),
+    }
+    encoded = (
+        F.struct(
+            F.lit(layout).alias("layout"),
+            F.array_size(rows).alias("n_rows"),
+            F.to_json(bodies[layout]).alias("payload"),
+        )
+        for layout in layouts
+    )
+    return batches.select(*by, "batch_no", F.inline(F.array(*encoded)))
+
+
+def _nth_of_each(rows: Column, index: int) -> Column:
+    return F.transform(rows, lambda row: row[index])
