@@ -24,12 +24,3 @@ def ddl(columns: Mapping[str, str]) -> str:
 def count_where(condition: Column, amount: Column) -> Column:
     """Aggregate: the sum of ``amount`` over the rows that meet ``condition``, 0 if there is none."""
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
-
-
-def evaluate_once(**values: Column) -> Column:
-    """Select the named values in a way that makes Spark compute each of them once per row.
-
-    The optimizer copies an expression into every filter that reads its column, which multiplies the
-    cost of parsing. It cannot push a filter through a generator, so the values pass through one.
-    """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))

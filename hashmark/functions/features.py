@@ -1,37 +1,39 @@
 """Expressions that turn table columns into model inputs."""
 
-import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hashmark.functions.columns import quoted
+
 
 def binary_label(outcome: Column, positive: str) -> Column:
     """1 where ``outcome`` is exactly ``positive``, else 0. Never null."""
     return F.when(outcome == positive, 1).otherwise(0)
 
 
-def is_finite(value: Column) -> Column:
-    """False for null, NaN and the infinities.
-
-    Spark orders NaN above infinity, so two plain comparisons do, and they reach a Parquet scan.
-    """
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+def is_finite(name: str) -> Column:
+    """False where the column is null, NaN or infinite."""
+    return F.expr(_finite(name))
 
 
 def all_usable(features: Sequence[str]) -> Column:
     """Whether every feature is finite."""
-    return reduce(operator.and_, (is_finite(F.col(name)) for name in features))
+    return F.expr(" AND ".join(map(_finite, features)))
 
 
 def first_unusable(features: Sequence[str]) -> Column:
     """The name of the first feature that is not finite, or null."""
-    return F.coalesce(*(F.when(~is_finite(F.col(name)), name) for name in features))
+    return F.coalesce(*(F.when(~is_finite(name), name) for name in features))
 
 
 def feature_array(features: Sequence[str]) -> Column:
     """The features as an array of doubles, in the given order."""
-    return F.array(*(F.col(name).cast("double") for name in features))
+    return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in features) + ")")
+
+
+def _finite(name: str) -> str:
+    # Spark orders NaN above infinity, so plain comparisons do, and they reach a Parquet scan.
+    x = quoted(name)
+    return f"({x} IS NOT NULL AND {x} > double('-inf') AND {x} < double('inf'))"

@@ -1,39 +1,37 @@
-"""Strict JSON parsing. Values stay variants, so ``"3"`` and ``true`` never pass for numbers."""
+"""Strict JSON parsing, as pieces of SQL text that callers can nest inside lambdas."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from hashmark.functions.columns import ddl
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
+OPTIONS = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'failed')"""
 
-def parse_object(text: Column, keys: Mapping[str, str]) -> Column:
-    """The given keys of a JSON object as a struct, or null if ``text`` is anything else.
 
-    Spark ignores whatever follows a complete value. Parsing the text as the first of two list
-    elements makes trailing text an error.
-    """
-    pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{ddl(keys)}>>", STRICT
-    )
-    return F.get(F.transform(F.array(pair), _first_of_pair), 0)
+def let(name: str, value: str, expression: str) -> str:
+    """``expression``, in which ``name`` stands for ``value`` computed once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
 
 
-def _first_of_pair(pair: Column) -> Column:
-    return F.when((F.array_size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
+def parse_object(text: str, keys: Mapping[str, str]) -> str:
+    """The given keys of a JSON object as a struct; null for other text, or if a value has another type.
 
-
-def json_number(value: Column) -> Column:
-    """A variant as a double, or null unless it is a JSON number."""
-    kind = F.substring(F.schema_of_variant(value), 1, 6)
-    return F.when(kind.isin("BIGINT", "DOUBLE", "DECIMA"), value.try_cast("double"))
+    Spark ignores whatever follows a complete value, and keeps what it could read of a faulty one.
+    Parsing the text as the first of a pair, in a record that notes failures, rules out both.
+    """
+    schema = f"pair array<struct<{ddl(keys)}>>, failed string"
+    record = f"""from_json('{{"pair":[' || {text} || ',null]}}', '{schema}', {OPTIONS})"""
+    whole = "r.failed IS NULL AND array_size(r.pair) = 2 AND r.pair[1] IS NULL"
+    return let("r", record, f"if({whole}, r.pair[0], NULL)")
 
 
-def json_value(value: Column, sql_type: str) -> Column:
-    """A variant as ``sql_type``; numeric types take only JSON numbers of their own kind."""
+def json_value(variant: str, sql_type: str) -> str:
+    """A variant as ``sql_type``. Unlike a cast, this takes neither ``"3"`` nor ``true`` for a number."""
+    value, kind = f"try_cast({variant} AS {sql_type})", f"schema_of_variant({variant})"
     if sql_type in ("int", "bigint"):
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(sql_type))
-    return json_number(value) if sql_type == "double" else value.try_cast(sql_type)
+        return f"if({kind} = 'BIGINT', {value}, NULL)"
+    if sql_type == "double":
+        return f"if({kind} LIKE ANY ('BIGINT', 'DOUBLE', 'DECIMAL%'), {value}, NULL)"
+    return value

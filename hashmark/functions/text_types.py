@@ -26,23 +26,36 @@ def parse_text(text: Column, sql_type: str) -> Column:
     """``text`` as a value of ``sql_type``, or null where it is not written as one."""
     if sql_type == "string":
         return text
-    return F.when(text.rlike(rf"\A{SPELLINGS[sql_type]}\z"), text.try_cast(sql_type))
+    return F.when(_is_spelled_as(text, sql_type), text.try_cast(sql_type))
 
 
 def narrowest_type_bit(text: Column) -> Column:
-    """The bit of the first type that ``text`` fits; 0 for null. Combine them with ``bit_or``."""
-    integer = parse_text(text, "bigint")
-    bit = F.when(text.isNull(), 0).when(
-        integer.isNotNull(),
-        F.when(text.try_cast("bigint").between(*INT_RANGE), TYPE_BITS["int"]).otherwise(
-            TYPE_BITS["bigint"]
-        ),
+    """The bit of the first type that ``text`` fits; 0 for null. Combine them with ``bit_or``.
+
+    Patterns are the slow part, so words are told by their first character and integers match once.
+    """
+    is_word = (text < "-") | (text >= ":")
+    is_boolean = (F.octet_length(text) <= 5) & F.lower(text).isin("true", "false")
+    number = text.try_cast("bigint")
+    integer_bit = (
+        F.when((F.octet_length(text) < 10) | number.between(*INT_RANGE), TYPE_BITS["int"])
+        .when(number.isNotNull(), TYPE_BITS["bigint"])
+        .otherwise(TYPE_BITS["double"])
+    )
+    bit = (
+        F.when(text.isNull(), 0)
+        .when(is_word, F.when(is_boolean, TYPE_BITS["boolean"]).otherwise(TYPE_BITS["string"]))
+        .when(_is_spelled_as(text, "bigint"), integer_bit)
     )
-    for sql_type in ("double", "boolean", "date", "timestamp_ntz"):
+    for sql_type in ("double", "date", "timestamp_ntz"):
         bit = bit.when(parse_text(text, sql_type).isNotNull(), TYPE_BITS[sql_type])
     return bit.otherwise(TYPE_BITS["string"])
 
 
+def _is_spelled_as(text: Column, sql_type: str) -> Column:
+    return text.rlike(rf"\A{SPELLINGS[sql_type]}\z")
+
+
 def common_type(bits: int | None) -> str:
     """The type that holds all of a column's values, given the union of their type bits."""
     seen = [name for name, bit in TYPE_BITS.items() if bit & (bits or 0)]

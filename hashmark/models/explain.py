@@ -92,7 +92,8 @@ def _nodes_with_paths(runs: DataFrame) -> DataFrame:
 
 def decision_paths(scorer: Scorer, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per usable row and split that it passes, with how far the split moves its prediction."""
-    walked, path = descend(scorer.prepare(rows), max(scorer.depth, 1))
+    walked, levels = descend(scorer.prepare(rows), max(scorer.depth, 1))
+    path, leaf = [F.col(level) for level in levels], F.coalesce(*reversed(levels))
     names = F.lit(list(scorer.features))
 
     def split(step_no: int, node: Column, child: Column) -> Column:
@@ -105,9 +106,11 @@ def decision_paths(scorer: Scorer, rows: DataFrame, keep: Sequence[str]) -> Data
             value.alias("feature_value"),
             (value <= node.threshold).alias("went_left"),
             (child.prediction - node.prediction).alias("prediction_change"),
-            path[-1].prediction.alias("prediction"),
-            (child.id != node.id).alias("_moved"),
+            leaf.prediction.alias("prediction"),
+            child.isNotNull().alias("_moved"),
         )
 
     splits = [split(number, *pair) for number, pair in enumerate(pairwise(path), start=1)]
-    return walked.select(*keep, F.inline(F.array(*splits))).where("_moved").drop("_moved")
+    # For an inner generator the optimizer would infer a filter, and push it down through all levels.
+    listed = walked.select(*keep, F.array(*splits).alias("_splits")).select(*keep, F.inline_outer("_splits"))
+    return listed.where("_moved").drop("_moved")

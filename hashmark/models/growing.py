@@ -4,25 +4,26 @@ MLlib fits one tree per call, with thresholds drawn from a sample. This module i
 something else: many trees from the same passes over the data (folds, seasons, divisions), or one tree
 that tries every threshold and comes out the same on every run.
 
-Each level is one aggregation: send the samples down the trees so far, count them per node, feature and
-value, and take running totals. Only the best few candidates of each node are collected. The trees
+Each pass is one aggregation: send the samples down the trees so far, count them per leaf, feature and
+value, and take running totals. Only the best few candidates of each leaf are collected. The trees
 themselves are held in memory, which suits up to some thousands of them.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from hashmark.functions.features import feature_array
 from hashmark.models.pipeline import TreeSpec
 from hashmark.models.scoring import LEAF_ID, LEAF_PREDICTION, VALUES, Forest
 from hashmark.models.tree import ROOT_ID, Node, Tally, Tree, error_drop
 from hashmark.operators.running import SLICE, running_totals, windowed_totals
-from hashmark.session import checkpointed
+from hashmark.session import stored
 
 TREE_NO = "tree_no"
 AMOUNTS = ("n", "wins")
@@ -52,92 +53,152 @@ class Split:
 def weighted_samples(rows: DataFrame, spec: TreeSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Merge usable rows that agree in ``keep`` and the features into ``n`` rows with ``wins`` 1s.
 
-    The result is checkpointed, so all later passes read it instead of the table.
+    The result is stored, so all later passes read it instead of the table. Without ``keep``, all
+    samples belong to tree 0.
     """
-    samples = rows.groupBy(*keep, *spec.features).agg(
-        F.count("*").alias("n"), F.sum(spec.label).alias("wins")
-    )
-    # A pass does much more work per byte than adaptive execution assumes when it merges partitions.
-    spark = rows.sparkSession
-    samples = checkpointed(samples)
-    if samples.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism // 2:
-        samples = checkpointed(samples.repartition(spark.sparkContext.defaultParallelism))
-    return samples
+    groups = rows.groupBy(*(keep or [F.lit(0).alias(TREE_NO)]), *spec.features)
+    return stored(groups.agg(F.count("*").alias("n"), F.sum(spec.label).alias("wins")))
 
 
 def grow_trees(samples: DataFrame, spec: TreeSpec) -> dict[int, Tree]:
-    """Grow one tree per value of ``TREE_NO`` in ``weighted_samples``.
-
-    Every tree cuts each feature into at most ``spec.max_bins`` equally filled bins of its own samples,
-    so no tree is influenced by the samples of another.
-    """
-    return _grow(samples, spec, _bin_cuts(samples, spec))
+    """Grow one binned tree per value of ``TREE_NO`` in ``weighted_samples``."""
+    return Grower.binned(samples, spec).grow()
 
 
 def grow_exact_tree(samples: DataFrame, spec: TreeSpec) -> Tree | None:
     """Grow the tree that tries the midpoint of every two neighbouring values; None without rows."""
-    return _grow(samples.withColumn(TREE_NO, F.lit(0)), spec, None).get(0)
+    return Grower(samples, spec).grow().get(0)
 
 
 def best_splits(rows: DataFrame, spec: TreeSpec) -> list[Split]:
     """The best single split of each feature that has two or more values among the usable rows."""
     samples = rows.withColumns({"n": F.lit(1), "wins": F.col(spec.label)})
-    counts = _value_counts(samples, spec.features, [])
-    ranked = running_totals(counts, ["feature"], "value", AMOUNTS)
+    ranked = running_totals(_value_counts(samples, spec, []), ["feature"], "value", AMOUNTS)
     by_feature = defaultdict(list)
     for row in _shortlist(ranked, ["feature", SLICE]).collect():
         by_feature[row.feature].append(_split(row, _midpoint(row.previous, row.value)))
     return [_best(splits) for splits in by_feature.values()]
 
 
-def _grow(
-    samples: DataFrame, spec: TreeSpec, cuts: Mapping[int, list[float]] | None
-) -> dict[int, Tree]:
-    roots = samples.groupBy(TREE_NO).sum(*AMOUNTS).collect()
-    trees = {number: Tree([_leaf(ROOT_ID, Tally(*tally))]) for number, *tally in roots}
-    for level in range(spec.max_depth):
-        if not any(tree.depth == level for tree in trees.values()):
-            break
+class Grower:
+    """The trees of all values of ``TREE_NO``, as far as they have grown.
+
+    The children of node i are 2i + 1 and 2i + 2, so an id tells a node's level. With ``cuts``, only
+    those thresholds are tried; without, all are.
+    """
+
+    def __init__(
+        self, samples: DataFrame, spec: TreeSpec, cuts: Mapping[int, list[float]] | None = None
+    ):
+        self.samples = samples.withColumn(VALUES, feature_array(spec.features))
+        self.spec = spec
+        self.cuts = cuts
+        self.features = list(spec.features)
+        roots = samples.groupBy(TREE_NO).sum(*AMOUNTS).collect()
+        self.trees = {number: Tree([_leaf(ROOT_ID, Tally(*tally))]) for number, *tally in roots}
+
+    @classmethod
+    def binned(cls, samples: DataFrame, spec: TreeSpec) -> "Grower":
+        """Every tree cuts each feature into at most ``spec.max_bins`` equally filled bins.
+
+        It takes them from its own samples, so no tree is influenced by the samples of another.
+        """
+        return cls(samples, spec, _bin_cuts(samples, spec))
+
+    def grow(self, leaves: Collection[tuple[int, int]] | None = None) -> dict[int, Tree]:
+        """Split the leaves, given by tree and id, and then their children, for as long as that helps."""
+        if leaves is None:
+            leaves = [(n, leaf.id) for n, tree in self.trees.items() for leaf in tree.leaves]
+        while leaves := {leaf for leaf in leaves if self._can_split(*leaf)}:
+            splits = self._best_splits(leaves)
+            leaves = [
+                (number, child)
+                for (number, node_id), split in splits.items()
+                if split.error_drop > 0
+                for child in self._apply(self.trees[number], node_id, split)
+            ]
+        return self.trees
+
+    def drop_feature(self, name: str) -> dict[int, Tree]:
+        """The trees as they would have grown without this feature.
+
+        A split on another feature is still the best of its node, so only the subtrees that begin with
+        this one are grown again.
+        """
+        self.features = [feature for feature in self.features if feature != name]
+        reopened = []
+        for number, tree in self.trees.items():
+            self.trees[number] = cut_back = tree.cut_at(lambda _, node: node.feature == name)
+            reopened += [(number, n.id) for n in cut_back.leaves if not tree.nodes[n.id].is_leaf]
+        return self.grow(reopened)
+
+    def _can_split(self, number: int, node_id: int) -> bool:
+        node = self.trees[number].nodes[node_id]
+        return node_id < 2**self.spec.max_depth - 1 and 0 < node.prediction < 1
+
+    def _best_splits(self, leaves: Collection[tuple[int, int]]) -> dict[tuple[int, int], Split]:
+        leaf = [TREE_NO, LEAF_ID]
+        values = self._values_in(leaves)
+        if self.cuts is None:
+            counts = self._of_features(_sum_amounts(values, leaf))
+            ranked = running_totals(counts, [*leaf, "feature"], "value", AMOUNTS)
+            shortlist = _shortlist(ranked, [*leaf, "feature", SLICE])
+        else:
+            counts = self._of_features(_sum_amounts(_to_bins(values, _cut_slots(self.spec)), leaf))
+            # A leaf has at most one row per feature and bin, so one task can take all of them.
+            ranked = windowed_totals(counts.repartition(*leaf), [*leaf, "feature"], "value", AMOUNTS)
+            shortlist = _shortlist(ranked, leaf)
+
         candidates = defaultdict(list)
-        for row in _level_candidates(samples, spec, trees, level, cuts).collect():
-            if cuts is None:
+        for row in shortlist.collect():
+            if self.cuts is None:
                 threshold = _midpoint(row.previous, row.value)
             else:
-                threshold = cuts[row[TREE_NO]][row.previous]
+                threshold = self.cuts[row[TREE_NO]][row.previous]
             candidates[row[TREE_NO], row[LEAF_ID]].append(_split(row, threshold))
-        for (number, node_id), splits in candidates.items():
-            best = _best(splits)
-            if best.error_drop > 0:
-                _apply(trees[number], node_id, best, spec.features)
-    return trees
-
-
-def _level_candidates(
-    samples: DataFrame,
-    spec: TreeSpec,
-    trees: Mapping[int, Tree],
-    level: int,
-    cuts: Mapping[int, list[float]] | None,
-) -> DataFrame:
-    """The shortlisted splits of every node at ``level`` whose samples differ in their label."""
-    arrays = {} if cuts is None else {"_cuts": cuts}
-    forest = Forest.of(samples.sparkSession, trees, TREE_NO, spec.features, **arrays)
-    is_open = f"{LEAF_ID} >= {2**level - 1} AND {LEAF_PREDICTION} > 0 AND {LEAF_PREDICTION} < 1"
-    values = forest.find_leaves(forest.prepare(samples)).selectExpr(
-        "*", f"posexplode(if({is_open}, {VALUES}, NULL)) AS (feature, value)"
-    )
-    node = [TREE_NO, LEAF_ID]
-    if cuts is None:
-        counts = _sum_amounts(values, node)
-        ranked = running_totals(counts, [*node, "feature"], "value", AMOUNTS)
-        return _shortlist(ranked, [*node, "feature", SLICE])
-    # A node has at most one row per feature and bin, so one task can take all of them.
-    counts = _sum_amounts(_to_bins(values, _cut_slots(spec)), node).repartition(*node)
-    return _shortlist(windowed_totals(counts, [*node, "feature"], "value", AMOUNTS), node)
+        return {leaf: _best(splits) for leaf, splits in candidates.items()}
+
+    def _values_in(self, leaves: Collection[tuple[int, int]]) -> DataFrame:
+        """One row per ``feature`` and ``value`` of the samples in these leaves.
+
+        The trees are sent with a prediction of 1 in those leaves and 0 elsewhere. Only that data
+        changes from pass to pass, so Spark reuses the code that it compiled for the first.
+        """
+        marked = {
+            number: Tree(
+                replace(node, prediction=float((number, node.id) in leaves))
+                for node in tree.nodes.values()
+            )
+            for number, tree in self.trees.items()
+        }
+        arrays = {} if self.cuts is None else {"_cuts": self.cuts}
+        forest = Forest.of(self.samples.sparkSession, marked, TREE_NO, self.spec.features, **arrays)
+        forest = replace(forest, depth=self.spec.max_depth - 1)
+        return forest.find_leaves(forest.attach(self.samples)).selectExpr(
+            "*", f"posexplode(if({LEAF_PREDICTION} = 1, {VALUES}, NULL)) AS (feature, value)"
+        )
+
+    def _of_features(self, counts: DataFrame) -> DataFrame:
+        if len(self.features) == len(self.spec.features):
+            return counts
+        return counts.where(F.col("feature").isin([self.spec.features.index(f) for f in self.features]))
+
+    def _apply(self, tree: Tree, node_id: int, split: Split) -> tuple[int, int]:
+        left, right = _leaf(2 * node_id + 1, split.left), _leaf(2 * node_id + 2, split.right)
+        parent = replace(
+            tree.nodes[node_id],
+            feature=self.spec.features[split.feature],
+            threshold=split.threshold,
+            left_id=left.id,
+            right_id=right.id,
+            gain=split.gain,
+        )
+        tree.nodes.update({node.id: node for node in (parent, left, right)})
+        return left.id, right.id
 
 
 def _shortlist(ranked: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Of the splits below each value, those that may be the best ``within`` their group.
+    """Of the splits just below each value, those that may be the best ``within`` their group.
 
     If none gains anything, the lowest stands for them all.
     """
@@ -145,13 +206,12 @@ def _shortlist(ranked: DataFrame, within: Sequence[str]) -> DataFrame:
         "cast(wins_before AS decimal(19)) * n_total - cast(wins_total AS decimal(19)) * n_before"
     )
     gain = f"pow(double({contrast}), 2) / n_before / (n_total - n_before)"
-    group = Window.partitionBy(*within)
-    keep = f"if(_best > 0, _gain >= _best * {1 - GAIN_TOLERANCE}D, value = _lowest)"
+    group = f"OVER (PARTITION BY {', '.join(within)})"
     return (
         ranked.where("previous IS NOT NULL")
         .selectExpr("*", f"{gain} AS _gain")
-        .withColumns({"_best": F.max("_gain").over(group), "_lowest": F.min("value").over(group)})
-        .where(keep)
+        .selectExpr("*", f"max(_gain) {group} AS _best", f"min(value) {group} AS _lowest")
+        .where(f"if(_best > 0, _gain >= _best * {1 - GAIN_TOLERANCE}D, value = _lowest)")
     )
 
 
@@ -160,25 +220,11 @@ def _best(splits: Sequence[Split]) -> Split:
     return max(splits, key=lambda split: (split.error_drop, -split.feature, -split.threshold))
 
 
-def _split(row, threshold: float) -> Split:
+def _split(row: Row, threshold: float) -> Split:
     left = Tally(row.n_before, row.wins_before)
     return Split(row.feature, threshold, left, Tally(row.n_total, row.wins_total).minus(left))
 
 
-def _apply(tree: Tree, node_id: int, split: Split, features: Sequence[str]) -> None:
-    """Split a leaf. The children of node i are 2i + 1 and 2i + 2, so an id tells its level."""
-    left, right = _leaf(2 * node_id + 1, split.left), _leaf(2 * node_id + 2, split.right)
-    parent = replace(
-        tree.nodes[node_id],
-        feature=features[split.feature],
-        threshold=split.threshold,
-        left_id=left.id,
-        right_id=right.id,
-        gain=split.gain,
-    )
-    tree.nodes.update({node.id: node for node in (parent, left, right)})
-
-
 def _leaf(node_id: int, tally: Tally) -> Node:
     return Node(node_id, tally.mean, tally.rows)
 
@@ -189,13 +235,13 @@ def _midpoint(low: float, high: float) -> float:
     return middle if low <= middle < high else low
 
 
-def _value_counts(samples: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in features)))
-    return _sum_amounts(samples.select(*by, *AMOUNTS, values.alias("feature", "value")), by)
+def _value_counts(samples: DataFrame, spec: TreeSpec, by: Sequence[str]) -> DataFrame:
+    values = F.posexplode(feature_array(spec.features)).alias("feature", "value")
+    return _sum_amounts(samples.select(*by, *AMOUNTS, values), by)
 
 
 def _sum_amounts(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    return values.groupBy(*by, "feature", "value").agg(*(F.sum(a).alias(a) for a in AMOUNTS))
+    return values.groupBy(*by, "feature", "value").agg(*(F.expr(f"sum({a}) AS {a}") for a in AMOUNTS))
 
 
 def _cut_slots(spec: TreeSpec) -> int:
@@ -209,34 +255,29 @@ def _bin_cuts(samples: DataFrame, spec: TreeSpec) -> dict[int, list[float]]:
     A feature with few values gets a bin for each. The quantiles are exact, so the cuts do not depend
     on how the samples are partitioned.
     """
-    counts = _value_counts(samples, spec.features, [TREE_NO]).withColumn("distinct", F.lit(1))
-    bin_no = F.expr(
-        f"if(distinct_total <= {spec.max_bins}, distinct_before,"
-        f" {spec.max_bins} * n_before div n_total)"
-    )
+    counts = _value_counts(samples, spec, [TREE_NO]).withColumn("one", F.lit(1))
+    bins = spec.max_bins
+    bin_no = F.expr(f"if(one_total <= {bins}, one_before, {bins} * n_before div n_total)")
     starts = (
-        running_totals(counts, [TREE_NO, "feature"], "value", ["n", "distinct"])
-        .groupBy(TREE_NO, "feature", bin_no.alias("bin"))
-        .agg(F.min("previous").alias("previous"), F.min("value").alias("value"))
+        running_totals(counts, [TREE_NO, "feature"], "value", ["n", "one"])
+        .groupBy(TREE_NO, "feature", bin_no)
+        .agg(F.min("previous"), F.min("value"))
     )
+    inner = defaultdict(lambda: [[] for _ in spec.features])
+    for number, feature, index, previous, value in starts.collect():
+        inner[number][feature] += [_midpoint(previous, value)] if index else []
     slots = _cut_slots(spec)
-    cuts = defaultdict(lambda: [math.inf] * (slots * len(spec.features)))
-    filled = defaultdict(int)
-    for number, feature, bin_index, previous, value in sorted(starts.collect(), key=lambda r: r[:3]):
-        tree_cuts = cuts[number]
-        if bin_index > 0:
-            tree_cuts[feature * slots + filled[number, feature]] = _midpoint(previous, value)
-            filled[number, feature] += 1
-    return dict(cuts)
+    return {
+        number: [cut for cuts in lists for cut in sorted(cuts) + [math.inf] * (slots - len(cuts))]
+        for number, lists in inner.items()
+    }
 
 
 def _to_bins(values: DataFrame, slots: int) -> DataFrame:
     """Replace each ``value`` by the position in ``_cuts`` of the first cut at or above it."""
-    at = f"_from_{slots}"
-    values = values.selectExpr("*", f"feature * {slots} AS {at}")
+    at, steps = f"feature * {slots}", []
     while slots > 1:
         slots //= 2
-        advance = f"if(get(_cuts, {at} + {slots - 1}) < value, {at} + {slots}, {at})"
-        at = f"_from_{slots}"
-        values = values.selectExpr("*", f"{advance} AS {at}")
-    return values.withColumn("value", F.col(at))
+        steps.append(f"if(get(_cuts, {at} + {slots - 1}) < value, {at} + {slots}, {at}) AS _at_{slots}")
+        at = f"_at_{slots}"
+    return values.selectExpr("*", *steps).withColumn("value", F.expr(at))

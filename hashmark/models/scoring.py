@@ -8,26 +8,28 @@ each row can bring a tree of its own.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.functions.columns import evaluate_once
 from hashmark.functions.features import all_usable, feature_array
 from hashmark.models.tree import ROOT_ID, Tree
+from hashmark.operators.projection import evaluate_once
 from hashmark.session import checkpointed, local_rows
 
 TREE = "_tree"
 VALUES = "_values"
 LEAF_ID = "_leaf_id"
 LEAF_PREDICTION = "_leaf_prediction"
-# The root comes first. A leaf points at itself, so extra steps leave a row where it is.
+# The root comes first. A leaf points nowhere, so the levels below it are null and cost nothing.
 PACKED_TYPE = (
     "array<struct<id: int, feature: int, threshold: double, left: int, right: int,"
     " prediction: double>>"
 )
 # About 30 MB of packed trees.
 BROADCAST_LIMIT_NODES = 500_000
+NOWHERE = -1
 
 
 def pack(tree: Tree, features: Sequence[str]) -> list[dict]:
@@ -37,10 +39,10 @@ def pack(tree: Tree, features: Sequence[str]) -> list[dict]:
     return [
         {
             "id": node.id,
-            "feature": 0 if node.is_leaf else features.index(node.feature),
+            "feature": NOWHERE if node.is_leaf else features.index(node.feature),
             "threshold": 0.0 if node.is_leaf else node.threshold,
-            "left": position[node.id if node.is_leaf else node.left_id],
-            "right": position[node.id if node.is_leaf else node.right_id],
+            "left": position.get(node.left_id, NOWHERE),
+            "right": position.get(node.right_id, NOWHERE),
             "prediction": node.prediction,
         }
         for node in nodes
@@ -50,45 +52,33 @@ def pack(tree: Tree, features: Sequence[str]) -> list[dict]:
 def pack_stored(runs: DataFrame, features: Sequence[str]) -> DataFrame:
     """``pack`` for a whole table: replace its stored ``nodes`` by a packed ``TREE`` column."""
 
-    def position(node_id: Column) -> Column:
-        return F.array_position("_ids", node_id) - 1
-
-    def packed(node: Column) -> Column:
-        known = F.nullif(F.array_position(F.lit(list(features)), node.feature), F.lit(0))
-        unknown = F.raise_error(F.concat(F.lit("A tree splits on unknown feature "), node.feature))
-        return F.struct(
-            node.id,
-            F.when(node.feature.isNull(), 0).otherwise(F.coalesce(known, unknown) - 1),
-            F.coalesce(node.threshold, F.lit(0.0)),
-            position(F.coalesce(node.left_id, node.id)),
-            position(F.coalesce(node.right_id, node.id)),
-            node.prediction,
-        )
-
-    root_first = F.concat(
-        F.filter("nodes", lambda node: node.id == ROOT_ID),
-        F.filter("nodes", lambda node: node.id != ROOT_ID),
-    )
+    names = ", ".join(f"'{name}'" for name in features)
+    feature = f"""coalesce(
+        nullif(array_position(array({names}), n.feature), 0),
+        if(n.feature IS NULL, 0, raise_error('A tree splits on unknown feature ' || n.feature))) - 1"""
+    left, right = (f"coalesce(array_position(_ids, n.{side}_id), 0) - 1" for side in ("left", "right"))
+    node = f"struct(n.id, {feature}, coalesce(n.threshold, 0), {left}, {right}, n.prediction)"
+    root_first = f"filter(nodes, n -> n.id = {ROOT_ID}) || filter(nodes, n -> n.id <> {ROOT_ID})"
     return (
-        runs.withColumn("nodes", root_first)
-        .withColumn("_ids", F.transform("nodes", lambda node: node.id))
-        .withColumn(TREE, F.transform("nodes", packed).cast(PACKED_TYPE))
+        runs.withColumn("nodes", F.expr(root_first))
+        .withColumn("_ids", F.expr("transform(nodes, n -> n.id)"))
+        .withColumn(TREE, F.expr(f"transform(nodes, n -> {node})").cast(PACKED_TYPE))
         .drop("nodes", "_ids")
     )
 
 
-def descend(rows: DataFrame, depth: int) -> tuple[DataFrame, list[Column]]:
-    """Follow each row's ``VALUES`` down its ``TREE``; also return its node at every level.
+def descend(rows: DataFrame, depth: int) -> tuple[DataFrame, list[str]]:
+    """Follow each row's ``VALUES`` down its ``TREE``; also name the columns of its nodes.
 
     Each level reads the one above several times, so a filter pushed through them would grow
     exponentially. Callers must pass the nodes through a generator before anything can filter on them.
     """
-    rows = rows.selectExpr("*", f"get({TREE}, 0) AS _level_0")
-    for level in range(depth):
-        at = f"_level_{level}"
+    levels = [f"_level_{level}" for level in range(depth + 1)]
+    rows = rows.selectExpr("*", f"get({TREE}, 0) AS {levels[0]}")
+    for at, below in pairwise(levels):
         child = f"if(get({VALUES}, {at}.feature) <= {at}.threshold, {at}.left, {at}.right)"
-        rows = rows.selectExpr("*", f"get({TREE}, {child}) AS _level_{level + 1}")
-    return rows, [F.col(f"_level_{level}") for level in range(depth + 1)]
+        rows = rows.selectExpr("*", f"get({TREE}, {child}) AS {below}")
+    return rows, levels
 
 
 @dataclass(frozen=True)
@@ -108,9 +98,9 @@ class Scorer:
 
     def find_leaves(self, prepared: DataFrame) -> DataFrame:
         """Add ``LEAF_ID`` and ``LEAF_PREDICTION`` to rows that have their ``TREE`` and ``VALUES``."""
-        walked, (*_, leaf) = descend(prepared, self.depth)
-        found = evaluate_once(**{LEAF_ID: leaf.id, LEAF_PREDICTION: leaf.prediction})
-        return walked.select(*prepared.columns, found)
+        walked, levels = descend(prepared, self.depth)
+        leaf = F.coalesce(*reversed(levels))
+        return evaluate_once(walked, prepared.columns, **{LEAF_ID: leaf.id, LEAF_PREDICTION: leaf.prediction})
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction, which is null where any feature is null, NaN or infinite."""

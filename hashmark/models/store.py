@@ -21,7 +21,7 @@ from hashmark.models.registry import (
 )
 from hashmark.models.tree import Tree
 from hashmark.operators.running import number_rows
-from hashmark.session import local_rows, scratch_folder
+from hashmark.session import local_rows
 from hashmark.sources.tables import AppendTable, SnapshotTable
 
 LOGGED_RUN_COLUMNS = {
@@ -93,15 +93,10 @@ class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.models_root = f"{self.root}/models"
+        self.pipelines_root = f"{self.root}/pipelines"
         self.runs = AppendTable(spark, f"{self.root}/runs", LOGGED_RUN_COLUMNS)
         self.versions = SnapshotTable(spark, f"{self.root}/versions", VERSION_COLUMNS)
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "ModelStore":
-        """A new, empty store in the shared folder."""
-        return cls(spark, scratch_folder(spark, "model-store"))
-
     def registry(self) -> Registry:
         """The versions and runs as they are now."""
         return Registry(self.versions.read(), self.runs.read())

@@ -1,5 +1,6 @@
 """Tracked training: every fit is saved, measured and logged in a model store."""
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -15,6 +16,8 @@ from hashmark.operators.joins import join_groups
 from hashmark.session import local_rows
 from hashmark.sources.tables import SnapshotTable
 
+log = logging.getLogger(__name__)
+
 
 def set_aside_unusable(
     rows: DataFrame, features: Sequence[str], rejects: SnapshotTable
@@ -22,7 +25,9 @@ def set_aside_unusable(
     """Store the rows with a null, NaN or infinite feature; return the others and how many went."""
     usable = all_usable(features)
     rejects.replace(rows.where(~usable).withColumn("bad_feature", first_unusable(features)))
-    return rows.where(usable), rejects.read().count()
+    n_skipped = rejects.read().count()
+    log.info("Set aside %d rows with unusable features in %s", n_skipped, rejects.root)
+    return rows.where(usable), n_skipped
 
 
 def train_run(
@@ -38,10 +43,11 @@ def train_run(
     usable, n_skipped = set_aside_unusable(rows, spec.features, rejects)
     if usable.isEmpty():
         return None
-    path = save_pipeline(fit_pipeline(usable, spec), store.models_root)
+    path = save_pipeline(fit_pipeline(usable, spec), store.pipelines_root)
     tree = saved_tree(store.spark, path, spec.features)
     run = Run(spec, tree, started_at, run_id, n_skipped, path, metrics=metrics or {})
     store.log([run])
+    log.info("Run %s has a training RMSE of %.4f", run_id, tree.training_rmse())
     return run
 
 

@@ -6,7 +6,7 @@ else to ``right_id``, until it reaches a leaf.
 
 import math
 from collections import deque
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from fractions import Fraction
 from typing import NamedTuple
@@ -104,13 +104,19 @@ class Tree:
                 waiting.append((2 * number, self.nodes[node.left_id]))
                 waiting.append((2 * number + 1, self.nodes[node.right_id]))
 
+    def cut_at(self, ends_here: Callable[[int, Node], bool]) -> "Tree":
+        """The tree with a leaf in place of every subtree whose top, by number and node, is chosen."""
+        kept = {}
+        for number, node in self.numbered():
+            parent = kept.get(number // 2)
+            if number == 1 or (parent and not parent.is_leaf):
+                as_leaf = ends_here(number, node)
+                kept[number] = Node(node.id, node.prediction, node.row_count) if as_leaf else node
+        return Tree(kept.values())
+
     def pruned(self, depth: int) -> "Tree":
         """The tree down to ``depth``. Greedy trees nest, so this is the fit of that depth."""
-        return Tree(
-            Node(node.id, node.prediction, node.row_count) if number >= 2**depth else node
-            for number, node in self.numbered()
-            if number < 2 ** (depth + 1)
-        )
+        return self.cut_at(lambda number, _: number >= 2**depth)
 
     def training_rmse(self) -> float:
         """The error on the rows it was fitted to, which the leaves' counts and means determine."""

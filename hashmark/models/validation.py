@@ -9,10 +9,11 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.models.growing import TREE_NO, grow_trees, weighted_samples
+from hashmark.models.growing import TREE_NO, Grower, grow_trees, weighted_samples
 from hashmark.models.pipeline import TreeSpec
 from hashmark.models.scoring import LEAF_ID, Forest
 from hashmark.models.tree import ROOT_ID, Tally, Tree
+from hashmark.session import stored
 
 PART = "_part"
 
@@ -88,19 +89,13 @@ def eliminate_features(rows: DataFrame, spec: TreeSpec) -> Iterator[tuple[int, s
 
     Yields the number of features, the one that is dropped next, and the tree.
     """
-    samples = weighted_samples(rows, spec).withColumn(TREE_NO, F.lit(0))
-    features, tree = list(spec.features), None
-    while features:
-        tree = tree or grow_trees(samples, replace(spec, features=features)).get(0)
-        if tree is None:
-            return
-        drops = tree.error_drops(features)
-        weakest = min(reversed(features), key=drops.get)
-        yield len(features), weakest, tree
-        features = [name for name in features if name != weakest]
-        # Without a feature that it never used, the same tree would grow again.
-        if drops[weakest] > 0:
-            tree = None
+    grower = Grower.binned(weighted_samples(rows, spec), spec)
+    tree = grower.grow().get(0)
+    while tree is not None:
+        drops = tree.error_drops(grower.features)
+        weakest = min(reversed(grower.features), key=drops.get)
+        yield len(grower.features), weakest, tree
+        tree = grower.drop_feature(weakest)[0] if len(grower.features) > 1 else None
 
 
 def _hold_out(
@@ -111,6 +106,10 @@ def _hold_out(
     parts = sorted(number for (number,) in samples.select(PART).distinct().collect())
     if len(parts) < 2:
         return {}
+    # Every sample serves several trees, so even a small table is worth spreading over the cluster.
+    # Keeping like samples together means that each task counts for only some of the leaves.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(samples.inputFiles()))
+    samples = stored(samples.repartitionByRange(tasks, *spec.features).sortWithinPartitions(*spec.features))
     shared_out = samples.withColumn(TREE_NO, F.explode(F.lit(parts)))
     trees = grow_trees(shared_out.where(trains(F.col(PART), F.col(TREE_NO))), spec)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.columns import count_where
-from hashmark.operators.joins import dimension_join
+from hashmark.operators.joins import dimension_join, union_all
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], newest_by: str) -> DataFrame:
@@ -53,9 +53,6 @@ def rows_per_key(tables: dict[str, DataFrame], key: str) -> DataFrame:
     counts = [
         rows.groupBy(key).count().withColumn("_table", F.lit(name)) for name, rows in tables.items()
     ]
-    stacked = counts[0]
-    for more in counts[1:]:
-        stacked = stacked.unionByName(more)
-    return stacked.groupBy(key).agg(
+    return union_all(counts).groupBy(key).agg(
         *(count_where(F.col("_table") == name, F.col("count")).alias(name) for name in tables)
     )

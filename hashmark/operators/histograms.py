@@ -1,7 +1,8 @@
-"""Equal-width histograms: one pass finds the ranges and one counts, however many there are.
+"""Equal-width histograms, any number of them from one scan.
 
-The input is ``long_values``: a ``value`` column beside columns that say whose value it is. An axis
-is a group of values that share their bins; a series is a subset of them that is counted apart.
+The scan only counts equal values; ranges and bins are then found among those counts. An axis is a group
+of values that share their bins, and a series is a part of them that is counted apart. Null, NaN and
+infinite values are skipped, and empty bins are listed.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,45 +11,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.bins import bin_index, bin_start
+from hashmark.functions.columns import count_where
 from hashmark.functions.features import is_finite
-from hashmark.operators.joins import broadcast_if_small, join_groups
-from hashmark.operators.statistics import long_values
+from hashmark.operators.joins import join_groups, union_all
+from hashmark.operators.statistics import value_counts
+from hashmark.session import checkpointed, local_rows
+
+SCALE = ("_low", "_high", "_bins")
 
 
 def histogram(
-    values: DataFrame, axis: Sequence[str], bins: int | Column, series: Mapping[str, Column]
+    counts: DataFrame, axis: Sequence[str], bins: int | Column, series: Mapping[str, Column]
 ) -> DataFrame:
-    """Per axis and bin, empty ones included: its edges ``lo`` and ``hi`` and each series' count.
+    """From ``value_counts``, each axis's bins with their edges ``lo`` and ``hi`` and each series' count.
 
-    Null, NaN and infinite values are skipped. An axis with one distinct value has a single bin.
+    An axis with one distinct value has a single bin, and one without values has none.
     """
-    ranges = broadcast_if_small(value_ranges(values, axis, bins))
-    last = F.when(F.col("low") == F.col("high"), 0).otherwise(F.col("bins") - 1)
-    index, scale = F.col("bin"), (F.col("low"), F.col("high"), F.col("bins"))
-    return _count_bins(values, ranges, axis, series, F.sequence(F.lit(0), last)).select(
-        *axis,
-        "bin",
-        bin_start(index, *scale).alias("lo"),
-        bin_start(index + 1, *scale).alias("hi"),
-        *series,
-    )
-
+    counts = checkpointed(counts.where(is_finite("value")))
+    every_bin = F.expr("sequence(0, if(_low = _high, 0, _bins - 1))")
+    binned = _count_bins(counts, _scales(counts, axis, bins), axis, series, every_bin)
+    index, scale = F.col("bin"), [F.col(name) for name in SCALE]
+    edges = bin_start(index, *scale).alias("lo"), bin_start(index + 1, *scale).alias("hi")
+    return binned.select(*axis, "bin", *edges, *series)
 
-def histogram_against(
-    values: DataFrame,
-    baseline: DataFrame,
-    axis: Sequence[str],
-    bins: int,
-    series: Mapping[str, Column],
-) -> DataFrame:
-    """Count ``values`` in bins that span ``baseline``; bins -1 and ``bins`` take the outliers.
 
-    An axis whose baseline has fewer than two distinct values has no scale, and no rows.
-    """
-    ranges = value_ranges(baseline, axis, bins).where(F.col("low") < F.col("high"))
-    every_bin = F.sequence(F.lit(-1), F.col("bins"))
-    counted = _count_bins(values, broadcast_if_small(ranges), axis, series, every_bin)
-    return counted.select(*axis, "bin", *series)
+def column_histogram(rows: DataFrame, name: str, bins: int) -> DataFrame:
+    """The histogram of one column: ``bin``, ``lo``, ``hi`` and ``n``."""
+    counts = value_counts(rows, [name])
+    return histogram(counts, ["feature"], bins, {"n": F.lit(True)}).drop("feature")
 
 
 def compare_columns(rows: DataFrame, panels: Sequence[tuple[Sequence[str], int]]) -> DataFrame:
@@ -56,50 +46,52 @@ def compare_columns(rows: DataFrame, panels: Sequence[tuple[Sequence[str], int]]
 
     Returns ``panel`` (from 1), ``feature``, ``bin``, ``lo``, ``hi`` and ``n``.
     """
-    members = [
-        F.struct(F.lit(panel), F.lit(slot), F.col(name).cast("double")).cast(
-            "struct<panel: int, slot: int, value: double>"
-        )
-        for panel, (names, _) in enumerate(panels, start=1)
-        for slot, name in enumerate(names)
-    ]
-    slots = {f"_n{i}": F.col("slot") == i for i in range(max(len(names) for names, _ in panels))}
+    layout = [(p, name) for p, (names, _) in enumerate(panels, start=1) for name in names]
+    members = F.broadcast(local_rows(rows.sparkSession, layout, {"panel": "int", "feature": "string"}))
+    columns = list(dict.fromkeys(name for _, name in layout))
+    counts = value_counts(rows, columns).join(members, "feature")
     bins = F.element_at(F.lit([count for _, count in panels]), F.col("panel"))
-    names = F.element_at(F.array(*(F.lit(list(names)) for names, _ in panels)), F.col("panel"))
-    return (
-        histogram(rows.select(F.inline(F.array(*members))), ["panel"], bins, slots)
-        .select("*", F.posexplode(names).alias("slot", "feature"))
-        .select("panel", "feature", "bin", "lo", "hi", F.array(*slots)[F.col("slot")].alias("n"))
-    )
+    series = {f"n_{index}": F.col("feature") == name for index, name in enumerate(columns)}
+    wide = histogram(counts, ["panel"], bins, series)
+    count = F.map_from_arrays(F.lit(columns), F.array(*series))[F.col("feature")]
+    return wide.join(members, "panel").select("panel", "feature", "bin", "lo", "hi", count.alias("n"))
 
 
-def column_histogram(rows: DataFrame, name: str, bins: int) -> DataFrame:
-    """The histogram of one column: ``bin``, ``lo``, ``hi`` and ``n``."""
-    return histogram(long_values(rows, [name]), ["feature"], bins, {"n": F.lit(True)}).drop("feature")
-
+def compare_with_baseline(
+    tables: Mapping[str, DataFrame], baseline: str, columns: Sequence[str], bins: int
+) -> DataFrame:
+    """Per ``feature`` and ``bin``, each named table's count in bins that span the ``baseline`` table.
 
-def value_ranges(values: DataFrame, axis: Sequence[str], bins: int | Column) -> DataFrame:
-    """Per axis with finite values: ``low``, ``high`` and the number of ``bins``."""
-    return (
-        values.where(is_finite(F.col("value")))
-        .groupBy(*axis)
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
-        .withColumn("bins", F.lit(bins))
+    Bins -1 and ``bins`` take the values outside that span. A column without two distinct baseline
+    values has no scale, and no rows.
+    """
+    counts = union_all(
+        value_counts(rows, columns).withColumn("table", F.lit(name)) for name, rows in tables.items()
     )
+    counts = checkpointed(counts.where(is_finite("value")))
+    series = {name: F.col("table") == name for name in tables}
+    scales = _scales(counts.where(series[baseline]), ["feature"], bins).where("_low < _high")
+    binned = _count_bins(counts, scales, ["feature"], series, F.expr("sequence(-1, _bins)"))
+    return binned.select("feature", "bin", *series)
+
+
+def _scales(counts: DataFrame, axis: Sequence[str], bins: int | Column) -> DataFrame:
+    extremes = counts.groupBy(*axis).agg(F.min("value").alias("_low"), F.max("value").alias("_high"))
+    return extremes.withColumn("_bins", F.lit(bins))
 
 
 def _count_bins(
-    values: DataFrame,
-    ranges: DataFrame,
+    counts: DataFrame,
+    scales: DataFrame,
     axis: Sequence[str],
     series: Mapping[str, Column],
     every_bin: Column,
 ) -> DataFrame:
-    index = bin_index(F.col("value"), F.col("low"), F.col("high"), F.col("bins"))
-    counts = (
-        join_groups(values.where(is_finite(F.col("value"))), ranges, axis)
-        .groupBy(*axis, index.alias("bin"))
-        .agg(*(F.count_if(member).alias(name) for name, member in series.items()))
+    index = bin_index(F.col("value"), *map(F.col, SCALE))
+    filled = join_groups(counts, scales, axis).withColumn("bin", index)
+    empty = scales.withColumn("bin", F.explode(every_bin))
+    return (
+        filled.unionByName(empty, allowMissingColumns=True)
+        .groupBy(*axis, *SCALE, "bin")
+        .agg(*(count_where(member, F.col("count")).alias(name) for name, member in series.items()))
     )
-    grid = ranges.withColumn("bin", F.explode(every_bin))
-    return join_groups(grid, counts, [*axis, "bin"], "left").fillna(0, list(series))

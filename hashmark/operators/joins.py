@@ -1,6 +1,7 @@
 """Joins between facts and dimensions, and between rows and figures about their groups."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ def dimension_join(
     return facts.join(dimension if members is None else dimension.where(members), key)
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the tables, with columns matched by name."""
+    return reduce(lambda first, second: first.unionByName(second), tables)
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -35,6 +35,18 @@ def top_rows_per_group(
     return rows.withColumn(POSITION, position).where(F.col(POSITION) <= k)
 
 
+def contenders(rows: DataFrame, by: Sequence[str], measure: str, k: int) -> DataFrame:
+    """Drop the rows that cannot be among their group's ``k`` highest by ``measure``.
+
+    At least ``k`` rows reach the group's ``k``-th highest distinct value. Finding it takes a hash
+    aggregation of two narrow columns, which costs far less than sorting the rows that it rules out.
+    """
+    values = rows.select(*by, F.col(measure).alias("_bar")).dropna(subset="_bar").distinct()
+    bars = top_rows_per_group(values, by, [F.desc("_bar")], k).where(F.col(POSITION) == k)
+    with_bars = join_groups(rows, broadcast_if_small(bars.drop(POSITION)), by, "left")
+    return with_bars.where(F.col("_bar").isNull() | (F.col(measure) >= F.col("_bar"))).drop("_bar")
+
+
 def rank_rows(
     rows: DataFrame,
     measure: str,

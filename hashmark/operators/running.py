@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hashmark.functions.columns import quoted
 from hashmark.operators.joins import broadcast_if_small, join_groups
-from hashmark.session import checkpointed
+from hashmark.session import checkpointed, stored
 
 SLICE = "_slice"
 SEQUENCE = "_sequence"
@@ -19,11 +20,11 @@ SEQUENCE = "_sequence"
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort ``rows`` into numbered slices, with a sequence that rises by one within each slice.
 
-    Slice borders come from a sample, so the result is checkpointed: every reader, and every retry
+    Slice borders come from a sample, so the result is stored: every reader, and every retry
     after a lost executor, sees the same slices. Equal rows from different input partitions may
     land in different slices, which keeps a mass of copies from filling one of them.
     """
-    return checkpointed(
+    return stored(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
         .drop("_origin")
@@ -61,10 +62,12 @@ def running_totals(
     ``<amount>_total`` over the whole group. ``previous`` is the next smaller value, or null.
     The rows keep their ``SLICE`` for callers that go on to window over them.
     """
-    slices = sorted_slices(counts, [*by, value]).drop(SEQUENCE)
-    if slices.rdd.getNumPartitions() <= 1:
-        return windowed_totals(slices, [*by, SLICE], value, amounts)
+    counts = checkpointed(counts)
+    if counts.rdd.getNumPartitions() <= 1:
+        # Spark found the whole table small enough for one task, so it is one slice already.
+        return windowed_totals(counts.coalesce(1), by, value, amounts).withColumn(SLICE, F.lit(0))
 
+    slices = sorted_slices(counts, [*by, value]).drop(SEQUENCE)
     summary = slices.groupBy(*by, SLICE).agg(
         F.max(value).alias(value), *(F.sum(amount).alias(amount) for amount in amounts)
     )
@@ -89,14 +92,14 @@ def windowed_totals(
     counts: DataFrame, by: Sequence[str], value: str, amounts: Sequence[str]
 ) -> DataFrame:
     """``running_totals`` as a plain window, for groups that are known to be small."""
-    ordered = Window.partitionBy(*by).orderBy(value)
-    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = _preceding(by, value)
-    return counts.select(
+    ordered = f"PARTITION BY {', '.join(map(quoted, by)) or 'true'} ORDER BY {quoted(value)}"
+    before = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    whole = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return counts.selectExpr(
         "*",
-        F.lag(value).over(ordered).alias("previous"),
-        *(_sum_or_zero(amount, before).alias(f"{amount}_before") for amount in amounts),
-        *(F.sum(amount).over(everything).alias(f"{amount}_total") for amount in amounts),
+        f"lag({quoted(value)}) OVER ({ordered}) AS previous",
+        *(f"coalesce(sum({quoted(a)}) OVER ({before}), 0) AS {a}_before" for a in amounts),
+        *(f"sum({quoted(a)}) OVER ({whole}) AS {a}_total" for a in amounts),
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.columns import count_where
+from hashmark.functions.columns import count_where, quoted
 from hashmark.functions.features import is_finite
 from hashmark.operators.running import running_totals
 from hashmark.session import local_rows
@@ -21,19 +21,22 @@ SKETCH_LOG_ENTRIES = 14
 
 def long_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: the ``keep`` columns, ``feature`` and a double ``value``."""
-    doubles = rows.select(*keep, *(F.col(name).cast("double").alias(name) for name in columns))
+    doubles = rows.selectExpr(*keep, *(f"double({quoted(c)}) AS {quoted(c)}" for c in columns))
     return doubles.unpivot(list(keep), list(columns), "feature", "value")
 
 
+def value_counts(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``long_values`` with equal rows merged into one with their ``count``."""
+    return long_values(rows, columns, keep).groupBy(*keep, "feature", "value").count()
+
+
 def summarize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Missing values, range, centre and spread of each column, all exact, from one scan."""
     value, n = F.col("value"), F.col("n")
-    finite = F.when(is_finite(value), value)
+    finite = F.when(is_finite("value"), value)
     counts = (
-        long_values(rows, columns)
-        .groupBy("feature", "value")
-        .count()
-        .withColumn("n", F.when(is_finite(value), F.col("count")).otherwise(0))
+        value_counts(rows, columns)
+        .withColumn("n", F.when(is_finite("value"), F.col("count")).otherwise(0))
         .withColumn("mass", finite * n)
     )
     total = F.col("n_total")
@@ -94,7 +97,7 @@ def approximate_cuts(rows: DataFrame, columns: Sequence[str], bins: int) -> Data
     fractions = [cut / bins for cut in range(1, bins)]
     sketches = (
         long_values(rows, columns)
-        .where(is_finite(F.col("value")))
+        .where(is_finite("value"))
         .groupBy("feature")
         .agg(
             F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("cuts"),

@@ -12,9 +12,9 @@ from hashmark.football import (
     PLAYER_COLUMNS,
     PLAYER_FILE_COLUMNS,
     TEAM_COLUMNS,
-    read_table,
 )
 from hashmark.functions.columns import count_where
+from hashmark.operators.joins import union_all
 from hashmark.plans.leaderboards import ranked_team_games
 from hashmark.session import local_rows, run_concurrently
 from hashmark.sources.catalog import Warehouse
@@ -23,6 +23,7 @@ from hashmark.sources.ingest import ingest_file
 from hashmark.sources.landing import plan_loads
 from hashmark.sources.merge import LatestReports
 from hashmark.sources.quarantine import MISTYPED, RAGGED, load_with_quarantine
+from hashmark.workspace import Source, Workspace, destination, read_table
 
 GAMES_FILE = "game_stats.csv"
 PLAYERS_FILE = "player.csv"
@@ -91,10 +92,8 @@ def load_player_deliveries(warehouse: Warehouse, paths_by_format: dict[str, str]
         return rows.select(F.lit(file_format).alias("file_format"), "*")
 
     warehouse.create_database()
-    first, *others = run_concurrently(warehouse.spark, load, paths_by_format)
-    for table in others:
-        first = first.unionByName(table)
-    return first.drop("receiving_yards", "reported_at")
+    tables = run_concurrently(warehouse.spark, load, paths_by_format)
+    return union_all(tables).drop("receiving_yards", "reported_at")
 
 
 def load_incoming_games(warehouse: Warehouse, landing: str) -> DataFrame:
@@ -133,33 +132,33 @@ def merge_game_deliveries(spark: SparkSession, deliveries: Iterable[DataFrame],
     return reports.current.read()
 
 
-def plan_table_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_table_loads(spark: SparkSession, source: Source) -> DataFrame:
     """From a listing of many landing folders, the table that each loadable file would become."""
-    return plan_loads(read_table(spark, data_dir, "store_listing"), "tables")
+    return plan_loads(read_table(spark, source, "store_listing"), "tables")
 
 
 def overwrite_with_new_schema(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, into: Workspace | None = None
 ) -> DataFrame:
     """Store the players as a table, then give that table the games' results and columns instead."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.replace("statistics", read_table(spark, data_dir, "player"))
-    games = read_table(spark, data_dir, "game_stats")
+    warehouse = destination(spark, source, into).warehouse
+    warehouse.replace("statistics", read_table(spark, source, "player"))
+    games = read_table(spark, source, "game_stats")
     results = games.select("game_id", "team_id", "season", "points_scored", "win_loss")
     return warehouse.replace("statistics", results)
 
 
 def drop_and_register_table(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, into: Workspace | None = None
 ) -> DataFrame:
     """A recovery drill: drop the game table from the catalog and restore it from its files alone.
 
     After each action, the report shows what the catalog and the files hold.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse = destination(spark, source, into).warehouse
     table = "game_stats"
     files = warehouse.files(table)
-    files.replace(read_table(spark, data_dir, table))
+    files.replace(read_table(spark, source, table))
     actions = {
         "register": warehouse.register,
         "drop": warehouse.drop,

@@ -3,10 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.football import FEATURED_TEAM, read_table
+from hashmark.football import FEATURED_TEAM
 from hashmark.operators.grouping import latest_rows
 from hashmark.operators.joins import dimension_join
-from hashmark.operators.ranking import POSITION, rank_rows, sort_rows, top_rows, top_rows_per_group
+from hashmark.operators.ranking import (
+    POSITION,
+    contenders,
+    rank_rows,
+    sort_rows,
+    top_rows,
+    top_rows_per_group,
+)
+from hashmark.workspace import Source, read_table
 
 LIST_SIZE = 20
 PLAYER_GAME = ("player_name", "field_position", "rushing_yards", "passing_yards")
@@ -37,42 +45,43 @@ def ranked_team_games(players: DataFrame, teams: DataFrame, team: str) -> DataFr
 
 
 def team_rushing_leaderboard(
-    spark: SparkSession, data_dir: str, team: str = FEATURED_TEAM, size: int = LIST_SIZE
+    spark: SparkSession, source: Source, team: str = FEATURED_TEAM, size: int = LIST_SIZE
 ) -> DataFrame:
     """One team's best single-game rushing performances."""
-    players, teams = (read_table(spark, data_dir, name) for name in ("player", "team_lookup"))
+    players, teams = (read_table(spark, source, name) for name in ("player", "team_lookup"))
     return top_rows(team_games(players, teams, team), best_game_first(), size)
 
 
-def team_rushing_games(spark: SparkSession, data_dir: str, team: str = FEATURED_TEAM) -> DataFrame:
+def team_rushing_games(spark: SparkSession, source: Source, team: str = FEATURED_TEAM) -> DataFrame:
     """The whole list behind ``team_rushing_leaderboard``, in its order and without numbers."""
-    players, teams = (read_table(spark, data_dir, name) for name in ("player", "team_lookup"))
+    players, teams = (read_table(spark, source, name) for name in ("player", "team_lookup"))
     return sort_rows(team_games(players, teams, team), best_game_first())
 
 
-def all_team_leaderboards(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) -> DataFrame:
+def all_team_leaderboards(spark: SparkSession, source: Source, size: int = LIST_SIZE) -> DataFrame:
     """The leaderboard of every team code. Teams that share a code share a list."""
-    players = read_table(spark, data_dir, "player").select("team_id", *PLAYER_GAME)
-    teams = read_table(spark, data_dir, "team_lookup")
-    # Whoever makes a code's list is on the list of their own team, so only those rows are joined.
-    contenders = top_rows_per_group(players, ["team_id"], best_game_first(), size).drop(POSITION)
-    coded = dimension_join(contenders, teams, "team_id", F.col("team_short").isNotNull())
+    players = read_table(spark, source, "player").select("team_id", *PLAYER_GAME)
+    teams = read_table(spark, source, "team_lookup")
+    # Whoever makes a code's list is among the best of their own team, so only those are joined.
+    best = contenders(players, ["team_id"], "rushing_yards", size)
+    coded = dimension_join(best, teams, "team_id", F.col("team_short").isNotNull())
     lists = top_rows_per_group(coded, ["team_short"], best_game_first(), size)
     return lists.select("team_short", POSITION, *PLAYER_GAME)
 
 
-def rank_all_rushing_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_all_rushing_games(spark: SparkSession, source: Source) -> DataFrame:
     """Every player game of the league in one numbered list, by rushing yards."""
-    games = read_table(spark, data_dir, "player").select("game_id", "player_id", "rushing_yards")
+    games = read_table(spark, source, "player").select("game_id", "player_id", "rushing_yards")
     ranked = rank_rows(games, "rushing_yards", "yards_rank", tiebreak=["game_id", "player_id"])
     return ranked.select(POSITION, "yards_rank", *games.columns)
 
 
-def player_season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_season_leaders(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's season totals from the latest report of every game, ranked within the team."""
     player_season = ["season", "team_id", "player_id"]
-    game = [*player_season, "game_id"]
-    reports = read_table(spark, data_dir, "player").dropna(subset=game)
+    # The most varied key comes first, where it settles most comparisons of the aggregate's sort.
+    game = ["game_id", *player_season]
+    reports = read_table(spark, source, "player").dropna(subset=game)
     reports = reports.select(*game, "rushing_yards", "passing_yards", "reported_at")
     totals = (
         latest_rows(reports, game, "reported_at")

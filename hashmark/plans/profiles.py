@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.football import FEATURES, LABEL, labelled, read_table, usable_games
+from hashmark.football import FEATURES, LABEL, labelled, usable_games
 from hashmark.functions.features import all_usable, feature_array, first_unusable
-from hashmark.operators.histograms import compare_columns, histogram
+from hashmark.operators.histograms import column_histogram, compare_columns, histogram
 from hashmark.operators.statistics import (
     approximate_cuts,
     approximate_distinct,
     correlations,
     group_quantiles,
-    long_values,
     summarize,
+    value_counts,
 )
+from hashmark.workspace import Source, read_table
 
 # The four comparison panels: the features that share an axis, and its number of bins.
 PANELS = (
@@ -26,14 +27,14 @@ HISTOGRAM_BINS = 15
 TREE_BINS = 32
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_table(spark: SparkSession, source: Source) -> DataFrame:
     """The features and the win label of every game, with nothing dropped or cleaned."""
-    return labelled(read_table(spark, data_dir, "game_stats")).select(*FEATURES, LABEL)
+    return labelled(read_table(spark, source, "game_stats")).select(*FEATURES, LABEL)
 
 
-def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_features(spark: SparkSession, source: Source) -> DataFrame:
     """Each game's features as one array in the model's order, or the feature that prevents it."""
-    return labelled(read_table(spark, data_dir, "game_stats")).select(
+    return labelled(read_table(spark, source, "game_stats")).select(
         "game_id",
         "team_id",
         F.when(all_usable(FEATURES), feature_array(FEATURES)).alias("features"),
@@ -42,50 +43,55 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_yards_histogram(spark: SparkSession, source: Source) -> DataFrame:
+    """The distribution of a team's total yards in a game."""
+    return column_histogram(read_table(spark, source, "game_stats"), "total_yards", HISTOGRAM_BINS)
+
+
+def feature_histograms(spark: SparkSession, source: Source) -> DataFrame:
     """The bin counts of the four comparison panels."""
-    return compare_columns(read_table(spark, data_dir, "game_stats"), PANELS)
+    return compare_columns(read_table(spark, source, "game_stats"), PANELS)
 
 
-def histograms_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+def histograms_by_outcome(spark: SparkSession, source: Source) -> DataFrame:
     """Each feature's distribution in wins and in all other games, on one axis."""
-    values = long_values(training_table(spark, data_dir), FEATURES, keep=[LABEL])
+    counts = value_counts(training_table(spark, source), FEATURES, keep=[LABEL])
     outcomes = {"n_wins": F.col(LABEL) == 1, "n_others": F.col(LABEL) == 0}
-    return histogram(values, ["feature"], HISTOGRAM_BINS, outcomes)
+    return histogram(counts, ["feature"], HISTOGRAM_BINS, outcomes)
 
 
-def yards_histogram_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def yards_histogram_by_position(spark: SparkSession, source: Source) -> DataFrame:
     """The distributions of rushing and passing yards, on one axis per field position."""
     series = {"n_rushing": "rushing_yards", "n_passing": "passing_yards"}
-    players = read_table(spark, data_dir, "player")
-    values = long_values(players, list(series.values()), keep=["field_position"])
+    players = read_table(spark, source, "player")
+    counts = value_counts(players, list(series.values()), keep=["field_position"])
     members = {name: F.col("feature") == source for name, source in series.items()}
-    return histogram(values, ["field_position"], HISTOGRAM_BINS, members)
+    return histogram(counts, ["field_position"], HISTOGRAM_BINS, members)
 
 
-def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each feature's missing values, range, centre and spread."""
-    return summarize(read_table(spark, data_dir, "game_stats"), FEATURES)
+    return summarize(read_table(spark, source, "game_stats"), FEATURES)
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """How the features move with each other and with winning, over the games a model can use."""
-    return correlations(usable_games(read_table(spark, data_dir, "game_stats")), [*FEATURES, LABEL])
+    return correlations(usable_games(read_table(spark, source, "game_stats")), [*FEATURES, LABEL])
 
 
-def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_bins(spark: SparkSession, source: Source) -> DataFrame:
     """Where each feature is cut into as many equally filled bins as a tree is trained on."""
-    return approximate_cuts(read_table(spark, data_dir, "game_stats"), FEATURES, TREE_BINS)
+    return approximate_cuts(read_table(spark, source, "game_stats"), FEATURES, TREE_BINS)
 
 
-def approx_team_rushing_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_team_rushing_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and the high percentiles of single-game rushing yards per team and position."""
-    players = read_table(spark, data_dir, "player")
+    players = read_table(spark, source, "player")
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     return group_quantiles(players, ["team_id", "field_position"], "rushing_yards", fractions)
 
 
-def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_players(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different players each team fielded per season and, with a null season, ever."""
-    players = read_table(spark, data_dir, "player").dropna(subset=["team_id", "season", "player_id"])
+    players = read_table(spark, source, "player").dropna(subset=["team_id", "season", "player_id"])
     return approximate_distinct(players, ["team_id"], "season", "player_id", "approx_players")

@@ -58,6 +58,8 @@ LEFT JOIN binned b ON b.series = p.feature AND b.bin = g.bin
 GROUP BY ALL
 """
 
+TOTAL_YARDS_HISTOGRAM = f"SELECT bin, lo, hi, n FROM ({FEATURE_HISTOGRAMS}) WHERE panel = 3"
+
 HISTOGRAMS_BY_OUTCOME = f"""
 WITH {GAME_VALUES},
 axis_values AS (SELECT feature AS axis, 15 AS bins, y AS series, v FROM game_values),

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.football import LABEL, labelled, read_table, won
+from hashmark.football import LABEL, labelled, won
 from hashmark.operators.grouping import group_average, latest_rows, measure_totals, rows_per_key
 from hashmark.operators.joins import dimension_join
 from hashmark.operators.ranking import POSITION, top_rows
+from hashmark.workspace import Source, read_table
 
 DIVISION_VIEW = "games_with_divisions"
 DIVISION_POINTS_QUERY = f"""
@@ -22,36 +23,37 @@ DIVISION_POINTS_QUERY = f"""
 YARDS_BAND = 100
 
 
-def games_with_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def _games_with_teams(spark: SparkSession, source: Source) -> DataFrame:
     """Every game row with its team's code, name and division. Games of unknown teams drop out."""
-    games, teams = (read_table(spark, data_dir, name) for name in ("game_stats", "team_lookup"))
+    games, teams = (read_table(spark, source, name) for name in ("game_stats", "team_lookup"))
     return dimension_join(games, teams, "team_id")
 
 
-def game_points_with_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_points_with_teams(spark: SparkSession, source: Source) -> DataFrame:
     """Every score with its team's name and division, ready for a chart."""
-    return games_with_teams(spark, data_dir).select("points_scored", "team_id", "division", "team_long")
+    return _games_with_teams(spark, source).select("points_scored", "team_id", "division", "team_long")
 
 
-def team_average_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_average_points(spark: SparkSession, source: Source) -> DataFrame:
     """The average points per game of each team."""
-    totals = measure_totals(read_table(spark, data_dir, "game_stats"), ["team_id"], "points_scored")
-    teams = read_table(spark, data_dir, "team_lookup")
+    totals = measure_totals(read_table(spark, source, "game_stats"), ["team_id"], "points_scored")
+    teams = read_table(spark, source, "team_lookup")
     averages = group_average(totals, teams, "team_id", ["team_id", "team_long", "division"])
     return averages.withColumnsRenamed({"n_values": "n_scores", "mean": "avg_points"})
 
 
-def division_points_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def division_points_view(spark: SparkSession, source: Source) -> DataFrame:
     """Offer the games to SQL users as a session view, and sum up each division's seasons through it."""
-    games_with_teams(spark, data_dir).createOrReplaceTempView(DIVISION_VIEW)
+    _games_with_teams(spark, source).createOrReplaceTempView(DIVISION_VIEW)
     return spark.sql(DIVISION_POINTS_QUERY)
 
 
-def team_season_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_season_records(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's wins, losses, ties and points per season, from the latest report of every game."""
-    game = ["season", "team_id", "game_id"]
-    reports = read_table(spark, data_dir, "game_stats").dropna(subset=game)
-    games = latest_rows(reports.select(*game, "points_scored", "win_loss", "reported_at"), game, "reported_at")
+    game = ["game_id", "team_id", "season"]
+    reports = read_table(spark, source, "game_stats").dropna(subset=game)
+    reports = reports.select(*game, "points_scored", "win_loss", "reported_at")
+    games = latest_rows(reports, game, "reported_at")
     n_games = F.count("*")
     wins, losses, ties = (F.count_if(F.col("win_loss") == code) for code in "WLT")
     return games.groupBy("season", "team_id").agg(
@@ -65,9 +67,9 @@ def team_season_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def win_rate_by_turnovers(spark: SparkSession, data_dir: str) -> DataFrame:
+def win_rate_by_turnovers(spark: SparkSession, source: Source) -> DataFrame:
     """How often teams win by interceptions, fumbles and band of yards, without any model."""
-    games = read_table(spark, data_dir, "game_stats")
+    games = read_table(spark, source, "game_stats")
     yards = F.col("total_yards").cast("bigint")
     return (
         games.dropna(subset=["interceptions", "fumbles", "total_yards"])
@@ -77,17 +79,17 @@ def win_rate_by_turnovers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def preview_games(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
+def preview_games(spark: SparkSession, source: Source, size: int = 20) -> DataFrame:
     """The first few labelled games, the same ones however the table is stored."""
     shown = ["game_id", "team_id", "win_loss", "points_scored", "total_yards"]
-    first = top_rows(read_table(spark, data_dir, "game_stats").select(*shown), shown, size)
+    first = top_rows(read_table(spark, source, "game_stats").select(*shown), shown, size)
     return labelled(first).select(POSITION, *shown, LABEL)
 
 
-def team_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Which team ids would make a join with the team table lose or multiply rows."""
     tables = {"lookup_rows": "team_lookup", "game_rows": "game_stats", "player_rows": "player"}
-    counts = rows_per_key({c: read_table(spark, data_dir, t) for c, t in tables.items()}, "team_id")
+    counts = rows_per_key({c: read_table(spark, source, t) for c, t in tables.items()}, "team_id")
     status = (
         F.when(F.col("team_id").isNull(), "null_id")
         .when(F.col("lookup_rows") == 0, "unknown")
@@ -98,13 +100,13 @@ def team_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("status", status)
 
 
-def reconcile_player_yards(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_player_yards(spark: SparkSession, source: Source) -> DataFrame:
     """The games in which the players' yards do not add up to their team's, by the latest reports."""
     side = ["game_id", "team_id"]
 
     def latest_yards(table: str, keys: list[str], *parts: str) -> DataFrame:
         yards = sum(F.coalesce(F.col(part).cast("bigint"), F.lit(0)) for part in parts)
-        reports = read_table(spark, data_dir, table).dropna(subset=keys)
+        reports = read_table(spark, source, table).dropna(subset=keys)
         return latest_rows(reports.select(*keys, yards.alias("yards"), "reported_at"), keys, "reported_at")
 
     teams = latest_yards("game_stats", side, "total_yards").select(*side, F.col("yards").alias("team_yards"))

@@ -1,22 +1,19 @@
-"""Jobs on scoring requests. Those that store something use a scratch folder unless given ``output``."""
+"""Jobs on scoring requests."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.football import FEATURES, MODEL_NAME, labelled, read_table, usable_games
-from hashmark.models.registry import Registry, read_versions
+from hashmark.football import FEATURES, MODEL_NAME, labelled, usable_games
 from hashmark.models.scoring import OneTree
-from hashmark.models.store import ModelStore
 from hashmark.models.training import set_aside_unusable, train_version
-from hashmark.operators.histograms import histogram_against
-from hashmark.operators.statistics import long_values
+from hashmark.operators.histograms import compare_with_baseline
 from hashmark.plans.ingest import load_games
 from hashmark.plans.profiles import HISTOGRAM_BINS
 from hashmark.plans.training import WIN_TREE
 from hashmark.serving.payloads import assign_batches, decode_rows, encode_batches, parse_payloads
 from hashmark.serving.responses import (
     OK,
-    RESPONSE_COLUMNS,
+    RESPONSES_TABLE,
     answer,
     distinct_requests,
     replay,
@@ -25,9 +22,8 @@ from hashmark.serving.responses import (
     screen,
     validate,
 )
-from hashmark.session import local_rows, scratch_folder
-from hashmark.sources.catalog import Warehouse
-from hashmark.sources.tables import SnapshotTable
+from hashmark.session import local_rows
+from hashmark.workspace import Source, Workspace, destination, read_registry, read_table, read_versions
 
 CLIENT_COLUMNS = {
     "team_id": "bigint",
@@ -45,12 +41,8 @@ WORKFLOW_COLUMNS = {
 }
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "scoring_requests")
-
-
-def _output_table(spark: SparkSession, output: str | None, name: str, columns=None) -> SnapshotTable:
-    return SnapshotTable(spark, f"{output or scratch_folder(spark, 'serving')}/{name}", columns)
+def _requests(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "scoring_requests")
 
 
 def _team_batches(games: DataFrame) -> DataFrame:
@@ -58,78 +50,74 @@ def _team_batches(games: DataFrame) -> DataFrame:
     return assign_batches(games.select("team_id", "game_id", *FEATURES), ["team_id"], ["game_id", *FEATURES])
 
 
-def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_requests(spark: SparkSession, source: Source) -> DataFrame:
     """Pack each team's usable games into requests, once in each layout."""
-    games = usable_games(read_table(spark, data_dir, "game_stats"))
+    games = usable_games(read_table(spark, source, "game_stats"))
     return encode_batches(_team_batches(games), ["team_id"], FEATURES)
 
 
-def decode_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def decode_requests(spark: SparkSession, source: Source, into: Workspace | None = None) -> DataFrame:
     """The feature rows of all valid logged requests. The invalid ones go to a quarantine table."""
-    parsed = parse_payloads(distinct_requests(_requests(spark, data_dir), keep=()), FEATURES)
-    quarantine = _output_table(spark, output, "undecodable_requests")
+    parsed = parse_payloads(distinct_requests(_requests(spark, source), keep=()), FEATURES)
+    quarantine = destination(spark, source, into).warehouse.files("undecodable_requests")
     screened = screen(parsed, F.coalesce("problem", F.lit(OK)), ["layout", "feature_rows"], quarantine)
     rows = decode_rows(screened, FEATURES, ["request_id", "layout"])
     return rows.select("request_id", "row_pos", "layout", *FEATURES)
 
 
-def validate_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate_requests(spark: SparkSession, source: Source, into: Workspace | None = None) -> DataFrame:
     """Whether each logged request can be scored. The others go to a quarantine table with the reason."""
-    quarantine = _output_table(spark, output, "refused_requests")
-    return validate(_requests(spark, data_dir), read_versions(spark, data_dir), FEATURES, quarantine)
+    quarantine = destination(spark, source, into).warehouse.files("refused_requests")
+    return validate(_requests(spark, source), read_versions(spark, source), FEATURES, quarantine)
 
 
-def score_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Answer every logged request with the version that it names, into a responses table."""
-    scorer = Registry.read(spark, data_dir).forest_by_version(FEATURES)
-    responses = _output_table(spark, output, "responses", RESPONSE_COLUMNS)
-    return respond(_requests(spark, data_dir), scorer, responses)
+def score_requests(spark: SparkSession, source: Source, into: Workspace | None = None) -> DataFrame:
+    """Answer every logged request with the version that it names, into the table ``responses``."""
+    warehouse = destination(spark, source, into).warehouse
+    return respond(_requests(spark, source), read_registry(spark, source), FEATURES, warehouse)
 
 
 def score_table_by_requests(
-    spark: SparkSession, data_dir: str, output: str | None = None, version_no: int = 1
+    spark: SparkSession, source: Source, into: Workspace | None = None, version_no: int = 1
 ) -> DataFrame:
     """Score the usable games the way a client would: as JSON requests to one version."""
-    version = Registry.read(spark, data_dir).load(MODEL_NAME, version_no)
+    version = read_registry(spark, source).load(MODEL_NAME, version_no)
     if version is None:
         return local_rows(spark, [], CLIENT_COLUMNS)
-    rejects = _output_table(spark, output, "unusable_games")
-    games, _ = set_aside_unusable(read_table(spark, data_dir, "game_stats"), FEATURES, rejects)
+    rejects = destination(spark, source, into).warehouse.files("unusable_games")
+    games, _ = set_aside_unusable(read_table(spark, source, "game_stats"), FEATURES, rejects)
     scorer = OneTree.of(version.tree, FEATURES)
     return score_through_requests(_team_batches(games), ["team_id"], scorer).select(*CLIENT_COLUMNS)
 
 
-def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_feature_drift(spark: SparkSession, source: Source) -> DataFrame:
     """The features that callers send against those of the stored games, in the games' bins."""
-    parsed = parse_payloads(distinct_requests(_requests(spark, data_dir), keep=()), FEATURES)
-    requested = long_values(decode_rows(parsed, FEATURES, keep=()), FEATURES)
-    stored = long_values(read_table(spark, data_dir, "game_stats"), FEATURES)
-    values = stored.withColumn("stored", F.lit(True)).unionByName(
-        requested.withColumn("stored", F.lit(False))
-    )
-    sources = {"n_games": F.col("stored"), "n_requested": ~F.col("stored")}
-    return histogram_against(values, stored, ["feature"], HISTOGRAM_BINS, sources)
+    parsed = parse_payloads(distinct_requests(_requests(spark, source), keep=()), FEATURES)
+    sources = {
+        "n_games": read_table(spark, source, "game_stats"),
+        "n_requested": decode_rows(parsed, FEATURES, keep=()),
+    }
+    return compare_with_baseline(sources, "n_games", FEATURES, HISTOGRAM_BINS)
 
 
-def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_requests(spark: SparkSession, source: Source) -> DataFrame:
     """How the answers to the logged requests would change under each model's newest version."""
-    return replay(_requests(spark, data_dir), Registry.read(spark, data_dir), FEATURES)
+    return replay(_requests(spark, source), read_registry(spark, source), FEATURES)
 
 
-def answer_from_files(
-    warehouse: Warehouse, store: ModelStore, landing: str, requests: DataFrame
-) -> DataFrame:
+def answer_from_files(workspace: Workspace, landing: str, requests: DataFrame) -> DataFrame:
     """The whole workflow: load the game file, train and register a tree on it, and answer all requests.
 
     The new version answers whatever model a request names. Predictions and errors replace the table
     ``responses``; the predictions are returned with the size and error of the training run.
     """
+    warehouse, store = workspace.warehouse, workspace.models
     trained = train_version(store, MODEL_NAME, labelled(load_games(warehouse, landing)), WIN_TREE)
     if trained is None:
         return local_rows(warehouse.spark, [], WORKFLOW_COLUMNS)
     run, version_no = trained
     scorer = OneTree.of(store.registry().load(MODEL_NAME, version_no).tree, FEATURES)
-    responses = warehouse.replace("responses", answer(distinct_requests(requests, keep=()), scorer))
+    responses = warehouse.replace(RESPONSES_TABLE, answer(distinct_requests(requests, keep=()), scorer))
     return responses.where(F.col("error_code").isNull()).select(
         "request_id",
         "row_pos",

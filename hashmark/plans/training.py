@@ -1,11 +1,11 @@
-"""Jobs that fit the win tree. Those that save something use a scratch store unless given their own."""
+"""Jobs that fit the win tree."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.football import FEATURES, LABEL, MODEL_NAME, labelled, read_table, usable_games
+from hashmark.football import FEATURES, LABEL, MODEL_NAME, labelled, usable_games
 from hashmark.models.explain import importance_table, node_table
 from hashmark.models.growing import best_splits, grow_exact_tree, weighted_samples
 from hashmark.models.pipeline import (
@@ -15,13 +15,11 @@ from hashmark.models.pipeline import (
     save_pipeline,
     score_table,
 )
-from hashmark.models.registry import read_versions
-from hashmark.models.store import ModelStore
 from hashmark.models.training import train_per_group, train_run, train_version, tune_depth
 from hashmark.models.validation import backtest, cross_validate, eliminate_features, keyed_folds
 from hashmark.operators.joins import dimension_join
 from hashmark.session import local_rows
-from hashmark.sources.catalog import Warehouse
+from hashmark.workspace import Source, Workspace, destination, read_table, read_versions
 
 WIN_TREE = TreeSpec(FEATURES, LABEL, max_depth=4, max_bins=32)
 # The grid that tuning searches.
@@ -29,12 +27,12 @@ DEPTHS = (3, 5, 7, 10)
 FOLDS = 10
 
 
-def _all_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled(read_table(spark, data_dir, "game_stats"))
+def _all_games(spark: SparkSession, source: Source) -> DataFrame:
+    return labelled(read_table(spark, source, "game_stats"))
 
 
-def _usable_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_games(read_table(spark, data_dir, "game_stats"))
+def _usable_games(spark: SparkSession, source: Source) -> DataFrame:
+    return usable_games(read_table(spark, source, "game_stats"))
 
 
 def _no_rows(rows: DataFrame, **columns: str) -> DataFrame:
@@ -42,24 +40,24 @@ def _no_rows(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.limit(0).withColumns({name: F.lit(None).cast(t) for name, t in columns.items()})
 
 
-def train_and_log_run(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+def train_and_log_run(spark: SparkSession, source: Source, into: Workspace | None = None) -> DataFrame:
     """Train the win tree as one tracked run, and return that run from the log."""
-    store = store or ModelStore.scratch(spark)
-    run = train_run(store, _all_games(spark, data_dir), WIN_TREE)
+    store = destination(spark, source, into).models
+    run = train_run(store, _all_games(spark, source), WIN_TREE)
     logged = store.runs.read().where(F.col("run_id") == (run.run_id if run else None))
     return logged.select("max_depth", "n_rows", "n_skipped", "n_wins", "n_leaves", "rmse")
 
 
 def train_register_score(
-    spark: SparkSession, data_dir: str, store: ModelStore | None = None
+    spark: SparkSession, source: Source, into: Workspace | None = None
 ) -> DataFrame:
     """Train and register a version, load it back by name and number, and score the usable games.
 
     A further copy of the model is saved below ``exports`` for use outside the store.
     """
-    store = (store or ModelStore.scratch(spark)).start_from(read_versions(spark, data_dir))
-    games = _usable_games(spark, data_dir).select("game_id", "team_id", *FEATURES, LABEL)
-    trained = train_version(store, MODEL_NAME, _all_games(spark, data_dir), WIN_TREE)
+    store = destination(spark, source, into).models.start_from(read_versions(spark, source))
+    games = _usable_games(spark, source).select("game_id", "team_id", *FEATURES, LABEL)
+    trained = train_version(store, MODEL_NAME, _all_games(spark, source), WIN_TREE)
     if trained is None:
         return _no_rows(games, version_no="bigint", prediction="double")
     _, version_no = trained
@@ -68,46 +66,41 @@ def train_register_score(
     return score_table(model, games.withColumn("version_no", F.lit(version_no).cast("bigint")))
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+def model_roundtrip(spark: SparkSession, source: Source, into: Workspace | None = None) -> DataFrame:
     """Score every usable game with a fitted model and with the copy loaded from its saved files."""
-    games = _usable_games(spark, data_dir)
+    games = _usable_games(spark, source)
     if games.isEmpty():
         scored = _no_rows(games, prediction_before="double", prediction_after="double")
     else:
         fitted = fit_pipeline(games, WIN_TREE)
-        loaded = load_pipeline(save_pipeline(fitted, (store or ModelStore.scratch(spark)).models_root))
+        loaded = load_pipeline(save_pipeline(fitted, destination(spark, source, into).models.pipelines_root))
         scored = score_table(loaded, score_table(fitted, games, "prediction_before"), "prediction_after")
     return scored.select("game_id", "team_id", LABEL, "prediction_before", "prediction_after")
 
 
-def feature_importances(
-    spark: SparkSession,
-    data_dir: str,
-    store: ModelStore | None = None,
-    warehouse: Warehouse | None = None,
-) -> DataFrame:
+def feature_importances(spark: SparkSession, source: Source, into: Workspace | None = None) -> DataFrame:
     """Train the win tree, and publish how much each feature matters as a catalog table."""
-    run = train_run(store or ModelStore.scratch(spark), _all_games(spark, data_dir), WIN_TREE)
+    workspace = destination(spark, source, into)
+    run = train_run(workspace.models, _all_games(spark, source), WIN_TREE)
     drops = run.tree.error_drops(FEATURES) if run else dict.fromkeys(FEATURES, 0.0)
-    table = importance_table(spark, drops).coalesce(1)
-    return (warehouse or Warehouse.scratch(spark)).replace("feature_importances", table)
+    return workspace.warehouse.replace("feature_importances", importance_table(spark, drops).coalesce(1))
 
 
-def fitted_tree_nodes(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+def fitted_tree_nodes(spark: SparkSession, source: Source, into: Workspace | None = None) -> DataFrame:
     """Train the win tree, and list its nodes as they were saved."""
-    run = train_run(store or ModelStore.scratch(spark), _all_games(spark, data_dir), WIN_TREE)
+    run = train_run(destination(spark, source, into).models, _all_games(spark, source), WIN_TREE)
     return node_table(spark, run and run.tree)
 
 
-def exact_greedy_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_greedy_tree(spark: SparkSession, source: Source) -> DataFrame:
     """The nodes of the win tree that tries every threshold, which is the same on every run."""
-    samples = weighted_samples(_usable_games(spark, data_dir), WIN_TREE)
+    samples = weighted_samples(_usable_games(spark, source), WIN_TREE)
     return node_table(spark, grow_exact_tree(samples, WIN_TREE)).drop("gain")
 
 
-def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_split_per_feature(spark: SparkSession, source: Source) -> DataFrame:
     """For each feature alone, the threshold that best separates wins from other games."""
-    splits = best_splits(_usable_games(spark, data_dir), WIN_TREE)
+    splits = best_splits(_usable_games(spark, source), WIN_TREE)
     rows = [
         (FEATURES[s.feature], s.threshold, s.gain, s.left.rows, s.right.rows, s.left.mean, s.right.mean)
         for s in splits
@@ -125,10 +118,10 @@ def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_depths(
-    spark: SparkSession, data_dir: str, depths: Sequence[int] = DEPTHS, folds: int = FOLDS
+    spark: SparkSession, source: Source, depths: Sequence[int] = DEPTHS, folds: int = FOLDS
 ) -> DataFrame:
     """The held-out error of each depth in each fold. Both sides of a game are in the same fold."""
-    games = _usable_games(spark, data_dir)
+    games = _usable_games(spark, source)
     search = cross_validate(games, WIN_TREE, keyed_folds("game_id", folds), depths)
     rows = [
         (depth, fold, held.n_train, held.n_test, held.test_rmse(depth), mean, depth == search.best_depth)
@@ -149,15 +142,15 @@ def cross_validate_depths(
 
 def tune_and_refit(
     spark: SparkSession,
-    data_dir: str,
-    store: ModelStore | None = None,
+    source: Source,
+    into: Workspace | None = None,
     depths: Sequence[int] = DEPTHS,
     folds: int = FOLDS,
 ) -> DataFrame:
     """Choose the depth by cross-validation, refit on all games, and register that model."""
-    store = store or ModelStore.scratch(spark)
-    search, run = tune_depth(store, MODEL_NAME, _all_games(spark, data_dir), WIN_TREE, depths, folds)
-    n_rows = run.n_rows if run else _usable_games(spark, data_dir).count()
+    store = destination(spark, source, into).models
+    search, run = tune_depth(store, MODEL_NAME, _all_games(spark, source), WIN_TREE, depths, folds)
+    n_rows = run.n_rows if run else _usable_games(spark, source).count()
     refit_rmse = {search.best_depth: run.tree.training_rmse()} if run else {}
     rows = [
         (depth, n_rows, search.mean_rmse.get(depth), depth in refit_rmse, refit_rmse.get(depth))
@@ -173,7 +166,7 @@ def tune_and_refit(
     return local_rows(spark, rows, columns)
 
 
-def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """Test the win tree on each season after training it on the earlier ones.
 
     ``baseline_rmse`` is the error of always predicting their share of wins.
@@ -181,7 +174,7 @@ def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     depth = WIN_TREE.max_depth
     rows = [
         (season, h.n_train, h.n_test, h.test_rmse(0), h.tree.training_rmse(), h.test_rmse(depth))
-        for season, h in backtest(_usable_games(spark, data_dir), WIN_TREE, "season").items()
+        for season, h in backtest(_usable_games(spark, source), WIN_TREE, "season").items()
     ]
     columns = {
         "season": "int",
@@ -194,11 +187,11 @@ def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_rows(spark, rows, columns)
 
 
-def division_models(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+def division_models(spark: SparkSession, source: Source, into: Workspace | None = None) -> DataFrame:
     """Fit and register a win tree per division, to see whether the same things decide games in all."""
-    divisions = read_table(spark, data_dir, "team_lookup").select("team_id", "division")
-    games = dimension_join(_usable_games(spark, data_dir), divisions.dropna().distinct(), "team_id")
-    runs = train_per_group(store or ModelStore.scratch(spark), MODEL_NAME, games, WIN_TREE, "division")
+    divisions = read_table(spark, source, "team_lookup").select("team_id", "division")
+    games = dimension_join(_usable_games(spark, source), divisions.dropna().distinct(), "team_id")
+    runs = train_per_group(destination(spark, source, into).models, MODEL_NAME, games, WIN_TREE, "division")
     rows = []
     for division, run in runs.items():
         drops = run.tree.error_drops(FEATURES)
@@ -216,10 +209,10 @@ def division_models(spark: SparkSession, data_dir: str, store: ModelStore | None
     return local_rows(spark, rows, columns)
 
 
-def feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_elimination(spark: SparkSession, source: Source) -> DataFrame:
     """How the training error grows as the least important feature is dropped, again and again."""
     rows = [
         (n_features, weakest, tree.training_rmse())
-        for n_features, weakest, tree in eliminate_features(_usable_games(spark, data_dir), WIN_TREE)
+        for n_features, weakest, tree in eliminate_features(_usable_games(spark, source), WIN_TREE)
     ]
     return local_rows(spark, rows, {"n_features": "int", "dropped_feature": "string", "rmse": "double"})

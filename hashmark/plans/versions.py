@@ -6,7 +6,7 @@ A job that needs a version which the registry lacks returns no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.football import FEATURES, LABEL, MODEL_NAME, read_table, usable_games
+from hashmark.football import FEATURES, LABEL, MODEL_NAME, usable_games
 from hashmark.models.evaluation import (
     calibration,
     confusion_by_cutoff,
@@ -17,12 +17,12 @@ from hashmark.models.evaluation import (
     version_outcomes,
 )
 from hashmark.models.explain import decision_paths, tree_traffic
-from hashmark.models.registry import PRODUCTION, VERSION_KEY, Registry, read_runs
+from hashmark.models.registry import PRODUCTION, VERSION_KEY, Registry
 from hashmark.models.scoring import OneTree
 from hashmark.models.store import ModelStore
 from hashmark.models.tree import shares
 from hashmark.session import checkpointed, local_rows
-from hashmark.sources.catalog import Warehouse
+from hashmark.workspace import Source, Workspace, destination, read_registry, read_runs, read_table
 
 CUTOFF_PERCENTAGES = range(10, 100, 10)
 # A prediction from here up calls the game a win.
@@ -71,34 +71,40 @@ PATH_COLUMNS = {
 }
 
 
-def _games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_games(read_table(spark, data_dir, "game_stats"))
+def _games(spark: SparkSession, source: Source) -> DataFrame:
+    return usable_games(read_table(spark, source, "game_stats"))
 
 
-def _win_tree(spark: SparkSession, data_dir: str, stage: str | None = None) -> OneTree | None:
+def _win_tree(spark: SparkSession, source: Source, stage: str | None = None) -> OneTree | None:
     """The win model's newest version, or its newest in a stage."""
-    version = Registry.read(spark, data_dir).load(MODEL_NAME, stage=stage)
+    version = read_registry(spark, source).load(MODEL_NAME, stage=stage)
     return version and OneTree.of(version.tree, FEATURES)
 
 
+def _store(spark: SparkSession, source: Source, into: Workspace | None) -> ModelStore:
+    """The store that a job may change. A new one begins as a copy of the source's registry."""
+    registry = read_registry(spark, source)
+    return destination(spark, source, into).models.start_from(registry.versions, registry.runs)
+
+
 def score_with_version(
     spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
+    source: Source,
+    into: Workspace | None = None,
     version_no: int | None = None,
 ) -> DataFrame:
     """Score every game with a version, by default the newest, into the table ``game_predictions``.
 
     A game with an unusable feature keeps its row and gets no prediction.
     """
-    version = Registry.read(spark, data_dir).load(MODEL_NAME, version_no)
+    version = read_registry(spark, source).load(MODEL_NAME, version_no)
     if version is None:
         scored = local_rows(spark, [], SCORED_COLUMNS)
     else:
-        games = read_table(spark, data_dir, "game_stats")
+        games = read_table(spark, source, "game_stats")
         scored = OneTree.of(version.tree, FEATURES).predict(games)
         scored = scored.withColumn("version_no", F.lit(version.number).cast("bigint"))
-    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse = destination(spark, source, into).warehouse
     return warehouse.replace("game_predictions", scored.select(*SCORED_COLUMNS))
 
 
@@ -108,21 +114,20 @@ def version_errors(registry: Registry, games: DataFrame) -> DataFrame:
     return figures.select(*VERSION_KEY, "n_rows", "rmse", "mae", "mean_prediction")
 
 
-def version_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_rmse(spark: SparkSession, source: Source) -> DataFrame:
     """How well every registered version does on the current games."""
-    return version_errors(Registry.read(spark, data_dir), read_table(spark, data_dir, "game_stats"))
+    return version_errors(read_registry(spark, source), read_table(spark, source, "game_stats"))
 
 
-def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_calibration(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each version's predictions can be read as chances: predicted against actual, in tenths."""
-    counts = version_outcomes(Registry.read(spark, data_dir), _games(spark, data_dir), FEATURES, LABEL)
+    counts = version_outcomes(read_registry(spark, source), _games(spark, source), FEATURES, LABEL)
     return calibration(counts, VERSION_KEY)
 
 
-def publish_versions(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
-    """Register the runs that have no version yet, in a copy of the registry, and list all versions."""
-    source = Registry.read(spark, data_dir)
-    store = (store or ModelStore.scratch(spark)).start_from(source.versions, source.runs)
+def publish_versions(spark: SparkSession, source: Source, into: Workspace | None = None) -> DataFrame:
+    """Register the runs that have no version yet, and list all versions."""
+    store = _store(spark, source, into)
     earlier = store.versions.read().select(*VERSION_KEY, F.lit(False).alias("is_new"))
     store.publish_runs(MODEL_NAME)
     versions = store.versions.read().join(earlier, list(VERSION_KEY), "left")
@@ -143,20 +148,18 @@ def promote_best(store: ModelStore, games: DataFrame) -> DataFrame:
 
 
 def promote_best_version(
-    spark: SparkSession, data_dir: str, store: ModelStore | None = None
+    spark: SparkSession, source: Source, into: Workspace | None = None
 ) -> DataFrame:
-    """``promote_best`` on the current games, in a copy of the registry."""
-    source = Registry.read(spark, data_dir)
-    store = (store or ModelStore.scratch(spark)).start_from(source.versions, source.runs)
-    return promote_best(store, read_table(spark, data_dir, "game_stats"))
+    """Score all versions on the current games and move each model's best one to production."""
+    return promote_best(_store(spark, source, into), read_table(spark, source, "game_stats"))
 
 
-def compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_versions(spark: SparkSession, source: Source) -> DataFrame:
     """What promoting the newest version in place of the production one would change, per season."""
-    current, candidate = _win_tree(spark, data_dir, PRODUCTION), _win_tree(spark, data_dir)
+    current, candidate = _win_tree(spark, source, PRODUCTION), _win_tree(spark, source)
     if current is None or candidate is None:
         return local_rows(spark, [], COMPARISON_COLUMNS)
-    scored = candidate.predict(current.predict(_games(spark, data_dir), "current"), "candidate")
+    scored = candidate.predict(current.predict(_games(spark, source), "current"), "candidate")
     old, new = F.col("current"), F.col("candidate")
     return scored.groupBy("season").agg(
         F.count("*").alias("n_rows"),
@@ -167,45 +170,45 @@ def compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def team_expected_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_expected_wins(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's wins per season beside those that the newest version expects from its statistics."""
-    tree = _win_tree(spark, data_dir)
+    tree = _win_tree(spark, source)
     if tree is None:
         return local_rows(spark, [], EXPECTED_WINS_COLUMNS)
     team_season = ["team_id", "season"]
-    figures = error_figures(outcome_counts(tree, _games(spark, data_dir), LABEL, team_season), team_season)
-    teams = read_table(spark, data_dir, "team_lookup")
+    figures = error_figures(outcome_counts(tree, _games(spark, source), LABEL, team_season), team_season)
+    teams = read_table(spark, source, "team_lookup")
     names = teams.groupBy("team_id").agg(F.min("team_long").alias("team_long"))
     named = figures.join(names, "team_id", "left").withColumnRenamed("n_rows", "n_games")
     return named.select(*EXPECTED_WINS_COLUMNS)
 
 
-def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """How well the newest version calls wins at each cut-off on its prediction."""
-    tree = _win_tree(spark, data_dir)
+    tree = _win_tree(spark, source)
     if tree is None:
         return local_rows(spark, [], CUTOFF_COLUMNS)
-    return confusion_by_cutoff(outcome_counts(tree, _games(spark, data_dir), LABEL), CUTOFF_PERCENTAGES)
+    return confusion_by_cutoff(outcome_counts(tree, _games(spark, source), LABEL), CUTOFF_PERCENTAGES)
 
 
-def saved_model_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_importances(spark: SparkSession, source: Source) -> DataFrame:
     """The newest version's importances as trained, and what its splits are worth on the current games."""
-    scorer = _win_tree(spark, data_dir)
+    scorer = _win_tree(spark, source)
     if scorer is None:
         return local_rows(spark, [], IMPORTANCE_COLUMNS)
-    today = scorer.tree.reweighted(node_tallies(scorer, _games(spark, data_dir), LABEL))
+    today = scorer.tree.reweighted(node_tallies(scorer, _games(spark, source), LABEL))
     stored, current = (shares(tree.error_drops(FEATURES)) for tree in (scorer.tree, today))
     return local_rows(spark, [(f, stored[f], current[f]) for f in FEATURES], IMPORTANCE_COLUMNS)
 
 
-def node_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_traffic(spark: SparkSession, source: Source) -> DataFrame:
     """Every saved tree as a table, with how many current games reach each node and how they ended."""
-    return tree_traffic(read_runs(spark, data_dir), _games(spark, data_dir), FEATURES, LABEL)
+    return tree_traffic(read_runs(spark, source), _games(spark, source), FEATURES, LABEL)
 
 
-def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_predictions(spark: SparkSession, source: Source) -> DataFrame:
     """The splits that each game passes in the newest version, and how each one moves its prediction."""
-    tree = _win_tree(spark, data_dir)
+    tree = _win_tree(spark, source)
     if tree is None:
         return local_rows(spark, [], PATH_COLUMNS)
-    return decision_paths(tree, _games(spark, data_dir), ["game_id", "team_id"])
+    return decision_paths(tree, _games(spark, source), ["game_id", "team_id"])

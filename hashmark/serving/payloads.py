@@ -13,14 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.columns import evaluate_once
-from hashmark.functions.features import feature_array, is_finite
-from hashmark.functions.json_values import json_number, parse_object
+from hashmark.functions.features import feature_array
+from hashmark.functions.json_values import json_value, let, parse_object
+from hashmark.operators.projection import evaluate_once
 from hashmark.operators.running import number_rows
 
 SPLIT, NAMED, PLAIN = LAYOUTS = ("split", "named", "plain")
 BATCH_SIZE = 100
-LISTS = "array<array<variant>>"
+NUMBER_LISTS = "array<array<double>>"
 
 
 def parse_payloads(requests: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -30,93 +30,92 @@ def parse_payloads(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     ``bad_columns`` (a feature is absent or repeated), ``ragged`` (lists of the wrong length),
     ``no_rows``, ``bad_value`` (a feature value is no finite number). A request fails whole.
     """
-    wanted = F.lit([name.upper() for name in features])
-    names, lists, positions, rows = map(F.col, ("_names", "_lists", "_positions", "_rows"))
-    by_feature = F.col("layout") == NAMED
-
+    wanted = "array(" + ", ".join(f"'{name.upper()}'" for name in features) + ")"
+    # Most requests name just the features, in order. They need no searching and no reordering.
+    in_order = f"_body.names = {wanted}"
+    positions = f"""if(_in_order, sequence(0, {len(features) - 1}),
+        transform({wanted}, name -> int(array_position(_body.names, name)) - 1))"""
+    n_wanted = f"array_size(filter(_body.names, name -> array_contains({wanted}, name)))"
     # A named body has a list per feature; the other layouts have a list per row.
-    first_list = F.try_element_at(lists, F.get(positions, 0))
-    ragged = F.when(
-        by_feature,
-        F.exists(positions, lambda p: ~_has_size(F.element_at(lists, p), F.array_size(first_list))),
-    ).otherwise(F.exists(lists, lambda row: ~_has_size(row, F.array_size(names))))
-    shape_problem = (
-        F.when(F.col("layout").isNull(), "unreadable")
-        .when(F.array_min(positions) == 0, "bad_columns")
-        .when(F.array_size(F.filter(names, lambda n: F.array_contains(wanted, n))) > len(features), "bad_columns")
-        .when(ragged, "ragged")
-    )
-    values = F.when(
-        by_feature,
-        F.transform(
-            first_list, lambda _, i: F.transform(positions, lambda p: json_number(lists[p - 1][i]))
-        ),
-    ).otherwise(F.transform(lists, lambda row: F.transform(positions, lambda p: json_number(row[p - 1]))))
-    problem = (
-        F.when(F.col("_shape_problem").isNotNull(), F.col("_shape_problem"))
-        .when(F.array_size(rows) == 0, "no_rows")
-        .when(F.exists(rows, lambda row: F.exists(row, lambda x: ~is_finite(x))), "bad_value")
+    lists = f"""if(_body.layout = '{NAMED}' AND NOT _in_order,
+        transform(_at, p -> get(_body.lists, p)), _body.lists)"""
+    length = f"if(_body.layout = '{NAMED}', array_size(_lists[0]), array_size(_body.names))"
+    shape_problem = f"""CASE
+        WHEN _body IS NULL THEN 'unreadable'
+        WHEN NOT _in_order AND (array_contains(_at, -1) OR {n_wanted} > {len(features)})
+            THEN 'bad_columns'
+        WHEN exists(_lists, list -> (array_size(list) = {length}) IS NOT TRUE) THEN 'ragged'
+        END"""
+    rows = f"""CASE
+        WHEN _shape_problem IS NOT NULL THEN NULL
+        WHEN _body.layout = '{NAMED}'
+            THEN transform(_lists[0], (x, i) -> transform(_lists, list -> list[i]))
+        WHEN _in_order THEN _lists
+        ELSE transform(_lists, row -> transform(_at, p -> row[p]))
+        END"""
+    # The overlap is null, not false, if a value is null.
+    infinite = "arrays_overlap(flatten(_rows), array(double('inf'), double('-inf')))"
+    problem = f"""CASE
+        WHEN _shape_problem IS NOT NULL THEN _shape_problem
+        WHEN array_size(_rows) = 0 THEN 'no_rows'
+        WHEN {infinite} IS NOT FALSE THEN 'bad_value'
+        END"""
+    judged = (
+        requests.selectExpr("*", f"coalesce({_all_numbers(wanted)}, {_any_values(wanted)}) AS _body")
+        .selectExpr("*", f"{in_order} AS _in_order", f"{positions} AS _at", f"{lists} AS _lists")
+        .selectExpr("*", f"{shape_problem} AS _shape_problem")
+        .selectExpr("*", f"{rows} AS _rows")
+        .selectExpr("*", f"{problem} AS _problem")
     )
-    return (
-        _unpack(requests, wanted)
-        .withColumn("_positions", F.transform(wanted, lambda n: F.array_position(names, n).cast("int")))
-        .withColumn("_shape_problem", shape_problem)
-        .withColumn("_rows", F.when(F.col("_shape_problem").isNull(), values))
-        .withColumn("problem", problem)
-        .select(
-            *requests.columns,
-            evaluate_once(
-                layout=F.col("layout"),
-                problem=F.col("problem"),
-                feature_rows=F.when(F.col("problem").isNull(), rows),
-            ),
-        )
+    return evaluate_once(
+        judged,
+        requests.columns,
+        layout=F.col("_body.layout"),
+        problem=F.col("_problem"),
+        feature_rows=F.expr("if(_problem IS NULL, _rows, NULL)"),
     )
 
 
-def _unpack(requests: DataFrame, wanted: Column) -> DataFrame:
-    """Add the ``layout``, and the body's ``_names`` and ``_lists`` whatever the layout is."""
-    payload, body = F.col("payload"), F.col("_body")
-    named, layout = F.col("_named"), F.col("layout")
-    # A variant cannot hold an object with a repeated key, but a map can; only such bodies parse twice.
-    with_repeats = F.when(
-        payload.contains("inputs"), parse_object(payload, {"inputs": "map<string, variant>"}).inputs
-    )
-    return (
-        requests.withColumn(
-            "_body", parse_object(payload, dict.fromkeys(("columns", "data", "inputs"), "variant"))
-        )
-        .withColumns(
-            {
-                "_named": F.when(body.inputs.isNull(), with_repeats).otherwise(
-                    body.inputs.try_cast("map<string, variant>")
-                ),
-                "_columns": body.columns.try_cast("array<string>"),
-                "_by_row": F.coalesce(body.inputs, body.data).try_cast(LISTS),
-            }
-        )
-        .withColumn(
-            "layout",
-            F.when(named.isNotNull(), NAMED)
-            .when(F.col("_by_row").isNull(), None)
-            .when(body.inputs.isNotNull(), PLAIN)
-            .when(F.col("_columns").isNotNull(), SPLIT),
-        )
-        .withColumns(
-            {
-                "_names": F.when(layout == NAMED, F.map_keys(named))
-                .when(layout == SPLIT, F.col("_columns"))
-                .otherwise(wanted),
-                "_lists": F.when(layout == NAMED, F.map_values(named).try_cast(LISTS)).otherwise(
-                    F.col("_by_row")
-                ),
-            }
-        )
-    )
+def _all_numbers(wanted: str) -> str:
+    """The ``_body`` of a payload whose values are all numbers, as nearly all are; else null.
 
-
-def _has_size(values: Column, size: Column) -> Column:
-    return F.coalesce(F.array_size(values) == size, F.lit(False))
+    Reading them straight into doubles is several times faster than ``_any_values``.
+    """
+    by_feature = parse_object("payload", {"inputs": "map<string, array<double>>"})
+    by_row = parse_object(
+        "payload", {"columns": "array<string>", "data": NUMBER_LISTS, "inputs": NUMBER_LISTS}
+    )
+    named = _body(NAMED, "map_keys(o.inputs)", "map_values(o.inputs)")
+    plain_or_split = f"""coalesce(
+        {_body(PLAIN, wanted, "o.inputs")}, {_body(SPLIT, "o.columns", "o.data")})"""
+    return f"""CASE
+        WHEN contains(payload, 'null') THEN NULL
+        WHEN payload RLIKE r'"inputs"\\s*:\\s*[{{]' THEN {let("o", by_feature, named)}
+        ELSE {let("o", by_row, plain_or_split)}
+        END"""
+
+
+def _any_values(wanted: str) -> str:
+    """The ``_body`` of any payload in a known layout, with null for what is no number or no list."""
+
+    def numbers(lists: str) -> str:
+        cells = f"try_cast({lists} AS array<array<variant>>)"
+        return f"transform({cells}, list -> transform(list, x -> {json_value('x', 'double')}))"
+
+    # Inputs are read as a map first, because a variant cannot hold an object with a repeated key.
+    by_feature = parse_object("payload", {"inputs": "map<string, variant>"})
+    by_row = parse_object("payload", dict.fromkeys(("columns", "data", "inputs"), "variant"))
+    named = _body(NAMED, "map_keys(o.inputs)", numbers("map_values(o.inputs)"))
+    plain = _body(PLAIN, wanted, numbers("o.inputs"))
+    split = _body(SPLIT, "try_cast(o.columns AS array<string>)", numbers("o.data"))
+    plain_or_split = f"if(o.inputs IS NULL, {split}, {plain})"
+    return f"coalesce({let('o', by_feature, named)}, {let('o', by_row, plain_or_split)})"
+
+
+def _body(layout: str, names: str, lists: str) -> str:
+    """A payload's ``layout``, ``names`` and ``lists`` of numbers; null if it lacks either."""
+    body = f"named_struct('layout', '{layout}', 'names', {names}, 'lists', {lists})"
+    return let("b", body, "if(b.names IS NULL OR b.lists IS NULL, NULL, b)")
 
 
 def decode_rows(parsed: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:

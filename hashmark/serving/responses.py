@@ -10,10 +10,11 @@ from hashmark.models.scoring import LEAF_PREDICTION, TREE, VALUES, Scorer
 from hashmark.operators.joins import join_groups
 from hashmark.serving.payloads import SPLIT, encode_batches, parse_payloads
 from hashmark.session import checkpointed
+from hashmark.sources.catalog import Warehouse
 from hashmark.sources.tables import SnapshotTable
 
 ANSWER_COLUMNS = {"row_pos": "int", "prediction": "double", "error_code": "string"}
-RESPONSE_COLUMNS = {"request_id": "bigint", **ANSWER_COLUMNS}
+RESPONSES_TABLE = "responses"
 BAD_PAYLOAD = "bad_payload"
 UNKNOWN_MODEL = "unknown_model"
 OK = "ok"
@@ -42,10 +43,12 @@ def answer(requests: DataFrame, scorer: Scorer, keep: Sequence[str] = ("request_
     )
 
 
-def respond(requests: DataFrame, scorer: Scorer, responses: SnapshotTable) -> DataFrame:
-    """Answer a whole request log, replace ``responses`` with the answers, and return them."""
-    responses.replace(answer(distinct_requests(requests), scorer))
-    return responses.read()
+def respond(
+    requests: DataFrame, registry: Registry, features: Sequence[str], warehouse: Warehouse
+) -> DataFrame:
+    """Answer a whole request log with the versions it names, replacing the table ``responses``."""
+    scorer = registry.forest_by_version(features)
+    return warehouse.replace(RESPONSES_TABLE, answer(distinct_requests(requests), scorer))
 
 
 def screen(

@@ -1,5 +1,6 @@
 """Names for stored tables in the session's catalog."""
 
+import json
 import re
 import uuid
 
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from hashmark.functions.columns import quoted
 from hashmark.functions.file_names import IDENTIFIER
-from hashmark.session import scratch_folder
+from hashmark.sources.filesystem import list_names
 from hashmark.sources.tables import SnapshotTable
 
 
@@ -24,11 +25,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.file_format = file_format
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the shared folder, for results that need no lasting home."""
-        return cls(spark, f"hashmark_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
-
     def create_database(self) -> None:
         """Create the database unless it exists."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}")
@@ -74,11 +70,23 @@ class Warehouse:
             self._create(table, location, schema)
             return
         self._require_external(table)
-        # Creating the entry is the step that can fail, so it happens before the old one goes.
+        # Creating the entry is the step that can fail, so it happens before the old one is touched.
         successor = f"successor_{uuid.uuid4().hex}"
         self._create(successor, location, schema)
-        self.drop(table)
-        self.spark.sql(f"ALTER TABLE {self.full_name(successor)} RENAME TO {self.full_name(table)}")
+        if self._shape(successor) == self._shape(table):
+            # Only the files change, which takes one step: readers never find the table missing.
+            self.drop(successor)
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} SET LOCATION :to", {"to": location})
+        else:
+            self.drop(table)
+            self.spark.sql(f"ALTER TABLE {self.full_name(successor)} RENAME TO {self.full_name(table)}")
+
+    def register_missing(self) -> None:
+        """Register the stored tables that the catalog lacks, as a new in-memory catalog does."""
+        self.create_database()
+        for table in list_names(self.spark, self.root):
+            if re.fullmatch(IDENTIFIER, table) and not self.exists(table) and self.files(table).folders():
+                self.register(table)
 
     def drop(self, table: str) -> None:
         """Remove the catalog entry if there is one. The files stay."""
@@ -89,6 +97,10 @@ class Warehouse:
     def _create(self, table: str, location: str, schema: StructType | None) -> None:
         self.spark.catalog.createTable(self.full_name(table), location, self.file_format, schema)
 
+    def _shape(self, table: str) -> tuple:
+        description = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} AS JSON").first()[0]
+        return tuple(map(json.loads(description).get, ("columns", "provider", "partition_columns")))
+
     def _require_external(self, table: str) -> None:
         if self.spark.catalog.getTable(self.full_name(table)).tableType != "EXTERNAL":
             raise ValueError(f"{self.full_name(table)} is not external; dropping it could lose data")

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.functions.columns import column, ddl, evaluate_once
+from hashmark.functions.columns import column, ddl, quoted
 from hashmark.functions.json_values import json_value, parse_object
 from hashmark.functions.text_types import common_type, convert, narrowest_type_bit, parse_text
+from hashmark.operators.projection import evaluate_once
 from hashmark.session import scratch_folder
 from hashmark.sources.filesystem import copy_file, literal_path
 
@@ -134,11 +135,11 @@ def _read_delimited(spark: SparkSession, path: str, file_format: FileFormat) ->
 
 def _read_json_lines(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """One row per line. A line that is no JSON object keeps its text in ``BAD_LINE``."""
-    record = parse_object(F.col("value"), dict.fromkeys(columns, "variant"))
-    parsed = _non_blank_lines(spark, path).select("value", evaluate_once(record=record))
-    return parsed.select(
-        *(json_value(F.col("record")[key], t).alias(key) for key, t in columns.items()),
-        F.when(F.col("record").isNull(), F.col("value")).alias(BAD_LINE),
+    record = F.expr(parse_object("value", dict.fromkeys(columns, "variant")))
+    parsed = evaluate_once(_non_blank_lines(spark, path), ["value"], record=record)
+    return parsed.selectExpr(
+        *(f"{json_value(f'record.{quoted(key)}', t)} AS {quoted(key)}" for key, t in columns.items()),
+        f"if(record IS NULL, value, NULL) AS {BAD_LINE}",
     )
 
 

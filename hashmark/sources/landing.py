@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.functions.file_names import is_eligible, table_name
+from hashmark.operators.joins import broadcast_if_small
 from hashmark.session import local_rows, run_concurrently
 from hashmark.sources.files import (
     column_names,
@@ -45,8 +46,9 @@ def plan_loads(listing: DataFrame, table_root: str) -> DataFrame:
     named = listing.where(is_eligible(F.col("entry_name"), F.col("size_bytes"))).select(
         "folder", "entry_name", "size_bytes", table_name(F.col("entry_name")).alias("table_name")
     )
-    # Counting before the shuffle keeps a name that very many files claim out of any one task.
-    contested = named.groupBy("folder", "table_name").count().where(F.col("count") > 1)
+    # A window would put all the files that claim one name into one task; a count does not.
+    claims = named.dropna(subset="table_name").groupBy("folder", "table_name").count()
+    contested = broadcast_if_small(claims.where(F.col("count") > 1))
     status = (
         F.when(F.col("table_name").isNull(), "bad_name")
         .when(F.col("count").isNotNull(), "collision")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from hashmark.functions.columns import column, ddl, evaluate_once
+from hashmark.functions.columns import column, ddl
 from hashmark.functions.file_names import source_file_name
 from hashmark.functions.text_types import parse_text
+from hashmark.operators.projection import evaluate_once
 from hashmark.session import cached
 from hashmark.sources.catalog import Warehouse
 from hashmark.sources.files import QUOTING
@@ -44,7 +45,7 @@ def check_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """
     texts = ddl(dict.fromkeys([*columns, "_ragged"], "string"))
     options = {**QUOTING, "columnNameOfCorruptRecord": "_ragged"}
-    split = lines.select("*", evaluate_once(_fields=F.from_csv("line_text", texts, options)))
+    split = evaluate_once(lines, lines.columns, _fields=F.from_csv("line_text", texts, options))
     field = F.col("_fields").getField
     typed = split.withColumns({name: parse_text(field(name), t) for name, t in columns.items()})
     misfit = reduce(operator.or_, (field(n).isNotNull() & column(n).isNull() for n in columns))

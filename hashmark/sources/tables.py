@@ -191,9 +191,13 @@ class KeyedTable(StoredTable):
             return
         commits = self.commits()
         stored = self._load([f for bucket, f in self._buckets().items() if bucket in touched])
-        merged = latest_rows(stored.unionByName(rows.select(*self.columns)), self.keys, self.newest_by)
-        filed = merged.withColumn(self._partition, self._bucket).hint("rebalance", self._partition)
-        self._write(filed, commits, partition=self._partition)
+        # Only new rows can hold a mass of copies. Once those are merged, one range shuffle both brings
+        # a key's rows together and gives each bucket few files, however uneven the buckets are.
+        newest = latest_rows(rows.select(*self.columns), self.keys, self.newest_by)
+        placed = [self._partition, *self.keys]
+        both = stored.unionByName(newest).withColumn(self._partition, self._bucket)
+        merged = latest_rows(both.repartitionByRange(*placed), placed, self.newest_by)
+        self._write(merged, commits, partition=self._partition)
 
     def folders(self) -> list[str]:
         return list(self._buckets().values())

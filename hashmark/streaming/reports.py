@@ -8,7 +8,7 @@ from hashmark.models.evaluation import error_figures, outcome_counts
 from hashmark.models.scoring import OneTree
 from hashmark.models.tree import Tree
 from hashmark.operators.grouping import group_average, measure_totals
-from hashmark.operators.ranking import POSITION, top_rows_per_group
+from hashmark.operators.ranking import POSITION, contenders, top_rows_per_group
 from hashmark.sources.tables import SnapshotTable
 from hashmark.streaming.job import StreamJob
 
@@ -84,7 +84,8 @@ class TeamLeaderboards(StreamJob):
         order = [F.desc("rushing_yards"), *tiebreak]
 
         def with_batch(lists: DataFrame) -> DataFrame:
-            entries = batch.unionByName(lists.drop(POSITION))
+            best = contenders(batch, ["team_id"], "rushing_yards", self.size)
+            entries = best.unionByName(lists.drop(POSITION))
             return top_rows_per_group(entries, ["team_id"], order, self.size).select(*lists.columns)
 
         self.lists.update(with_batch, batch_id)

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from hashmark.session import build_session
-from hashmark.sources.catalog import Warehouse
+from hashmark.workspace import Workspace
 from tests.sample_tables import odd_tables, write_tables
 from tests.support import settings
 
@@ -41,8 +41,13 @@ def like_a_large_table(spark):
 
 
 @pytest.fixture
-def warehouse(spark):
-    return Warehouse.scratch(spark)
+def workspace(spark):
+    return Workspace.scratch(spark)
+
+
+@pytest.fixture
+def warehouse(workspace):
+    return workspace.warehouse
 
 
 @pytest.fixture(scope="session")

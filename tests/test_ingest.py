@@ -116,7 +116,8 @@ def test_the_manifest_lists_everything_one_level_deep(spark, tmp_path):
     manifest = {row[0]: row[1:] for row in file_manifest(spark, write_files(tmp_path, STRAYS)).collect()}
     assert len(manifest) == len(STRAYS)
     assert manifest["sub.dir/"] == manifest["empty.csv"] == (0, False)
-    assert (manifest[".env"], manifest["README"], manifest["old.csv.bak"]) == ((2, True), (3, False), (2, False))
+    assert manifest[".env"] == (2, True)
+    assert (manifest["README"], manifest["old.csv.bak"]) == ((3, False), (2, False))
 
 
 def test_a_folder_is_loaded_the_same_every_time(warehouse, tmp_path):
@@ -165,6 +166,15 @@ def test_a_reload_replaces_rows_and_columns_and_a_failed_one_changes_nothing(war
     assert rows_of(warehouse.read("t")) == [("x",)]
 
 
+def test_a_reload_with_the_same_columns_never_drops_the_table(spark, warehouse, monkeypatch):
+    warehouse.replace("t", spark.range(3))
+    dropped, drop = [], warehouse.drop
+    monkeypatch.setattr(warehouse, "drop", lambda table: (dropped.append(table), drop(table)))
+    assert warehouse.replace("t", spark.range(5)).count() == 5
+    assert "t" not in dropped
+    assert spark.sql(f"SHOW TABLES IN {warehouse.database}").where("NOT isTemporary").count() == 1
+
+
 def test_a_table_can_be_rewritten_from_itself(spark, warehouse):
     warehouse.replace("t", spark.range(3))
     doubled = warehouse.replace("t", warehouse.read("t").select((F.col("id") * 2).alias("twice")))

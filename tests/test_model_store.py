@@ -3,23 +3,25 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hashmark.football import FEATURES, MODEL_NAME, read_table
+from hashmark.football import FEATURES, LABEL, MODEL_NAME, usable_games
 from hashmark.models import scoring
-from hashmark.models.registry import ARCHIVED, PRODUCTION, Registry
+from hashmark.models.explain import decision_paths, tree_traffic
+from hashmark.models.registry import ARCHIVED, PRODUCTION
 from hashmark.models.scoring import OneTree
 from hashmark.models.store import ModelStore
 from hashmark.models.tree import Tree
 from hashmark.plans import versions
 from hashmark.sources.tables import ConcurrentWriteError
+from hashmark.workspace import read_registry, read_table
 from tests import brute_force
 from tests.sample_tables import feature_row, random_tree
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 
 @pytest.fixture
-def store(spark, odd_dir):
-    source = Registry.read(spark, odd_dir)
-    return ModelStore.scratch(spark).start_from(source.versions, source.runs)
+def store(spark, odd_dir, workspace):
+    source = read_registry(spark, odd_dir)
+    return workspace.models.start_from(source.versions, source.runs)
 
 
 def stages(store, name=MODEL_NAME):
@@ -46,11 +48,11 @@ def test_registering_continues_after_the_highest_number(store):
     assert store.registry().load("fresh", 1).run_id == "abe"
 
 
-def test_publishing_twice_adds_nothing_and_the_versions_load(spark, odd_dir, store):
-    first = versions.publish_versions(spark, odd_dir, store).collect()
+def test_publishing_twice_adds_nothing_and_the_versions_load(spark, odd_dir, workspace, store):
+    first = versions.publish_versions(spark, odd_dir, workspace).collect()
     new = sorted((row.version_no, row.run_id) for row in first if row.is_new)
     assert new == [(11, "old"), (12, "Zed"), (13, "abe")]
-    again = versions.publish_versions(spark, odd_dir, store).collect()
+    again = versions.publish_versions(spark, odd_dir, workspace).collect()
     assert_same_rows([row[:4] for row in again], [row[:4] for row in first])
     assert not any(row.is_new for row in again)
     assert store.registry().load(MODEL_NAME, 11).tree.depth == 3
@@ -91,6 +93,8 @@ def test_a_deep_tree_scores_like_a_plain_walk_and_can_be_filtered_on(spark):
     scored = OneTree.of(tree, FEATURES).predict(feature_frame(spark, rows))
     expected = [(*map(float, row), brute_force.walk(tree, FEATURES, row).prediction) for row in rows]
     assert_same_rows(rows_of(scored.where("prediction > 0.4")), [r for r in expected if r[-1] > 0.4])
+    steps = decision_paths(OneTree.of(tree, FEATURES), feature_frame(spark, rows), [])
+    assert steps.where("step_no = 1").count() == len(rows)
 
 
 @pytest.mark.usefixtures("like_a_large_table")
@@ -109,6 +113,15 @@ def test_a_forest_too_large_to_broadcast_is_joined_by_a_shuffle(spark, store, mo
     assert shuffled.where("prediction IS NULL").count() == 50
 
 
+def test_a_forest_of_single_leaves_scores_and_explains(spark, odd_dir, store):
+    stumps = store.runs.read().where("run_id = 'leaf'")
+    games = usable_games(read_table(spark, odd_dir, "game_stats"))
+    ((_, node_id, depth, *_, n_rows, _),) = tree_traffic(stumps, games, FEATURES, LABEL).collect()
+    assert (node_id, depth, n_rows) == (0, 0, games.count())
+    leaf = OneTree.of(store.registry().load(MODEL_NAME, 9).tree, FEATURES)
+    assert decision_paths(leaf, games, ["game_id"]).isEmpty()
+
+
 def test_a_tree_over_other_features_is_refused(store):
     with pytest.raises(Exception, match="unknown feature"):
         store.registry().forest_by_version(FEATURES[:1])

@@ -12,7 +12,7 @@ from hashmark.functions.features import binary_label
 from hashmark.operators.grouping import latest_rows
 from hashmark.operators.histograms import column_histogram, compare_columns
 from hashmark.operators.joins import broadcast_if_small, dimension_join, join_groups
-from hashmark.operators.ranking import rank_rows, sort_rows, top_rows
+from hashmark.operators.ranking import contenders, rank_rows, sort_rows, top_rows
 from hashmark.operators.running import SLICE, number_rows, running_totals, sorted_slices
 from hashmark.operators.statistics import approximate_distinct, correlations, summarize
 from hashmark.plans import profiles
@@ -73,6 +73,12 @@ def test_top_rows_are_numbered_with_ties_by_the_later_columns(spark):
     assert rows_of(top) == [(1, 158, "z"), (2, 63, "a"), (3, 63, "a"), (4, 63, "b")]
 
 
+def test_contenders_keep_ties_and_all_of_a_group_with_few_values(spark):
+    kept = [("a", 9), ("a", 9), ("a", 7), ("a", 7), (None, 3), (None, 2), ("b", 1), ("b", 1), ("b", None)]
+    rows = frame(spark, [*kept, ("a", 6), ("a", None), (None, 1)], team="string", yards="int")
+    assert_same_rows(rows_of(contenders(rows, ["team"], "yards", 2)), kept)
+
+
 @pytest.mark.usefixtures("like_a_large_table")
 def test_copies_of_one_row_are_spread_over_tasks(spark):
     copies = spark.range(8000, numPartitions=16).select(F.lit(0).alias("x"))
@@ -165,7 +171,9 @@ def test_correlations_survive_offsets_huge_values_and_constants(spark):
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
 def test_feature_cuts_lie_near_their_quantiles(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    sql = f"WITH {GAME_VALUES} SELECT feature, list(v ORDER BY v) FROM game_values WHERE isfinite(v) GROUP BY 1"
+    sql = f"""
+        WITH {GAME_VALUES}
+        SELECT feature, list(v ORDER BY v) FROM game_values WHERE isfinite(v) GROUP BY feature"""
     values = dict(run_sql(data_dir, sql))
     cuts = profiles.approx_feature_bins(spark, data_dir).collect()
     assert Counter(row.feature for row in cuts) == dict.fromkeys(values, 31)

@@ -2,16 +2,15 @@
 
 import json
 import math
+import random
 from collections import defaultdict
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from hashmark.football import FEATURES, GAME_FILE_COLUMNS, MODEL_NAME, read_table
-from hashmark.models.registry import Registry
+from hashmark.football import FEATURES, GAME_FILE_COLUMNS, MODEL_NAME
 from hashmark.models.scoring import OneTree
-from hashmark.models.store import ModelStore
 from hashmark.plans import serving
 from hashmark.plans.ingest import GAMES_FILE
 from hashmark.plans.serving_sql import DECODE_REQUESTS
@@ -23,7 +22,7 @@ from hashmark.serving.payloads import (
     parse_payloads,
 )
 from hashmark.serving.responses import score_through_requests
-from hashmark.sources.tables import SnapshotTable
+from hashmark.workspace import read_registry, read_table
 from tests import brute_force
 from tests.sample_tables import NAMES, ODD_PAYLOADS, ROW, named_body, plain_body, split_body
 from tests.support import assert_same_rows, connect, frame, rows_of, run_sql
@@ -80,15 +79,16 @@ def test_every_kind_of_odd_payload_is_judged_like_by_hand(spark):
         assert parsed == parse_by_hand(payload), payload
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.data())
-def test_damaged_payloads_are_judged_like_by_hand(spark, data):
-    bodies = st.sampled_from([body([ROW, ROW]) for body in (split_body, named_body, plain_body)])
-    damage = st.tuples(bodies, st.integers(0, 200), st.integers(0, 4), st.text('[]{},:"1.e- x', max_size=2))
-    payloads = [
-        body[:at] + insert + body[at + cut :]
-        for body, at, cut, insert in data.draw(st.lists(damage, min_size=150, max_size=150))
-    ]
+def test_damaged_payloads_are_judged_like_by_hand(spark):
+    rng = random.Random(0)
+    bodies = [body([ROW, ROW]) for body in (split_body, named_body, plain_body)]
+    bodies += [body([[*ROW, "x"]], [*NAMES, "VENUE"]) for body in (split_body, named_body)]
+    scraps = ["", "", *'[]{},:"1.e- x', "null", "true", '""', "[]", "{}", '"inputs":', '"PUNTS":[1],']
+    payloads = []
+    for _ in range(20_000):
+        body = rng.choice(bodies)
+        at = rng.randrange(len(body) + 1)
+        payloads.append(body[:at] + rng.choice(scraps) + body[at + rng.randrange(4) :])
     for payload, parsed in zip(payloads, parse(spark, payloads), strict=True):
         assert parsed == parse_by_hand(payload), payload
 
@@ -96,7 +96,8 @@ def test_damaged_payloads_are_judged_like_by_hand(spark, data):
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(FINITE, st.floats(-1e7, 1e7)), min_size=40, max_size=80))
 def test_decoding_gives_back_exactly_what_was_encoded(spark, points):
-    rows = frame(spark, [(0, i, *point) for i, point in enumerate(points)], g="int", i="int", a="double", b="double")
+    numbered = [(0, i, *point) for i, point in enumerate(points)]
+    rows = frame(spark, numbered, g="int", i="int", a="double", b="double")
     requests = encode_batches(assign_batches(rows, ["g"], ["i"], size=7), ["g"], ["a", "b"])
     parsed = parse_payloads(requests.withColumnRenamed("layout", "sent_as"), ["a", "b"])
     decoded = rows_of(decode_rows(parsed, ["a", "b"], ["sent_as", "layout", "batch_no"]))
@@ -123,32 +124,32 @@ def test_games_are_packed_in_order_in_batches_of_a_hundred(spark, odd_dir):
         assert request.n_rows == len(expected[request[:3]])
 
 
-def test_refused_requests_are_quarantined_with_payload_and_reason(spark, odd_dir, tmp_path):
-    statuses = serving.validate_requests(spark, odd_dir, str(tmp_path)).collect()
+def test_refused_requests_are_quarantined_with_payload_and_reason(spark, odd_dir, workspace):
+    statuses = serving.validate_requests(spark, odd_dir, workspace).collect()
     payloads = dict(run_sql(odd_dir, "SELECT request_id, payload FROM scoring_requests"))
     refused = [(r.request_id, payloads[r.request_id], r.status) for r in statuses if r.status != "ok"]
-    assert_same_rows(rows_of(SnapshotTable(spark, f"{tmp_path}/refused_requests").read()), refused)
+    assert_same_rows(rows_of(workspace.warehouse.files("refused_requests").read()), refused)
 
 
-def test_scoring_again_does_not_double_the_responses(spark, odd_dir, tmp_path):
-    first = rows_of(serving.score_requests(spark, odd_dir, str(tmp_path)))
-    assert_same_rows(rows_of(serving.score_requests(spark, odd_dir, str(tmp_path))), first)
+def test_scoring_again_does_not_double_the_responses(spark, odd_dir, workspace):
+    first = rows_of(serving.score_requests(spark, odd_dir, workspace))
+    assert_same_rows(rows_of(serving.score_requests(spark, odd_dir, workspace)), first)
 
 
 def test_a_refused_request_fails_the_client(spark, odd_dir):
-    scorer = OneTree.of(Registry.read(spark, odd_dir).load(MODEL_NAME).tree, FEATURES)
+    scorer = OneTree.of(read_registry(spark, odd_dir).load(MODEL_NAME).tree, FEATURES)
     unchecked = assign_batches(read_table(spark, odd_dir, "game_stats"), ["team_id"], ["game_id"])
     with pytest.raises(Exception, match="was refused: bad_payload"):
         score_through_requests(unchecked, ["team_id"], scorer).collect()
 
 
-def test_from_a_file_to_answers_twice(spark, warehouse, odd_dir, tmp_path):
+def test_from_a_file_to_answers_twice(spark, workspace, odd_dir, tmp_path):
     columns = ", ".join(GAME_FILE_COLUMNS)
-    connect(odd_dir).sql(f"SELECT {columns} FROM game_stats").write_csv(f"{tmp_path}/{GAMES_FILE}", header=True)
-    store, requests = ModelStore.scratch(spark), read_table(spark, odd_dir, "scoring_requests")
+    connect(odd_dir).sql(f"COPY (SELECT {columns} FROM game_stats) TO '{tmp_path}/{GAMES_FILE}' (HEADER)")
+    store, requests = workspace.models, read_table(spark, odd_dir, "scoring_requests")
     x, y = brute_force.load_usable(odd_dir)
     for version_no in (1, 2):
-        answers = serving.answer_from_files(warehouse, store, str(tmp_path), requests).collect()
+        answers = serving.answer_from_files(workspace, str(tmp_path), requests).collect()
         tree = store.registry().load(MODEL_NAME, version_no).tree
         expected = [
             (*row[:2], brute_force.walk(tree, FEATURES, row[3:]).prediction, len(y), tree.training_rmse())
@@ -156,5 +157,5 @@ def test_from_a_file_to_answers_twice(spark, warehouse, odd_dir, tmp_path):
         ]
         assert_same_rows([tuple(row) for row in answers], expected)
     assert tree.training_rmse() <= 1.05 * brute_force.greedy_rmse(x, y, 4)
-    answered = warehouse.read("responses").select("request_id").distinct()
+    answered = workspace.warehouse.read("responses").select("request_id").distinct()
     assert answered.count() == requests.select("request_id").distinct().count()

@@ -5,9 +5,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from hashmark.football import FEATURES, GAME_FILE_COLUMNS, MODEL_NAME, TABLES, read_table
-from hashmark.models.registry import PRODUCTION, Registry
-from hashmark.models.store import ModelStore
+from hashmark.football import FEATURES, GAME_FILE_COLUMNS, MODEL_NAME, TABLES
+from hashmark.models.registry import PRODUCTION
 from hashmark.operators.grouping import latest_rows
 from hashmark.plans.ingest import player_reports
 from hashmark.plans.profiles_sql import USABLE_GAMES
@@ -18,6 +17,7 @@ from hashmark.streaming.ingest import FileIngest, Upsert, line_stream
 from hashmark.streaming.job import parquet_stream
 from hashmark.streaming.reports import TeamAverages, TeamLeaderboards, WeeklyModelError
 from hashmark.streaming.requests import ProductionScoring, RequestScoring, RequestTraffic
+from hashmark.workspace import Workspace, read_registry, read_table
 from tests.sample_tables import ROW, START, arrow_table, plain_body
 from tests.support import assert_same_rows, rows_of, run_sql, write_files
 from tests.test_ingest import GAME, GAME_HEADER, GAME_ROW
@@ -51,7 +51,7 @@ def file_by_file(spark, data_dir, table):
 
 
 def test_requests_are_answered_once(spark, odd_dir, tmp_path, run_with_a_stop):
-    scorer = Registry.read(spark, odd_dir).forest_by_version(FEATURES)
+    scorer = read_registry(spark, odd_dir).forest_by_version(FEATURES)
     stream = file_by_file(spark, odd_dir, "scoring_requests")
     responses = run_with_a_stop(lambda: RequestScoring(spark, str(tmp_path), scorer), stream)
     assert_same_rows(responses, run_sql(odd_dir, SCORE_REQUESTS))
@@ -99,7 +99,7 @@ def test_leaderboards(spark, odd_dir, tmp_path, run_with_a_stop):
 
 
 def test_weekly_model_error(spark, odd_dir, tmp_path, run_with_a_stop):
-    tree = Registry.read(spark, odd_dir).load(MODEL_NAME, 2).tree
+    tree = read_registry(spark, odd_dir).load(MODEL_NAME, 2).tree
     sql = f"""
         WITH RECURSIVE {USABLE_GAMES}, inputs AS (SELECT *, 'deep' AS run_id FROM usable), {TREE_WALK}
         SELECT date_trunc('week', game_date)::DATE, count(*), avg(y), avg(prediction),
@@ -126,8 +126,8 @@ def test_files_are_loaded_once_even_if_they_arrive_later(spark, tmp_path, run_wi
 
 
 def test_a_promotion_takes_effect_while_the_stream_runs(spark, odd_dir, tmp_path):
-    source = Registry.read(spark, odd_dir)
-    store = ModelStore.scratch(spark).start_from(source.versions, source.runs)
+    source = read_registry(spark, odd_dir)
+    store = Workspace.scratch(spark).models.start_from(source.versions, source.runs)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
@@ -146,4 +146,5 @@ def test_a_promotion_takes_effect_while_the_stream_runs(spark, odd_dir, tmp_path
     finally:
         query.stop()
     served = job.result().select("request_id", "served_version", "error_code", F.isnull("prediction"))
-    assert sorted(rows_of(served)) == [(1, 9, None, False), (2, None, "unknown_model", True), (3, 10, None, False)]
+    expected = [(1, 9, None, False), (2, None, "unknown_model", True), (3, 10, None, False)]
+    assert_same_rows(rows_of(served), expected)

@@ -7,19 +7,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hashmark.football import FEATURES, LABEL, MODEL_NAME, labelled, read_table, usable_games
+from hashmark.football import FEATURES, LABEL, MODEL_NAME, labelled, usable_games
 from hashmark.models import training as tracked
 from hashmark.models.growing import (
     TREE_NO,
+    Grower,
     best_splits,
     grow_exact_tree,
     grow_trees,
     weighted_samples,
 )
 from hashmark.models.pipeline import TreeSpec, load_pipeline, score_table
-from hashmark.models.store import ModelStore
 from hashmark.models.validation import backtest, balanced_folds, cross_validate, keyed_folds
 from hashmark.plans import training
+from hashmark.workspace import read_table
 from tests import brute_force
 from tests.sample_tables import odd_tables, write_tables
 from tests.support import assert_same_rows, frame, rows_of, run_sql
@@ -65,8 +66,8 @@ def best_rmse(games):
 
 
 @pytest.fixture
-def store(spark):
-    return ModelStore.scratch(spark)
+def store(workspace):
+    return workspace.models
 
 
 @pytest.mark.usefixtures("like_a_large_table")
@@ -102,8 +103,8 @@ def test_neighbouring_doubles_are_still_separated(spark):
 
 def test_gains_are_compared_exactly_at_counts_that_doubles_cannot_hold(spark):
     big = 10**17
-    rows = [(1.0, 0.0, big, big), (2.0, 0.0, big, 0), (3.0, 0.0, big + 1, big + 1)]
-    samples = frame(spark, rows, a="double", b="double", n="bigint", wins="bigint")
+    rows = [(0, 1.0, 0.0, big, big), (0, 2.0, 0.0, big, 0), (0, 3.0, 0.0, big + 1, big + 1)]
+    samples = frame(spark, rows, tree_no="int", a="double", b="double", n="bigint", wins="bigint")
     assert grow_exact_tree(samples, replace(TOY, max_depth=1)).root.threshold == 2.5
 
 
@@ -125,6 +126,15 @@ def test_binned_trees_describe_their_own_rows_and_use_few_thresholds(spark):
             assert len({n.threshold for n in tree.nodes.values() if n.feature == feature}) <= 4
 
 
+def test_dropping_a_feature_gives_the_tree_that_grows_without_it(spark):
+    samples = weighted_samples(toy_frame(spark, toy_rows(6, 500, 40)), TOY)
+    grower = Grower.binned(samples, TOY)
+    weaker = {"a": "b", "b": "a"}[grower.grow()[0].root.feature]
+    others = replace(TOY, features=[name for name in TOY.features if name != weaker])
+    assert grower.trees[0].error_drops(TOY.features)[weaker] > 0
+    assert listed(grower.drop_feature(weaker)[0]) == listed(grow_trees(samples, others)[0])
+
+
 def test_cross_validation_equals_brute_force_when_every_value_has_a_bin(spark):
     rows = toy_rows(4, 600, 6)
     search = cross_validate(toy_frame(spark, rows), TOY, F.col("part"), [1, 3])
@@ -154,9 +164,9 @@ def test_folds(spark):
     assert len(sizes) == 10 and max(sizes) - min(sizes) <= 3
 
 
-def test_a_run_is_logged_with_the_error_of_its_saved_model(spark, medium_dir, store, games, best_rmse):
+def test_a_run_logs_the_error_of_its_saved_model(spark, medium_dir, workspace, store, games, best_rmse):
     _, y, *_ = games
-    (logged,) = training.train_and_log_run(spark, medium_dir, store).collect()
+    (logged,) = training.train_and_log_run(spark, medium_dir, workspace).collect()
     ((total,),) = run_sql(medium_dir, "SELECT count(*) FROM game_stats")
     assert logged[:4] == (4, len(y), total - len(y), y.sum())
     assert logged.rmse <= 1.05 * best_rmse
@@ -183,9 +193,9 @@ def test_a_stopped_run_is_not_logged_and_earlier_runs_stay(spark, odd_dir, store
     assert first.run_id != second.run_id and first.model_path != second.model_path
 
 
-def test_the_registered_version_scores_every_usable_game(spark, odd_dir, store):
+def test_the_registered_version_scores_every_usable_game(spark, odd_dir, workspace, store):
     x, y = brute_force.load_usable(odd_dir)
-    scored = training.train_register_score(spark, odd_dir, store).collect()
+    scored = training.train_register_score(spark, odd_dir, workspace).collect()
     assert len(scored) == len(y) and {row.version_no for row in scored} == {11}
     assert_leaves_predict_their_means((row[LABEL], row.prediction) for row in scored)
     error = brute_force.rmse([row.prediction for row in scored], [row[LABEL] for row in scored])
@@ -202,8 +212,8 @@ def test_a_loaded_model_scores_like_the_fitted_one(spark, small_dir):
     assert_leaves_predict_their_means((row[LABEL], row.prediction_after) for row in scored)
 
 
-def test_importances_are_close_to_the_greedy_tree_and_published(spark, medium_dir, warehouse, games):
-    table = training.feature_importances(spark, medium_dir, warehouse=warehouse).collect()
+def test_importances_are_close_to_the_greedy_tree_and_published(spark, medium_dir, workspace, games):
+    table = training.feature_importances(spark, medium_dir, workspace).collect()
     expected = brute_force.error_drops(brute_force.greedy_tree(*games[:2], 4), len(FEATURES))
     assert sum(row.error_drop for row in table) == pytest.approx(expected.sum(), rel=0.1)
     assert sum(row.importance for row in table) == pytest.approx(1)
@@ -211,7 +221,7 @@ def test_importances_are_close_to_the_greedy_tree_and_published(spark, medium_di
         assert abs(row.importance - expected[FEATURES.index(row.feature)] / expected.sum()) < 0.25
     by_share = sorted(table, key=lambda row: (-row.importance, row.feature))
     assert [row.importance_rank for row in by_share] == list(range(1, 8))
-    assert warehouse.read("feature_importances").count() == 7
+    assert workspace.warehouse.read("feature_importances").count() == 7
 
 
 def test_listed_nodes_are_reproduced_by_sending_the_rows_down(spark, odd_dir):
@@ -245,8 +255,8 @@ def test_depths_are_compared_like_greedy_trees(spark, medium_dir, games):
         assert rows[0].is_best == (rows[0].mean_rmse == min(row.mean_rmse for row in result))
 
 
-def test_tuning_registers_the_best_depth_with_all_errors(spark, medium_dir, store, games):
-    result = training.tune_and_refit(spark, medium_dir, store).collect()
+def test_tuning_registers_the_best_depth_with_all_errors(spark, medium_dir, workspace, store, games):
+    result = training.tune_and_refit(spark, medium_dir, workspace).collect()
     (chosen,) = [row for row in result if row.chosen]
     assert chosen.cv_rmse == min(row.cv_rmse for row in result)
     assert [row.refit_rmse is not None for row in result] == [row.chosen for row in result]
@@ -274,14 +284,14 @@ def test_each_season_is_tested_on_a_tree_of_the_earlier_ones(spark, medium_dir,
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_every_division_gets_its_own_registered_tree(spark, store, request, tables):
+def test_every_division_gets_its_own_registered_tree(spark, workspace, store, request, tables):
     data_dir = request.getfixturevalue(tables)
     x, y, team_ids = brute_force.load_usable(data_dir, "team_id")
     teams = defaultdict(set)
     for team_id, division in run_sql(data_dir, "SELECT team_id, division FROM team_lookup"):
         if division is not None and team_id is not None and team_id in team_ids:
             teams[division].add(team_id)
-    result = training.division_models(spark, data_dir, store).collect()
+    result = training.division_models(spark, data_dir, workspace).collect()
     assert {row.division for row in result} == set(teams)
     for row in result:
         own = np.array([team_id in teams[row.division] for team_id in team_ids])
