@@ -5,13 +5,14 @@ slices of similar size instead, and each slice learns from a small summary what
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hashmark.functions.columns import quoted
 from hashmark.operators.joins import broadcast_if_small, join_groups
-from hashmark.session import checkpointed, stored
+from hashmark.session import checkpointed, local_rows, stored
 
 SLICE = "_slice"
 SEQUENCE = "_sequence"
@@ -38,14 +39,16 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each group from 1 in ``order``, like ``row_number`` but as a bigint."""
     slices = sorted_slices(rows, [*by, *order])
-    earlier_rows = _sum_or_zero("_rows", _preceding(by, SLICE))
-    shifts = (
-        slices.groupBy(*by, SLICE)
-        .agg(F.count("*").alias("_rows"), F.min(SEQUENCE).alias("_first"))
-        .select(*by, SLICE, (earlier_rows - F.col("_first") + 1).alias("_shift"))
-    )
-    # Without groups there is one shift per partition.
-    shifts = broadcast_if_small(shifts) if by else F.broadcast(shifts)
+    spans = slices.groupBy(*by, SLICE).agg(F.count("*").alias("_rows"), F.min(SEQUENCE).alias("_first"))
+    if by:
+        shift = _sum_or_zero("_rows", _preceding(by, SLICE)) - F.col("_first") + 1
+        shifts = broadcast_if_small(spans.select(*by, SLICE, shift.alias("_shift")))
+    else:
+        # There is just one span per partition.
+        ordered = sorted(spans.collect())
+        starts = accumulate((n_rows for _, n_rows, _ in ordered), initial=1)
+        table = [(number, start - first) for (number, _, first), start in zip(ordered, starts, strict=False)]
+        shifts = F.broadcast(local_rows(rows.sparkSession, table, {SLICE: "int", "_shift": "bigint"}))
     return (
         join_groups(slices, shifts, [*by, SLICE])
         .withColumn(name, F.col(SEQUENCE) + F.col("_shift"))

@@ -14,6 +14,8 @@ from hashmark.session import local_rows
 
 # A quantile sketch of this accuracy is off by at most 1/2000 of the rows.
 QUANTILE_ACCURACY = 2000
+# One task merges all of a column's sketches, and every partition makes one.
+MAX_PARTIAL_SKETCHES = 20_000
 # A distinct-count sketch of 2**14 entries is exact up to that many values and has a standard
 # error of 0.8% beyond.
 SKETCH_LOG_ENTRIES = 14
@@ -98,6 +100,7 @@ def approximate_cuts(rows: DataFrame, columns: Sequence[str], bins: int) -> Data
     sketches = (
         long_values(rows, columns)
         .where(is_finite("value"))
+        .coalesce(MAX_PARTIAL_SKETCHES)
         .groupBy("feature")
         .agg(
             F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("cuts"),

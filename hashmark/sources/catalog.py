@@ -27,7 +27,9 @@ class Warehouse:
 
     def create_database(self) -> None:
         """Create the database unless it exists."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}")
+        # Dropping a database deletes its location, so that is not the folder with the tables' files.
+        statement = f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :home"
+        self.spark.sql(statement, {"home": f"{self.root}/managed.db"})
 
     def full_name(self, table: str) -> str:
         """The name to use in SQL."""

@@ -36,6 +36,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """``len(list_names(...))`` without fetching each name from the JVM."""
+    filesystem, location = open_path(spark, folder)
+    return len(filesystem.listStatus(location)) if filesystem.exists(location) else 0
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which every file system shows either whole or not at all."""
     filesystem, location = open_path(spark, path)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hashmark.functions.columns import ddl
 from hashmark.operators.grouping import latest_rows
 from hashmark.session import local_rows
-from hashmark.sources.filesystem import create_marker, list_names, literal_path
+from hashmark.sources.filesystem import count_entries, create_marker, list_names, literal_path
 
 COMMIT_NAME = re.compile(r"(\d{12})-[0-9a-f]{32}")
 
@@ -44,12 +44,16 @@ class StoredTable:
         self.root = root.rstrip("/")
         self.columns = columns
         self.file_format = file_format
+        self._marker_folder = f"{self.root}/_commits"
+        self._markers: list[str] = []
         self._partitions: dict[str, dict[int, str]] = {}
 
     def commits(self) -> dict[int, str]:
         """The folder of every finished write by its number, oldest first."""
-        names = sorted(list_names(self.spark, f"{self.root}/_commits"))
-        matches = filter(None, map(COMMIT_NAME.fullmatch, names))
+        # Markers are only ever added, so their number tells whether there are any new ones.
+        if count_entries(self.spark, self._marker_folder) != len(self._markers):
+            self._markers = list_names(self.spark, self._marker_folder)
+        matches = filter(None, map(COMMIT_NAME.fullmatch, sorted(self._markers)))
         return {int(match[1]): f"{self.root}/{match[0]}" for match in matches}
 
     def folders(self) -> list[str]:
@@ -83,7 +87,8 @@ class StoredTable:
         (writer.partitionBy(partition) if partition else writer).save(f"{self.root}/{name}")
         if self.commits() != commits:
             raise ConcurrentWriteError(self.root)
-        create_marker(self.spark, f"{self.root}/_commits/{name}")
+        create_marker(self.spark, f"{self._marker_folder}/{name}")
+        self._markers.append(name)
         return f"{self.root}/{name}"
 
     def _load(self, folders: Sequence[str]) -> DataFrame:

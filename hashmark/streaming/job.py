@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from hashmark.functions.columns import ddl
+from hashmark.session import overridden
 from hashmark.sources.filesystem import literal_path
 
 FILES_PER_BATCH = 1000
@@ -36,6 +37,7 @@ class StreamJob:
     """
 
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -61,9 +63,23 @@ class StreamJob:
             .option("checkpointLocation", f"{self.root}/progress")
             .foreachBatch(self.write_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # The query takes its own copy of the settings as it starts.
+        with overridden(stream.sparkSession, self.settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
+
+
+class SummaryJob(StreamJob):
+    """A job whose ``transform`` is an aggregation with few groups, which Spark keeps as state.
+
+    Every batch holds all the groups, so ``write_batch`` replaces a table and may be repeated. It must not
+    skip a batch: Spark saves the state only while the rows are read.
+    """
+
+    output_mode = "complete"
+    # Every partition writes state files in every batch, and rows are combined before they get there.
+    settings = {"spark.sql.shuffle.partitions": "4"}

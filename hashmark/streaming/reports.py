@@ -10,7 +10,7 @@ from hashmark.models.tree import Tree
 from hashmark.operators.grouping import group_average, measure_totals
 from hashmark.operators.ranking import POSITION, contenders, top_rows_per_group
 from hashmark.sources.tables import SnapshotTable
-from hashmark.streaming.job import StreamJob
+from hashmark.streaming.job import StreamJob, SummaryJob
 
 AVERAGE_COLUMNS = {
     "season": "int",
@@ -38,14 +38,12 @@ WEEKLY_ERROR_COLUMNS = {
 }
 
 
-class TeamAverages(StreamJob):
+class TeamAverages(SummaryJob):
     """Each team's average points per season, from a stream of games.
 
     Spark keeps a sum and two counts per season and team; names are joined to those, not to the games.
     """
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, root: str, teams: DataFrame):
         super().__init__(spark, root)
         self.teams = teams
@@ -56,7 +54,6 @@ class TeamAverages(StreamJob):
         return measure_totals(known, ["season", "team_id"], "points_scored")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A batch holds all totals, so it may be written again; and Spark saves its state only if it is.
         by = ["season", "team_id", "team_long", "division"]
         self.averages.replace(group_average(batch, self.teams, "team_id", by).toDF(*AVERAGE_COLUMNS))
 
@@ -94,14 +91,12 @@ class TeamLeaderboards(StreamJob):
         return self.lists.read()
 
 
-class WeeklyModelError(StreamJob):
+class WeeklyModelError(SummaryJob):
     """One tree's error per week, which starts on Monday, from a stream of games.
 
     Spark keeps whole-number counts per week and leaf, so the figures do not drift with the batching.
     """
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, root: str, tree: Tree):
         super().__init__(spark, root)
         self.scorer = OneTree.of(tree, FEATURES)

@@ -14,7 +14,7 @@ from hashmark.models.registry import PRODUCTION, VERSION_KEY
 from hashmark.models.scoring import Scorer
 from hashmark.models.store import ModelStore
 from hashmark.serving.responses import ANSWER_COLUMNS, answer, distinct_requests
-from hashmark.session import cached
+from hashmark.session import cached, checkpointed
 from hashmark.sources.tables import DailyTable, SnapshotTable
 from hashmark.streaming.job import StreamJob
 
@@ -107,21 +107,18 @@ class RequestTraffic(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy(*batch.columns).agg(F.count("*").alias("n_deliveries"))) as requests:
-            handled = handled_before(requests, self.ledger, batch_id).withColumn("_old", F.lit(True))
-            is_new = F.col("_old").isNull()
-            marked = requests.join(handled, "request_id", "left")
-            added = marked.select(
-                *TRAFFIC_KEY,
-                "n_deliveries",
-                is_new.cast("bigint").alias("n_requests"),
-                F.when(is_new, F.col("size")).otherwise(0).alias("payload_bytes"),
-            )
-            sums = [F.sum(name).alias(name) for name in TRAFFIC_COUNTS]
-            self.ledger.append(marked.where(is_new), batch_id)
-            self.counts.update(
-                lambda counts: counts.unionByName(added).groupBy(*TRAFFIC_KEY).agg(*sums), batch_id
-            )
+        requests = checkpointed(batch.groupBy(*batch.columns).agg(F.count("*").alias("n_deliveries")))
+        handled = handled_before(requests, self.ledger, batch_id).withColumn("_old", F.lit(True))
+        marked, is_new = requests.join(handled, "request_id", "left"), F.col("_old").isNull()
+        added = marked.select(
+            *TRAFFIC_KEY,
+            "n_deliveries",
+            is_new.cast("bigint").alias("n_requests"),
+            F.when(is_new, F.col("size")).otherwise(0).alias("payload_bytes"),
+        )
+        sums = [F.sum(name).alias(name) for name in TRAFFIC_COUNTS]
+        self.ledger.append(marked.where(is_new), batch_id)
+        self.counts.update(lambda old: old.unionByName(added).groupBy(*TRAFFIC_KEY).agg(*sums), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from hashmark.session import build_session
+from hashmark.session import build_session, overridden
 from hashmark.workspace import Workspace
 from tests.sample_tables import odd_tables, write_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +29,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def like_a_large_table(spark):
     """Give small inputs the plans of large ones: several partitions and no automatic broadcast."""
-    with settings(
+    with overridden(
         spark,
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

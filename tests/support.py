@@ -1,7 +1,6 @@
 """Helpers for running SQL over the same tables and for comparing rows."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -17,18 +16,6 @@ SPARK_TYPE_NAMES = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    earlier = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
-
-
 def frame(spark, rows, **columns):
     """A DataFrame from tuples, with the columns given as ``name="type"``."""
     return local_rows(spark, rows, columns)

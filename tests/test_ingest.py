@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from hashmark.football import GAME_FILE_COLUMNS
 from hashmark.plans import ingest as jobs
+from hashmark.session import overridden
 from hashmark.sources.catalog import Warehouse
 from hashmark.sources.files import FileFormat, conform, read_file
 from hashmark.sources.ingest import ingest_directory, ingest_file
 from hashmark.sources.landing import file_manifest, inferred_schemas
-from tests.support import assert_same_rows, frame, rows_of, settings, write_files
+from tests.support import assert_same_rows, frame, rows_of, write_files
 
 GAME_HEADER = ",".join(GAME_FILE_COLUMNS).upper()
 GAME = "10000000001,7,2025,2025-09-06,21,W,28,15,7.6,1,495,0,3"
@@ -68,7 +69,7 @@ def test_inferred_types(spark, tmp_path, values, sql_type, last):
 
 def test_a_split_file_has_one_header_and_is_typed_by_its_last_line(spark, tmp_path):
     text = "n\n" + "".join(f"{i}\n" for i in range(3000)) + "0.5\n"
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         rows = read_text(spark, tmp_path, text)
         assert rows.rdd.getNumPartitions() > 5
         assert (rows.dtypes, rows.count()) == ([("n", "double")], 3001)
