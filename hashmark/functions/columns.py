@@ -1,6 +1,6 @@
 """Naming columns safely. Throughout the library, a schema is a mapping from name to SQL type."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,12 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())
 
 
+def string_array(values: Iterable[str]) -> str:
+    """Strings as an array constant in SQL text."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    return "array(" + ", ".join(f"'{value}'" for value in escaped) + ")"
+
+
 def count_where(condition: Column, amount: Column) -> Column:
     """Aggregate: the sum of ``amount`` over the rows that meet ``condition``, 0 if there is none."""
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))

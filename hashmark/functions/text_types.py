@@ -56,9 +56,9 @@ def _is_spelled_as(text: Column, sql_type: str) -> Column:
     return text.rlike(rf"\A{SPELLINGS[sql_type]}\z")
 
 
-def common_type(bits: int | None) -> str:
+def common_type(bits: int) -> str:
     """The type that holds all of a column's values, given the union of their type bits."""
-    seen = [name for name, bit in TYPE_BITS.items() if bit & (bits or 0)]
+    seen = [name for name, bit in TYPE_BITS.items() if bit & bits]
     if len(seen) == 1 or (seen and set(seen) <= set(NUMERIC_TYPES)):
         return seen[-1]
     return "string"

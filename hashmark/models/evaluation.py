@@ -13,6 +13,7 @@ from hashmark.functions.columns import count_where
 from hashmark.models.registry import VERSION_KEY, Registry
 from hashmark.models.scoring import LEAF_ID, LEAF_PREDICTION, Forest, OneTree, Scorer
 from hashmark.models.tree import Tally
+from hashmark.operators.running import windowed_totals
 
 RUN_NO = "_run_no"
 
@@ -80,6 +81,24 @@ def calibration(counts: DataFrame, by: Sequence[str], bins: int = 10) -> DataFra
     return figures.select(*by, "bin", "n_rows", "mean_prediction", "win_rate")
 
 
+def area_under_roc(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the chance that a win gets a higher prediction than another row, ties counting half.
+
+    It is null for a group that lacks either kind of row.
+    """
+    levels = counts.groupBy(*by, "prediction").agg(
+        F.sum("wins").alias("wins"), F.sum(F.col("n") - F.col("wins")).alias("others")
+    )
+    # A group has no more distinct predictions than its tree has leaves.
+    ranked = windowed_totals(levels, by, "prediction", ["others"])
+    outranked = F.try_divide(F.col("others_before") + F.col("others") / 2, F.col("others_total"))
+    return ranked.groupBy(*by).agg(
+        F.sum("wins").alias("n_wins"),
+        F.sum("others").alias("n_others"),
+        F.try_divide(F.sum(F.col("wins") * outranked), F.sum("wins")).alias("auc"),
+    )
+
+
 def confusion_by_cutoff(counts: DataFrame, percentages: Sequence[int]) -> DataFrame:
     """The confusion matrix and its ratios when predictions from each cut-off up are called wins."""
     wins, others = F.col("wins"), F.col("n") - F.col("wins")

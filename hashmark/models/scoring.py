@@ -13,6 +13,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashmark.functions.columns import string_array
 from hashmark.functions.features import all_usable, feature_array
 from hashmark.models.tree import ROOT_ID, Tree
 from hashmark.operators.projection import evaluate_once
@@ -51,10 +52,8 @@ def pack(tree: Tree, features: Sequence[str]) -> list[dict]:
 
 def pack_stored(runs: DataFrame, features: Sequence[str]) -> DataFrame:
     """``pack`` for a whole table: replace its stored ``nodes`` by a packed ``TREE`` column."""
-
-    names = ", ".join(f"'{name}'" for name in features)
     feature = f"""coalesce(
-        nullif(array_position(array({names}), n.feature), 0),
+        nullif(array_position({string_array(features)}, n.feature), 0),
         if(n.feature IS NULL, 0, raise_error('A tree splits on unknown feature ' || n.feature))) - 1"""
     left, right = (f"coalesce(array_position(_ids, n.{side}_id), 0) - 1" for side in ("left", "right"))
     node = f"struct(n.id, {feature}, coalesce(n.threshold, 0), {left}, {right}, n.prediction)"

@@ -131,6 +131,10 @@ class Tree:
                 drops[node.feature] += (node.gain or 0.0) * (node.row_count or 0)
         return drops
 
+    def thresholds(self, feature: str) -> list[float]:
+        """The distinct values at which the tree splits this feature, in ascending order."""
+        return sorted({node.threshold for node in self.nodes.values() if node.feature == feature})
+
     def tallies(self, leaf_tallies: Mapping[int, Tally]) -> dict[int, Tally]:
         """What passes through every node, given what ends in each leaf."""
         tallies = {}

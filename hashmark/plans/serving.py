@@ -10,7 +10,8 @@ from hashmark.operators.histograms import compare_with_baseline
 from hashmark.plans.ingest import load_games
 from hashmark.plans.profiles import HISTOGRAM_BINS
 from hashmark.plans.training import WIN_TREE
-from hashmark.serving.payloads import assign_batches, decode_rows, encode_batches, parse_payloads
+from hashmark.serving.decoding import decode_rows, parse_payloads
+from hashmark.serving.encoding import assign_batches, encode_batches
 from hashmark.serving.responses import (
     OK,
     RESPONSES_TABLE,

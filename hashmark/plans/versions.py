@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hashmark.football import FEATURES, LABEL, MODEL_NAME, usable_games
 from hashmark.models.evaluation import (
+    area_under_roc,
     calibration,
     confusion_by_cutoff,
     error_figures,
@@ -21,6 +22,7 @@ from hashmark.models.registry import PRODUCTION, VERSION_KEY, Registry
 from hashmark.models.scoring import OneTree
 from hashmark.models.store import ModelStore
 from hashmark.models.tree import shares
+from hashmark.models.what_if import interval_effects, shuffled_errors
 from hashmark.session import checkpointed, local_rows
 from hashmark.workspace import Source, Workspace, destination, read_registry, read_runs, read_table
 
@@ -57,6 +59,15 @@ CUTOFF_COLUMNS = {
     **dict.fromkeys(("accuracy", "win_precision", "win_recall"), "double"),
 }
 IMPORTANCE_COLUMNS = {"feature": "string", "stored_importance": "double", "current_importance": "double"}
+DEPENDENCE_COLUMNS = {
+    "feature": "string",
+    "interval_no": "int",
+    "above": "double",
+    "up_to": "double",
+    "n_rows": "bigint",
+    "mean_prediction": "double",
+}
+SHUFFLE_COLUMNS = {"feature": "string", **dict.fromkeys(("rmse", "shuffled_rmse", "rmse_increase"), "double")}
 PATH_COLUMNS = {
     "game_id": "bigint",
     "team_id": "bigint",
@@ -125,6 +136,12 @@ def prediction_calibration(spark: SparkSession, source: Source) -> DataFrame:
     return calibration(counts, VERSION_KEY)
 
 
+def version_auc(spark: SparkSession, source: Source) -> DataFrame:
+    """How well every version ranks wins above other games, whatever cut-off is chosen."""
+    counts = version_outcomes(read_registry(spark, source), _games(spark, source), FEATURES, LABEL)
+    return area_under_roc(counts, VERSION_KEY)
+
+
 def publish_versions(spark: SparkSession, source: Source, into: Workspace | None = None) -> DataFrame:
     """Register the runs that have no version yet, and list all versions."""
     store = _store(spark, source, into)
@@ -201,6 +218,22 @@ def saved_model_importances(spark: SparkSession, source: Source) -> DataFrame:
     return local_rows(spark, [(f, stored[f], current[f]) for f in FEATURES], IMPORTANCE_COLUMNS)
 
 
+def partial_dependence(spark: SparkSession, source: Source) -> DataFrame:
+    """How the newest version's mean prediction moves as one feature changes and the others stay."""
+    tree = _win_tree(spark, source)
+    if tree is None:
+        return local_rows(spark, [], DEPENDENCE_COLUMNS)
+    return interval_effects(tree, _games(spark, source), LABEL).select(*DEPENDENCE_COLUMNS)
+
+
+def permutation_importances(spark: SparkSession, source: Source) -> DataFrame:
+    """How much worse the newest version gets when one feature is shuffled among the current games."""
+    tree = _win_tree(spark, source)
+    if tree is None:
+        return local_rows(spark, [], SHUFFLE_COLUMNS)
+    return shuffled_errors(interval_effects(tree, _games(spark, source), LABEL))
+
+
 def node_traffic(spark: SparkSession, source: Source) -> DataFrame:
     """Every saved tree as a table, with how many current games reach each node and how they ended."""
     return tree_traffic(read_runs(spark, source), _games(spark, source), FEATURES, LABEL)

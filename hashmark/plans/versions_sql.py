@@ -51,6 +51,17 @@ SELECT model_name, version_no, least(floor(10 * prediction), 9)::INT AS bin, cou
 FROM scored GROUP BY ALL
 """
 
+VERSION_AUC = f"""{_ALL_SCORES},
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY model_name, version_no ORDER BY prediction)
+              + (count(*) OVER (PARTITION BY model_name, version_no, prediction) - 1) / 2 AS middle_rank
+    FROM scored
+)
+SELECT model_name, version_no, count(*) FILTER (y = 1) AS n_wins, count(*) FILTER (y = 0) AS n_others,
+       (sum(middle_rank * y) - n_wins * (n_wins + 1) / 2) / nullif(n_wins * n_others, 0) AS auc
+FROM ranked GROUP BY model_name, version_no
+"""
+
 PUBLISH_VERSIONS = """
 SELECT model_name, version_no, run_id, stage, false AS is_new FROM model_versions
 UNION ALL
@@ -127,6 +138,40 @@ FROM (SELECT unnest({FEATURE_NAMES}) AS feature FROM newest) LEFT JOIN splits US
 GROUP BY feature
 """
 
+# Every usable game with one feature moved into one of the intervals between the tree's thresholds.
+_MOVED_GAMES = f"""WITH RECURSIVE {USABLE_GAMES}, newest AS {highest_version()},
+cuts AS (
+    SELECT DISTINCT n.feature, n.threshold AS up_to
+    FROM (SELECT unnest(nodes) AS n FROM model_runs SEMI JOIN newest USING (run_id))
+    WHERE n.feature IS NOT NULL
+    UNION ALL SELECT unnest({FEATURE_NAMES}), NULL
+), intervals AS (
+    SELECT feature AS moved, list_position({FEATURE_NAMES}, feature) AS p,
+           (row_number() OVER rising - 1)::INT AS interval_no, lag(up_to) OVER rising AS above, up_to
+    FROM cuts WINDOW rising AS (PARTITION BY feature ORDER BY up_to NULLS LAST)
+), inputs AS (
+    SELECT run_id, moved, interval_no, above, up_to, y,
+           coalesce(u.x[p] > above, true) AND coalesce(u.x[p] <= up_to, true) AS unmoved,
+           u.x[:p - 1] || [coalesce(up_to, above + 1, 0)] || u.x[p + 1:] AS x
+    FROM usable u, intervals, newest
+), {TREE_WALK}"""
+
+PARTIAL_DEPENDENCE = f"""{_MOVED_GAMES}
+SELECT moved AS feature, interval_no, above, up_to, count(*) FILTER (unmoved) AS n_rows,
+       avg(prediction) AS mean_prediction
+FROM scored GROUP BY ALL
+"""
+
+PERMUTATION_IMPORTANCES = f"""{_MOVED_GAMES},
+weighted AS (
+    SELECT *, avg(unmoved::INT) OVER (PARTITION BY moved, interval_no) AS chance FROM scored
+)
+SELECT moved AS feature, sqrt(avg((prediction - y) ** 2) FILTER (unmoved)) AS rmse,
+       sqrt(sum(chance * (prediction - y) ** 2) / sum(chance)) AS shuffled_rmse,
+       shuffled_rmse - rmse AS rmse_increase
+FROM weighted GROUP BY moved
+"""
+
 NODE_TRAFFIC = f"""
 WITH RECURSIVE {USABLE_GAMES}, inputs AS (SELECT run_id, x, y FROM usable, model_runs), {TREE_WALK},
 depths AS (

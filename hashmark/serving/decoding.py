@@ -1,26 +1,22 @@
-"""The JSON bodies of scoring requests. A body holds feature rows in one of three layouts::
+"""Checking and unpacking the JSON bodies of scoring requests, in three steps.
 
-    split   {"columns": [names], "data": [[values], ...]}
-    named   {"inputs": {name: [values], ...}}
-    plain   {"inputs": [[values], ...]}          the features by position
-
-Names are the features in upper case, in any order; other names and keys are ignored. If a body has
-``inputs``, that decides its layout.
+First every layout is read into the same ``_body``: its names and its lists of numbers. Then the shape of
+those lists is checked, and last they are turned into rows with the features in the model's order.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.features import feature_array
+from hashmark.functions.columns import string_array
 from hashmark.functions.json_values import json_value, let, parse_object
 from hashmark.operators.projection import evaluate_once
-from hashmark.operators.running import number_rows
+from hashmark.serving.layouts import NAMED, PLAIN, SPLIT, payload_names
 
-SPLIT, NAMED, PLAIN = LAYOUTS = ("split", "named", "plain")
-BATCH_SIZE = 100
 NUMBER_LISTS = "array<array<double>>"
+# A named body has a list per feature; the other layouts have a list per row.
+BY_FEATURE = f"_body.layout = '{NAMED}'"
 
 
 def parse_payloads(requests: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -30,45 +26,10 @@ def parse_payloads(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     ``bad_columns`` (a feature is absent or repeated), ``ragged`` (lists of the wrong length),
     ``no_rows``, ``bad_value`` (a feature value is no finite number). A request fails whole.
     """
-    wanted = "array(" + ", ".join(f"'{name.upper()}'" for name in features) + ")"
-    # Most requests name just the features, in order. They need no searching and no reordering.
-    in_order = f"_body.names = {wanted}"
-    positions = f"""if(_in_order, sequence(0, {len(features) - 1}),
-        transform({wanted}, name -> int(array_position(_body.names, name)) - 1))"""
-    n_wanted = f"array_size(filter(_body.names, name -> array_contains({wanted}, name)))"
-    # A named body has a list per feature; the other layouts have a list per row.
-    lists = f"""if(_body.layout = '{NAMED}' AND NOT _in_order,
-        transform(_at, p -> get(_body.lists, p)), _body.lists)"""
-    length = f"if(_body.layout = '{NAMED}', array_size(_lists[0]), array_size(_body.names))"
-    shape_problem = f"""CASE
-        WHEN _body IS NULL THEN 'unreadable'
-        WHEN NOT _in_order AND (array_contains(_at, -1) OR {n_wanted} > {len(features)})
-            THEN 'bad_columns'
-        WHEN exists(_lists, list -> (array_size(list) = {length}) IS NOT TRUE) THEN 'ragged'
-        END"""
-    rows = f"""CASE
-        WHEN _shape_problem IS NOT NULL THEN NULL
-        WHEN _body.layout = '{NAMED}'
-            THEN transform(_lists[0], (x, i) -> transform(_lists, list -> list[i]))
-        WHEN _in_order THEN _lists
-        ELSE transform(_lists, row -> transform(_at, p -> row[p]))
-        END"""
-    # The overlap is null, not false, if a value is null.
-    infinite = "arrays_overlap(flatten(_rows), array(double('inf'), double('-inf')))"
-    problem = f"""CASE
-        WHEN _shape_problem IS NOT NULL THEN _shape_problem
-        WHEN array_size(_rows) = 0 THEN 'no_rows'
-        WHEN {infinite} IS NOT FALSE THEN 'bad_value'
-        END"""
-    judged = (
-        requests.selectExpr("*", f"coalesce({_all_numbers(wanted)}, {_any_values(wanted)}) AS _body")
-        .selectExpr("*", f"{in_order} AS _in_order", f"{positions} AS _at", f"{lists} AS _lists")
-        .selectExpr("*", f"{shape_problem} AS _shape_problem")
-        .selectExpr("*", f"{rows} AS _rows")
-        .selectExpr("*", f"{problem} AS _problem")
-    )
+    wanted = string_array(payload_names(features))
+    bodies = requests.selectExpr("*", f"coalesce({_all_numbers(wanted)}, {_any_values(wanted)}) AS _body")
     return evaluate_once(
-        judged,
+        _with_rows(_with_shape(bodies, wanted)),
         requests.columns,
         layout=F.col("_body.layout"),
         problem=F.col("_problem"),
@@ -76,6 +37,13 @@ def parse_payloads(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def decode_rows(parsed: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per feature row of the valid payloads, with its ``row_pos`` from 0."""
+    return parsed.select(*keep, F.posexplode("feature_rows").alias("row_pos", "_row")).select(
+        *keep, "row_pos", *(F.col("_row")[i].alias(name) for i, name in enumerate(features))
+    )
+
+
 def _all_numbers(wanted: str) -> str:
     """The ``_body`` of a payload whose values are all numbers, as nearly all are; else null.
 
@@ -88,6 +56,7 @@ def _all_numbers(wanted: str) -> str:
     named = _body(NAMED, "map_keys(o.inputs)", "map_values(o.inputs)")
     plain_or_split = f"""coalesce(
         {_body(PLAIN, wanted, "o.inputs")}, {_body(SPLIT, "o.columns", "o.data")})"""
+    # These types would hide a JSON null, such as that of "inputs": null.
     return f"""CASE
         WHEN contains(payload, 'null') THEN NULL
         WHEN payload RLIKE r'"inputs"\\s*:\\s*[{{]' THEN {let("o", by_feature, named)}
@@ -118,51 +87,42 @@ def _body(layout: str, names: str, lists: str) -> str:
     return let("b", body, "if(b.names IS NULL OR b.lists IS NULL, NULL, b)")
 
 
-def decode_rows(parsed: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per feature row of the valid payloads, with its ``row_pos`` from 0."""
-    return parsed.select(*keep, F.posexplode("feature_rows").alias("row_pos", "_row")).select(
-        *keep, "row_pos", *(F.col("_row")[i].alias(name) for i, name in enumerate(features))
-    )
-
-
-def assign_batches(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], size: int = BATCH_SIZE
-) -> DataFrame:
-    """Cut each group, in ``order``, into batches: add ``batch_no`` and ``row_pos``, both from 0."""
-    return (
-        number_rows(rows, order, by, "_number")
-        .withColumn("batch_no", F.expr(f"int((_number - 1) div {size})"))
-        .withColumn("row_pos", F.expr(f"int((_number - 1) % {size})"))
-        .drop("_number")
-    )
-
+def _with_shape(bodies: DataFrame, wanted: str) -> DataFrame:
+    """Add the features' positions ``_at``, the ``_lists`` that count, and any ``_shape_problem``.
 
-def encode_batches(
-    batched: DataFrame, by: Sequence[str], features: Sequence[str], layouts: Sequence[str] = LAYOUTS
-) -> DataFrame:
-    """One ``payload`` per batch of ``assign_batches`` and ``layout``. Decoding it loses no digit."""
-    positioned = F.struct("row_pos", feature_array(features).alias("values"))
-    batches = batched.groupBy(*by, "batch_no").agg(
-        F.sort_array(F.collect_list(positioned)).getField("values").alias("_rows")
-    )
-    rows, names = F.col("_rows"), [name.upper() for name in features]
-    bodies = {
-        SPLIT: F.struct(F.lit(names).alias("columns"), rows.alias("data")),
-        NAMED: F.struct(
-            F.struct(*(_nth_of_each(rows, i).alias(n) for i, n in enumerate(names))).alias("inputs")
-        ),
-        PLAIN: F.struct(rows.alias("inputs")),
-    }
-    encoded = (
-        F.struct(
-            F.lit(layout).alias("layout"),
-            F.array_size(rows).alias("n_rows"),
-            F.to_json(bodies[layout]).alias("payload"),
-        )
-        for layout in layouts
+    Most requests name just the features, ``_in_order``. They need no searching and no reordering.
+    """
+    located = bodies.selectExpr(
+        "*",
+        f"_body.names = {wanted} AS _in_order",
+        f"""if(_in_order, sequence(0, array_size({wanted}) - 1),
+               transform({wanted}, name -> int(array_position(_body.names, name)) - 1)) AS _at""",
+        f"""if({BY_FEATURE} AND NOT _in_order,
+               transform(_at, p -> get(_body.lists, p)), _body.lists) AS _lists""",
     )
-    return batches.select(*by, "batch_no", F.inline(F.array(*encoded)))
+    n_wanted = f"array_size(filter(_body.names, name -> array_contains({wanted}, name)))"
+    length = f"if({BY_FEATURE}, array_size(_lists[0]), array_size(_body.names))"
+    problem = f"""CASE
+        WHEN _body IS NULL THEN 'unreadable'
+        WHEN NOT _in_order AND (array_contains(_at, -1) OR {n_wanted} > array_size(_at)) THEN 'bad_columns'
+        WHEN exists(_lists, list -> (array_size(list) = {length}) IS NOT TRUE) THEN 'ragged'
+        END"""
+    return located.selectExpr("*", f"{problem} AS _shape_problem")
 
 
-def _nth_of_each(rows: Column, index: int) -> Column:
-    return F.transform(rows, lambda row: row[index])
+def _with_rows(shaped: DataFrame) -> DataFrame:
+    """Add the feature ``_rows`` of well-shaped bodies, and each request's ``_problem``."""
+    rows = f"""CASE
+        WHEN _shape_problem IS NOT NULL THEN NULL
+        WHEN {BY_FEATURE} THEN transform(_lists[0], (x, i) -> transform(_lists, list -> list[i]))
+        WHEN _in_order THEN _lists
+        ELSE transform(_lists, row -> transform(_at, p -> row[p]))
+        END"""
+    # The overlap is null, not false, if a value is null.
+    infinite = "arrays_overlap(flatten(_rows), array(double('inf'), double('-inf')))"
+    problem = f"""CASE
+        WHEN _shape_problem IS NOT NULL THEN _shape_problem
+        WHEN array_size(_rows) = 0 THEN 'no_rows'
+        WHEN {infinite} IS NOT FALSE THEN 'bad_value'
+        END"""
+    return shaped.selectExpr("*", f"{rows} AS _rows").selectExpr("*", f"{problem} AS _problem")

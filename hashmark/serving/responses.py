@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from hashmark.models.registry import VERSION_KEY, Registry
 from hashmark.models.scoring import LEAF_PREDICTION, TREE, VALUES, Scorer
 from hashmark.operators.joins import join_groups
-from hashmark.serving.payloads import SPLIT, encode_batches, parse_payloads
+from hashmark.serving.decoding import parse_payloads
+from hashmark.serving.encoding import encode_batches
+from hashmark.serving.layouts import SPLIT
 from hashmark.session import checkpointed
 from hashmark.sources.catalog import Warehouse
 from hashmark.sources.tables import SnapshotTable

@@ -81,11 +81,16 @@ def read_fields(
 
 def profile_fields(fields: DataFrame) -> list[ColumnProfile]:
     """The narrowest type that fits every value of each string column, from one pass over all rows."""
-    texts = [column(name) for name in fields.columns]
-    figures = fields.agg(
-        *(F.struct(F.bit_or(narrowest_type_bit(text)), F.count_if(text.isNull())) for text in texts)
-    ).first()
-    return [ColumnProfile(common_type(bits), nulls) for bits, nulls in figures]
+    text = F.col("text")
+    figures = (
+        fields.select(F.posexplode(F.array(*map(quoted, fields.columns))).alias("position", "text"))
+        .groupBy("position")
+        .agg(F.bit_or(narrowest_type_bit(text)), F.count_if(text.isNull()))
+    )
+    profiles = [ColumnProfile("string", 0)] * len(fields.columns)
+    for position, bits, nulls in figures.collect():
+        profiles[position] = ColumnProfile(common_type(bits), nulls)
+    return profiles
 
 
 def column_names(header_fields: Sequence[str]) -> list[str]:

@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from hashmark.football import FEATURES, TABLES
+from hashmark.football import FEATURES, GAME_FILE_COLUMNS, TABLES
 from hashmark.models.registry import VERSION_COLUMNS
 from tests.support import arrow_schema
 
@@ -18,6 +18,9 @@ ROW = [28, 15, 7.6, 1, 495, 0, 3]
 # Half an hour into the hour that the tests' time zone skips.
 START = datetime(2024, 3, 10, 2, 30)
 INT_MAX = 2**31 - 1
+GAME_HEADER = ",".join(GAME_FILE_COLUMNS).upper()
+GAME = "10000000001,7,2025,2025-09-06,21,W,28,15,7.6,1,495,0,3"
+GAME_ROW = (10000000001, 7, 2025, date(2025, 9, 6), 21, "W", 28, 15, 7.6, 1, 495, 0, 3)
 
 NODE_TYPE = pa.struct(
     [

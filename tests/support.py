@@ -1,6 +1,7 @@
 """Helpers for running SQL over the same tables and for comparing rows."""
 
 import math
+from collections import namedtuple
 from pathlib import Path
 
 import duckdb
@@ -37,6 +38,12 @@ def run_sql(data_dir, sql):
     return connect(data_dir).sql(sql).fetchall()
 
 
+def records(data_dir, table):
+    """A table's rows as named tuples."""
+    stored = connect(data_dir).table(table)
+    return list(map(namedtuple(table, stored.columns)._make, stored.fetchall()))
+
+
 def assert_matches_sql(result, data_dir, sql):
     expected = connect(data_dir).sql(sql)
     types = [SPARK_TYPE_NAMES.get(str(t), str(t).lower()) for t in expected.types]

@@ -13,12 +13,9 @@ from hashmark.sources.catalog import Warehouse
 from hashmark.sources.files import FileFormat, conform, read_file
 from hashmark.sources.ingest import ingest_directory, ingest_file
 from hashmark.sources.landing import file_manifest, inferred_schemas
+from tests.sample_tables import GAME, GAME_HEADER, GAME_ROW
 from tests.support import assert_same_rows, frame, rows_of, write_files
 
-GAME_HEADER = ",".join(GAME_FILE_COLUMNS).upper()
-GAME = "10000000001,7,2025,2025-09-06,21,W,28,15,7.6,1,495,0,3"
-GAME_ROW = (10000000001, 7, 2025, date(2025, 9, 6), 21, "W", 28, 15, 7.6, 1, 495, 0, 3)
-
 
 def read_text(spark, tmp_path, text, **choices):
     return read_file(spark, f"{write_files(tmp_path, {'t.csv': text})}/t.csv", FileFormat(**choices))

@@ -1,4 +1,5 @@
 import random
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from hashmark.models.registry import ARCHIVED, PRODUCTION
 from hashmark.models.scoring import OneTree
 from hashmark.models.store import ModelStore
 from hashmark.models.tree import Tree
+from hashmark.models.what_if import interval_effects, shuffled_errors
 from hashmark.plans import versions
 from hashmark.sources.tables import ConcurrentWriteError
 from hashmark.workspace import read_registry, read_table
@@ -125,3 +127,19 @@ def test_a_forest_of_single_leaves_scores_and_explains(spark, odd_dir, store):
 def test_a_tree_over_other_features_is_refused(store):
     with pytest.raises(Exception, match="unknown feature"):
         store.registry().forest_by_version(FEATURES[:1])
+
+
+def test_the_shuffled_error_is_the_mean_over_all_shuffles(spark):
+    rng = random.Random(3)
+    tree = Tree.from_records(random_tree(rng, 4))
+    games = [([float(x) for x in feature_row(rng)], rng.randrange(2)) for _ in range(5)]
+    rows = frame(spark, [(*x, y) for x, y in games], **dict.fromkeys(FEATURES, "double"), y="int")
+    result = shuffled_errors(interval_effects(OneTree.of(tree, FEATURES), rows, "y"))
+    for feature, shuffled_rmse in rows_of(result.select("feature", "shuffled_rmse")):
+        i = FEATURES.index(feature)
+        errors = [
+            brute_force.walk(tree, FEATURES, [*x[:i], donor[i], *x[i + 1 :]]).prediction - y
+            for donors in permutations(games)
+            for (x, y), (donor, _) in zip(games, donors, strict=True)
+        ]
+        assert shuffled_rmse == pytest.approx(brute_force.rmse(errors, 0))

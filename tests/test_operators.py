@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hashmark.football import FEATURES
 from hashmark.functions.features import binary_label
 from hashmark.operators.grouping import latest_rows
 from hashmark.operators.histograms import column_histogram, compare_columns
@@ -16,8 +17,7 @@ from hashmark.operators.ranking import contenders, rank_rows, sort_rows, top_row
 from hashmark.operators.running import SLICE, number_rows, running_totals, sorted_slices
 from hashmark.operators.statistics import approximate_distinct, correlations, summarize
 from hashmark.plans import profiles
-from hashmark.plans.profiles_sql import GAME_VALUES
-from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql
+from tests.support import assert_same_rows, frame, physical_plan, records, rows_of
 
 few_examples = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -171,10 +171,11 @@ def test_correlations_survive_offsets_huge_values_and_constants(spark):
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
 def test_feature_cuts_lie_near_their_quantiles(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    sql = f"""
-        WITH {GAME_VALUES}
-        SELECT feature, list(v ORDER BY v) FROM game_values WHERE isfinite(v) GROUP BY feature"""
-    values = dict(run_sql(data_dir, sql))
+    values = defaultdict(list)
+    for game in records(data_dir, "game_stats"):
+        for feature in FEATURES:
+            if (value := getattr(game, feature)) is not None and math.isfinite(value):
+                bisect.insort(values[feature], value)
     cuts = profiles.approx_feature_bins(spark, data_dir).collect()
     assert Counter(row.feature for row in cuts) == dict.fromkeys(values, 31)
     for row in cuts:
@@ -187,9 +188,9 @@ def test_feature_cuts_lie_near_their_quantiles(spark, request, tables):
 def test_rushing_quantiles_lie_near_their_ranks(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     yards = defaultdict(list)
-    sql = "SELECT team_id, field_position, rushing_yards FROM player WHERE rushing_yards IS NOT NULL"
-    for *group, value in run_sql(data_dir, f"{sql} ORDER BY 3"):
-        yards[tuple(group)].append(value)
+    for p in records(data_dir, "player"):
+        if p.rushing_yards is not None:
+            bisect.insort(yards[p.team_id, p.field_position], p.rushing_yards)
     result = profiles.approx_team_rushing_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.n_values for row in result} == {g: len(v) for g, v in yards.items()}
     for row in result:
@@ -198,11 +199,13 @@ def test_rushing_quantiles_lie_near_their_ranks(spark, request, tables):
 
 
 def test_small_distinct_counts_are_exact(spark, odd_dir):
-    sql = """
-        SELECT team_id, season, count(*), count(DISTINCT player_id) FROM player
-        WHERE team_id IS NOT NULL AND season IS NOT NULL AND player_id IS NOT NULL
-        GROUP BY team_id, ROLLUP (season)"""
-    assert_same_rows(rows_of(profiles.approx_distinct_players(spark, odd_dir)), run_sql(odd_dir, sql))
+    ids = defaultdict(list)
+    for p in records(odd_dir, "player"):
+        if None not in (p.team_id, p.season, p.player_id):
+            ids[p.team_id, p.season].append(p.player_id)
+            ids[p.team_id, None].append(p.player_id)
+    expected = [(*group, len(values), len(set(values))) for group, values in ids.items()]
+    assert_same_rows(rows_of(profiles.approx_distinct_players(spark, odd_dir)), expected)
 
 
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):

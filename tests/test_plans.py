@@ -4,7 +4,7 @@ import re
 
 from hashmark.football import FEATURES
 from hashmark.plans import leaderboards, profiles, reports, versions
-from hashmark.serving.payloads import parse_payloads
+from hashmark.serving.decoding import parse_payloads
 from hashmark.workspace import read_table
 from tests.support import physical_plan
 

@@ -14,13 +14,9 @@ from hashmark.models.scoring import OneTree
 from hashmark.plans import serving
 from hashmark.plans.ingest import GAMES_FILE
 from hashmark.plans.serving_sql import DECODE_REQUESTS
-from hashmark.serving.payloads import (
-    LAYOUTS,
-    assign_batches,
-    decode_rows,
-    encode_batches,
-    parse_payloads,
-)
+from hashmark.serving.decoding import decode_rows, parse_payloads
+from hashmark.serving.encoding import assign_batches, encode_batches
+from hashmark.serving.layouts import LAYOUTS
 from hashmark.serving.responses import score_through_requests
 from hashmark.workspace import read_registry, read_table
 from tests import brute_force

@@ -1,5 +1,10 @@
 """Each stream is stopped in the middle of a batch, restarted, and must still end with the batch result."""
 
+from collections import Counter, defaultdict
+from datetime import timedelta
+from itertools import product
+from statistics import fmean
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,18 +14,16 @@ from hashmark.football import FEATURES, GAME_FILE_COLUMNS, MODEL_NAME, TABLES
 from hashmark.models.registry import PRODUCTION
 from hashmark.operators.grouping import latest_rows
 from hashmark.plans.ingest import player_reports
-from hashmark.plans.profiles_sql import USABLE_GAMES
 from hashmark.plans.serving_sql import SCORE_REQUESTS
-from hashmark.plans.versions_sql import TREE_WALK
 from hashmark.sources import tables
 from hashmark.streaming.ingest import FileIngest, Upsert, line_stream
 from hashmark.streaming.job import parquet_stream
 from hashmark.streaming.reports import TeamAverages, TeamLeaderboards, WeeklyModelError
 from hashmark.streaming.requests import ProductionScoring, RequestScoring, RequestTraffic
 from hashmark.workspace import Workspace, read_registry, read_table
-from tests.sample_tables import ROW, START, arrow_table, plain_body
-from tests.support import assert_same_rows, rows_of, run_sql, write_files
-from tests.test_ingest import GAME, GAME_HEADER, GAME_ROW
+from tests import brute_force
+from tests.sample_tables import GAME, GAME_HEADER, GAME_ROW, ROW, START, arrow_table, plain_body
+from tests.support import assert_same_rows, records, rows_of, run_sql, write_files
 
 
 @pytest.fixture(params=["before its last commit", "after its last commit"])
@@ -60,11 +63,12 @@ def test_requests_are_answered_once(spark, odd_dir, tmp_path, run_with_a_stop):
 def test_traffic_counts_deliveries_and_distinct_requests(spark, odd_dir, tmp_path, run_with_a_stop):
     stream = file_by_file(spark, odd_dir, "scoring_requests")
     traffic = run_with_a_stop(lambda: RequestTraffic(spark, str(tmp_path)), stream, 2)
-    sql = """
-        SELECT date_trunc('hour', received_at), model_name, version_no,
-               sum(n), count(*), sum(coalesce(strlen(payload), 0))
-        FROM (SELECT *, count(*) AS n FROM scoring_requests GROUP BY ALL) GROUP BY ALL"""
-    assert_same_rows(traffic, run_sql(odd_dir, sql))
+    expected = defaultdict(lambda: [0, 0, 0])
+    for request, deliveries in Counter(records(odd_dir, "scoring_requests")).items():
+        counts = expected[request.received_at.replace(minute=0), request.model_name, request.version_no]
+        for i, amount in enumerate((deliveries, 1, len((request.payload or "").encode()))):
+            counts[i] += amount
+    assert_same_rows(traffic, [(*key, *counts) for key, counts in expected.items()])
 
 
 def test_players_keep_their_latest_report(spark, odd_dir, tmp_path, run_with_a_stop):
@@ -79,35 +83,47 @@ def test_players_keep_their_latest_report(spark, odd_dir, tmp_path, run_with_a_s
 
 def test_team_averages(spark, odd_dir, tmp_path, run_with_a_stop):
     teams, stream = read_table(spark, odd_dir, "team_lookup"), file_by_file(spark, odd_dir, "game_stats")
-    sql = """
-        SELECT season, team_id, team_long, division, count(*), count(points_scored), avg(points_scored)
-        FROM game_stats JOIN team_lookup USING (team_id) GROUP BY ALL"""
     averages = run_with_a_stop(lambda: TeamAverages(spark, str(tmp_path), teams), stream)
-    assert_same_rows(averages, run_sql(odd_dir, sql))
+    points = defaultdict(list)
+    for game, team in product(records(odd_dir, "game_stats"), records(odd_dir, "team_lookup")):
+        if game.team_id is not None and game.team_id == team.team_id:
+            points[game.season, team.team_id, team.team_long, team.division].append(game.points_scored)
+    scores = {key: [p for p in values if p is not None] for key, values in points.items()}
+    expected = [(*key, len(points[key]), len(s), fmean(s) if s else None) for key, s in scores.items()]
+    assert_same_rows(averages, expected)
 
 
 def test_leaderboards(spark, odd_dir, tmp_path, run_with_a_stop):
-    sql = """
-        SELECT team_id,
-               row_number() OVER (
-                   PARTITION BY team_id ORDER BY rushing_yards DESC, game_id, player_id, player_name) AS n,
-               game_id, player_id, player_name, rushing_yards
-        FROM player WHERE team_id IS NOT NULL AND rushing_yards IS NOT NULL QUALIFY n <= 20"""
     stream = file_by_file(spark, odd_dir, "player")
     lists = run_with_a_stop(lambda: TeamLeaderboards(spark, str(tmp_path)), stream)
-    assert_same_rows(lists, run_sql(odd_dir, sql))
+    entries = defaultdict(list)
+    for p in records(odd_dir, "player"):
+        if p.team_id is not None and p.rushing_yards is not None:
+            entries[p.team_id].append((p.game_id, p.player_id, p.player_name, p.rushing_yards))
+
+    def best_first(entry):
+        return -entry[3], [(value is None, value) for value in entry[:3]]
+
+    expected = [
+        (team_id, position, *entry)
+        for team_id, rows in entries.items()
+        for position, entry in enumerate(sorted(rows, key=best_first)[:20], start=1)
+    ]
+    assert_same_rows(lists, expected)
 
 
 def test_weekly_model_error(spark, odd_dir, tmp_path, run_with_a_stop):
     tree = read_registry(spark, odd_dir).load(MODEL_NAME, 2).tree
-    sql = f"""
-        WITH RECURSIVE {USABLE_GAMES}, inputs AS (SELECT *, 'deep' AS run_id FROM usable), {TREE_WALK}
-        SELECT date_trunc('week', game_date)::DATE, count(*), avg(y), avg(prediction),
-               sqrt(avg((prediction - y) ** 2))
-        FROM scored WHERE game_date IS NOT NULL GROUP BY ALL"""
     stream = file_by_file(spark, odd_dir, "game_stats")
-    weeks = run_with_a_stop(lambda: WeeklyModelError(spark, str(tmp_path), tree), stream)
-    assert_same_rows(weeks, run_sql(odd_dir, sql))
+    figures = run_with_a_stop(lambda: WeeklyModelError(spark, str(tmp_path), tree), stream)
+    weeks = defaultdict(lambda: ([], []))
+    for x, y, day in zip(*brute_force.load_usable(odd_dir, "game_date"), strict=True):
+        if day is not None:
+            labels, predictions = weeks[day - timedelta(days=day.weekday())]
+            labels.append(y)
+            predictions.append(brute_force.walk(tree, FEATURES, x).prediction)
+    expected = [(week, len(y), fmean(y), fmean(p), brute_force.rmse(p, y)) for week, (y, p) in weeks.items()]
+    assert_same_rows(figures, expected)
 
 
 def test_files_are_loaded_once_even_if_they_arrive_later(spark, tmp_path, run_with_a_stop):
