@@ -117,7 +117,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hashmark").setLevel(logging.INFO)
     workspace = Workspace(build_session(options.master), options.workspace, options.database)
-    result = options.action(workspace, options)
+    try:
+        result = options.action(workspace, options)
+    except (FileNotFoundError, LookupError, ValueError) as error:
+        raise SystemExit(f"hashmark: {error}") from error
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -93,7 +93,7 @@ def _nodes_with_paths(runs: DataFrame) -> DataFrame:
 def decision_paths(scorer: Scorer, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per usable row and split that it passes, with how far the split moves its prediction."""
     walked, levels = descend(scorer.prepare(rows), max(scorer.depth, 1))
-    path, leaf = [F.col(level) for level in levels], F.coalesce(*reversed(levels))
+    path = [F.col(level) for level in levels]
     names = F.lit(list(scorer.features))
 
     def split(step_no: int, node: Column, child: Column) -> Column:
@@ -106,8 +106,8 @@ def decision_paths(scorer: Scorer, rows: DataFrame, keep: Sequence[str]) -> Data
             value.alias("feature_value"),
             (value <= node.threshold).alias("went_left"),
             (child.prediction - node.prediction).alias("prediction_change"),
-            leaf.prediction.alias("prediction"),
-            child.isNotNull().alias("_moved"),
+            path[-1].prediction.alias("prediction"),
+            (child.id != node.id).alias("_moved"),
         )
 
     splits = [split(number, *pair) for number, pair in enumerate(pairwise(path), start=1)]

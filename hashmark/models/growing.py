@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -252,25 +253,26 @@ def _cut_slots(spec: TreeSpec) -> int:
 def _bin_cuts(samples: DataFrame, spec: TreeSpec) -> dict[int, list[float]]:
     """Per tree, the upper cut of every bin, feature after feature and padded with infinity.
 
-    A feature with few values gets a bin for each. The quantiles are exact, so the cuts do not depend
-    on how the samples are partitioned.
+    A feature with few values gets a bin for each. Otherwise a value goes to the bin in which the middle
+    of its rows falls, so a very common one has a bin to itself. The quantiles are exact, so the cuts do
+    not depend on how the samples are partitioned.
     """
     counts = _value_counts(samples, spec, [TREE_NO]).withColumn("one", F.lit(1))
-    bins = spec.max_bins
-    bin_no = F.expr(f"if(one_total <= {bins}, one_before, {bins} * n_before div n_total)")
-    starts = (
+    by_mass = f"{spec.max_bins} * (2 * n_before + n) div (2 * n_total)"
+    bins = (
         running_totals(counts, [TREE_NO, "feature"], "value", ["n", "one"])
-        .groupBy(TREE_NO, "feature", bin_no)
-        .agg(F.min("previous"), F.min("value"))
+        .groupBy(TREE_NO, "feature", F.expr(f"if(one_total <= {spec.max_bins}, one_before, {by_mass})"))
+        .agg(F.min("value"), F.max("value"))
     )
-    inner = defaultdict(lambda: [[] for _ in spec.features])
-    for number, feature, index, previous, value in starts.collect():
-        inner[number][feature] += [_midpoint(previous, value)] if index else []
-    slots = _cut_slots(spec)
-    return {
-        number: [cut for cuts in lists for cut in sorted(cuts) + [math.inf] * (slots - len(cuts))]
-        for number, lists in inner.items()
-    }
+    spans = defaultdict(lambda: [[] for _ in spec.features])
+    for number, feature, _, lowest, highest in bins.collect():
+        spans[number][feature].append((lowest, highest))
+
+    def cuts_between(feature_spans: list[tuple[float, float]]) -> list[float]:
+        cuts = [_midpoint(below[1], above[0]) for below, above in pairwise(sorted(feature_spans))]
+        return cuts + [math.inf] * (_cut_slots(spec) - len(cuts))
+
+    return {number: list(chain(*map(cuts_between, features))) for number, features in spans.items()}
 
 
 def _to_bins(values: DataFrame, slots: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.models.tree import Node, Tree
+from hashmark.sources.filesystem import list_names, literal_path
 
 VECTOR = "features"
 # What MLlib stores per node, as far as it is read here. A leaf has -1 for its children.
@@ -77,5 +78,6 @@ def saved_tree(spark: SparkSession, path: str, features: Sequence[str]) -> Tree:
             saved.gain,
         )
 
-    nodes = spark.read.schema(SAVED_NODE_SCHEMA).parquet(f"{path}/stages/1_*/data")
+    last_stage = max(list_names(spark, f"{path}/stages"))
+    nodes = spark.read.schema(SAVED_NODE_SCHEMA).parquet(literal_path(f"{path}/stages/{last_stage}/data"))
     return Tree(map(node, nodes.collect()))

@@ -6,6 +6,7 @@ each row can bring a tree of its own.
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -23,7 +24,7 @@ TREE = "_tree"
 VALUES = "_values"
 LEAF_ID = "_leaf_id"
 LEAF_PREDICTION = "_leaf_prediction"
-# The root comes first. A leaf points nowhere, so the levels below it are null and cost nothing.
+# The root comes first. A leaf points nowhere.
 PACKED_TYPE = (
     "array<struct<id: int, feature: int, threshold: double, left: int, right: int,"
     " prediction: double>>"
@@ -69,6 +70,8 @@ def pack_stored(runs: DataFrame, features: Sequence[str]) -> DataFrame:
 def descend(rows: DataFrame, depth: int) -> tuple[DataFrame, list[str]]:
     """Follow each row's ``VALUES`` down its ``TREE``; also name the columns of its nodes.
 
+    A row that reaches a leaf early stays there, so the last column holds every row's leaf.
+
     Each level reads the one above several times, so a filter pushed through them would grow
     exponentially. Callers must pass the nodes through a generator before anything can filter on them.
     """
@@ -76,20 +79,20 @@ def descend(rows: DataFrame, depth: int) -> tuple[DataFrame, list[str]]:
     rows = rows.selectExpr("*", f"get({TREE}, 0) AS {levels[0]}")
     for at, below in pairwise(levels):
         child = f"if(get({VALUES}, {at}.feature) <= {at}.threshold, {at}.left, {at}.right)"
-        rows = rows.selectExpr("*", f"get({TREE}, {child}) AS {below}")
+        rows = rows.selectExpr("*", f"if({at}.left = {NOWHERE}, {at}, get({TREE}, {child})) AS {below}")
     return rows, levels
 
 
 @dataclass(frozen=True)
-class Scorer:
+class Scorer(ABC):
     """A source of trees over ``features`` that are at most ``depth`` splits deep."""
 
     features: Sequence[str]
     depth: int
 
+    @abstractmethod
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``TREE``, null if it has none."""
-        raise NotImplementedError
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Add ``TREE``, and ``VALUES`` from the rows' feature columns."""
@@ -98,7 +101,7 @@ class Scorer:
     def find_leaves(self, prepared: DataFrame) -> DataFrame:
         """Add ``LEAF_ID`` and ``LEAF_PREDICTION`` to rows that have their ``TREE`` and ``VALUES``."""
         walked, levels = descend(prepared, self.depth)
-        leaf = F.coalesce(*reversed(levels))
+        leaf = F.col(levels[-1])
         return evaluate_once(walked, prepared.columns, **{LEAF_ID: leaf.id, LEAF_PREDICTION: leaf.prediction})
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:

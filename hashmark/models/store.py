@@ -22,6 +22,7 @@ from hashmark.models.registry import (
 from hashmark.models.tree import Tree
 from hashmark.operators.running import number_rows
 from hashmark.session import local_rows
+from hashmark.sources.filesystem import qualified
 from hashmark.sources.tables import AppendTable, SnapshotTable
 
 LOGGED_RUN_COLUMNS = {
@@ -92,7 +93,8 @@ class ModelStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        # Runs record where their pipeline lies, which must hold from any working directory.
+        self.root = qualified(spark, root)
         self.pipelines_root = f"{self.root}/pipelines"
         self.runs = AppendTable(spark, f"{self.root}/runs", LOGGED_RUN_COLUMNS)
         self.versions = SnapshotTable(spark, f"{self.root}/versions", VERSION_COLUMNS)

@@ -78,6 +78,7 @@ def balanced_folds(folds: int) -> Column:
     """Folds of near-equal size whatever the keys are: consecutive rows are dealt out in turn.
 
     Each deal starts at another fold, so a pattern in the stored order does not end up in one fold.
+    The rows must come in a repeatable order, as they do from files, for a retried task to agree.
     """
     position = F.monotonically_increasing_id()
     start = F.pmod(F.xxhash64(F.call_function("div", position, F.lit(folds))), F.lit(folds))

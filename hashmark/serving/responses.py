@@ -11,7 +11,7 @@ from hashmark.operators.joins import join_groups
 from hashmark.serving.decoding import parse_payloads
 from hashmark.serving.encoding import encode_batches
 from hashmark.serving.layouts import SPLIT
-from hashmark.session import checkpointed
+from hashmark.session import stored
 from hashmark.sources.catalog import Warehouse
 from hashmark.sources.tables import SnapshotTable
 
@@ -61,7 +61,7 @@ def screen(
     Returns ``request_id``, ``status`` and the ``results`` of all requests, parsed only once.
     """
     refused = F.col("status") != OK
-    screened = checkpointed(
+    screened = stored(
         parsed.withColumn("status", status).select(
             "request_id", "status", *results, F.when(refused, F.col("payload")).alias("payload")
         )

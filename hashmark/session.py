@@ -18,7 +18,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python line behind every column triples the time it takes to build a plan.
+    # Let Spark remove its checkpoints once nothing reads them; a stream makes some in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

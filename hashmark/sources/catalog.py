@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from hashmark.functions.columns import quoted
 from hashmark.functions.file_names import IDENTIFIER
-from hashmark.sources.filesystem import list_names
+from hashmark.sources.filesystem import list_names, qualified
 from hashmark.sources.tables import SnapshotTable
 
 
@@ -22,7 +22,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, root: str, file_format: str = "parquet"):
         self.spark = spark
         self.database = _checked(database)
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root)
         self.file_format = file_format
 
     def create_database(self) -> None:
@@ -68,6 +68,8 @@ class Warehouse:
             location = next(iter(self.files(table).folders()), None)
             if location is None:
                 raise FileNotFoundError(f"{self.full_name(table)} has no stored files")
+        # The catalog would resolve a relative location against the database's folder.
+        location = qualified(self.spark, location)
         if not self.exists(table):
             self._create(table, location, schema)
             return

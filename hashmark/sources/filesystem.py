@@ -22,6 +22,8 @@ def open_path(spark: SparkSession, path: str):
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The entries directly in ``folder``, including the empty and hidden ones that Spark skips."""
     filesystem, location = open_path(spark, folder)
+    if not filesystem.exists(location):
+        raise FileNotFoundError(f"There is no folder {folder}")
     return [
         Entry(status.getPath().getName(), status.getLen(), status.isDirectory())
         for status in filesystem.listStatus(location)
@@ -55,9 +57,15 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI without a trailing slash."""
+    filesystem, location = open_path(spark, path)
+    return filesystem.makeQualified(location).toString().rstrip("/")
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies below it."""
-    return _qualified(spark, path).startswith(_qualified(spark, folder))
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def literal_path(path: str) -> str:
@@ -65,10 +73,5 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    filesystem, location = open_path(spark, path)
-    return filesystem.makeQualified(location).toString().rstrip("/") + "/"
-
-
 def _hadoop_settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().newHadoopConf()

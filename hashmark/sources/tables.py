@@ -13,6 +13,7 @@ it may remove. A table takes one writer at a time.
 
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer finished first. This write was not committed and can be tried again."""
 
 
-class StoredTable:
+class StoredTable(ABC):
     """The numbered writes below one folder. Subclasses decide which of them make up the table."""
 
     def __init__(
@@ -45,20 +46,20 @@ class StoredTable:
         self.columns = columns
         self.file_format = file_format
         self._marker_folder = f"{self.root}/_commits"
-        self._markers: list[str] = []
+        self._markers: set[str] = set()
         self._partitions: dict[str, dict[int, str]] = {}
 
     def commits(self) -> dict[int, str]:
         """The folder of every finished write by its number, oldest first."""
         # Markers are only ever added, so their number tells whether there are any new ones.
         if count_entries(self.spark, self._marker_folder) != len(self._markers):
-            self._markers = list_names(self.spark, self._marker_folder)
+            self._markers = set(list_names(self.spark, self._marker_folder))
         matches = filter(None, map(COMMIT_NAME.fullmatch, sorted(self._markers)))
         return {int(match[1]): f"{self.root}/{match[0]}" for match in matches}
 
+    @abstractmethod
     def folders(self) -> list[str]:
         """The folders that hold the table's current rows."""
-        raise NotImplementedError
 
     def read(self) -> DataFrame:
         """The table's current rows. Later writes do not change the returned DataFrame."""
@@ -88,7 +89,7 @@ class StoredTable:
         if self.commits() != commits:
             raise ConcurrentWriteError(self.root)
         create_marker(self.spark, f"{self._marker_folder}/{name}")
-        self._markers.append(name)
+        self._markers = self._markers | {name}
         return f"{self.root}/{name}"
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
@@ -98,7 +99,7 @@ class StoredTable:
                 return local_rows(self.spark, [], self.columns)
             reader = reader.schema(ddl(self.columns))
         elif not folders:
-            raise FileNotFoundError(f"No finished write below {self.root}")
+            raise FileNotFoundError(f"No table has been stored in {self.root}")
         return reader.load([literal_path(folder) for folder in folders])
 
     def _partition_folders(self, commit: str, partition: str) -> dict[int, str]:

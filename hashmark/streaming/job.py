@@ -1,5 +1,6 @@
 """What the streaming jobs share: a file source, saved progress, and a sink that can repeat a batch."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ def parquet_stream(
     return reader.schema(ddl(columns)).parquet(literal_path(folder))
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A job that keeps its tables and its progress below ``root``.
 
     After a stop, Spark repeats the unfinished batch with the same id and the same rows. Each job numbers
@@ -47,13 +48,13 @@ class StreamJob:
         """The part of the work that is a streaming query, with any state that Spark keeps."""
         return stream
 
+    @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the job's tables up to date with one batch of the transformed stream."""
-        raise NotImplementedError
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
-        raise NotImplementedError
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Run from where the job last stopped. ``trigger`` takes Spark's trigger options."""

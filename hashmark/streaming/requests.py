@@ -5,12 +5,13 @@ deliveries of a request carry the same ``received_at``. So the jobs file the ids
 and a batch looks only at the days that it mentions.
 """
 
-from collections.abc import Sequence
+from abc import abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.models.registry import PRODUCTION, VERSION_KEY
+from hashmark.models.registry import PRODUCTION, VERSION_KEY, Registry
 from hashmark.models.scoring import Scorer
 from hashmark.models.store import ModelStore
 from hashmark.serving.responses import ANSWER_COLUMNS, answer, distinct_requests
@@ -39,16 +40,19 @@ def handled_before(batch: DataFrame, ledger: DailyTable, batch_id: int) -> DataF
     return earlier.join(ids, "request_id", "left_semi")
 
 
-class RequestScoring(StreamJob):
-    """Answers each request once with ``scorer``, and appends the answers to ``responses``."""
+class ScoringJob(StreamJob):
+    """Answers each request once, and appends the answers to ``responses``."""
 
-    request_columns = {"request_id": "bigint"}
+    # What a response repeats of its request and of the model that answered it.
+    context: Mapping[str, str] = {"request_id": "bigint"}
 
-    def __init__(self, spark: SparkSession, root: str, scorer: Scorer | None):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.scorer = scorer
-        columns = {**self.request_columns, **ANSWER_COLUMNS}
-        self.responses = DailyTable(spark, f"{self.root}/responses", columns)
+        self.responses = DailyTable(spark, f"{self.root}/responses", {**self.context, **ANSWER_COLUMNS})
+
+    @abstractmethod
+    def current_scorer(self) -> Scorer:
+        """The trees that answer the next batch."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return with_day(stream)
@@ -57,36 +61,47 @@ class RequestScoring(StreamJob):
         with cached(batch):
             handled = handled_before(batch, self.responses, batch_id)
             new = distinct_requests(batch, [*VERSION_KEY, DAY]).join(handled, "request_id", "anti")
-            self.responses.append(answer(new, self.scorer, [*self.request_columns, DAY]), batch_id)
+            self.responses.append(answer(new, self.current_scorer(), [*self.context, DAY]), batch_id)
 
     def result(self) -> DataFrame:
         return self.responses.read()
 
 
-class ProductionScoring(RequestScoring):
+class RequestScoring(ScoringJob):
+    """Answers each request with the version that it names, among those registered at the start."""
+
+    def __init__(self, spark: SparkSession, root: str, registry: Registry, features: Sequence[str]):
+        super().__init__(spark, root)
+        self._forest = registry.forest_by_version(features)
+
+    def current_scorer(self) -> Scorer:
+        return self._forest
+
+
+class ProductionScoring(ScoringJob):
     """Answers each request with the production version of the model that it names.
 
     The store is checked before every batch, so a promotion takes effect without a restart. A request is
     never split between versions, and every response says which version served it.
     """
 
-    request_columns = {"request_id": "bigint", "model_name": "string", "served_version": "bigint"}
+    context = {"request_id": "bigint", "model_name": "string", "served_version": "bigint"}
 
     def __init__(self, spark: SparkSession, root: str, store: ModelStore, features: Sequence[str]):
-        super().__init__(spark, root, scorer=None)
+        super().__init__(spark, root)
         self.store = store
         self.features = features
+        self._forest = None
         self._loaded_from = None
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def current_scorer(self) -> Scorer:
         state = self.store.versions.folders()
         if state != self._loaded_from:
             registry = self.store.registry()
-            live = registry.highest_versions(PRODUCTION)
-            live = live.withColumnRenamed("version_no", "served_version")
-            self.scorer = registry.forest(live, ["model_name"], self.features)
+            live = registry.highest_versions(PRODUCTION).withColumnRenamed("version_no", "served_version")
+            self._forest = registry.forest(live, ["model_name"], self.features)
             self._loaded_from = state
-        super().write_batch(batch, batch_id)
+        return self._forest
 
 
 class RequestTraffic(StreamJob):

@@ -1,6 +1,7 @@
 import uuid
 
 import pyarrow.parquet as pq
+import pytest
 
 from hashmark.cli import available_jobs, main
 from hashmark.football import GAME_FILE_COLUMNS, PLAYER_FILE_COLUMNS, TEAM_COLUMNS
@@ -45,5 +46,7 @@ def test_from_a_landing_folder_to_a_served_prediction(spark, small_dir, tmp_path
     assert len(hashmark("run", "train_and_log_run")) == 1
     assert [row[1] for row in hashmark("run", "publish_versions")] == [1]
     assert [row[3] for row in hashmark("stage", "1", "Production")] == ["Production"]
+    with pytest.raises(SystemExit, match="has no version 7"):
+        hashmark("stage", "7", "Production")
     ((_, _, served_version, _, prediction, error),) = hashmark("serve", str(inbox), "--once")
     assert (served_version, error) == (1, None) and prediction > 0.5

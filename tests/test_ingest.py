@@ -135,6 +135,13 @@ def test_a_folder_is_loaded_the_same_every_time(warehouse, tmp_path):
     assert len(os.listdir(landing)) == len(STRAYS)
 
 
+def test_a_relative_root_with_a_space_works(spark, tmp_path):
+    root = os.path.relpath(tmp_path / "my tables")
+    warehouse = Warehouse(spark, "relative_root", root)
+    for size in (3, 5):
+        assert warehouse.replace("t", spark.range(size)).count() == size
+
+
 def test_tables_may_not_be_stored_in_the_landing_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="landing folder"):
         ingest_directory(Warehouse(spark, "unused", f"file://{tmp_path}/tables"), str(tmp_path))

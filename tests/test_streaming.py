@@ -54,9 +54,9 @@ def file_by_file(spark, data_dir, table):
 
 
 def test_requests_are_answered_once(spark, odd_dir, tmp_path, run_with_a_stop):
-    scorer = read_registry(spark, odd_dir).forest_by_version(FEATURES)
+    registry = read_registry(spark, odd_dir)
     stream = file_by_file(spark, odd_dir, "scoring_requests")
-    responses = run_with_a_stop(lambda: RequestScoring(spark, str(tmp_path), scorer), stream)
+    responses = run_with_a_stop(lambda: RequestScoring(spark, str(tmp_path), registry, FEATURES), stream)
     assert_same_rows(responses, run_sql(odd_dir, SCORE_REQUESTS))
 
 

@@ -126,6 +126,12 @@ def test_binned_trees_describe_their_own_rows_and_use_few_thresholds(spark):
             assert len({n.threshold for n in tree.nodes.values() if n.feature == feature}) <= 4
 
 
+def test_a_mass_of_copies_gets_a_bin_of_its_own(spark):
+    rows = [(float(a), 0.0, 0, 0) for a in range(300) if a != 140] + [(140.0, 0.0, 1, 0)] * 150
+    tree = grow_trees(weighted_samples(toy_frame(spark, rows), TOY), TOY)[0]
+    assert (tree.thresholds("a"), tree.training_rmse()) == ([139.5, 140.5], 0)
+
+
 def test_dropping_a_feature_gives_the_tree_that_grows_without_it(spark):
     samples = weighted_samples(toy_frame(spark, toy_rows(6, 500, 40)), TOY)
     grower = Grower.binned(samples, TOY)
