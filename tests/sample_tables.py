@@ -14,13 +14,13 @@ from hashmark.models.registry import VERSION_COLUMNS
 from tests.support import arrow_schema
 
 NAMES = [name.upper() for name in FEATURES]
-ROW = [28, 15, 7.6, 1, 495, 0, 3]
+ROW = [26, 14, 6.9, 1, 471, 0, 3]
 # Half an hour into the hour that the tests' time zone skips.
 START = datetime(2024, 3, 10, 2, 30)
 INT_MAX = 2**31 - 1
 GAME_HEADER = ",".join(GAME_FILE_COLUMNS).upper()
-GAME = "10000000001,7,2025,2025-09-06,21,W,28,15,7.6,1,495,0,3"
-GAME_ROW = (10000000001, 7, 2025, date(2025, 9, 6), 21, "W", 28, 15, 7.6, 1, 495, 0, 3)
+GAME = "10000000001,7,2025,2025-09-06,21,W,26,14,6.9,1,471,0,3"
+GAME_ROW = (10000000001, 7, 2025, date(2025, 9, 6), 21, "W", 26, 14, 6.9, 1, 471, 0, 3)
 
 NODE_TYPE = pa.struct(
     [
@@ -104,7 +104,7 @@ ODD_PAYLOADS = [
     json.dumps({"columns": "all", "data": [ROW]}),
     json.dumps({"inputs": [ROW]}, indent=2),
     '{"meta": {"a": 1, "a": 2}, ' + plain_body([ROW])[1:],
-    '{"\\u0069nputs": [[2.8e1, 15, 76E-1, -0.0, 495, 0, 3]]}',
+    '{"\\u0069nputs": [[2.6e1, 14, 69E-1, -0.0, 471, 0, 3]]}',
     plain_body([]),
     plain_body([[]]),
     plain_body(ROW),

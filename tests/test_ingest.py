@@ -260,8 +260,8 @@ def test_bad_lines_are_quarantined_with_their_text_and_reason(warehouse, tmp_pat
     mistyped = [
         GAME_HEADER,
         game_with(10, "3000000000"),
-        game_with(10, " 495"),
-        game_with(10, "+495"),
+        game_with(10, " 471"),
+        game_with(10, "+471"),
         game_with(9, "1.0"),
         game_with(8, "NaN"),
         game_with(3, "2025-02-30"),
@@ -279,7 +279,7 @@ def test_bad_lines_are_quarantined_with_their_text_and_reason(warehouse, tmp_pat
     for _ in range(2):
         assert_same_rows(
             rows_of(jobs.load_incoming_games(warehouse, landing)),
-            [("incoming/a 1+%20.csv", 15, 4, 3, 8, 3 * 495), ("incoming/no_header.csv", 1, 0, 1, 0, 0)],
+            [("incoming/a 1+%20.csv", 15, 4, 3, 8, 3 * 471), ("incoming/no_header.csv", 1, 0, 1, 0, 0)],
         )
     assert_same_rows(
         rows_of(warehouse.read("incoming_games_quarantine").select("line_text", "reason")),

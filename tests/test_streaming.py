@@ -129,6 +129,7 @@ def test_weekly_model_error(spark, odd_dir, tmp_path, run_with_a_stop):
 def test_files_are_loaded_once_even_if_they_arrive_later(spark, tmp_path, run_with_a_stop):
     text = f"{GAME_HEADER}\n{GAME}\n{GAME}\nmade-up bad line\n"
     landing = write_files(tmp_path / "landing", {f"in/{name}.csv": text for name in "abc"})
+    write_files(landing, {"in/deeper/x.csv": text, "in/x.txt": text, "in/_uploading.csv": text})
     stream = line_stream(spark, landing, "in", files_per_batch=1)
 
     def new_job():
