@@ -3,20 +3,33 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from hashmark.football import FEATURES, MODEL_NAME, REQUEST_COLUMNS
+from hashmark.football import MODEL_NAME, TABLES
 from hashmark.models.registry import STAGES
-from hashmark.plans import ingest, leaderboards, profiles, reports, serving, training, versions
+from hashmark.plans import ingest, leaderboards, profiles, reports, serving, streams, training, versions
 from hashmark.session import build_session
 from hashmark.sources.files import FileFormat
+from hashmark.sources.filesystem import qualified
 from hashmark.sources.ingest import ingest_directory, ingest_file
+from hashmark.streaming.ingest import line_stream
 from hashmark.streaming.job import parquet_stream
-from hashmark.streaming.requests import ProductionScoring
 from hashmark.workspace import DATABASE, Workspace
 
+# Each stream with the table whose rows arrive, or None for the lines of CSV files.
+STREAMS = {
+    "ingest_files": (streams.ingest_files, None),
+    "upsert_players": (streams.upsert_players, "player"),
+    "team_leaderboards": (streams.team_leaderboards, "player"),
+    "team_average_points": (streams.team_average_points, "game_stats"),
+    "model_error": (streams.model_error, "game_stats"),
+    "request_traffic": (streams.request_traffic, "scoring_requests"),
+    "score_requests": (streams.score_requests, "scoring_requests"),
+    "serve_production": (streams.serve_production, "scoring_requests"),
+}
+
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``hashmark.plans`` that need only a session and a source."""
@@ -61,12 +74,15 @@ def move_version(workspace: Workspace, options: argparse.Namespace) -> DataFrame
     return workspace.models.versions.read().orderBy("model_name", "version_no")
 
 
-def serve(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
-    """Answer the requests that arrive in a folder with each model's production version."""
-    job = ProductionScoring(workspace.spark, workspace.folder("serve"), workspace.models, FEATURES)
-    stream = parquet_stream(workspace.spark, options.inbox, REQUEST_COLUMNS)
-    job.start(stream, **({"availableNow": True} if options.once else {})).awaitTermination()
-    return job.result()
+def run_stream(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    """Keep a table current from the files that arrive in a folder."""
+    job, table = STREAMS[options.job]
+    if table is None:
+        landing, _, subfolder = qualified(workspace.spark, options.inbox).rpartition("/")
+        arrivals = line_stream(workspace.spark, landing, subfolder)
+    else:
+        arrivals = parquet_stream(workspace.spark, options.inbox, TABLES[table])
+    return job(arrivals, workspace, follow=not options.once)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -95,20 +111,23 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("sql", run_sql).add_argument("query")
 
-    jobs = available_jobs()
-    listing = "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
-    run = command("run", run_job, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
-    run.add_argument("job", choices=jobs, metavar="JOB")
+    def job_command(name: str, action: Callable, jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+        listing = "\n".join(f"  {key}\n      {job.__doc__.splitlines()[0]}" for key, job in jobs.items())
+        subparser = command(name, action, epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
+        subparser.add_argument("job", choices=jobs, metavar="JOB")
+        return subparser
+
+    run = job_command("run", run_job, available_jobs())
     run.add_argument("--source", help="read <table>.parquet from this folder, not the workspace")
 
+    stream = job_command("stream", run_stream, {name: job for name, (job, _) in STREAMS.items()})
+    stream.add_argument("inbox", help="folder of arriving files: CSV for ingest_files, else Parquet")
+    stream.add_argument("--once", action="store_true", help="stop after the files that are waiting")
+
     stage = command("stage", move_version)
     stage.add_argument("version", type=int)
     stage.add_argument("stage", choices=STAGES)
     stage.add_argument("--model", default=MODEL_NAME)
-
-    server = command("serve", serve)
-    server.add_argument("inbox", help="folder in which Parquet files of requests arrive")
-    server.add_argument("--once", action="store_true", help="stop after the waiting requests")
     return parser
 
 

@@ -68,9 +68,10 @@ class StreamJob(ABC):
         with overridden(stream.sparkSession, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has arrived, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+    def run(self, stream: DataFrame, follow: bool = False) -> DataFrame:
+        """Process everything that has arrived and return the result. To ``follow`` is to never stop."""
+        query = self.start(stream) if follow else self.start(stream, availableNow=True)
+        query.awaitTermination()
         return self.result()
 
 

@@ -11,7 +11,8 @@ from tests.sample_tables import odd_tables, write_tables
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        # Four threads, and a second attempt for a task that fails.
+        "local[4, 2]",
         {
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),

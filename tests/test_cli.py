@@ -3,11 +3,12 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from hashmark.cli import available_jobs, main
+from hashmark.cli import STREAMS, available_jobs, main
 from hashmark.football import GAME_FILE_COLUMNS, PLAYER_FILE_COLUMNS, TEAM_COLUMNS
 from hashmark.plans.leaderboards_sql import TEAM_RUSHING_LEADERBOARD
-from tests.sample_tables import ROW, START, arrow_table, split_body
-from tests.support import assert_same_rows, connect, run_sql
+from hashmark.workspace import Workspace, read_registry, read_table
+from tests.sample_tables import GAME, GAME_HEADER, ROW, START, arrow_table, split_body
+from tests.support import assert_same_rows, connect, run_sql, write_files
 
 
 def test_every_job_says_what_it_does():
@@ -48,5 +49,19 @@ def test_from_a_landing_folder_to_a_served_prediction(spark, small_dir, tmp_path
     assert [row[3] for row in hashmark("stage", "1", "Production")] == ["Production"]
     with pytest.raises(SystemExit, match="has no version 7"):
         hashmark("stage", "7", "Production")
-    ((_, _, served_version, _, prediction, error),) = hashmark("serve", str(inbox), "--once")
+    (response,) = hashmark("stream", "serve_production", str(inbox), "--once")
+    _, _, served_version, _, prediction, error = response
     assert (served_version, error) == (1, None) and prediction > 0.5
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_every_stream_fills_its_table(spark, odd_dir, tmp_path, name):
+    home = Workspace(spark, f"{tmp_path}/home", f"stream_{name}")
+    registry = read_registry(spark, odd_dir)
+    home.models.start_from(registry.versions, registry.runs)
+    home.warehouse.replace("team_lookup", read_table(spark, odd_dir, "team_lookup"))
+    _, table = STREAMS[name]
+    csv_files = write_files(tmp_path / "inbox", {"games.csv": f"{GAME_HEADER}\n{GAME}\n"})
+    inbox = f"{odd_dir}/{table}.parquet" if table else csv_files
+    main([f"--workspace={home.root}", f"--output={tmp_path}/result", "stream", name, inbox, "--once"])
+    assert pq.read_table(tmp_path / "result").num_rows > 0

@@ -43,8 +43,8 @@ def run_with_a_stop(request, monkeypatch):
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
             patch.setattr(tables, "create_marker", failing)
-            new_job().catch_up(stream)
-        return rows_of(new_job().catch_up(stream))
+            new_job().run(stream)
+        return rows_of(new_job().run(stream))
 
     return run
 
@@ -138,7 +138,7 @@ def test_files_are_loaded_once_even_if_they_arrive_later(spark, tmp_path, run_wi
     assert len(run_with_a_stop(new_job, stream, 2)) == 6
     write_files(landing, {"in/d.csv": text})
     expected = [(f"in/{name}.csv", *GAME_ROW) for name in "abcd" * 2]
-    assert_same_rows(rows_of(new_job().catch_up(stream)), expected)
+    assert_same_rows(rows_of(new_job().run(stream)), expected)
     assert new_job().quarantine.read().count() == 4
 
 
