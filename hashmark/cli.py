@@ -31,8 +31,8 @@ STREAMS = {
 }
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``hashmark.plans`` that need only a session and a source."""
+def jobs_taking(*parameters: str) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``hashmark.plans`` whose first parameters have these names."""
     return {
         name: job
         for module in (ingest, leaderboards, reports, profiles, training, versions, serving)
@@ -40,10 +40,14 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(job).parameters)[:2] == ["spark", "source"]
+        and tuple(inspect.signature(job).parameters)[: len(parameters)] == parameters
     }
 
 
+TABLE_JOBS = jobs_taking("spark", "source")
+LANDING_JOBS = jobs_taking("warehouse", "landing")
+
+
 def load_folder(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Load every eligible file of a landing folder into a table of its own."""
     return ingest_directory(workspace.warehouse, options.landing, _file_format(options))
@@ -54,6 +58,11 @@ def load_file(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     return ingest_file(workspace.warehouse, options.path, _file_format(options), options.table)
 
 
+def run_landing_job(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    """Load one of the known football deliveries from a landing folder."""
+    return LANDING_JOBS[options.job](workspace.warehouse, options.landing)
+
+
 def run_sql(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Answer a Spark SQL query over the workspace's tables."""
     workspace.warehouse.register_missing()
@@ -63,7 +72,7 @@ def run_sql(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
 
 def run_job(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Run one of the football jobs."""
-    job = available_jobs()[options.job]
+    job = TABLE_JOBS[options.job]
     writes = "into" in inspect.signature(job).parameters
     return job(workspace.spark, options.source or workspace, **({"into": workspace} if writes else {}))
 
@@ -117,7 +126,8 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.add_argument("job", choices=jobs, metavar="JOB")
         return subparser
 
-    run = job_command("run", run_job, available_jobs())
+    job_command("receive", run_landing_job, LANDING_JOBS).add_argument("landing")
+    run = job_command("run", run_job, TABLE_JOBS)
     run.add_argument("--source", help="read <table>.parquet from this folder, not the workspace")
 
     stream = job_command("stream", run_stream, {name: job for name, (job, _) in STREAMS.items()})

@@ -17,15 +17,15 @@ SPELLINGS = {
     "double": r"-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?",
     "boolean": r"(?i:true|false)",
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?",
 }
 TYPE_BITS = {name: 1 << position for position, name in enumerate([*SPELLINGS, "string"])}
 
 
 def parse_text(text: Column, sql_type: str) -> Column:
     """``text`` as a value of ``sql_type``, or null where it is not written as one."""
-    if sql_type == "string":
-        return text
+    if sql_type not in SPELLINGS:
+        return text.try_cast(sql_type)
     return F.when(_is_spelled_as(text, sql_type), text.try_cast(sql_type))
 
 

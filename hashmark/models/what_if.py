@@ -5,6 +5,8 @@ such interval therefore covers all values, and gives exact answers where other m
 """
 
 import math
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,56 +15,56 @@ from hashmark.functions.features import feature_array
 from hashmark.models.scoring import LEAF_PREDICTION, VALUES, OneTree
 from hashmark.session import local_rows
 
-INTERVAL_COLUMNS = {
-    "_interval": "int",
-    "feature": "string",
-    "interval_no": "int",
-    "above": "double",
-    "up_to": "double",
-}
+INTERVAL_COLUMNS = {"feature": "string", "interval_no": "int", "above": "double", "up_to": "double"}
+
+
+class Interval(NamedTuple):
+    """A feature's values ``above`` one threshold and ``up_to`` the next; None where there is no end."""
+
+    feature: str
+    number: int
+    above: float | None
+    up_to: float | None
 
 
 def interval_effects(scorer: OneTree, rows: DataFrame, label: str) -> DataFrame:
     """Score all usable rows once per feature and interval, as if that feature lay in that interval.
 
-    An interval is the values ``above`` one threshold and ``up_to`` the next, null where it is open.
     ``n_rows`` counts the rows that really lie in it, and ``own_error`` sums their squared errors.
     ``mean_prediction`` and ``mean_error`` describe all rows once they are moved there.
     """
     intervals = [
-        (position, feature, number, above, up_to)
-        for position, feature in enumerate(scorer.features)
-        for cuts in [scorer.tree.thresholds(feature)]
-        for number, (above, up_to) in enumerate(zip([None, *cuts], [*cuts, None], strict=True))
+        Interval(feature, number, *ends)
+        for feature in scorer.features
+        for number, ends in enumerate(pairwise([None, *scorer.tree.thresholds(feature), None]))
     ]
-    positions = F.lit([position for position, *_ in intervals])
-    lows = F.lit([-math.inf if above is None else above for *_, above, _ in intervals])
-    highs = F.lit([math.inf if up_to is None else up_to for *_, up_to in intervals])
-
-    index, position = F.col("_interval"), F.col("_position")
-    actual = F.get(feature_array(scorer.features), position)
-    moved = (F.when(position == i, highs[index]).otherwise(F.col(f)) for i, f in enumerate(scorer.features))
-    variants = rows.select(*scorer.features, label, F.posexplode(positions).alias("_interval", "_position"))
-    prepared = variants.select(
-        index,
-        label,
-        ((actual > lows[index]) & (actual <= highs[index])).alias("_own"),
-        F.array(*moved).alias(VALUES),
-    )
     error = F.pow(F.col(LEAF_PREDICTION) - F.col(label), 2)
     effects = (
-        scorer.find_leaves(scorer.attach(prepared))
-        .groupBy(index)
+        scorer.find_leaves(scorer.attach(_moved_rows(rows, scorer, label, intervals)))
+        .groupBy("_index")
         .agg(
-            F.count_if("_own").alias("n_rows"),
-            F.sum(F.when(F.col("_own"), error).otherwise(0.0)).alias("own_error"),
+            F.count_if("_unmoved").alias("n_rows"),
+            F.sum(F.when(F.col("_unmoved"), error).otherwise(0.0)).alias("own_error"),
             F.avg(LEAF_PREDICTION).alias("mean_prediction"),
             F.avg(error).alias("mean_error"),
         )
     )
-    described = [(number, *interval[1:]) for number, interval in enumerate(intervals)]
-    names = local_rows(rows.sparkSession, described, INTERVAL_COLUMNS)
-    return names.join(effects, "_interval").drop("_interval")
+    indexed = [(index, *interval) for index, interval in enumerate(intervals)]
+    described = local_rows(rows.sparkSession, indexed, {"_index": "int", **INTERVAL_COLUMNS})
+    return described.join(effects, "_index").drop("_index")
+
+
+def _moved_rows(rows: DataFrame, scorer: OneTree, label: str, intervals: list[Interval]) -> DataFrame:
+    """Every row once per interval, with that interval's feature set to its upper end."""
+    index, position = F.col("_index"), F.col("_position")
+    positions = F.lit([scorer.features.index(interval.feature) for interval in intervals])
+    low = F.lit([-math.inf if i.above is None else i.above for i in intervals])[index]
+    high = F.lit([math.inf if i.up_to is None else i.up_to for i in intervals])[index]
+    actual = feature_array(scorer.features)[position]
+    moved = (F.when(position == i, high).otherwise(F.col(name)) for i, name in enumerate(scorer.features))
+    return rows.select(*scorer.features, label, F.posexplode(positions).alias("_index", "_position")).select(
+        index, label, ((actual > low) & (actual <= high)).alias("_unmoved"), F.array(*moved).alias(VALUES)
+    )
 
 
 def shuffled_errors(effects: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that load football files into tables, and look after those tables."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +83,7 @@ def load_player_feed(warehouse: Warehouse, landing: str) -> DataFrame:
     return feed.toDF(*(name.lower() for name in feed.columns))
 
 
-def load_player_deliveries(warehouse: Warehouse, paths_by_format: dict[str, str]) -> DataFrame:
+def load_player_deliveries(warehouse: Warehouse, paths_by_format: Mapping[str, str]) -> DataFrame:
     """Load columnar deliveries of player rows as one table each, and list them under their format."""
 
     def load(file_format: str) -> DataFrame:
@@ -124,10 +124,13 @@ def player_reports(spark: SparkSession, root: str) -> LatestReports:
     return LatestReports(spark, root, PLAYER_COLUMNS, ["game_id", "player_id"], "reported_at")
 
 
-def merge_game_deliveries(spark: SparkSession, deliveries: Iterable[DataFrame], root: str) -> DataFrame:
-    """Merge deliveries of game reports one by one, and return the stored table. Safe to run again."""
+def merge_game_deliveries(spark: SparkSession, deliveries: Mapping[int, DataFrame], root: str) -> DataFrame:
+    """Merge deliveries of game reports one by one, and return the stored table.
+
+    A delivery's number identifies it for good, so one that was merged before changes nothing.
+    """
     reports = game_reports(spark, root)
-    for number, delivery in enumerate(deliveries):
+    for number, delivery in deliveries.items():
         reports.merge(delivery, number)
     return reports.current.read()
 

@@ -22,7 +22,7 @@ from hashmark.models.registry import PRODUCTION, VERSION_KEY, Registry
 from hashmark.models.scoring import OneTree
 from hashmark.models.store import ModelStore
 from hashmark.models.tree import shares
-from hashmark.models.what_if import interval_effects, shuffled_errors
+from hashmark.models.what_if import INTERVAL_COLUMNS, interval_effects, shuffled_errors
 from hashmark.session import checkpointed, local_rows
 from hashmark.workspace import Source, Workspace, destination, read_registry, read_runs, read_table
 
@@ -59,14 +59,7 @@ CUTOFF_COLUMNS = {
     **dict.fromkeys(("accuracy", "win_precision", "win_recall"), "double"),
 }
 IMPORTANCE_COLUMNS = {"feature": "string", "stored_importance": "double", "current_importance": "double"}
-DEPENDENCE_COLUMNS = {
-    "feature": "string",
-    "interval_no": "int",
-    "above": "double",
-    "up_to": "double",
-    "n_rows": "bigint",
-    "mean_prediction": "double",
-}
+DEPENDENCE_COLUMNS = {**INTERVAL_COLUMNS, "n_rows": "bigint", "mean_prediction": "double"}
 SHUFFLE_COLUMNS = {"feature": "string", **dict.fromkeys(("rmse", "shuffled_rmse", "rmse_increase"), "double")}
 PATH_COLUMNS = {
     "game_id": "bigint",

@@ -3,7 +3,7 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from hashmark.cli import STREAMS, available_jobs, main
+from hashmark.cli import LANDING_JOBS, STREAMS, TABLE_JOBS, main
 from hashmark.football import GAME_FILE_COLUMNS, PLAYER_FILE_COLUMNS, TEAM_COLUMNS
 from hashmark.plans.leaderboards_sql import TEAM_RUSHING_LEADERBOARD
 from hashmark.workspace import Workspace, read_registry, read_table
@@ -12,9 +12,9 @@ from tests.support import assert_same_rows, connect, run_sql, write_files
 
 
 def test_every_job_says_what_it_does():
-    jobs = available_jobs()
-    assert {"team_rushing_leaderboard", "tune_and_refit", "score_requests"} <= set(jobs)
-    assert all(job.__doc__ for job in jobs.values())
+    assert {"team_rushing_leaderboard", "tune_and_refit", "score_requests"} <= set(TABLE_JOBS)
+    assert {"load_games", "load_incoming_games"} <= set(LANDING_JOBS)
+    assert all(job.__doc__ for job in {**TABLE_JOBS, **LANDING_JOBS}.values())
 
 
 def test_from_a_landing_folder_to_a_served_prediction(spark, small_dir, tmp_path):
@@ -44,6 +44,7 @@ def test_from_a_landing_folder_to_a_served_prediction(spark, small_dir, tmp_path
     expected = run_sql(small_dir, TEAM_RUSHING_LEADERBOARD)
     assert_same_rows(hashmark("run", "team_rushing_leaderboard", f"--source={small_dir}"), expected)
     assert len(hashmark("run", "team_rushing_leaderboard")) == 20
+    assert hashmark("receive", "load_and_rank_rushers", str(landing))[0][0] == 1
     assert len(hashmark("run", "train_and_log_run")) == 1
     assert [row[1] for row in hashmark("run", "publish_versions")] == [1]
     assert [row[3] for row in hashmark("stage", "1", "Production")] == ["Production"]

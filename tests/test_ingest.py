@@ -1,6 +1,9 @@
 """Loading files. The broken lines in these tests are made up."""
 
+import csv
+import io
 import os
+import random
 from datetime import date, datetime
 
 import pytest
@@ -13,6 +16,8 @@ from hashmark.sources.catalog import Warehouse
 from hashmark.sources.files import FileFormat, conform, read_file
 from hashmark.sources.ingest import ingest_directory, ingest_file
 from hashmark.sources.landing import file_manifest, inferred_schemas
+from hashmark.sources.quarantine import check_lines, data_lines
+from tests.brute_force import padded, split_lines
 from tests.sample_tables import GAME, GAME_HEADER, GAME_ROW
 from tests.support import assert_same_rows, frame, rows_of, write_files
 
@@ -41,6 +46,36 @@ def test_short_long_blank_and_quoted_lines(spark, tmp_path):
     ]
 
 
+def random_lines(separator):
+    """Well-quoted lines of two to five fields, full of characters that mean something to a parser."""
+    rng, out = random.Random(separator), io.StringIO()
+    pieces = ['"', ",", " ", "\\", "'", "#", "\t", "é", "\u2028", "a", "7", "x" * 130]
+    for _ in range(5000):
+        fields = ["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(rng.randint(2, 5))]
+        fields[rng.randrange(len(fields))] += "z"
+        quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(out, delimiter=separator, quoting=quoting, lineterminator="\n").writerow(fields)
+    return out.getvalue().split("\n")[:-1]
+
+
+@pytest.mark.parametrize("separator", [",", " "])
+def test_fields_are_split_like_by_the_csv_module(spark, tmp_path, separator):
+    lines, columns = random_lines(separator), dict.fromkeys("abcd", "string")
+    rows = read_text(spark, tmp_path, "\n".join(lines), header=False, separator=separator, columns=columns)
+    assert rows_of(rows) == [tuple(padded(fields, 4)) for fields in split_lines(lines, separator)]
+
+
+def test_ragged_lines_are_found_like_by_the_csv_module(spark, tmp_path):
+    lines = random_lines(",")
+    landing = write_files(tmp_path, {"in/t.csv": "\n".join(["header", *lines])})
+    checked = check_lines(data_lines(spark.read, landing, "in"), dict.fromkeys("abcd", "string"))
+    for row, line, fields in zip(checked.collect(), lines, split_lines(lines), strict=True):
+        if len(fields) == 4:
+            assert (row.reason, [row.a, row.b, row.c, row.d]) == (None, fields), line
+        else:
+            assert (row.reason, row.line_text) == ("ragged", line)
+
+
 @pytest.mark.parametrize(
     ("values", "sql_type", "last"),
     [
@@ -51,6 +86,7 @@ def test_short_long_blank_and_quoted_lines(spark, tmp_path):
         (["true", "FALSE"], "boolean", False),
         (["2024-02-29"], "date", date(2024, 2, 29)),
         (["2024-03-10 02:30:00"], "timestamp_ntz", datetime(2024, 3, 10, 2, 30)),
+        (["2024-03-10T02:30:00.25"], "timestamp_ntz", datetime(2024, 3, 10, 2, 30, 0, 250_000)),
         (["2024-02-29", "2025-02-29"], "string", "2025-02-29"),
         (["1", "true"], "string", "true"),
         (["12:30"], "string", "12:30"),

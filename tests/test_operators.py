@@ -19,7 +19,9 @@ from hashmark.operators.statistics import approximate_distinct, correlations, su
 from hashmark.plans import profiles
 from tests.support import assert_same_rows, frame, physical_plan, records, rows_of
 
-few_examples = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+few_examples = settings(
+    max_examples=8, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck)
+)
 
 
 def doubles(spark, values):

@@ -89,7 +89,7 @@ def test_damaged_payloads_are_judged_like_by_hand(spark):
         assert parsed == parse_by_hand(payload), payload
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=5, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(FINITE, st.floats(-1e7, 1e7)), min_size=40, max_size=80))
 def test_decoding_gives_back_exactly_what_was_encoded(spark, points):
     numbered = [(0, i, *point) for i, point in enumerate(points)]
