@@ -11,11 +11,13 @@ from hashmark.session import overridden
 from hashmark.sources.filesystem import literal_path
 
 FILES_PER_BATCH = 1000
+# By default Spark silently skips a file that is dated a week before the newest one it has seen.
+MAX_FILE_AGE = "36500d"
 
 
 def paced_reader(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A stream reader that works off a backlog in batches of bounded size."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
 
 
 def parquet_stream(

@@ -1,5 +1,7 @@
 """Each stream is stopped in the middle of a batch, restarted, and must still end with the batch result."""
 
+import os
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import product
@@ -137,6 +139,8 @@ def test_files_are_loaded_once_even_if_they_arrive_later(spark, tmp_path, run_wi
 
     assert len(run_with_a_stop(new_job, stream, 2)) == 6
     write_files(landing, {"in/d.csv": text})
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(f"{landing}/in/d.csv", (a_year_ago, a_year_ago))
     expected = [(f"in/{name}.csv", *GAME_ROW) for name in "abcd" * 2]
     assert_same_rows(rows_of(new_job().run(stream)), expected)
     assert new_job().quarantine.read().count() == 4
