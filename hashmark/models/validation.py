@@ -107,10 +107,7 @@ def _hold_out(
     parts = sorted(number for (number,) in samples.select(PART).distinct().collect())
     if len(parts) < 2:
         return {}
-    # Every sample serves several trees, so even a small table is worth spreading over the cluster.
-    # Keeping like samples together means that each task counts for only some of the leaves.
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(samples.inputFiles()))
-    samples = stored(samples.repartitionByRange(tasks, *spec.features).sortWithinPartitions(*spec.features))
+    samples = _clustered(samples, spec.features)
     shared_out = samples.withColumn(TREE_NO, F.explode(F.lit(parts)))
     trees = grow_trees(shared_out.where(trains(F.col(PART), F.col(TREE_NO))), spec)
 
@@ -122,3 +119,15 @@ def _hold_out(
     return {
         number: Holdout(tree, tree.tallies(leaves[number])) for number, tree in sorted(trees.items())
     }
+
+
+def _clustered(samples: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Spread the samples over all cores, with like ones together, before many trees read them.
+
+    Each task then counts for only some of the leaves. Sorting by the features with the fewest values
+    first gives the longest runs of samples that take the same way down.
+    """
+    variety = samples.agg(*(F.approx_count_distinct(name, rsd=0.2).alias(name) for name in features)).first()
+    order = sorted(features, key=variety.asDict().get)
+    tasks = max(samples.sparkSession.sparkContext.defaultParallelism, len(samples.inputFiles()))
+    return stored(samples.repartitionByRange(tasks, *order).sortWithinPartitions(*order))

@@ -1,5 +1,6 @@
 """What the streaming jobs share: a file source, saved progress, and a sink that can repeat a batch."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -14,6 +15,8 @@ FILES_PER_BATCH = 1000
 # By default Spark silently skips a file that is dated a week before the newest one it has seen.
 MAX_FILE_AGE = "36500d"
 
+_starting = threading.Lock()
+
 
 def paced_reader(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A stream reader that works off a backlog in batches of bounded size."""
@@ -66,8 +69,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.root}/progress")
             .foreachBatch(self.write_batch)
         )
-        # The query takes its own copy of the settings as it starts.
-        with overridden(stream.sparkSession, self.settings):
+        # The query takes its own copy of the settings as it starts, so jobs must start one at a time.
+        with _starting, overridden(stream.sparkSession, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run(self, stream: DataFrame, follow: bool = False) -> DataFrame:
