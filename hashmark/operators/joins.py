@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from hashmark.functions.columns import column
 from hashmark.session import checkpointed
@@ -40,7 +40,7 @@ def join_groups(
 
 
 def broadcast_if_small(groups: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute a table of flat columns once, measure it, and mark it for broadcast if it is small.
+    """Compute a table of flat or array columns once, measure it, and mark it for broadcast if it is small.
 
     Spark cannot size an aggregate in advance, so it would shuffle the large side of the join before
     finding out. Beyond the limit the join does shuffle, and adaptive execution splits hot keys.
@@ -50,5 +50,9 @@ def broadcast_if_small(groups: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
     for field in groups.schema:
         if isinstance(field.dataType, StringType):
             row_bytes += F.coalesce(F.octet_length(column(field.name)), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            values = column(field.name)
+            array_bytes = BYTES_PER_FIELD * F.array_size(values) + F.octet_length(values.cast("string"))
+            row_bytes += F.coalesce(array_bytes, F.lit(0))
     size = groups.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(groups) if size <= limit_bytes else groups
