@@ -55,7 +55,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         docs.select("doc_id", _document_key().alias("key"), F.col("text"))
         .select("doc_id", "key", F.posexplode_outer(line_chunks(F.col("text"))).alias("chunk_no", "chunk"))
         .where(F.btrim("chunk", F.lit(WHITE_SPACE)).contains("\n"))
-        .withColumn("fingerprint", F.xxhash64("chunk"))
+        .withColumn("fingerprint", _fingerprint(F.col("chunk")))
     )
     recurring = chunks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "chunk_no")
@@ -86,6 +86,10 @@ def remove_repeated_chunks(docs: DataFrame, count_as: str = "n_chunks_removed")
     return look_up(docs, _document_key(), broadcast_if_small(removals), cleaned)
 
 
+def _fingerprint(chunk: Column) -> Column:
+    return F.xxhash64(chunk)
+
+
 def _without(values: Column, positions: Column) -> Column:
     staying = F.array_except(F.sequence(F.lit(0), F.size(values) - 1), positions)
     return F.transform(staying, lambda position: values[position])

@@ -52,6 +52,19 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
+def entropy(text: Column) -> Column:
+    """Bits per character of the text's own character frequencies."""
+
+    def of(own: Column) -> Column:
+        def add(bits: Column, character: Column) -> Column:
+            share = 1 - F.length(F.replace(own, character)) / F.length(own)
+            return bits - share * F.log2(share)
+
+        return F.aggregate(F.array_distinct(F.split(own, "")), F.lit(0.0), add)
+
+    return once(text, lambda own: F.when(own == "", 0.0).otherwise(of(own)))
+
+
 def label_by_terms(pages: DataFrame, terms: Sequence[str] = SPAM_TERMS) -> DataFrame:
     """Label each ``url`` as ``unwanted`` if a word of its host is one of ``terms``.
 
@@ -149,8 +162,8 @@ def _features(url: Column, suffix: Column) -> list[Column]:
         count(path, "[^/]+"),
         digit_ratio(url),
         digit_ratio(host),
-        _entropy(url),
-        _entropy(host),
+        entropy(url),
+        entropy(host),
         count(query, "[^&]+"),
         F.length(_suffix(host)),
         n_urls,
@@ -163,19 +176,6 @@ def _suffix(host: Column) -> Column:
     return F.substring_index(F.substring_index(host, ".", -1), ":", 1)
 
 
-def _entropy(text: Column) -> Column:
-    """Bits per character of the text's own character frequencies."""
-
-    def of(own: Column) -> Column:
-        def add(bits: Column, character: Column) -> Column:
-            share = 1 - F.length(F.replace(own, character)) / F.length(own)
-            return bits - share * F.log2(share)
-
-        return F.aggregate(F.array_distinct(F.split(own, "")), F.lit(0.0), add)
-
-    return once(text, lambda own: F.when(own == "", 0.0).otherwise(of(own)))
-
-
 def _tree_sql(lines: Iterator[str]) -> str:
     """Turn MLlib's outline of a tree, which lists a test before its two branches, into SQL."""
     line = next(lines).strip()
