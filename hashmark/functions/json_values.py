@@ -1,5 +1,6 @@
 """Strict JSON parsing, as pieces of SQL text that callers can nest inside lambdas."""
 
+import uuid
 from collections.abc import Mapping
 
 from hashmark.functions.columns import ddl
@@ -8,6 +9,8 @@ OPTIONS = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'failed')"""
+# Drawn anew by every process, so no text can know it.
+SECRET_KEY = f"k{uuid.uuid4().hex[:16]}"
 
 
 def let(name: str, value: str, expression: str) -> str:
@@ -19,12 +22,14 @@ def parse_object(text: str, keys: Mapping[str, str]) -> str:
     """The given keys of a JSON object as a struct; null for other text, or if a value has another type.
 
     Spark ignores whatever follows a complete value, and keeps what it could read of a faulty one.
-    Parsing the text as the first of a pair, in a record that notes failures, rules out both.
+    Parsing the text as the first of a pair, in a record that notes failures, rules out both. The pair's
+    key and its second member are secret, so the text can neither end the pair nor start another.
     """
-    schema = f"pair array<struct<{ddl(keys)}>>, failed string"
-    record = f"""from_json('{{"pair":[' || {text} || ',null]}}', '{schema}', {OPTIONS})"""
-    whole = "r.failed IS NULL AND array_size(r.pair) = 2 AND r.pair[1] IS NULL"
-    return let("r", record, f"if({whole}, r.pair[0], NULL)")
+    schema = f"{SECRET_KEY} array<struct<{ddl({**keys, SECRET_KEY: 'boolean'})}>>, failed string"
+    wrapped = f"""'{{"{SECRET_KEY}":[' || {text} || ',{{"{SECRET_KEY}":true}}]}}'"""
+    record, pair = f"from_json({wrapped}, '{schema}', {OPTIONS})", f"r.{SECRET_KEY}"
+    whole = f"r.failed IS NULL AND array_size({pair}) = 2 AND get({pair}, 1).{SECRET_KEY}"
+    return let("r", record, f"if({whole}, {pair}[0], NULL)")
 
 
 def json_value(variant: str, sql_type: str) -> str:
