@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hashmark.functions.features import feature_array
@@ -58,7 +58,7 @@ def weighted_samples(rows: DataFrame, spec: TreeSpec, keep: Sequence[str] = ())
     samples belong to tree 0.
     """
     groups = rows.groupBy(*(keep or [F.lit(0).alias(TREE_NO)]), *spec.features)
-    return stored(groups.agg(F.count("*").alias("n"), F.sum(spec.label).alias("wins")))
+    return stored(groups.agg(F.count("*").alias("n"), F.sum(_wins(spec)).alias("wins")))
 
 
 def grow_trees(samples: DataFrame, spec: TreeSpec) -> dict[int, Tree]:
@@ -73,7 +73,7 @@ def grow_exact_tree(samples: DataFrame, spec: TreeSpec) -> Tree | None:
 
 def best_splits(rows: DataFrame, spec: TreeSpec) -> list[Split]:
     """The best single split of each feature that has two or more values among the usable rows."""
-    samples = rows.withColumns({"n": F.lit(1), "wins": F.col(spec.label)})
+    samples = rows.withColumns({"n": F.lit(1), "wins": _wins(spec)})
     ranked = running_totals(_value_counts(samples, spec, []), ["feature"], "value", AMOUNTS)
     by_feature = defaultdict(list)
     for row in _shortlist(ranked, ["feature", SLICE]).collect():
@@ -198,6 +198,12 @@ class Grower:
         return left.id, right.id
 
 
+def _wins(spec: TreeSpec) -> Column:
+    """The label, which must be 0 or 1: counts of rows and wins determine the errors only then."""
+    label, refusal = F.col(spec.label), F.lit(f"Grouped training needs 0 or 1 in {spec.label}")
+    return F.when(label.isin(0, 1), label.cast("int")).otherwise(F.raise_error(refusal))
+
+
 def _shortlist(ranked: DataFrame, within: Sequence[str]) -> DataFrame:
     """Of the splits just below each value, those that may be the best ``within`` their group.
 

@@ -15,7 +15,7 @@ from hashmark.sources.filesystem import list_names, literal_path
 VECTOR = "features"
 # What MLlib stores per node, as far as it is read here. A leaf has -1 for its children.
 SAVED_NODE_SCHEMA = (
-    "id int, prediction double, rawCount bigint, gain double, leftChild int, rightChild int,"
+    "id int, prediction double, impurity double, rawCount bigint, gain double, leftChild int, rightChild int,"
     " split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"
 )
 
@@ -66,7 +66,7 @@ def saved_tree(spark: SparkSession, path: str, features: Sequence[str]) -> Tree:
 
     def node(saved) -> Node:
         if saved.leftChild < 0:
-            return Node(saved.id, saved.prediction, saved.rawCount)
+            return Node(saved.id, saved.prediction, saved.rawCount, variance=saved.impurity)
         return Node(
             saved.id,
             saved.prediction,

@@ -1,4 +1,4 @@
-"""A fitted regression tree on a 0/1 label, as plain data.
+"""A fitted regression tree, as plain data.
 
 A row starts at the node with id 0 and goes to ``left_id`` if its feature is at or below the threshold,
 else to ``right_id``, until it reaches a leaf.
@@ -7,7 +7,7 @@ else to ``right_id``, until it reaches a leaf.
 import math
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -51,7 +51,8 @@ def error_drop(left: Tally, right: Tally) -> Fraction:
 class Node:
     """``prediction`` is the mean label of the node's ``row_count`` rows.
 
-    ``gain`` is the drop in label variance by its split. A leaf has no split fields.
+    ``gain`` is the drop in label variance by its split. A leaf has no split fields. A leaf fresh from
+    MLlib knows its ``variance``; the registry does not keep it.
     """
 
     id: int
@@ -62,6 +63,12 @@ class Node:
     left_id: int | None = None
     right_id: int | None = None
     gain: float | None = None
+    variance: float | None = field(default=None, compare=False)
+
+    @property
+    def label_variance(self) -> float:
+        """The known variance, or else that of a 0/1 label with this mean."""
+        return self.prediction * (1 - self.prediction) if self.variance is None else max(self.variance, 0.0)
 
     @property
     def is_leaf(self) -> bool:
@@ -79,7 +86,7 @@ class Tree:
 
     def records(self) -> list[dict]:
         """The nodes as the elements of a ``NODES_TYPE`` column."""
-        return [asdict(node) for _, node in self.numbered()]
+        return [{k: v for k, v in asdict(node).items() if k != "variance"} for _, node in self.numbered()]
 
     @property
     def root(self) -> Node:
@@ -119,8 +126,8 @@ class Tree:
         return self.cut_at(lambda number, _: number >= 2**depth)
 
     def training_rmse(self) -> float:
-        """The error on the rows it was fitted to, which the leaves' counts and means determine."""
-        squares = (leaf.row_count * leaf.prediction * (1 - leaf.prediction) for leaf in self.leaves)
+        """The error on the rows it was fitted to, from the variance in each leaf."""
+        squares = (leaf.row_count * leaf.label_variance for leaf in self.leaves)
         return math.sqrt(math.fsum(squares) / self.root.row_count)
 
     def error_drops(self, features: Sequence[str]) -> dict[str, float]:

@@ -8,9 +8,10 @@ import math
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.functions.columns import count_where
 from hashmark.functions.features import feature_array
 from hashmark.models.scoring import LEAF_PREDICTION, VALUES, OneTree
 from hashmark.session import local_rows
@@ -38,15 +39,16 @@ def interval_effects(scorer: OneTree, rows: DataFrame, label: str) -> DataFrame:
         for feature in scorer.features
         for number, ends in enumerate(pairwise([None, *scorer.tree.thresholds(feature), None]))
     ]
-    error = F.pow(F.col(LEAF_PREDICTION) - F.col(label), 2)
+    n, error = F.col("_n"), F.pow(F.col(LEAF_PREDICTION) - F.col(label), 2)
+    moved = _moved_rows(_alike_rows(rows, scorer, label), scorer, label, intervals)
     effects = (
-        scorer.find_leaves(scorer.attach(_moved_rows(rows, scorer, label, intervals)))
+        scorer.find_leaves(scorer.attach(moved))
         .groupBy("_index")
         .agg(
-            F.count_if("_unmoved").alias("n_rows"),
-            F.sum(F.when(F.col("_unmoved"), error).otherwise(0.0)).alias("own_error"),
-            F.avg(LEAF_PREDICTION).alias("mean_prediction"),
-            F.avg(error).alias("mean_error"),
+            count_where(F.col("_unmoved"), n).alias("n_rows"),
+            F.sum(F.when(F.col("_unmoved"), n * error).otherwise(0.0)).alias("own_error"),
+            (F.sum(n * F.col(LEAF_PREDICTION)) / F.sum(n)).alias("mean_prediction"),
+            (F.sum(n * error) / F.sum(n)).alias("mean_error"),
         )
     )
     indexed = [(index, *interval) for index, interval in enumerate(intervals)]
@@ -54,16 +56,25 @@ def interval_effects(scorer: OneTree, rows: DataFrame, label: str) -> DataFrame:
     return described.join(effects, "_index").drop("_index")
 
 
+def _alike_rows(rows: DataFrame, scorer: OneTree, label: str) -> DataFrame:
+    """Count as ``_n`` the rows that the tree cannot tell apart, each feature at its interval's upper end."""
+
+    def upper_end(feature: str) -> Column:
+        ends = (F.when(F.col(feature) <= end, end) for end in scorer.tree.thresholds(feature))
+        return F.coalesce(*ends, F.lit(math.inf)).alias(feature)
+
+    return rows.groupBy(*map(upper_end, scorer.features), label).agg(F.count("*").alias("_n"))
+
+
 def _moved_rows(rows: DataFrame, scorer: OneTree, label: str, intervals: list[Interval]) -> DataFrame:
     """Every row once per interval, with that interval's feature set to its upper end."""
     index, position = F.col("_index"), F.col("_position")
     positions = F.lit([scorer.features.index(interval.feature) for interval in intervals])
-    low = F.lit([-math.inf if i.above is None else i.above for i in intervals])[index]
     high = F.lit([math.inf if i.up_to is None else i.up_to for i in intervals])[index]
     actual = feature_array(scorer.features)[position]
     moved = (F.when(position == i, high).otherwise(F.col(name)) for i, name in enumerate(scorer.features))
-    return rows.select(*scorer.features, label, F.posexplode(positions).alias("_index", "_position")).select(
-        index, label, ((actual > low) & (actual <= high)).alias("_unmoved"), F.array(*moved).alias(VALUES)
+    return rows.select("*", F.posexplode(positions).alias("_index", "_position")).select(
+        index, label, "_n", (actual == high).alias("_unmoved"), F.array(*moved).alias(VALUES)
     )
 
 

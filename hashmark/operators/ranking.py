@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import broadcast_if_small, join_groups
-from hashmark.operators.running import number_rows
+from hashmark.operators.running import number_rows, running_totals
 
 POSITION = "list_pos"
 
@@ -47,6 +47,13 @@ def contenders(rows: DataFrame, by: Sequence[str], measure: str, k: int) -> Data
     return with_bars.where(F.col("_bar").isNull() | (F.col(measure) >= F.col("_bar"))).drop("_bar")
 
 
+def shared_ranks(rows: DataFrame, measure: str, name: str) -> DataFrame:
+    """Add the rank by ``measure``, highest first and nulls last, from counts per value and without a sort."""
+    totals = running_totals(rows.groupBy(measure).agg(F.count("*").alias("n")), [], measure, ["n"])
+    ranks = totals.select(measure, (F.col("n_total") - F.col("n_before") - F.col("n") + 1).alias(name))
+    return join_groups(rows, broadcast_if_small(ranks), [measure])
+
+
 def rank_rows(
     rows: DataFrame,
     measure: str,

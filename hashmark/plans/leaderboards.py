@@ -10,6 +10,7 @@ from hashmark.operators.ranking import (
     POSITION,
     contenders,
     rank_rows,
+    shared_ranks,
     sort_rows,
     top_rows,
     top_rows_per_group,
@@ -40,8 +41,8 @@ def team_games(players: DataFrame, teams: DataFrame, team: str) -> DataFrame:
 def ranked_team_games(players: DataFrame, teams: DataFrame, team: str) -> DataFrame:
     """All of a team's player games, sorted by rushing yards; equal yards share a ``yards_rank``."""
     games = team_games(players, teams, team)
-    ranked = rank_rows(games, "rushing_yards", "yards_rank")
-    return ranked.orderBy(POSITION).select("yards_rank", *games.columns)
+    ranked = shared_ranks(games, "rushing_yards", "yards_rank")
+    return sort_rows(ranked, ["yards_rank"]).select("yards_rank", *games.columns)
 
 
 def team_rushing_leaderboard(

@@ -57,6 +57,11 @@ def test_all_versions_are_scored_in_one_scan_without_a_cross_join(spark, small_d
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_games_are_counted_before_each_is_tried_in_every_interval(spark, small_dir):
+    tree = physical_plan(versions.partial_dependence(spark, small_dir)).partition("\n\n")[0]
+    assert "Aggregate" in tree[tree.rindex("Generate") :]
+
+
 def test_filtering_parsed_requests_does_not_parse_them_again(spark, small_dir):
     parsed = parse_payloads(read_table(spark, small_dir, "scoring_requests"), FEATURES)
     filtered = parsed.where("problem IS NULL AND layout = 'split'")
