@@ -4,21 +4,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
 from hashmark.football import MODEL_NAME, TABLES
 from hashmark.models.registry import STAGES
 from hashmark.plans import ingest, leaderboards, profiles, reports, serving, streams, training, versions
-from hashmark.session import build_session
+from hashmark.session import build_session, releasing_scratch
 from hashmark.sources.files import FileFormat
 from hashmark.sources.filesystem import qualified
 from hashmark.sources.ingest import ingest_directory, ingest_file
-from hashmark.streaming.ingest import line_stream
+from hashmark.sources.lines import Inbox
 from hashmark.streaming.job import parquet_stream
 from hashmark.workspace import DATABASE, Workspace
 
-# Each stream with the table whose rows arrive, or None for the lines of CSV files.
+# Each stream with the table whose rows arrive, or None for an inbox of CSV files.
 STREAMS = {
     "ingest_files": (streams.ingest_files, None),
     "upsert_players": (streams.upsert_players, "player"),
@@ -88,7 +89,7 @@ def run_stream(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     job, table = STREAMS[options.job]
     if table is None:
         landing, _, subfolder = qualified(workspace.spark, options.inbox).rpartition("/")
-        arrivals = line_stream(workspace.spark, landing, subfolder)
+        arrivals = Inbox(landing, subfolder)
     else:
         arrivals = parquet_stream(workspace.spark, options.inbox, TABLES[table])
     return job(arrivals, workspace, follow=not options.once)
@@ -101,6 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument("--output", help="new folder for the whole result, as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    parser.add_argument("--clean-up", action="store_true", help="delete this run's scratch and replaced folders")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable, **settings) -> argparse.ArgumentParser:
@@ -145,15 +147,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hashmark").setLevel(logging.INFO)
-    workspace = Workspace(build_session(options.master), options.workspace, options.database)
-    try:
-        result = options.action(workspace, options)
-    except (FileNotFoundError, LookupError, ValueError) as error:
-        raise SystemExit(f"hashmark: {error}") from error
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=60)
+    workspace = Workspace(build_session(options.master), options.workspace, options.database, options.clean_up)
+    with releasing_scratch(workspace.spark) if options.clean_up else nullcontext():
+        try:
+            result = options.action(workspace, options)
+        except (FileNotFoundError, LookupError, ValueError) as error:
+            raise SystemExit(f"hashmark: {error}") from error
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.rows, truncate=60)
 
 
 def _file_format(options: argparse.Namespace) -> FileFormat:

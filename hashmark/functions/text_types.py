@@ -20,6 +20,10 @@ SPELLINGS = {
     "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?",
 }
 TYPE_BITS = {name: 1 << position for position, name in enumerate([*SPELLINGS, "string"])}
+# Set beside a type's bit for an integer that a double may round.
+LONG_INTEGER_BIT = 1 << len(TYPE_BITS)
+EXACT_IN_DOUBLE = 2**53
+NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
 def parse_text(text: Column, sql_type: str) -> Column:
@@ -39,8 +43,9 @@ def narrowest_type_bit(text: Column) -> Column:
     number = text.try_cast("bigint")
     integer_bit = (
         F.when((F.octet_length(text) < 10) | number.between(*INT_RANGE), TYPE_BITS["int"])
-        .when(number.isNotNull(), TYPE_BITS["bigint"])
-        .otherwise(TYPE_BITS["double"])
+        .when(number.between(-EXACT_IN_DOUBLE, EXACT_IN_DOUBLE), TYPE_BITS["bigint"])
+        .when(number.isNotNull(), TYPE_BITS["bigint"] | LONG_INTEGER_BIT)
+        .otherwise(TYPE_BITS["double"] | LONG_INTEGER_BIT)
     )
     bit = (
         F.when(text.isNull(), 0)
@@ -64,6 +69,12 @@ def common_type(bits: int) -> str:
     return "string"
 
 
+def lossless_type(bits: int) -> str:
+    """``common_type``, but text where a column of doubles would make distinct integers equal."""
+    sql_type = common_type(bits)
+    return "string" if sql_type == "double" and bits & LONG_INTEGER_BIT else sql_type
+
+
 def convert(value: Column, stored_type: str, wanted_type: str) -> Column:
     """A stored value in the wanted type, or null where it is no value of that type.
 
@@ -75,4 +86,7 @@ def convert(value: Column, stored_type: str, wanted_type: str) -> Column:
         number = value.try_cast(wanted_type)
         return number if wanted_type == "double" else F.when(number == value, number)
     text = value.cast("string")
-    return text.try_cast("double") if wanted_type == "double" else parse_text(text, wanted_type)
+    parsed = parse_text(text, wanted_type)
+    if wanted_type == "double":
+        return F.when(text.isin(*NON_FINITE), text.cast("double")).otherwise(parsed)
+    return parsed

@@ -21,6 +21,7 @@ from hashmark.sources.catalog import Warehouse
 from hashmark.sources.files import FileFormat, conform
 from hashmark.sources.ingest import ingest_file
 from hashmark.sources.landing import plan_loads
+from hashmark.sources.lines import Inbox
 from hashmark.sources.merge import LatestReports
 from hashmark.sources.quarantine import MISTYPED, RAGGED, load_with_quarantine
 from hashmark.workspace import Source, Workspace, destination, read_table
@@ -83,6 +84,15 @@ def load_player_feed(warehouse: Warehouse, landing: str) -> DataFrame:
     return feed.toDF(*(name.lower() for name in feed.columns))
 
 
+def infer_player_feed(warehouse: Warehouse, landing: str) -> DataFrame:
+    """Load the JSON-lines player feed with a column for every key that any line has, typed by its values.
+
+    This shows what a feed really sends before its columns are declared. Broken lines become rows with
+    their text in ``_corrupt_record``.
+    """
+    return ingest_file(warehouse, f"{landing}/{PLAYER_FEED_FILE}", FileFormat("json"), "player_feed_inferred")
+
+
 def load_player_deliveries(warehouse: Warehouse, paths_by_format: Mapping[str, str]) -> DataFrame:
     """Load columnar deliveries of player rows as one table each, and list them under their format."""
 
@@ -98,9 +108,8 @@ def load_player_deliveries(warehouse: Warehouse, paths_by_format: Mapping[str, s
 
 def load_incoming_games(warehouse: Warehouse, landing: str) -> DataFrame:
     """Load the incoming game files against the declared schema, and account for each file's lines."""
-    good, bad = load_with_quarantine(
-        warehouse, landing, INCOMING_FOLDER, GAME_FILE_COLUMNS, "incoming_games"
-    )
+    inbox = Inbox(landing, INCOMING_FOLDER)
+    good, bad = load_with_quarantine(warehouse, inbox, GAME_FILE_COLUMNS, "incoming_games")
     lines = good.select("file_name", "total_yards").unionByName(
         bad.select("file_name", "reason"), allowMissingColumns=True
     )

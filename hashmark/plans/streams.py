@@ -10,26 +10,31 @@ from hashmark.football import FEATURES, GAME_FILE_COLUMNS, MODEL_NAME
 from hashmark.models.registry import PRODUCTION
 from hashmark.plans.ingest import player_reports
 from hashmark.session import local_rows
+from hashmark.sources.lines import Inbox
 from hashmark.streaming.ingest import FileIngest, Upsert
+from hashmark.streaming.job import FILES_PER_BATCH
 from hashmark.streaming.reports import WEEKLY_ERROR_COLUMNS, TeamAverages, TeamLeaderboards, WeeklyModelError
 from hashmark.streaming.requests import ProductionScoring, RequestScoring, RequestTraffic
 from hashmark.workspace import Source, Workspace, read_registry, read_table
 
 
-def ingest_files(lines: DataFrame, into: Workspace, follow: bool = False) -> DataFrame:
+def ingest_files(
+    inbox: Inbox, into: Workspace, follow: bool = False, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Append game files to a table as they land, with their bad lines in quarantine."""
-    return FileIngest(into.spark, into.folder("incoming_games"), GAME_FILE_COLUMNS).run(lines, follow)
+    job = FileIngest(into.spark, into.folder("incoming_games"), GAME_FILE_COLUMNS, inbox)
+    return job.run(job.lines(files_per_batch), follow, into.clean_up)
 
 
 def upsert_players(players: DataFrame, into: Workspace, follow: bool = False) -> DataFrame:
     """Keep the latest report of every player in every game."""
     root = into.folder("players")
-    return Upsert(into.spark, root, player_reports(into.spark, root)).run(players, follow)
+    return Upsert(into.spark, root, player_reports(into.spark, root)).run(players, follow, into.clean_up)
 
 
 def team_leaderboards(players: DataFrame, into: Workspace, follow: bool = False) -> DataFrame:
     """Keep every team's list of best rushing games."""
-    return TeamLeaderboards(into.spark, into.folder("team_leaderboards")).run(players, follow)
+    return TeamLeaderboards(into.spark, into.folder("team_leaderboards")).run(players, follow, into.clean_up)
 
 
 def team_average_points(
@@ -37,7 +42,7 @@ def team_average_points(
 ) -> DataFrame:
     """Keep each team's average points per season."""
     teams = read_table(into.spark, source or into, "team_lookup")
-    return TeamAverages(into.spark, into.folder("team_averages"), teams).run(games, follow)
+    return TeamAverages(into.spark, into.folder("team_averages"), teams).run(games, follow, into.clean_up)
 
 
 def model_error(
@@ -51,26 +56,27 @@ def model_error(
     if version is None:
         return local_rows(into.spark, [], WEEKLY_ERROR_COLUMNS)
     root = into.folder(f"model_error_{version.number}")
-    return WeeklyModelError(into.spark, root, version.tree).run(games, follow)
+    return WeeklyModelError(into.spark, root, version.tree).run(games, follow, into.clean_up)
 
 
 def request_traffic(requests: DataFrame, into: Workspace, follow: bool = False) -> DataFrame:
     """Count requests per hour and model version."""
-    return RequestTraffic(into.spark, into.folder("request_traffic")).run(requests, follow)
+    return RequestTraffic(into.spark, into.folder("request_traffic")).run(requests, follow, into.clean_up)
 
 
 def score_requests(
     requests: DataFrame, into: Workspace, follow: bool = False, source: Source | None = None
 ) -> DataFrame:
-    """Answer each request once, with the version that it names."""
-    registry = read_registry(into.spark, source or into)
-    job = RequestScoring(into.spark, into.folder("named_responses"), registry, FEATURES)
-    return job.run(requests, follow)
+    """Answer each request once, with the version that it names, even one registered in the meantime."""
+    source = source or into
+    models = source.models if isinstance(source, Workspace) else read_registry(into.spark, source)
+    job = RequestScoring(into.spark, into.folder("named_responses"), models, FEATURES)
+    return job.run(requests, follow, into.clean_up)
 
 
 def serve_production(requests: DataFrame, into: Workspace, follow: bool = False) -> DataFrame:
     """Answer each request once, with whichever version of its model is in production by then."""
-    return production_scoring(into).run(requests, follow)
+    return production_scoring(into).run(requests, follow, into.clean_up)
 
 
 def production_scoring(workspace: Workspace) -> ProductionScoring:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hashmark.functions.columns import ddl
+from hashmark.sources.filesystem import remove_own_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -24,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_copies_to_release: ContextVar[list[str] | None] = ContextVar("copies_to_release", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -66,10 +70,28 @@ def stored(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: slower to start, much faster to read many rows from."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
+    if (copies := _copies_to_release.get()) is not None:
+        copies.append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the copies that this thread makes with ``stored`` inside the block, when the block ends.
+
+    Write the block's results before then: a DataFrame that leaves it may still read those copies.
+    """
+    copies = []
+    token = _copies_to_release.set(copies)
+    try:
+        yield
+    finally:
+        _copies_to_release.reset(token)
+        for folder in copies:
+            remove_own_folder(spark, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them."""

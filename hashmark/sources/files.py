@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.columns import column, ddl, quoted
 from hashmark.functions.json_values import json_value, parse_object
-from hashmark.functions.text_types import common_type, convert, narrowest_type_bit, parse_text
+from hashmark.functions.text_types import common_type, convert, lossless_type, narrowest_type_bit, parse_text
 from hashmark.operators.projection import evaluate_once
-from hashmark.session import scratch_folder
-from hashmark.sources.filesystem import copy_file, literal_path
+from hashmark.session import checkpointed
+from hashmark.sources.filesystem import is_folder
+from hashmark.sources.lines import ROW, file_lines, numbered, open_file, without_headers
 
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 QUOTING = {"quote": '"', "escape": '"'}
@@ -36,47 +37,43 @@ class FileFormat:
 
 @dataclass(frozen=True)
 class ColumnProfile:
-    sql_type: str
-    null_count: int
+    """``stored_type`` is the ``sql_type``, or text where that type would round a long integer."""
+
+    sql_type: str = "string"
+    stored_type: str = "string"
+    null_count: int = 0
 
 
 def read_file(spark: SparkSession, path: str, file_format: FileFormat = FileFormat()) -> DataFrame:
     """Read one file, or one folder of like files. Delimited text without lines has no columns."""
-    path = readable_path(spark, path)
     if file_format.name == "csv":
         return _read_delimited(spark, path, file_format)
     if file_format.name == "json" and file_format.columns:
         return _read_json_lines(spark, path, file_format.columns)
-    reader = spark.read.format(file_format.name)
-    return (reader.schema(ddl(file_format.columns)) if file_format.columns else reader).load(path)
-
+    reader, visible = open_file(spark, path)
+    reader = reader.format(file_format.name)
+    return (reader.schema(ddl(file_format.columns)) if file_format.columns else reader).load(visible)
 
-def readable_path(spark: SparkSession, path: str) -> str:
-    """A pattern under which Spark finds exactly this file.
-
-    Spark never lists a file whose name starts with a dot or an underscore, even when asked for it by
-    name, so such a file is copied to the shared folder first.
-    """
-    name = path.rstrip("/").rpartition("/")[2]
-    if name.startswith((".", "_")):
-        visible = f"{scratch_folder(spark, 'hidden')}/file{name}"
-        copy_file(spark, path, visible)
-        path = visible
-    return literal_path(path)
 
+def delimited_lines(
+    spark: SparkSession, path: str, header: bool = True, separator: str = ","
+) -> tuple[list[str], DataFrame]:
+    """The fields of the first non-blank line as they are written, if there is one, and the data lines."""
+    lines = numbered(file_lines(spark, path))
+    first = lines.head()
+    if first is None:
+        return [], lines
+    if header and is_folder(spark, path):
+        lines = without_headers(checkpointed(lines))
+    elif header:
+        lines = lines.where((F.col(ROW) != first[ROW]) | (F.col("line_text") != first.line_text))
+    return next(csv.reader([first.line_text], delimiter=separator)), lines
 
-def first_fields(spark: SparkSession, path: str, separator: str = ",") -> list[str]:
-    """The fields of the first non-blank line as they are written; none if there is no such line."""
-    line = _non_blank_lines(spark, path).head()
-    return next(csv.reader([line.value], delimiter=separator)) if line else []
 
-
-def read_fields(
-    spark: SparkSession, path: str, names: Sequence[str], header: bool = True, separator: str = ","
-) -> DataFrame:
-    """Delimited text as string columns. Empty and missing fields are null; extra ones are dropped."""
-    reader = spark.read.schema(ddl(dict.fromkeys(names, "string")))
-    return reader.options(header=header, sep=separator, **QUOTING).csv(path)
+def split_fields(lines: DataFrame, names: Sequence[str], separator: str = ",") -> DataFrame:
+    """Lines as string columns. Empty and missing fields are null; extra ones are dropped."""
+    fields = F.from_csv("line_text", ddl(dict.fromkeys(names, "string")), {"sep": separator, **QUOTING})
+    return lines.select(F.inline(F.array(fields)))
 
 
 def profile_fields(fields: DataFrame) -> list[ColumnProfile]:
@@ -87,9 +84,9 @@ def profile_fields(fields: DataFrame) -> list[ColumnProfile]:
         .groupBy("position")
         .agg(F.bit_or(narrowest_type_bit(text)), F.count_if(text.isNull()))
     )
-    profiles = [ColumnProfile("string", 0)] * len(fields.columns)
+    profiles = [ColumnProfile()] * len(fields.columns)
     for position, bits, nulls in figures.collect():
-        profiles[position] = ColumnProfile(common_type(bits), nulls)
+        profiles[position] = ColumnProfile(common_type(bits), lossless_type(bits), nulls)
     return profiles
 
 
@@ -122,32 +119,27 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def _read_delimited(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
     header, separator = file_format.header, file_format.separator
+    first, lines = delimited_lines(spark, path, header, separator)
     if file_format.columns:
-        fields = read_fields(spark, path, list(file_format.columns), header, separator)
+        fields = split_fields(lines, list(file_format.columns), separator)
         return fields.select(
             *(parse_text(column(name), t).alias(name) for name, t in file_format.columns.items())
         )
-    first = first_fields(spark, path, separator)
     if not first:
         return spark.range(0).select()
     names = column_names(first if header else [""] * len(first))
-    fields = read_fields(spark, path, names, header, separator)
+    fields = split_fields(lines, names, separator)
     if not file_format.infer_types:
         return fields
     profiles = zip(names, profile_fields(fields), strict=True)
-    return fields.select(*(column(name).cast(p.sql_type).alias(name) for name, p in profiles))
+    return fields.select(*(column(name).cast(p.stored_type).alias(name) for name, p in profiles))
 
 
 def _read_json_lines(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """One row per line. A line that is no JSON object keeps its text in ``BAD_LINE``."""
-    record = F.expr(parse_object("value", dict.fromkeys(columns, "variant")))
-    parsed = evaluate_once(_non_blank_lines(spark, path), ["value"], record=record)
+    record = F.expr(parse_object("line_text", dict.fromkeys(columns, "variant")))
+    parsed = evaluate_once(file_lines(spark, path), ["line_text"], record=record)
     return parsed.selectExpr(
         *(f"{json_value(f'record.{quoted(key)}', t)} AS {quoted(key)}" for key, t in columns.items()),
-        f"if(record IS NULL, value, NULL) AS {BAD_LINE}",
+        f"if(record IS NULL, line_text, NULL) AS {BAD_LINE}",
     )
-
-
-def _non_blank_lines(spark: SparkSession, path: str) -> DataFrame:
-    # Blank means what it means to Spark's CSV reader: nothing but spaces and control characters.
-    return spark.read.text(path).where(F.col("value").rlike(r"[^\x00-\x20]"))

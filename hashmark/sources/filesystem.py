@@ -5,6 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# On a local disk Hadoop hides ``.name.crc``, takes it for the checksums of ``name``, and fails to form that
+# name if it holds a colon. Landing files come from elsewhere, so they are read without this layer.
+WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -19,9 +26,27 @@ def open_path(spark: SparkSession, path: str):
     return location.getFileSystem(_hadoop_settings(spark)), location
 
 
+def open_raw_path(spark: SparkSession, path: str):
+    """Like ``open_path``, but showing a local disk as it is, without checksum files."""
+    filesystem, location = open_path(spark, path)
+    return filesystem.getRawFileSystem() if filesystem.getScheme() == "file" else filesystem, location
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, location = open_path(spark, path)
+    return filesystem.isDirectory(location)
+
+
+def matching_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The sorted names of the files directly in ``folder`` that match; the others never leave the JVM."""
+    filesystem, location = open_raw_path(spark, folder)
+    statuses = filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(glob))
+    return sorted(status.getPath().getName() for status in statuses if status.isFile())
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The entries directly in ``folder``, including the empty and hidden ones that Spark skips."""
-    filesystem, location = open_path(spark, folder)
+    filesystem, location = open_raw_path(spark, folder)
     if not filesystem.exists(location):
         raise FileNotFoundError(f"There is no folder {folder}")
     return [
@@ -50,11 +75,21 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Stream one file to a new path."""
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *open_path(spark, source), *open_path(spark, target), False, False, _hadoop_settings(spark)
-    )
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    filesystem, location = open_path(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller named and wrote itself, in this run."""
+    filesystem, location = open_path(spark, folder)
+    filesystem.delete(location, True)
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI with its special characters escaped."""
+    filesystem, location = open_path(spark, path)
+    return filesystem.makeQualified(location).toUri().toString()
 
 
 def qualified(spark: SparkSession, path: str) -> str:

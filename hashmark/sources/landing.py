@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from hashmark.functions.file_names import is_eligible, table_name
 from hashmark.operators.joins import broadcast_if_small
 from hashmark.session import local_rows, run_concurrently
-from hashmark.sources.files import (
-    column_names,
-    first_fields,
-    profile_fields,
-    read_fields,
-    readable_path,
-)
+from hashmark.sources.files import column_names, delimited_lines, profile_fields, split_fields
 from hashmark.sources.filesystem import list_folder
 
 SCHEMA_REPORT_COLUMNS = {
@@ -64,11 +58,10 @@ def inferred_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that loading would infer for each CSV file in ``folder``, with their null counts."""
 
     def describe(file_name: str) -> list[tuple]:
-        path = readable_path(spark, f"{folder}/{file_name}")
-        header = first_fields(spark, path)
+        header, lines = delimited_lines(spark, f"{folder}/{file_name}")
         if not header:
             return []
-        profiles = profile_fields(read_fields(spark, path, column_names(header)))
+        profiles = profile_fields(split_fields(lines, column_names(header)))
         return [
             (file_name, position, name, profile.sql_type.removesuffix("_ntz"), profile.null_count)
             for position, (name, profile) in enumerate(zip(header, profiles, strict=True))

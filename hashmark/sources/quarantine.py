@@ -1,42 +1,26 @@
 """Loading CSV files against a declared schema, with the lines that break it kept aside."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from hashmark.functions.columns import column, ddl
-from hashmark.functions.file_names import source_file_name
 from hashmark.functions.text_types import parse_text
 from hashmark.operators.projection import evaluate_once
 from hashmark.session import cached
 from hashmark.sources.catalog import Warehouse
 from hashmark.sources.files import QUOTING
-from hashmark.sources.filesystem import literal_path
+from hashmark.sources.lines import Inbox, numbered, without_headers
 
 QUARANTINE_COLUMNS = {"file_name": "string", "line_text": "string", "reason": "string"}
 RAGGED = "ragged"
 MISTYPED = "mistyped"
 
 
-def data_lines(reader: DataFrameReader | DataStreamReader, landing: str, subfolder: str) -> DataFrame:
-    """The data lines of ``<landing>/<subfolder>/*.csv`` as ``file_name`` and ``line_text``.
-
-    The CSV reader knows which line of a split file is its header, and skips blank ones. With a
-    separator and a quote that no line can hold, it hands over the others exactly as written.
-    """
-    lines = (
-        reader.schema("line_text string")
-        .options(header=True, sep="\n", quote="\r", escape="\r", pathGlobFilter="*.csv")
-        .csv(literal_path(f"{landing}/{subfolder}"))
-    )
-    file_name = F.concat(F.lit(f"{subfolder}/"), source_file_name())
-    return lines.select(file_name.alias("file_name"), "line_text")
-
-
 def check_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add the typed ``columns``, by position, and the ``reason`` why a line is bad, if it is.
 
@@ -57,17 +41,18 @@ def check_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
-def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The good rows and the quarantined lines of ``check_lines``."""
-    good = checked.where(F.col("reason").isNull()).drop("line_text", "reason")
-    return good, checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+@contextmanager
+def good_and_bad(lines: DataFrame, columns: Mapping[str, str]) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The good rows and the quarantined lines of files with headers, parsed once for the block."""
+    with cached(check_lines(numbered(lines), columns)) as checked:
+        data = without_headers(checked)
+        good = data.where(F.col("reason").isNull()).select("file_name", *map(column, columns))
+        yield good, data.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def load_with_quarantine(
-    warehouse: Warehouse, landing: str, subfolder: str, columns: Mapping[str, str], table: str
+    warehouse: Warehouse, inbox: Inbox, columns: Mapping[str, str], table: str
 ) -> tuple[DataFrame, DataFrame]:
     """Replace ``table`` with a folder's good rows and ``<table>_quarantine`` with its bad lines."""
-    lines = data_lines(warehouse.spark.read, landing, subfolder)
-    with cached(check_lines(lines, columns)) as checked:
-        good, bad = split_checked(checked)
+    with good_and_bad(inbox.lines(warehouse.spark), columns) as (good, bad):
         return warehouse.replace(table, good), warehouse.replace(f"{table}_quarantine", bad)

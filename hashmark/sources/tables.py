@@ -7,24 +7,36 @@ it stops. Here every write goes to a new, numbered folder and counts only once a
     <root>/_commits/000000000007-<token>
 
 A caller that passes its own number, such as a stream's batch id, may repeat the write: it is skipped
-if that number is already there. Nothing is ever deleted; ``unused_folders`` tells a retention job what
-it may remove. A table takes one writer at a time.
+if that number is already there. Nothing is deleted unasked: ``unused_folders`` tells a retention job what
+it may remove, and a long-running writer can ``remove_superseded``. A table takes one writer at a time.
 """
 
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.functions.columns import ddl
 from hashmark.operators.grouping import latest_rows
+from hashmark.operators.joins import union_all
 from hashmark.session import local_rows
-from hashmark.sources.filesystem import count_entries, create_marker, list_names, literal_path
+from hashmark.sources.filesystem import (
+    count_entries,
+    create_marker,
+    folder_bytes,
+    list_names,
+    literal_path,
+    remove_own_folder,
+)
 
 COMMIT_NAME = re.compile(r"(\d{12})-[0-9a-f]{32}")
+# Fewer segments than this are not worth rewriting as one.
+FOLD_FROM = 4
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -47,15 +59,17 @@ class StoredTable(ABC):
         self.file_format = file_format
         self._marker_folder = f"{self.root}/_commits"
         self._markers: set[str] = set()
-        self._partitions: dict[str, dict[int, str]] = {}
+        self._commits: dict[int, str] = {}
+        self._own_folders: set[str] = set()
 
     def commits(self) -> dict[int, str]:
         """The folder of every finished write by its number, oldest first."""
         # Markers are only ever added, so their number tells whether there are any new ones.
         if count_entries(self.spark, self._marker_folder) != len(self._markers):
             self._markers = set(list_names(self.spark, self._marker_folder))
-        matches = filter(None, map(COMMIT_NAME.fullmatch, sorted(self._markers)))
-        return {int(match[1]): f"{self.root}/{match[0]}" for match in matches}
+            matches = filter(None, map(COMMIT_NAME.fullmatch, sorted(self._markers)))
+            self._commits = {int(match[1]): f"{self.root}/{match[0]}" for match in matches}
+        return self._commits
 
     @abstractmethod
     def folders(self) -> list[str]:
@@ -71,6 +85,18 @@ class StoredTable(ABC):
         names = filter(COMMIT_NAME.fullmatch, list_names(self.spark, self.root))
         return [f"{self.root}/{name}" for name in sorted(names) if name not in used]
 
+    def remove_superseded(self) -> None:
+        """Delete what this very object wrote and later writes replaced. Earlier reads may then fail.
+
+        What the last write replaced stays, since a stream that repeats its last batch reads it again.
+        """
+        for folder in self._own_folders - {*self.folders(), *self._folders_before_last_write()}:
+            remove_own_folder(self.spark, folder)
+            self._own_folders.remove(folder)
+
+    def _folders_before_last_write(self) -> list[str]:
+        return list(self.commits().values())[-2:-1]
+
     def _write(
         self,
         rows: DataFrame,
@@ -90,6 +116,7 @@ class StoredTable(ABC):
             raise ConcurrentWriteError(self.root)
         create_marker(self.spark, f"{self._marker_folder}/{name}")
         self._markers = self._markers | {name}
+        self._commits = dict(sorted({**commits, number: f"{self.root}/{name}"}.items()))
         return f"{self.root}/{name}"
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
@@ -102,28 +129,23 @@ class StoredTable(ABC):
             raise FileNotFoundError(f"No table has been stored in {self.root}")
         return reader.load([literal_path(folder) for folder in folders])
 
-    def _partition_folders(self, commit: str, partition: str) -> dict[int, str]:
-        """A finished write's subfolders by partition value. They never change, so list them once."""
-        if commit not in self._partitions:
-            names = [name for name in list_names(self.spark, commit) if "=" in name]
-            if any(not name.startswith(f"{partition}=") for name in names):
-                raise ValueError(f"{commit} is not partitioned by {partition}")
-            self._partitions[commit] = {int(n.partition("=")[2]): f"{commit}/{n}" for n in names}
-        return self._partitions[commit]
-
 
 class SnapshotTable(StoredTable):
     """A table whose every write replaces all rows, and may change the columns."""
 
     def replace(self, rows: DataFrame, number: int | None = None) -> str:
         """Make ``rows`` the table's contents, and return their folder."""
-        return self._write(rows, self.commits(), number)
+        commits = self.commits()
+        folder = self._write(rows, commits, number)
+        if number not in commits:
+            self._own_folders.add(folder)
+        return folder
 
     def update(self, change: Callable[[DataFrame], DataFrame], number: int | None = None) -> None:
         """Replace the contents by a function of themselves."""
         commits = self.commits()
         if number not in commits:
-            self._write(change(self.read()), commits, number)
+            self._own_folders.add(self._write(change(self.read()), commits, number))
 
     def folders(self) -> list[str]:
         return list(self.commits().values())[-1:]
@@ -139,35 +161,139 @@ class AppendTable(StoredTable):
         return list(self.commits().values())
 
 
-class DailyTable(StoredTable):
-    """An append-only table that files rows by day, so a reader can skip the other days."""
+class Segment(NamedTuple):
+    """A folder with one partition's rows from the writes ``since`` to ``number``."""
+
+    since: int
+    number: int
+    folder: str
+
+
+class PartitionedTable(StoredTable):
+    """A table whose writes add a sorted segment to each partition that they touch.
+
+    A write also folds a partition's newest segments into its own once they outweigh the one before them.
+    So a write costs in proportion to its rows, and a partition keeps a logarithmic number of segments.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, columns: Mapping[str, str], partition: str, order: Sequence[str]
+    ):
+        super().__init__(spark, root, columns)
+        self._partition = partition
+        self._order = order
+        self._sizes: dict[str, int] = {}
+        self._state: dict[int, list[Segment]] = {}
+        self._earlier_state: dict[int, list[Segment]] = {}
+        self._state_number = -1
+
+    def folders(self) -> list[str]:
+        return _folders_of(self._segments().values())
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce the rows that go into one segment. They have the partition as a further column."""
+        return rows
+
+    def _add(self, rows: DataFrame, number: int | None = None) -> None:
+        commits = self.commits()
+        if number in commits:
+            return
+        following = max(commits, default=-1) + 1
+        number = following if number is None else number
+        if number < following:
+            raise ValueError(f"Write {number} comes after write {following - 1} in {self.root}")
+
+        value, since = F.col(self._partition), F.lit(number)
+        rows = rows.select(*self.columns, value.cast("bigint"))
+        due = {own: folded for own, segments in self._segments().items() if (folded := self._due(segments))}
+        if due:
+            folder_value = F.regexp_extract("_metadata.file_path", r"=(-?\d+)[^/]*/[^/]*$", 1)
+            rows = rows.union(self._load(_folders_of(due.values())).select("*", folder_value.cast("bigint")))
+            oldest = [F.lit(n).cast("bigint") for own, folded in due.items() for n in (own, folded[0].since)]
+            since = F.coalesce(F.try_element_at(F.create_map(*oldest), value), since)
+        named = self._combine(rows).withColumn(self._partition, F.concat(value, F.lit("_"), since))
+        # Rebalancing gives each partition few files, and splits a large one over several tasks.
+        placed = named.hint("rebalance", self._partition).sortWithinPartitions(self._partition, *self._order)
+        self._write(placed, commits, number, self._partition)
+        self._own_folders |= {own[-1].folder for own in self._segments().values() if own[-1].number == number}
+
+    def _due(self, segments: Sequence[Segment]) -> Sequence[Segment]:
+        """The segments from the oldest on that is no larger than all after it, if they are enough."""
+        if len(segments) < FOLD_FROM:
+            return []
+        for segment in segments:
+            if segment.folder not in self._sizes:
+                self._sizes[segment.folder] = folder_bytes(self.spark, segment.folder)
+        sizes = [self._sizes[segment.folder] for segment in segments]
+        starts = (i for i in range(len(sizes) - FOLD_FROM + 1) if sizes[i] <= sum(sizes[i + 1 :]))
+        return segments[next(starts, len(sizes)) :]
+
+    def _segments(self) -> dict[int, list[Segment]]:
+        """Each partition's current segments, oldest first. Only writes not seen before are listed."""
+        for number, commit in self.commits().items():
+            if number > self._state_number:
+                state = dict(self._state)
+                for value, added in self._segments_of(number, commit).items():
+                    state[value] = [*(s for s in state.get(value, []) if s.number < added.since), added]
+                self._earlier_state, self._state, self._state_number = self._state, state, number
+        return self._state
+
+    def _segments_of(self, number: int, commit: str) -> dict[int, Segment]:
+        segments = {}
+        for name in (name for name in list_names(self.spark, commit) if "=" in name):
+            match = re.fullmatch(rf"{self._partition}=(-?\d+)(?:_(\d+))?", name)
+            if not match:
+                raise ValueError(f"{commit} is not partitioned by {self._partition}")
+            segments[int(match[1])] = Segment(int(match[2] or number), number, f"{commit}/{name}")
+        return segments
+
+    def _folders_before_last_write(self) -> list[str]:
+        self._segments()
+        return _folders_of(self._earlier_state.values())
+
+
+class DailyTable(PartitionedTable):
+    """An append-only table that files rows by day, sorted by its first column, so readers can skip most."""
 
     DAY = "epoch_day"
 
+    def __init__(self, spark: SparkSession, root: str, columns: Mapping[str, str]):
+        super().__init__(spark, root, columns, self.DAY, list(columns)[:1])
+
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add rows that have the table's columns and a ``DAY``, counted from 1970-01-01."""
-        self._write(rows.select(*self.columns, self.DAY), self.commits(), number, self.DAY)
-
-    def folders(
-        self, days: Collection[int] | None = None, numbers: Collection[int] | None = None
-    ) -> list[str]:
-        return [
-            folder
-            for number, commit in self.commits().items()
-            if numbers is None or number in numbers
-            for day, folder in self._partition_folders(commit, self.DAY).items()
-            if days is None or day in days
-        ]
-
-    def read(
-        self, days: Collection[int] | None = None, numbers: Collection[int] | None = None
-    ) -> DataFrame:
-        """All rows, or only those of some days and some writes."""
-        return self._load(self.folders(days, numbers))
-
-
-class KeyedTable(StoredTable):
-    """A table that holds the latest row of every key, and rewrites only the buckets that change.
+        """Add rows that have the table's columns and a ``DAY``, counted from 1970-01-01. Numbers must rise."""
+        self._add(rows, number)
+
+    def folders(self, days: Collection[int] | None = None, before: int | None = None) -> list[str]:
+        state = self._segments()
+        if before is not None and before <= self._state_number:
+            if before < self._state_number:
+                raise ValueError(f"Only the last write to {self.root} can be left out")
+            state = self._earlier_state
+        return _folders_of(state.values() if days is None else [state.get(day, []) for day in days])
+
+    def read(self, days: Collection[int] | None = None, before: int | None = None) -> DataFrame:
+        """All rows, or those of some days. A write that may be repeated reads the table ``before`` itself."""
+        return self._load(self.folders(days, before))
+
+
+class DailySums(DailyTable):
+    """A daily table of ``amounts`` that add up over the writes, for each value of the other columns."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Mapping[str, str], amounts: Mapping[str, str]):
+        super().__init__(spark, root, {**keys, **amounts})
+        self._keys = list(keys)
+        self._sums = [F.sum(name).alias(name) for name in amounts]
+
+    def read(self, days: Collection[int] | None = None, before: int | None = None) -> DataFrame:
+        return super().read(days, before).groupBy(*self._keys).agg(*self._sums)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys, self.DAY).agg(*self._sums)
+
+
+class KeyedTable(PartitionedTable):
+    """A table that serves the latest row of every key. A merge writes its delivery, and a read resolves it.
 
     Runs of ``stripe`` consecutive values of the first key, an integer, share a bucket. Ids are handed
     out over time, so a delivery of recent rows touches few buckets however large the table is.
@@ -183,33 +309,31 @@ class KeyedTable(StoredTable):
         stripe: int = 65_536,
         buckets: int = 1_024,
     ):
-        super().__init__(spark, root, columns)
-        self.keys = keys
-        self.newest_by = newest_by
         # The folder names record the layout, so opening the table with another one fails.
-        self._partition = f"stripes_of_{stripe}_in_{buckets}"
+        super().__init__(spark, root, columns, f"stripes_of_{stripe}_in_{buckets}", keys)
+        self.keys = list(keys)
+        self.newest_by = newest_by
         self._bucket = F.expr(f"pmod({keys[0]} div {stripe}, {buckets})")
 
     def merge(self, rows: DataFrame) -> None:
         """Insert new keys and update known ones; keys must not be null. Repeating it is harmless."""
-        touched = {bucket for (bucket,) in rows.select(self._bucket).distinct().collect()}
-        if not touched:
-            return
-        commits = self.commits()
-        stored = self._load([f for bucket, f in self._buckets().items() if bucket in touched])
-        # Only new rows can hold a mass of copies. Once those are merged, one range shuffle both brings
-        # a key's rows together and gives each bucket few files, however uneven the buckets are.
-        newest = latest_rows(rows.select(*self.columns), self.keys, self.newest_by)
-        placed = [self._partition, *self.keys]
-        both = stored.unionByName(newest).withColumn(self._partition, self._bucket)
-        merged = latest_rows(both.repartitionByRange(*placed), placed, self.newest_by)
-        self._write(merged, commits, partition=self._partition)
+        self._add(rows.withColumn(self._partition, self._bucket))
 
-    def folders(self) -> list[str]:
-        return list(self._buckets().values())
-
-    def _buckets(self) -> dict[int, str]:
-        current = {}
-        for commit in self.commits().values():
-            current.update(self._partition_folders(commit, self._partition))
-        return current
+    def read(self) -> DataFrame:
+        """The current rows. Only the keys of a bucket's later segments are compared."""
+        buckets = self._segments().values()
+        settled = self._load([own[0].folder for own in buckets if len(own) == 1])
+        if not (later := _folders_of(own[1:] for own in buckets)):
+            return settled
+        oldest, changes = self._load([own[0].folder for own in buckets if len(own) > 1]), self._load(later)
+        changed = changes.select(*self.keys)
+        rivals = changes.unionByName(oldest.join(changed, self.keys, "left_semi"))
+        unchanged = oldest.join(changed, self.keys, "left_anti")
+        return union_all([settled, unchanged, latest_rows(rivals, self.keys, self.newest_by)])
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, [*self.keys, self._partition], self.newest_by)
+
+
+def _folders_of(partitions: Iterable[Sequence[Segment]]) -> list[str]:
+    return [segment.folder for segment in chain.from_iterable(partitions)]

@@ -3,41 +3,81 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from hashmark.session import cached
+from hashmark.session import local_rows
+from hashmark.sources.lines import Inbox
 from hashmark.sources.merge import LatestReports
-from hashmark.sources.quarantine import QUARANTINE_COLUMNS, check_lines, data_lines, split_checked
-from hashmark.sources.tables import AppendTable
+from hashmark.sources.quarantine import QUARANTINE_COLUMNS, good_and_bad
+from hashmark.sources.tables import AppendTable, StoredTable
 from hashmark.streaming.job import FILES_PER_BATCH, StreamJob, paced_reader
 
+HIDDEN_FILE_POLL_SECONDS = 60
+CLAIM_COLUMNS = {"number": "bigint", "name": "string"}
 
-def line_stream(
-    spark: SparkSession, landing: str, subfolder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The data lines of the CSV files that arrive in a subfolder of ``landing``."""
-    return data_lines(paced_reader(spark, files_per_batch), landing, subfolder)
+
+class CheckedLines:
+    """Where the lines of CSV files go: ``rows`` if they fit ``columns``, else ``quarantine``."""
+
+    def __init__(self, spark: SparkSession, root: str, columns: Mapping[str, str]):
+        self.columns = columns
+        self.rows = AppendTable(spark, f"{root}/rows", {"file_name": "string", **columns})
+        self.quarantine = AppendTable(spark, f"{root}/quarantine", QUARANTINE_COLUMNS)
+
+    def append(self, lines: DataFrame, number: int) -> None:
+        with good_and_bad(lines, self.columns) as (good, bad):
+            self.rows.append(good, number)
+            self.quarantine.append(bad, number)
 
 
 class FileIngest(StreamJob):
-    """Appends the lines of a ``line_stream`` that fit ``columns``, and quarantines the others."""
+    """Appends the lines of an inbox's files that fit ``columns``, and quarantines the others.
 
-    def __init__(self, spark: SparkSession, root: str, columns: Mapping[str, str]):
+    Spark's file source never lists a name that starts with a dot or an underscore. The job looks for those
+    itself, every minute and when a run ends. It records a claim on them before it loads them, so a stop
+    neither loses nor doubles one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, columns: Mapping[str, str], inbox: Inbox):
         super().__init__(spark, root)
-        self.columns = columns
-        self.rows = AppendTable(spark, f"{self.root}/rows", {"file_name": "string", **columns})
-        self.quarantine = AppendTable(spark, f"{self.root}/quarantine", QUARANTINE_COLUMNS)
+        self.inbox = inbox
+        self._visible = CheckedLines(spark, self.root, columns)
+        self._hidden = CheckedLines(spark, f"{self.root}/hidden", columns)
+        self._claims = AppendTable(spark, f"{self.root}/hidden/claims", CLAIM_COLUMNS)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return check_lines(stream, self.columns)
+    def lines(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The stream to run this job on."""
+        return self.inbox.visible_lines(paced_reader(self.spark, files_per_batch))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            good, bad = split_checked(batch)
-            self.rows.append(good, batch_id)
-            self.quarantine.append(bad, batch_id)
+        self._visible.append(batch, batch_id)
+
+    def take_hidden_files(self) -> None:
+        """Finish the last claim, if a stop cut it short, and load the hidden files that are new."""
+        claims = self._claims.commits()
+        for number in claims.keys() - self._hidden.quarantine.commits().keys():
+            names = [claim.name for claim in self._claims.read().where(f"number = {number}").collect()]
+            self._hidden.append(self.inbox.hidden_lines(self.spark, names), number)
+        if not (present := self.inbox.hidden_names(self.spark)):
+            return
+        found = local_rows(self.spark, [(len(claims), name) for name in present], CLAIM_COLUMNS)
+        if new := found.join(self._claims.read(), "name", "left_anti").select(*CLAIM_COLUMNS).collect():
+            self._claims.append(local_rows(self.spark, new, CLAIM_COLUMNS).coalesce(1), len(claims))
+            self._hidden.append(self.inbox.hidden_lines(self.spark, [claim.name for claim in new]), len(claims))
 
     def result(self) -> DataFrame:
-        return self.rows.read()
+        return self._visible.rows.read().union(self._hidden.rows.read())
+
+    def quarantined(self) -> DataFrame:
+        return self._visible.quarantine.read().union(self._hidden.quarantine.read())
+
+    def _wait_for(self, query: StreamingQuery) -> None:
+        try:
+            while not query.awaitTermination(HIDDEN_FILE_POLL_SECONDS):
+                self.take_hidden_files()
+        finally:
+            query.stop()
+        self.take_hidden_files()
 
 
 class Upsert(StreamJob):
@@ -50,5 +90,8 @@ class Upsert(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.reports.merge(batch, batch_id)
 
+    def tables(self) -> list[StoredTable]:
+        return [self.reports.current, self.reports.rejects]
+
     def result(self) -> DataFrame:
         return self.reports.current.read()

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from hashmark.functions.columns import ddl
-from hashmark.session import overridden
+from hashmark.session import overridden, releasing_scratch
 from hashmark.sources.filesystem import literal_path
+from hashmark.sources.tables import StoredTable
 
 FILES_PER_BATCH = 1000
 # By default Spark silently skips a file that is dated a week before the newest one it has seen.
@@ -61,24 +62,41 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Run from where the job last stopped. ``trigger`` takes Spark's trigger options."""
+    def tables(self) -> list[StoredTable]:
+        """The tables that the job writes."""
+        return [value for value in vars(self).values() if isinstance(value, StoredTable)]
+
+    def start(self, stream: DataFrame, clean_up: bool = False, **trigger) -> StreamingQuery:
+        """Run from where the job last stopped. ``trigger`` takes Spark's trigger options.
+
+        With ``clean_up``, every batch deletes its scratch copies and the folders of this run that it no
+        longer needs. Leave it off if others read the job's tables for longer than a batch takes.
+        """
+
+        def write_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+            with releasing_scratch(self.spark):
+                self.write_batch(batch, batch_id)
+            for table in self.tables():
+                table.remove_superseded()
+
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(write_and_clean_up if clean_up else self.write_batch)
         )
         # The query takes its own copy of the settings as it starts, so jobs must start one at a time.
         with _starting, overridden(stream.sparkSession, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def run(self, stream: DataFrame, follow: bool = False) -> DataFrame:
+    def run(self, stream: DataFrame, follow: bool = False, clean_up: bool = False) -> DataFrame:
         """Process everything that has arrived and return the result. To ``follow`` is to never stop."""
-        query = self.start(stream) if follow else self.start(stream, availableNow=True)
-        query.awaitTermination()
+        self._wait_for(self.start(stream, clean_up, **({} if follow else {"availableNow": True})))
         return self.result()
 
+    def _wait_for(self, query: StreamingQuery) -> None:
+        query.awaitTermination()
+
 
 class SummaryJob(StreamJob):
     """A job whose ``transform`` is an aggregation with few groups, which Spark keeps as state.

@@ -2,7 +2,7 @@
 
 Remembering every id in Spark's state would grow without end, and a watermark would forget some. But all
 deliveries of a request carry the same ``received_at``. So the jobs file the ids they have handled by day,
-and a batch looks only at the days that it mentions.
+sorted by id, and a batch looks only at the days and the range of ids that it mentions.
 """
 
 from abc import abstractmethod
@@ -16,7 +16,7 @@ from hashmark.models.scoring import Scorer
 from hashmark.models.store import ModelStore
 from hashmark.serving.responses import ANSWER_COLUMNS, answer, distinct_requests
 from hashmark.session import cached, checkpointed
-from hashmark.sources.tables import DailyTable, SnapshotTable
+from hashmark.sources.tables import DailySums, DailyTable
 from hashmark.streaming.job import StreamJob
 
 DAY = DailyTable.DAY
@@ -32,27 +32,45 @@ def with_day(requests: DataFrame) -> DataFrame:
 
 def handled_before(batch: DataFrame, ledger: DailyTable, batch_id: int) -> DataFrame:
     """The batch's request ids that earlier batches wrote to ``ledger``."""
-    rows_per_day = dict(batch.groupBy(DAY).count().collect())
+    days = batch.groupBy(DAY).agg(F.count("*"), F.min("request_id"), F.max("request_id")).collect()
     ids = batch.select("request_id")
-    if sum(rows_per_day.values()) <= BROADCAST_LIMIT_IDS:
-        ids = F.broadcast(ids)
-    earlier = ledger.read(days=rows_per_day, numbers=range(batch_id)).select("request_id")
-    return earlier.join(ids, "request_id", "left_semi")
+    if not days:
+        return ids
+    numbers, n_rows, lowest, highest = zip(*days, strict=True)
+    earlier = ledger.read(numbers, before=batch_id).select("request_id")
+    in_range = earlier.where(F.col("request_id").between(min(lowest), max(highest)))
+    return in_range.join(F.broadcast(ids) if sum(n_rows) <= BROADCAST_LIMIT_IDS else ids, "request_id", "left_semi")
 
 
 class ScoringJob(StreamJob):
-    """Answers each request once, and appends the answers to ``responses``."""
+    """Answers each request once, and appends the answers to ``responses``.
+
+    ``models`` is a fixed registry, or a store. A store is checked before every batch, so a new version or
+    a promotion takes effect without a restart.
+    """
 
     # What a response repeats of its request and of the model that answered it.
     context: Mapping[str, str] = {"request_id": "bigint"}
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, models: Registry | ModelStore, features: Sequence[str]):
         super().__init__(spark, root)
+        self.models = models
+        self.features = features
         self.responses = DailyTable(spark, f"{self.root}/responses", {**self.context, **ANSWER_COLUMNS})
+        self._scorer = None
+        self._loaded_from = None
 
     @abstractmethod
+    def scorer_of(self, registry: Registry) -> Scorer:
+        """The trees of ``registry`` that answer requests."""
+
     def current_scorer(self) -> Scorer:
-        """The trees that answer the next batch."""
+        is_live = isinstance(self.models, ModelStore)
+        state = self.models.versions.folders() if is_live else []
+        if state != self._loaded_from:
+            self._scorer = self.scorer_of(self.models.registry() if is_live else self.models)
+            self._loaded_from = state
+        return self._scorer
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return with_day(stream)
@@ -68,40 +86,23 @@ class ScoringJob(StreamJob):
 
 
 class RequestScoring(ScoringJob):
-    """Answers each request with the version that it names, among those registered at the start."""
-
-    def __init__(self, spark: SparkSession, root: str, registry: Registry, features: Sequence[str]):
-        super().__init__(spark, root)
-        self._forest = registry.forest_by_version(features)
+    """Answers each request with the version that it names."""
 
-    def current_scorer(self) -> Scorer:
-        return self._forest
+    def scorer_of(self, registry: Registry) -> Scorer:
+        return registry.forest_by_version(self.features)
 
 
 class ProductionScoring(ScoringJob):
     """Answers each request with the production version of the model that it names.
 
-    The store is checked before every batch, so a promotion takes effect without a restart. A request is
-    never split between versions, and every response says which version served it.
+    A request is never split between versions, and every response says which version served it.
     """
 
     context = {"request_id": "bigint", "model_name": "string", "served_version": "bigint"}
 
-    def __init__(self, spark: SparkSession, root: str, store: ModelStore, features: Sequence[str]):
-        super().__init__(spark, root)
-        self.store = store
-        self.features = features
-        self._forest = None
-        self._loaded_from = None
-
-    def current_scorer(self) -> Scorer:
-        state = self.store.versions.folders()
-        if state != self._loaded_from:
-            registry = self.store.registry()
-            live = registry.highest_versions(PRODUCTION).withColumnRenamed("version_no", "served_version")
-            self._forest = registry.forest(live, ["model_name"], self.features)
-            self._loaded_from = state
-        return self._forest
+    def scorer_of(self, registry: Registry) -> Scorer:
+        live = registry.highest_versions(PRODUCTION).withColumnRenamed("version_no", "served_version")
+        return registry.forest(live, ["model_name"], self.features)
 
 
 class RequestTraffic(StreamJob):
@@ -110,7 +111,7 @@ class RequestTraffic(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.ledger = DailyTable(spark, f"{self.root}/request_ids", {"request_id": "bigint"})
-        self.counts = SnapshotTable(spark, f"{self.root}/traffic", {**TRAFFIC_KEY, **TRAFFIC_COUNTS})
+        self.counts = DailySums(spark, f"{self.root}/traffic", TRAFFIC_KEY, TRAFFIC_COUNTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # date_trunc would pass through the session's time zone, which lacks an hour every spring.
@@ -126,14 +127,14 @@ class RequestTraffic(StreamJob):
         handled = handled_before(requests, self.ledger, batch_id).withColumn("_old", F.lit(True))
         marked, is_new = requests.join(handled, "request_id", "left"), F.col("_old").isNull()
         added = marked.select(
+            DAY,
             *TRAFFIC_KEY,
             "n_deliveries",
             is_new.cast("bigint").alias("n_requests"),
             F.when(is_new, F.col("size")).otherwise(0).alias("payload_bytes"),
         )
-        sums = [F.sum(name).alias(name) for name in TRAFFIC_COUNTS]
         self.ledger.append(marked.where(is_new), batch_id)
-        self.counts.update(lambda old: old.unionByName(added).groupBy(*TRAFFIC_KEY).agg(*sums), batch_id)
+        self.counts.append(added, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -18,10 +18,14 @@ DATABASE = "football"
 
 
 class Workspace:
-    """One folder for all that the jobs keep: catalog tables, models and the state of streams."""
+    """One folder for all that the jobs keep: catalog tables, models and the state of streams.
 
-    def __init__(self, spark: SparkSession, root: str, database: str = DATABASE):
+    With ``clean_up``, a stream deletes what it wrote earlier in the same run and has since replaced.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str = DATABASE, clean_up: bool = False):
         self.spark = spark
+        self.clean_up = clean_up
         self.root = root.rstrip("/")
         self.warehouse = Warehouse(spark, database, f"{self.root}/tables")
         self.models = ModelStore(spark, f"{self.root}/models")

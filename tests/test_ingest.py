@@ -1,6 +1,7 @@
 """Loading files. The broken lines in these tests are made up."""
 
 import csv
+import gzip
 import io
 import os
 import random
@@ -16,7 +17,8 @@ from hashmark.sources.catalog import Warehouse
 from hashmark.sources.files import FileFormat, conform, read_file
 from hashmark.sources.ingest import ingest_directory, ingest_file
 from hashmark.sources.landing import file_manifest, inferred_schemas
-from hashmark.sources.quarantine import check_lines, data_lines
+from hashmark.sources.lines import Inbox
+from hashmark.sources.quarantine import check_lines, good_and_bad
 from tests.brute_force import padded, split_lines
 from tests.sample_tables import GAME, GAME_HEADER, GAME_ROW
 from tests.support import assert_same_rows, frame, rows_of, write_files
@@ -67,8 +69,8 @@ def test_fields_are_split_like_by_the_csv_module(spark, tmp_path, separator):
 
 def test_ragged_lines_are_found_like_by_the_csv_module(spark, tmp_path):
     lines = random_lines(",")
-    landing = write_files(tmp_path, {"in/t.csv": "\n".join(["header", *lines])})
-    checked = check_lines(data_lines(spark.read, landing, "in"), dict.fromkeys("abcd", "string"))
+    landing = write_files(tmp_path, {"in/t.csv": "\n".join(lines)})
+    checked = check_lines(Inbox(landing, "in").lines(spark), dict.fromkeys("abcd", "string"))
     for row, line, fields in zip(checked.collect(), lines, split_lines(lines), strict=True):
         if len(fields) == 4:
             assert (row.reason, [row.a, row.b, row.c, row.d]) == (None, fields), line
@@ -81,7 +83,8 @@ def test_ragged_lines_are_found_like_by_the_csv_module(spark, tmp_path):
     [
         (["1", "", "-2147483648"], "int", -(2**31)),
         (["1", "2147483648"], "bigint", 2**31),
-        (["1", "9223372036854775808"], "double", 2.0**63),
+        (["1", "9223372036854775808"], "string", "9223372036854775808"),
+        (["1.5", "9007199254740992"], "double", 2.0**53),
         (["1", "2147483648", "-.5"], "double", -0.5),
         (["true", "FALSE"], "boolean", False),
         (["2024-02-29"], "date", date(2024, 2, 29)),
@@ -129,6 +132,65 @@ def test_conforming_recovers_values_from_widened_columns(spark, tmp_path):
     assert rows_of(rows) == [(1, 1, date(2025, 9, 6), 1, None), (None,) * 5]
 
 
+def test_long_integers_survive_beside_fractions_and_suffixed_numbers_are_null(spark, tmp_path):
+    rows = read_text(spark, tmp_path, "id,x\n9007199254740993,1d\n1.5,2f\n-3,NaN\n4,-2.5e1\n")
+    ids, values = zip(*rows_of(conform(rows, {"id": "bigint", "x": "double"})), strict=True)
+    assert ids == (9007199254740993, None, -3, 4)
+    assert list(map(str, values)) == ["None", "None", "nan", "-25.0"]
+    assert inferred_schemas(spark, str(tmp_path)).first().data_type == "double"
+
+
+def test_a_line_of_tabs_is_data_or_header(spark, warehouse, tmp_path):
+    assert rows_of(read_text(spark, tmp_path, "x,y\n1,2\n\t\n \n\x01\n")) == [("1", 2), ("\t", None), ("\x01", None)]
+    assert rows_of(read_text(spark, tmp_path, " \n\t\nx\n")) == [("x",)]
+    assert rows_of(read_text(spark, tmp_path, "\t\n", header=False, separator=" ")) == [("\t",)]
+    landing = write_files(tmp_path, {jobs.PLAYER_FEED_FILE: "\t\n  \n"})
+    assert rows_of(jobs.load_player_feed(warehouse, landing).select("bad_line")) == [("\t",)]
+
+
+def test_split_files_lose_only_their_first_line_even_if_others_equal_it(spark, tmp_path):
+    text = "\n" + "name\n" * 2000 + "a,b\n"
+    landing = write_files(tmp_path, {"in/a.csv": text, "in/b.csv": text})
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert read_file(spark, f"{landing}/in/a.csv").count() == 2000
+        assert read_file(spark, f"{landing}/in").count() == 4000
+        with good_and_bad(Inbox(landing, "in").lines(spark), {"name": "string"}) as (good, bad):
+            assert (good.count(), bad.count()) == (2 * 1999, 2)
+
+
+def test_incoming_files_are_taken_whatever_their_names(warehouse, tmp_path):
+    names = [f"incoming/{name}" for name in ("a.csv", "_b.csv", ".c.csv", ".csv", "_d=é 1.csv", "e:f.csv")]
+    landing = write_files(tmp_path, dict.fromkeys([*names, "incoming/_x.txt"], f"{GAME_HEADER}\n{GAME}\n\t\n"))
+    report = jobs.load_incoming_games(warehouse, landing).select("file_name", "n_lines", "n_loaded", "n_ragged")
+    assert_same_rows(rows_of(report), [(name, 2, 1, 1) for name in names])
+
+
+def test_odd_names_are_listed_and_read_in_place(spark, warehouse, tmp_path):
+    names = ["a", ".a.crc", "a:b.csv", "b.gz", "_c.csv", ".d.csv"]
+    landing = write_files(tmp_path, dict.fromkeys(names, "n\n1\n2\n"))
+    assert sorted(row.entry_name for row in file_manifest(spark, landing).collect()) == sorted(names)
+    assert sorted(row.file_name for row in inferred_schemas(spark, landing).collect()) == [".d.csv", "_c.csv", "a:b.csv"]
+    loaded = ingest_directory(warehouse, landing).where("status = 'loaded'")
+    assert_same_rows(rows_of(loaded.select("file_name", "row_count")), [("b.gz", 2), ("_c.csv", 2)])
+
+    hidden = read_file(spark, f"{landing}/_c.csv")
+    write_files(landing, {"_c.csv": "n\n3\n4\n"})
+    assert rows_of(hidden) == [(3,), (4,)]
+
+
+@pytest.mark.parametrize("name", ["t.csv.gz", "_t.csv.gz"])
+def test_a_codec_after_another_extension_is_unpacked(spark, tmp_path, name):
+    (tmp_path / name).write_bytes(gzip.compress(b"n\n1\n"))
+    assert rows_of(read_file(spark, str(tmp_path / name))) == [(1,)]
+
+
+def test_a_feed_gets_a_column_for_every_key_that_it_sends(warehouse, tmp_path):
+    landing = write_files(tmp_path, {jobs.PLAYER_FEED_FILE: '{"game_id": 1}\n{"late": 0.5, "game_id": 2}\n{"cut\n'})
+    feed = jobs.infer_player_feed(warehouse, landing)
+    assert feed.dtypes == [("_corrupt_record", "string"), ("game_id", "bigint"), ("late", "double")]
+    assert_same_rows(rows_of(feed), [(None, 1, None), (None, 2, 0.5), ('{"cut', None, None)])
+
+
 STRAYS = {
     "Games.csv": "id\n1\n1\n\n2\n",
     "_draft.csv": "id,x\n1,2\n",

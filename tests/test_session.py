@@ -1,8 +1,9 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from hashmark.session import overridden, run_concurrently, scratch_folder, shared_folder, stored
+from hashmark.session import overridden, releasing_scratch, run_concurrently, scratch_folder, shared_folder, stored
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -11,6 +12,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(f"{named}/" in path for path in stored(spark.range(3)).inputFiles())
 
 
+def test_only_the_copies_made_within_a_block_are_released(spark):
+    before = stored(spark.range(3))
+    with releasing_scratch(spark):
+        within = stored(spark.range(3))
+        assert within.count() == 3
+    exists = lambda rows: Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+    assert exists(before) and not exists(within)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -18,7 +18,8 @@ from hashmark.operators.grouping import latest_rows
 from hashmark.plans.ingest import player_reports
 from hashmark.plans.serving_sql import SCORE_REQUESTS
 from hashmark.sources import tables
-from hashmark.streaming.ingest import FileIngest, Upsert, line_stream
+from hashmark.sources.lines import Inbox
+from hashmark.streaming.ingest import FileIngest, Upsert
 from hashmark.streaming.job import parquet_stream
 from hashmark.streaming.reports import TeamAverages, TeamLeaderboards, WeeklyModelError
 from hashmark.streaming.requests import ProductionScoring, RequestScoring, RequestTraffic
@@ -131,19 +132,55 @@ def test_weekly_model_error(spark, odd_dir, tmp_path, run_with_a_stop):
 def test_files_are_loaded_once_even_if_they_arrive_later(spark, tmp_path, run_with_a_stop):
     text = f"{GAME_HEADER}\n{GAME}\n{GAME}\nmade-up bad line\n"
     landing = write_files(tmp_path / "landing", {f"in/{name}.csv": text for name in "abc"})
-    write_files(landing, {"in/deeper/x.csv": text, "in/x.txt": text, "in/_uploading.csv": text})
-    stream = line_stream(spark, landing, "in", files_per_batch=1)
+    write_files(landing, {"in/deeper/x.csv": text, "in/x.txt": text, "in/_e.csv": text})
 
     def new_job():
-        return FileIngest(spark, f"{tmp_path}/job", GAME_FILE_COLUMNS)
+        return FileIngest(spark, f"{tmp_path}/job", GAME_FILE_COLUMNS, Inbox(landing, "in"))
 
-    assert len(run_with_a_stop(new_job, stream, 2)) == 6
-    write_files(landing, {"in/d.csv": text})
+    stream = new_job().lines(files_per_batch=1)
+    assert len(run_with_a_stop(new_job, stream, 2)) == 8
+    write_files(landing, {"in/d.csv": text, "in/.f.csv": f"{text}\t\n"})
     a_year_ago = time.time() - 365 * 86_400
     os.utime(f"{landing}/in/d.csv", (a_year_ago, a_year_ago))
-    expected = [(f"in/{name}.csv", *GAME_ROW) for name in "abcd" * 2]
+    expected = [(f"in/{name}.csv", *GAME_ROW) for name in [*"abcd", "_e", ".f"] * 2]
     assert_same_rows(rows_of(new_job().run(stream)), expected)
-    assert new_job().quarantine.read().count() == 4
+    assert new_job().quarantined().count() == 7
+
+
+@pytest.mark.parametrize("commits_before_the_stop", [0, 1, 2])
+def test_hidden_files_are_loaded_once_wherever_a_stop_falls(spark, tmp_path, monkeypatch, commits_before_the_stop):
+    text = f"{GAME_HEADER}\n{GAME}\nmade-up bad line\n"
+    inbox = Inbox(write_files(tmp_path / "landing", {"in/_a.csv": text}), "in")
+    markers = iter([tables.create_marker] * commits_before_the_stop)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(tables, "create_marker", lambda *arguments: next(markers)(*arguments))
+        FileIngest(spark, f"{tmp_path}/job", GAME_FILE_COLUMNS, inbox).take_hidden_files()
+    write_files(inbox.landing, {"in/_b.csv": text})
+    job = FileIngest(spark, f"{tmp_path}/job", GAME_FILE_COLUMNS, inbox)
+    for rows in (job.run(job.lines()), job.quarantined()):
+        assert sorted(row.file_name for row in rows.collect()) == ["in/_a.csv", "in/_b.csv"]
+
+
+def test_a_version_registered_in_mid_stream_is_served_and_late_repeats_are_not(spark, odd_dir, tmp_path):
+    source = read_registry(spark, odd_dir)
+    store = Workspace.scratch(spark).models.start_from(source.versions, source.runs)
+    job = RequestScoring(spark, f"{tmp_path}/job", store, FEATURES)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    query = job.start(parquet_stream(spark, str(inbox), TABLES["scoring_requests"]), clean_up=True)
+    try:
+        for number in range(7):
+            if number == 1:
+                store.register({"fresh": source.versions.where("version_no = 2").first().run_id})
+            rows = [(own, START, "fresh", 1, plain_body([ROW])) for own in {0, number // 2, number}]
+            pq.write_table(arrow_table("scoring_requests", rows), tmp_path / str(number))
+            (tmp_path / str(number)).rename(inbox / str(number))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = [(0, "unknown_model"), *((number, None) for number in range(1, 7))]
+    assert_same_rows(rows_of(job.result().select("request_id", "error_code")), expected)
+    assert len(list(tmp_path.glob("job/responses/*/epoch_day=*"))) == len(job.responses.folders()) < 4
 
 
 def test_a_promotion_takes_effect_while_the_stream_runs(spark, odd_dir, tmp_path):
