@@ -1,7 +1,8 @@
 """Reject texts that are short, repetitive, or distributed unlike every language of the corpus.
 
 A language's reference is two histograms: of character classes, and of its commonest words against all
-others. A text is compared with them by Jensen-Shannon distance, which lies between 0 and 1.
+others. The first holds the median shares among its texts, so junk in the corpus does not draw it towards
+itself. A text is compared with both by Jensen-Shannon distance, which lies between 0 and 1.
 """
 
 import string
@@ -35,6 +36,7 @@ CHARACTER_CLASSES = {
 }
 CLASS_OF_BYTE = np.array([[byte in own for own in CHARACTER_CLASSES.values()] for byte in range(256)], float)
 REPEAT_WIDTH = 3
+SHARE_STEPS = 1000
 MAX_LANGUAGES = 1000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 DISTANCES = {"nearest_lang": "string", "class_distance": "double", "word_distance": "double"}
@@ -47,8 +49,10 @@ def fit_references(docs: DataFrame, n_common: int = 24) -> References:
     """Count the characters and words of all texts by ``lang``, skipping rows with a null in either."""
 
     def count(texts: pa.Array) -> pa.Table:
-        classes = pa.table({"term": list(CHARACTER_CLASSES), "n": _class_counts(texts).sum(axis=0)})
-        parts = {"class": classes, "word": value_counts(_terms(texts).strings(), "term")}
+        terms = _terms(texts)
+        steps = np.rint(SHARE_STEPS * _shares(_class_counts(texts)[terms.counts > 0])).astype(np.int64)
+        values = {name: pa.array(own).cast(pa.string()) for name, own in zip(CHARACTER_CLASSES, steps.T, strict=True)}
+        parts = {kind: value_counts(own, "term") for kind, own in (values | {"word": terms.strings()}).items()}
         return pa.concat_tables(
             part.append_column("kind", pa.repeat(kind, len(part))) for kind, part in parts.items()
         )
@@ -60,13 +64,14 @@ def fit_references(docs: DataFrame, n_common: int = 24) -> References:
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"The corpus names more than {MAX_LANGUAGES} languages")
     common = sorted(top_rows_per_group(words, ["group"], [F.desc("n"), "term"], n_common).collect())
-    classes = counts.where((F.col("kind") == "class") & F.col("group").isin(list(totals))).collect()
-    class_counts = {(row.group, row.term): row.n for row in classes}
+    median = F.percentile(F.col("term").cast("int"), 0.5, F.col("n"))
+    classes = counts.where("kind != 'word'").groupBy("group", "kind").agg(median).collect()
+    medians = {(language, name): step for language, name, step in classes}
 
     def reference(language: str) -> dict:
         own = {row.term: row.n for row in common if row.group == language}
         return {
-            "classes": _shares(np.array([class_counts[language, name] for name in CHARACTER_CLASSES])),
+            "classes": _shares(np.array([medians[language, name] for name in CHARACTER_CLASSES])),
             "common": list(own),
             "words": _shares(np.array([*own.values(), totals[language] - sum(own.values())])),
         }
@@ -79,8 +84,8 @@ def judge_quality(
     references: References,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    max_class_distance: float = 0.25,
-    max_word_distance: float = 0.3,
+    max_class_distance: float = 0.2,
+    max_word_distance: float = 0.35,
 ) -> DataFrame:
     """Add the counts and distances of every whole ``text``, ``base_failed`` and ``kept``.
 
