@@ -10,7 +10,8 @@ docs AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all({_LOWER}, {_WORD}) AS words FROM documents
 ),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT row_no, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 4, 1) + 1)]) AS shingle
+    SELECT DISTINCT row_no,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 4, 1) + 1)]) AS shingle
     FROM docs WHERE len(words) > 0
 ),
 sizes AS (SELECT row_no, count(*) AS n FROM shingles GROUP BY row_no),
@@ -44,7 +45,9 @@ runs AS (
         unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) + 1)]) AS passage
     FROM docs, (SELECT DISTINCT width FROM windows)
 ),
-hits AS (SELECT row_no, item_id, unnest(range(start, start + width)) AS word FROM runs JOIN windows USING (width, passage)),
+hits AS (
+    SELECT row_no, item_id, unnest(range(start, start + width)) AS word FROM runs JOIN windows USING (width, passage)
+),
 found AS (
     SELECT row_no, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR) AS listed
@@ -57,17 +60,20 @@ FROM docs LEFT JOIN found USING (row_no)
 
 QUALITY_COUNTS = f"""
 WITH docs AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body, regexp_extract_all(body, {_WORD}) AS words,
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, {_WORD}) AS words,
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM documents
 ),
 windows AS (
-    SELECT row_no, unnest(range(1, len(words) - 1)) AS start, unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS passage
+    SELECT row_no, unnest(range(1, len(words) - 1)) AS start,
+        unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS passage
     FROM docs
 ),
 twice AS (FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, passage) > 1),
 repeats AS (
-    SELECT row_no, count(DISTINCT word) AS n FROM (SELECT row_no, unnest(range(start, start + 3)) AS word FROM twice) GROUP BY row_no
+    SELECT row_no, count(DISTINCT word) AS n
+    FROM (SELECT row_no, unnest(range(start, start + 3)) AS word FROM twice) GROUP BY row_no
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\\x20\\x09-\\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,

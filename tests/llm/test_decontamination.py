@@ -30,7 +30,7 @@ def benchmark(spark, items):
 
 
 @pytest.mark.parametrize("bitmap_bits", [64, 1 << 20])
-def test_hits_equal_brute_force_even_if_the_bitmap_passes_everything(spark, like_a_large_table, monkeypatch, bitmap_bits):
+def test_hits_equal_brute_force_even_with_a_full_bitmap(spark, like_a_large_table, monkeypatch, bitmap_bits):
     monkeypatch.setattr(decontamination, "BITMAP_BITS", bitmap_bits)
     rng = random.Random(5)
     items = [(i, prose(i, n)) for i, n in enumerate([40, 25, 10, 9, 4, 3])]
@@ -42,7 +42,8 @@ def test_hits_equal_brute_force_even_if_the_bitmap_passes_everything(spark, like
         start = rng.choice([0, rng.randrange(len(words) + 1)])
         return rng.choice([" ", ", ", "\n"]).join(words[start : start + rng.choice([9, 10, 14, 50])])
 
-    texts = [" ".join(rng.choice([leak(), leak().upper(), prose(100 + i, 7)]) for _ in range(i % 4)) for i in range(120)]
+    piece = lambda i: rng.choice([leak(), leak().upper(), prose(100 + i, 7)])
+    texts = [" ".join(piece(i) for _ in range(i % 4)) for i in range(120)]
     texts += [None, "la " * 9, "la " * 25, "É 2 zebras"]
     found = find_contamination(documents(spark, texts), benchmark(spark, items))
     expected = {i: brute_force(text, items) for i, text in enumerate(texts)}

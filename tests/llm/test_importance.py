@@ -16,14 +16,15 @@ def test_unlabelled_texts_like_the_target_are_kept(spark):
 
 
 def test_a_weight_is_the_sum_of_the_ratios_of_words_and_pairs(spark):
-    weights = by_id(resample(documents(spark, ["a b c", "a", "", None]), np.full(N_BUCKETS, 0.5), 1), "log_weight", "kept")
+    docs = documents(spark, ["a b c", "a", "", None])
+    weights = by_id(resample(docs, np.full(N_BUCKETS, 0.5), 1), "log_weight", "kept")
     assert weights == {0: (2.5, True), 1: (0.5, True), 2: (None, False), 3: (None, False)}
 
 
 def test_draws_follow_the_weights_and_repeat(spark):
     # One word weighs 1 and two words, with their pair, weigh 3 in logs: odds of e squared.
     docs = documents(spark, ["a", "a b"] * 10_000)
-    draw = lambda rows, seed: {i for i, kept in by_id(resample(rows, np.ones(N_BUCKETS), 0.05, seed), "kept").items() if kept}
+    draw = lambda rows, seed: set(by_id(resample(rows, np.ones(N_BUCKETS), 0.05, seed).where("kept"), "kept"))
     chosen = draw(docs, 0)
     assert len(chosen) == 1000
     assert sum(i % 2 for i in chosen) / 1000 == pytest.approx(1 / (1 + np.exp(-2)), abs=0.04)

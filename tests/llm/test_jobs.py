@@ -11,7 +11,8 @@ from tests.support import assert_matches_sql, frame
 
 
 def test_near_duplicates_match_sql(spark, medium_dir):
-    assert_matches_sql(jobs.near_duplicate_components(spark, medium_dir), medium_dir, jobs_sql.NEAR_DUPLICATE_COMPONENTS)
+    groups = jobs.near_duplicate_components(spark, medium_dir)
+    assert_matches_sql(groups, medium_dir, jobs_sql.NEAR_DUPLICATE_COMPONENTS)
 
 
 def test_contamination_matches_sql(spark, medium_dir):
@@ -35,7 +36,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     block, item = prose(50, 12 * 30), prose(51, 15)
     single_line = prose(52, 200, line_words=200)
     texts = [prose(i, 120, ("north", "south")[i % 2]) for i in range(10)]
-    texts += ["12345", block, f"{prose(53, 240)}\n{block}", block, single_line, f"{single_line} ther", f"{prose(54, 60)} {item}"]
+    texts += ["12345", block, f"{prose(53, 240)}\n{block}", block]
+    texts += [single_line, f"{single_line} ther", f"{prose(54, 60)} {item}"]
     languages = ["north", "south"] * 5 + ["north"] * 7
     documents(spark, texts, lang=languages).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [(1, item)], item_id="bigint", text="string").write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -47,7 +47,8 @@ def test_unseen_prose_stays_and_made_up_junk_goes(spark, references):
         " ".join(f"{word} {i * 7919}" for i, word in enumerate(words)),
         " ".join(dict.fromkeys(word for word in words if len(word) > 4)),
     ]
-    found = by_id(judge_quality(documents(spark, clean + junk, lang=None), references), "base_failed", "kept", "nearest_lang")
+    judged = judge_quality(documents(spark, clean + junk, lang=None), references)
+    found = by_id(judged, "base_failed", "kept", "nearest_lang")
     assert [found[i] for i in range(30)] == [(False, True, ("north", "south")[i % 2]) for i in range(30)]
     assert [found[30 + i][:2] for i in range(4)] == [(False, False)] * 4
 

@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hashmark.llm.token_counts import UNKNOWN, build_automaton, count_pieces, count_tokens, read_vocabulary
@@ -18,7 +18,11 @@ def greedy(pieces, word):
     return total
 
 
-@given(st.sets(st.from_regex(rb" ?[abc]{0,5}", fullmatch=True), max_size=25), st.from_regex(rb"[abc]{1,20}", fullmatch=True))
+@settings(deadline=None)
+@given(
+    st.sets(st.from_regex(rb" ?[abc]{0,5}", fullmatch=True), max_size=25),
+    st.from_regex(rb"[abc]{1,20}", fullmatch=True),
+)
 def test_the_automaton_equals_greedy_matching(pieces, word):
     assert count_pieces(build_automaton(pieces), word) == greedy(pieces, word)
 

@@ -71,7 +71,7 @@ def test_encodings_are_undone_and_damage_is_reported(spark):
     rows = derived(spark, records).collect()
     name = lambda row: row.target_uri.rpartition("/")[2]
     texts = {name(row): row.content for row in rows if row.warc_type == "conversion"}
-    assert texts == {"latin": "é", "chunked": "packed", "plain": "a <b>  c", "empty": "", "cut": "cut", "changed": "new"}
+    assert texts == dict(latin="é", chunked="packed", plain="a <b>  c", empty="", cut="cut", changed="new")
     problems = {name(row): row.problem for row in rows if row.warc_type == "metadata" and row.problem}
     assert problems == {"broken": "undecodable", "cut": "truncated", "changed": "digest_mismatch"}
     assert sum(row.problem == "unreadable" for row in rows) == 2
