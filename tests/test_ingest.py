@@ -169,7 +169,8 @@ def test_odd_names_are_listed_and_read_in_place(spark, warehouse, tmp_path):
     names = ["a", ".a.crc", "a:b.csv", "b.gz", "_c.csv", ".d.csv"]
     landing = write_files(tmp_path, dict.fromkeys(names, "n\n1\n2\n"))
     assert sorted(row.entry_name for row in file_manifest(spark, landing).collect()) == sorted(names)
-    assert sorted(row.file_name for row in inferred_schemas(spark, landing).collect()) == [".d.csv", "_c.csv", "a:b.csv"]
+    described = inferred_schemas(spark, landing).collect()
+    assert sorted(row.file_name for row in described) == [".d.csv", "_c.csv", "a:b.csv"]
     loaded = ingest_directory(warehouse, landing).where("status = 'loaded'")
     assert_same_rows(rows_of(loaded.select("file_name", "row_count")), [("b.gz", 2), ("_c.csv", 2)])
 
