@@ -127,7 +127,9 @@ def _signature_neighbours(texts: DataFrame, width: int, percent: int) -> DataFra
                 members, ids = np.repeat(ids[: len(part)], [len(s) for s in own]), ids[len(part) :]
                 yield _thin_crowds(np.concatenate(own), members)
 
-    signed = texts.select("id", "text").mapInArrow(sign, "signature bigint, id bigint, crowded boolean")
+    # Sorting brings copies into one batch, and makes a retried task thin the same crowds.
+    in_order = texts.select("id", "text").sortWithinPartitions("id")
+    signed = in_order.mapInArrow(sign, "signature bigint, id bigint, crowded boolean")
     in_buckets = signed.repartition("signature").sortWithinPartitions("signature")
     return in_buckets.mapInArrow(_read_buckets, "pivot bigint, id bigint").distinct()
 
