@@ -4,18 +4,20 @@ MLlib fits one tree per call, with thresholds drawn from a sample. This module i
 something else: many trees from the same passes over the data (folds, seasons, divisions), or one tree
 that tries every threshold and comes out the same on every run.
 
-Each pass is one aggregation: send the samples down the trees so far, count them per leaf, feature and
-value, and take running totals. Only the best few candidates of each leaf are collected. The trees
-themselves are held in memory, which suits up to some thousands of them.
+Each pass is one aggregation: send the samples down the trees so far, and count them per leaf, feature and
+value. With every threshold allowed, only the best few candidates of each leaf are collected. With bins, a
+leaf's histogram has a fixed size, so it is collected, and the larger of two siblings gets its own by
+subtraction. The trees are held in memory, which suits up to some thousands of them.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -23,13 +25,18 @@ from hashmark.functions.features import feature_array
 from hashmark.models.pipeline import TreeSpec
 from hashmark.models.scoring import LEAF_ID, LEAF_PREDICTION, VALUES, Forest
 from hashmark.models.tree import ROOT_ID, Node, Tally, Tree, error_drop
-from hashmark.operators.running import SLICE, running_totals, windowed_totals
+from hashmark.operators.running import SLICE, running_totals
 from hashmark.session import stored
 
 TREE_NO = "tree_no"
 AMOUNTS = ("n", "wins")
 # Gains this close to the best are compared again in exact arithmetic; doubles err by far less.
 GAIN_TOLERANCE = 1e-13
+# About 40 MB of counts with seven features in 32 bins.
+HISTOGRAMS_PER_PASS = 4096
+
+# A tree's number and a node's id.
+type Leaf = tuple[int, int]
 
 
 @dataclass(frozen=True)
@@ -95,6 +102,7 @@ class Grower:
         self.spec = spec
         self.cuts = cuts
         self.features = list(spec.features)
+        self._parents: dict[Leaf, np.ndarray] = {}
         roots = samples.groupBy(TREE_NO).sum(*AMOUNTS).collect()
         self.trees = {number: Tree([_leaf(ROOT_ID, Tally(*tally))]) for number, *tally in roots}
 
@@ -106,12 +114,13 @@ class Grower:
         """
         return cls(samples, spec, _bin_cuts(samples, spec))
 
-    def grow(self, leaves: Collection[tuple[int, int]] | None = None) -> dict[int, Tree]:
+    def grow(self, leaves: Collection[Leaf] | None = None) -> dict[int, Tree]:
         """Split the leaves, given by tree and id, and then their children, for as long as that helps."""
         if leaves is None:
             leaves = [(n, leaf.id) for n, tree in self.trees.items() for leaf in tree.leaves]
+        self._parents = {}
         while leaves := {leaf for leaf in leaves if self._can_split(*leaf)}:
-            splits = self._best_splits(leaves)
+            splits = self._exact_splits(leaves) if self.cuts is None else self._binned_splits(leaves)
             leaves = [
                 (number, child)
                 for (number, node_id), split in splits.items()
@@ -137,29 +146,51 @@ class Grower:
         node = self.trees[number].nodes[node_id]
         return node_id < 2**self.spec.max_depth - 1 and 0 < node.prediction < 1
 
-    def _best_splits(self, leaves: Collection[tuple[int, int]]) -> dict[tuple[int, int], Split]:
-        leaf = [TREE_NO, LEAF_ID]
-        values = self._values_in(leaves)
-        if self.cuts is None:
-            counts = self._of_features(_sum_amounts(values, leaf))
-            ranked = running_totals(counts, [*leaf, "feature"], "value", AMOUNTS)
-            shortlist = _shortlist(ranked, [*leaf, "feature", SLICE])
-        else:
-            counts = self._of_features(_sum_amounts(_to_bins(values, _cut_slots(self.spec)), leaf))
-            # A leaf has at most one row per feature and bin, so one task can take all of them.
-            ranked = windowed_totals(counts.repartition(*leaf), [*leaf, "feature"], "value", AMOUNTS)
-            shortlist = _shortlist(ranked, leaf)
-
+    def _exact_splits(self, leaves: Collection[Leaf]) -> dict[Leaf, Split]:
+        group = [TREE_NO, LEAF_ID, "feature"]
+        counts = self._of_features(_sum_amounts(self._values_in(leaves), [TREE_NO, LEAF_ID]))
         candidates = defaultdict(list)
-        for row in shortlist.collect():
-            if self.cuts is None:
-                threshold = _midpoint(row.previous, row.value)
-            else:
-                threshold = self.cuts[row[TREE_NO]][row.previous]
-            candidates[row[TREE_NO], row[LEAF_ID]].append(_split(row, threshold))
+        for row in _shortlist(running_totals(counts, group, "value", AMOUNTS), [*group, SLICE]).collect():
+            candidates[row[TREE_NO], row[LEAF_ID]].append(_split(row, _midpoint(row.previous, row.value)))
+        return {leaf: _best(splits) for leaf, splits in candidates.items()}
+
+    def _binned_splits(self, leaves: Collection[Leaf]) -> dict[Leaf, Split]:
+        sources = {leaf: self._cheaper_sibling(*leaf) for leaf in sorted(leaves)}
+        counted = {}
+        for some in batched(sorted(set(sources.values())), HISTOGRAMS_PER_PASS):
+            counted |= self._histograms(some)
+        self._parents = {
+            leaf: counted[leaf] if leaf == source else self._parents[_parent(*leaf)] - counted[source]
+            for leaf, source in sources.items()
+        }
+        ordered, candidates = list(self._parents), defaultdict(list)
+        for index, feature, slot, left, right in _best_bins(np.array(list(self._parents.values()))):
+            threshold = self.cuts[ordered[index][0]][feature * _cut_slots(self.spec) + slot]
+            candidates[ordered[index]].append(Split(feature, threshold, left, right))
         return {leaf: _best(splits) for leaf, splits in candidates.items()}
 
-    def _values_in(self, leaves: Collection[tuple[int, int]]) -> DataFrame:
+    def _cheaper_sibling(self, number: int, node_id: int) -> Leaf:
+        """The node to count for this one: itself, or its smaller sibling if their parent's counts are known."""
+        if _parent(number, node_id) not in self._parents:
+            return number, node_id
+        nodes = self.trees[number].nodes
+        parent = nodes[_parent(number, node_id)[1]]
+        return number, min(parent.left_id, parent.right_id, key=lambda child: nodes[child].row_count)
+
+    def _histograms(self, leaves: Sequence[Leaf]) -> dict[Leaf, np.ndarray]:
+        """Each leaf's rows and wins by feature and bin; a dropped feature has none."""
+        slots = _cut_slots(self.spec)
+        binned = self._of_features(_to_bins(self._values_in(set(leaves)), slots))
+        counts = _sum_amounts(binned, [TREE_NO, LEAF_ID]).toArrow()
+        number, node_id, feature, place, *amounts = (values.to_numpy() for values in counts.columns)
+        # The leaves are sorted, and so are these codes for them.
+        code = lambda tree, node: (np.asarray(tree, np.int64) << 32) + node
+        index = np.searchsorted(code(*zip(*leaves, strict=True)), code(number, node_id))
+        histograms = np.zeros((len(leaves), len(self.spec.features), slots, len(AMOUNTS)), np.int64)
+        histograms[index, feature, place % slots] = np.column_stack(amounts)
+        return dict(zip(leaves, histograms, strict=True))
+
+    def _values_in(self, leaves: Collection[Leaf]) -> DataFrame:
         """One row per ``feature`` and ``value`` of the samples in these leaves.
 
         The trees are sent with a prediction of 1 in those leaves and 0 elsewhere. Only that data
@@ -222,6 +253,27 @@ def _shortlist(ranked: DataFrame, within: Sequence[str]) -> DataFrame:
     )
 
 
+def _best_bins(histograms: np.ndarray) -> Iterator[tuple[int, int, int, Tally, Tally]]:
+    """Of the splits just above each filled bin, those that gain something and may be their leaf's best.
+
+    Yields the leaf's position, the feature, the bin, and what goes left and right.
+    """
+    left = histograms.cumsum(axis=2)
+    right = left[:, :, -1:] - left
+    # Products of larger counts need Python's integers to stay exact.
+    exact = np.int64 if left.max() < 2**31 else object
+    (n_left, wins_left), (n_right, wins_right) = (np.moveaxis(side, 3, 0).astype(exact) for side in (left, right))
+    contrast = (wins_left * n_right - wins_right * n_left).astype(float)
+    gains = np.where(histograms[..., 0] > 0, contrast**2 / np.maximum(n_left * n_right, 1).astype(float), 0)
+    may_be_best = (gains > 0) & (gains >= gains.max(axis=(1, 2), keepdims=True) * (1 - GAIN_TOLERANCE))
+    sides = (map(Tally._make, side[may_be_best].tolist()) for side in (left, right))
+    return zip(*(axis.tolist() for axis in may_be_best.nonzero()), *sides, strict=True)
+
+
+def _parent(number: int, node_id: int) -> Leaf:
+    return number, (node_id - 1) // 2
+
+
 def _best(splits: Sequence[Split]) -> Split:
     """Ties go to the earlier feature, then to the lower threshold."""
     return max(splits, key=lambda split: (split.error_drop, -split.feature, -split.threshold))
