@@ -148,7 +148,7 @@ def _prediction(docs: DataFrame, models: LanguageModels) -> Column:
         grams, offsets = _grams(texts, order)
         coded = pc.dictionary_encode(grams)
         distinct, positions = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        bits = [code_lengths(tree, distinct)[positions] for tree in shared.value.values()]
+        bits = (code_lengths(tree, distinct)[positions] for tree in shared.value.values())
         n_bytes = np.diff(offsets)
         rates = np.array([np.add.reduceat(own, offsets[:-1]) for own in bits]) / n_bytes
         odds = np.exp2((rates.min(axis=0) - rates) * np.minimum(n_bytes, SCORE_BYTES))
