@@ -15,7 +15,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hashmark.functions.columns import column
@@ -23,6 +23,7 @@ from hashmark.llm.batches import list_of, per_text, slices
 from hashmark.llm.components import connected_components
 from hashmark.llm.frames import has_word, look_up, spare_name, text_key
 from hashmark.llm.partenum import shingle_sets, signatures
+from hashmark.llm.words import spread
 from hashmark.operators.joins import broadcast_if_small
 from hashmark.session import stored
 
@@ -171,7 +172,8 @@ def _read_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         crowded = ((sizes > CROWD) | np.logical_or.reduceat(flagged[rows], firsts))[bucket]
         is_ready = crowded | ((sizes[bucket] > 1) & ~is_open[rows])
         pivots = pa.array(ids[rows][firsts][bucket][is_ready], mask=crowded[is_ready])
-        yield pa.record_batch({"pivot": pivots, "id": ids[rows][is_ready]})
+        members = pa.table({"pivot": pivots, "id": ids[rows][is_ready]})
+        yield from members.group_by(["pivot", "id"], use_threads=False).aggregate([]).to_batches()
         waiting = np.flatnonzero(is_open[rows])[: 1 if crowded[-1] else CROWD]
         held = [signed[rows][waiting], ids[rows][waiting], crowded[waiting]]
 
@@ -191,30 +193,76 @@ def _sets_of(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 def _rare_shingle_neighbours(sets: DataFrame, percent: int) -> DataFrame:
     """Neighbourhoods in which every two linked ``sets`` meet, by the rarest shingle that they share.
 
-    ``rest`` counts a set's shingles from one of them on, rarest first. If that shingle is the first that
-    two sets share, their intersection is at most ``rest``, which must be enough for both sizes.
+    Their intersection is at most that shingle's ``rest`` in either set, which must be enough for both sizes.
     """
-    shingles = sets.select("id", "size", F.explode("shingles").alias("shingle"))
-    frequencies = stored(shingles.groupBy("shingle").count().where("count > 1"))
-    own = Window.partitionBy("id", "size")
-    prefixes = stored(
-        shingles.join(frequencies, "shingle")
-        .withColumn("rest", F.row_number().over(own.orderBy(F.desc("count"), "shingle")))
-        .withColumn("typicality", F.sum("count").over(own) / F.col("size"))
-        .where(100 * F.col("rest").cast("bigint") >= percent * F.col("size").cast("bigint"))
-        .drop("count")
-    )
+    prefixes = stored(_rare_prefixes(sets, percent))
     # The most typical member is the likeliest to link with all the others.
     buckets = prefixes.groupBy("shingle").agg(
         F.max(F.struct("typicality", "id"))["id"].alias("pivot"),
-        F.min("size").cast("bigint").alias("smallest"),
+        F.min("size").alias("smallest"),
         F.count("*").alias("n_members"),
     )
-    can_link = (100 + percent) * F.col("rest").cast("bigint") >= percent * (F.col("size") + F.col("smallest"))
+    can_link = (100 + percent) * F.col("rest") >= percent * (F.col("size") + F.col("smallest"))
     members = prefixes.join(stored(buckets.where("n_members > 1")), "shingle").where(can_link)
     return members.where("pivot != id").select("pivot", F.explode(F.array("pivot", "id")).alias("id"))
 
 
+def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set's shingles that others have too and that are rare enough to be the first it shares with a link.
+
+    ``rest`` counts the set's shingles from this one on, rarest first, and ``typicality`` is their mean
+    frequency. Sets are counted and looked up in blocks, so a family's common shingles travel once per block.
+    """
+
+    def cut(block: pa.Table, shared: pa.Table) -> pa.Table:
+        lists = block["shingles"].combine_chunks()
+        sizes, shingles = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten()
+        counts = shared["n"].take(pc.index_in(shingles, shared["shingle"])).fill_null(1).to_numpy()
+        owners, places = spread(sizes)
+        by_rarity, rest = np.lexsort((shingles.to_numpy(), counts, owners)), sizes[owners] - places
+        chosen = (counts[by_rarity] > 1) & (100 * rest >= percent * sizes[owners])
+        return pa.table(
+            {
+                "id": block["id"].take(owners[chosen]),
+                "size": sizes[owners[chosen]],
+                "shingle": shingles.take(by_rarity[chosen]),
+                "rest": rest[chosen],
+                "typicality": (np.bincount(owners, counts) / sizes)[owners[chosen]],
+            }
+        )
+
+    n_blocks = (sets.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    blocks = sets.select(F.pmod("id", F.lit(n_blocks)).alias("block"), "id", "shingles").groupBy("block")
+    shared = _shared_shingles(blocks, n_blocks).groupBy("block")
+    columns = "id bigint, size bigint, shingle bigint, rest bigint, typicality double"
+    return blocks.cogroup(shared).applyInArrow(cut, columns)
+
+
+def _shared_shingles(blocks: GroupedData, n_shards: int) -> DataFrame:
+    """Each ``block``'s distinct shingles that are in two or more sets of any block, with that number ``n``.
+
+    A block sends its counts as one array per shard of the shingles. A shard adds them up and answers
+    only for the shared ones, so the many shingles that a single set has are shuffled just once.
+    """
+
+    def ask(block: pa.Table) -> pa.Table:
+        shingles, counts = np.unique(block["shingles"].combine_chunks().flatten().to_numpy(), return_counts=True)
+        by_shard = np.argsort(shingles % n_shards, kind="stable")
+        shards, lengths = np.unique(shingles % n_shards, return_counts=True)
+        lists = {"shingles": list_of(lengths, shingles[by_shard]), "counts": list_of(lengths, counts[by_shard])}
+        return pa.table({"shard": shards, "block": pa.repeat(block["block"][0], len(shards)), **lists})
+
+    def answer(shard: pa.Table) -> pa.Table:
+        shingles, counts = (shard[name].combine_chunks() for name in ("shingles", "counts"))
+        distinct = pc.dictionary_encode(shingles.flatten()).indices.to_numpy()
+        totals = np.bincount(distinct, counts.flatten().to_numpy()).astype(np.int64)[distinct]
+        askers = shard["block"].take(shingles.value_parent_indices())
+        return pa.table({"block": askers, "shingle": shingles.flatten(), "n": totals}).filter(totals > 1)
+
+    asked = blocks.applyInArrow(ask, "shard bigint, block bigint, shingles array<bigint>, counts array<bigint>")
+    return stored(asked.groupBy("shard").applyInArrow(answer, "block bigint, shingle bigint, n bigint"))
+
+
 def _verified_components(neighbours: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     members = neighbours.join(sets.select("id", "key", "size"), "id")
     members = stored(members.join(_block_counts(members, "n_blocks"), "pivot"))

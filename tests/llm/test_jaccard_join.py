@@ -65,6 +65,7 @@ def test_groups_equal_brute_force_with_boilerplate_families_and_chains(spark, mo
     rng.shuffle(texts)
     # Small blocks and batches put the large family and its buckets across their borders.
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 4096)
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "101"}):
         found = by_id(near_duplicate_groups(documents(spark, texts)), "n_shingles", "component_id")
     assert found == brute_force(texts)
@@ -76,6 +77,11 @@ def test_exactly_eighty_percent_links_and_less_does_not(spark):
     assert by_id(near_duplicate_groups(documents(spark, texts)), "component_id") == {0: 0, 1: 0, 2: 2, 3: 3}
 
 
+def test_short_texts_that_crowd_only_empty_parts_stay_apart(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(9)) for i in range(3000)]
+    assert by_id(near_duplicate_groups(documents(spark, texts)), "component_id") == {i: i for i in range(3000)}
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     first, second, third = prose(1, 100), prose(2, 100), prose(3, 100)
     rows = [(4, first), (4, first), (9, first + " more"), (None, first), (None, second), (4, third), (7, ""), (8, "")]
