@@ -258,16 +258,20 @@ def _best_bins(histograms: np.ndarray) -> Iterator[tuple[int, int, int, Tally, T
 
     Yields the leaf's position, the feature, the bin, and what goes left and right.
     """
-    left = histograms.cumsum(axis=2)
-    right = left[:, :, -1:] - left
+    running = histograms.cumsum(axis=2)
+    leaf, feature, slot = histograms[..., 0].nonzero()
+    left = running[leaf, feature, slot]
+    right = running[leaf, feature, -1] - left
     # Products of larger counts need Python's integers to stay exact.
-    exact = np.int64 if left.max() < 2**31 else object
-    (n_left, wins_left), (n_right, wins_right) = (np.moveaxis(side, 3, 0).astype(exact) for side in (left, right))
+    exact = np.int64 if left.max(initial=0) < 2**31 else object
+    (n_left, wins_left), (n_right, wins_right) = left.T.astype(exact), right.T.astype(exact)
     contrast = (wins_left * n_right - wins_right * n_left).astype(float)
-    gains = np.where(histograms[..., 0] > 0, contrast**2 / np.maximum(n_left * n_right, 1).astype(float), 0)
-    may_be_best = (gains > 0) & (gains >= gains.max(axis=(1, 2), keepdims=True) * (1 - GAIN_TOLERANCE))
+    gains = contrast**2 / np.maximum(n_left * n_right, 1).astype(float)
+    best = np.zeros(len(histograms))
+    np.maximum.at(best, leaf, gains)
+    may_be_best = (gains > 0) & (gains >= best[leaf] * (1 - GAIN_TOLERANCE))
     sides = (map(Tally._make, side[may_be_best].tolist()) for side in (left, right))
-    return zip(*(axis.tolist() for axis in may_be_best.nonzero()), *sides, strict=True)
+    return zip(*(axis[may_be_best].tolist() for axis in (leaf, feature, slot)), *sides, strict=True)
 
 
 def _parent(number: int, node_id: int) -> Leaf:
