@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.features import all_usable, binary_label
+from hashmark.operators.grouping import latest_rows
 
 # The win model's inputs, in the order that models and positional requests use.
 FEATURE_TYPES = {
@@ -19,6 +20,8 @@ FEATURES = tuple(FEATURE_TYPES)
 LABEL = "win_loss_binary"
 MODEL_NAME = "decisiontree"
 FEATURED_TEAM = "SF"
+# What a report in ``game_stats`` is about.
+GAME_KEY = ("game_id", "team_id")
 
 TEAM_COLUMNS = {
     "team_id": "bigint",
@@ -93,3 +96,12 @@ def labelled(games: DataFrame) -> DataFrame:
 def usable_games(games: DataFrame) -> DataFrame:
     """The labelled games that a model can take: those whose features are all finite."""
     return labelled(games.where(all_usable(FEATURES)))
+
+
+def has_game_key() -> Column:
+    return F.col("game_id").isNotNull() & F.col("team_id").isNotNull()
+
+
+def corrected_games(reports: DataFrame) -> DataFrame:
+    """The latest report of every team in every game, as a merge of all reports would leave it."""
+    return latest_rows(reports.where(has_game_key()), GAME_KEY, "reported_at")

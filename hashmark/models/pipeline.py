@@ -15,8 +15,8 @@ from hashmark.sources.filesystem import list_names, literal_path
 VECTOR = "features"
 # What MLlib stores per node, as far as it is read here. A leaf has -1 for its children.
 SAVED_NODE_SCHEMA = (
-    "id int, prediction double, impurity double, rawCount bigint, gain double, leftChild int, rightChild int,"
-    " split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"
+    "id int, prediction double, impurityStats array<double>, rawCount bigint, gain double,"
+    " leftChild int, rightChild int, split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"
 )
 
 
@@ -30,6 +30,11 @@ class TreeSpec:
     max_bins: int = 32
     seed: int = 42
 
+    @property
+    def columns(self) -> list[str]:
+        """All that a fit reads of a row."""
+        return [*self.features, self.label]
+
 
 def fit_pipeline(rows: DataFrame, spec: TreeSpec) -> PipelineModel:
     """Fit a model that takes the raw feature columns. There must be rows, and all of them usable."""
@@ -41,7 +46,7 @@ def fit_pipeline(rows: DataFrame, spec: TreeSpec) -> PipelineModel:
         maxBins=spec.max_bins,
         seed=spec.seed,
     )
-    return Pipeline(stages=[assembler, regressor]).fit(rows.select(*spec.features, spec.label))
+    return Pipeline(stages=[assembler, regressor]).fit(rows.select(*spec.columns))
 
 
 def score_table(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
@@ -66,7 +71,10 @@ def saved_tree(spark: SparkSession, path: str, features: Sequence[str]) -> Tree:
 
     def node(saved) -> Node:
         if saved.leftChild < 0:
-            return Node(saved.id, saved.prediction, saved.rawCount, variance=saved.impurity)
+            # The saved impurity is -1 for a leaf that has no possible split, so the sums are used instead.
+            weight, total, squares = saved.impurityStats
+            variance = (squares - total * total / weight) / weight
+            return Node(saved.id, saved.prediction, saved.rawCount, variance=variance)
         return Node(
             saved.id,
             saved.prediction,

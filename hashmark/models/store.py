@@ -17,6 +17,7 @@ from hashmark.models.registry import (
     STAGES,
     UNSTAGED,
     VERSION_COLUMNS,
+    VERSION_KEY,
     Registry,
 )
 from hashmark.models.tree import Tree
@@ -28,10 +29,11 @@ from hashmark.sources.tables import AppendTable, SnapshotTable
 LOGGED_RUN_COLUMNS = {
     **RUN_COLUMNS,
     "features": "array<string>",
+    "label": "string",
     "max_bins": "int",
     "n_rows": "bigint",
     "n_skipped": "bigint",
-    "n_wins": "bigint",
+    "label_total": "double",
     "n_leaves": "int",
     "rmse": "double",
     "model_path": "string",
@@ -65,8 +67,9 @@ class Run:
         return self.tree.root.row_count
 
     @property
-    def n_wins(self) -> int:
-        return round(self.tree.root.prediction * self.n_rows)
+    def label_total(self) -> float:
+        """The sum of the training labels: the number of wins, if they are 0 and 1."""
+        return self.tree.root.prediction * self.n_rows
 
     def record(self) -> tuple:
         """The run as a row of ``LOGGED_RUN_COLUMNS``; its ``rmse`` is the training error."""
@@ -76,10 +79,11 @@ class Run:
             self.spec.max_depth,
             self.tree.records(),
             list(self.spec.features),
+            self.spec.label,
             self.spec.max_bins,
             self.n_rows,
             self.n_skipped,
-            self.n_wins,
+            self.label_total,
             len(self.tree.leaves),
             self.tree.training_rmse(),
             self.model_path,
@@ -103,6 +107,10 @@ class ModelStore:
         """The versions and runs as they are now."""
         return Registry(self.versions.read(), self.runs.read())
 
+    def set_aside(self, run_id: str) -> SnapshotTable:
+        """The rows that a run could not use."""
+        return SnapshotTable(self.spark, f"{self.root}/set_aside/{run_id}")
+
     def start_from(self, versions: DataFrame, runs: DataFrame | None = None) -> "ModelStore":
         """Begin with a copy of another registry. A table that already has contents keeps them."""
         if runs is not None:
@@ -130,6 +138,12 @@ class ModelStore:
         self.versions.update(with_new_versions)
         return numbers
 
+    def adopt_versions(self, others: DataFrame) -> None:
+        """Register versions from another registry under their own numbers. A number in use keeps its run."""
+        self.versions.update(
+            lambda own: own.unionByName(others.join(own, list(VERSION_KEY), "anti").select(*VERSION_COLUMNS))
+        )
+
     def publish_runs(self, name: str) -> None:
         """Register every run that no version points at as the next version of ``name``, oldest first."""
 

@@ -20,34 +20,42 @@ log = logging.getLogger(__name__)
 
 
 def set_aside_unusable(
-    rows: DataFrame, features: Sequence[str], rejects: SnapshotTable
+    rows: DataFrame, needed: Sequence[str], rejects: SnapshotTable
 ) -> tuple[DataFrame, int]:
-    """Store the rows with a null, NaN or infinite feature; return the others and how many went."""
-    usable = all_usable(features)
-    rejects.replace(rows.where(~usable).withColumn("bad_feature", first_unusable(features)))
+    """Store the rows in which a ``needed`` column is null, NaN or infinite; return the others and how many went."""
+    usable = all_usable(needed)
+    rejects.replace(rows.where(~usable).withColumn("bad_column", first_unusable(needed)))
     n_skipped = rejects.read().count()
-    log.info("Set aside %d rows with unusable features in %s", n_skipped, rejects.root)
+    log.info("Set aside %d unusable rows in %s", n_skipped, rejects.root)
     return rows.where(usable), n_skipped
 
 
+def fit_run(store: ModelStore, run_id: str, usable: DataFrame, spec: TreeSpec) -> Run:
+    """Fit and save a model, without logging it yet.
+
+    Its tree and its training error are read from the saved files, and so describe the model that others
+    will load.
+    """
+    started_at = now()
+    path = save_pipeline(fit_pipeline(usable, spec), store.pipelines_root)
+    return Run(spec, saved_tree(store.spark, path, spec.features), started_at, run_id, model_path=path)
+
+
 def train_run(
     store: ModelStore, rows: DataFrame, spec: TreeSpec, metrics: Mapping[str, float] | None = None
 ) -> Run | None:
     """Fit, save and log one model under a fresh run id; None if no row is usable.
 
-    The log entry is the last step, so a run that stops early leaves none. Its tree and its training
-    error are read from the saved files, and so describe the model that others will load.
+    The label may be any number. Rows without a finite label and features are set aside. The log entry is
+    the last step, so a run that stops early leaves none.
     """
-    started_at, run_id = now(), uuid.uuid4().hex
-    rejects = SnapshotTable(store.spark, f"{store.root}/set_aside/{run_id}")
-    usable, n_skipped = set_aside_unusable(rows, spec.features, rejects)
+    run_id = uuid.uuid4().hex
+    usable, n_skipped = set_aside_unusable(rows, spec.columns, store.set_aside(run_id))
     if usable.isEmpty():
         return None
-    path = save_pipeline(fit_pipeline(usable, spec), store.pipelines_root)
-    tree = saved_tree(store.spark, path, spec.features)
-    run = Run(spec, tree, started_at, run_id, n_skipped, path, metrics=metrics or {})
+    run = replace(fit_run(store, run_id, usable, spec), n_skipped=n_skipped, metrics=metrics or {})
     store.log([run])
-    log.info("Run %s has a training RMSE of %.4f", run_id, tree.training_rmse())
+    log.info("Run %s has a training RMSE of %.4f", run_id, run.tree.training_rmse())
     return run
 
 
@@ -70,7 +78,7 @@ def tune_depth(
 
     The run's metrics hold every depth's error. With too few rows to hold any out, nothing is fitted.
     """
-    search = cross_validate(rows.where(all_usable(spec.features)), spec, balanced_folds(folds), depths)
+    search = cross_validate(rows.where(all_usable(spec.columns)), spec, balanced_folds(folds), depths)
     if search.best_depth is None:
         return search, None
     metrics = {f"cv_rmse_depth_{depth}": rmse for depth, rmse in search.mean_rmse.items()}

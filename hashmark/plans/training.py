@@ -1,11 +1,22 @@
-"""Jobs that fit the win tree."""
+"""Jobs that fit the win tree, and the same tree for other labels."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.football import FEATURES, LABEL, MODEL_NAME, labelled, usable_games
+from hashmark.football import (
+    FEATURES,
+    GAME_KEY,
+    LABEL,
+    MODEL_NAME,
+    corrected_games,
+    has_game_key,
+    labelled,
+    usable_games,
+)
+from hashmark.functions.features import all_usable
 from hashmark.models.explain import importance_table, node_table
 from hashmark.models.growing import best_splits, grow_exact_tree, weighted_samples
 from hashmark.models.pipeline import (
@@ -15,17 +26,28 @@ from hashmark.models.pipeline import (
     save_pipeline,
     score_table,
 )
+from hashmark.models.retraining import retrain
 from hashmark.models.training import train_per_group, train_run, train_version, tune_depth
 from hashmark.models.validation import backtest, cross_validate, eliminate_features, keyed_folds
 from hashmark.operators.joins import dimension_join
-from hashmark.session import local_rows
-from hashmark.workspace import Source, Workspace, destination, read_table, read_versions
+from hashmark.session import local_rows, stored
+from hashmark.workspace import Source, Workspace, destination, read_runs, read_table, read_versions
 
 WIN_TREE = TreeSpec(FEATURES, LABEL, max_depth=4, max_bins=32)
 # The grid that tuning searches.
 DEPTHS = (3, 5, 7, 10)
 FOLDS = 10
 
+CONTEST_COLUMNS = {
+    "game_id": "bigint",
+    "team_id": "bigint",
+    LABEL: "int",
+    "version_no": "bigint",
+    "n_train": "bigint",
+    **dict.fromkeys(("old_prediction", "new_prediction", "old_rmse", "new_rmse"), "double"),
+    "promoted": "boolean",
+}
+
 
 def _all_games(spark: SparkSession, source: Source) -> DataFrame:
     return labelled(read_table(spark, source, "game_stats"))
@@ -45,7 +67,45 @@ def train_and_log_run(spark: SparkSession, source: Source, into: Workspace | Non
     store = destination(spark, source, into).models
     run = train_run(store, _all_games(spark, source), WIN_TREE)
     logged = store.runs.read().where(F.col("run_id") == (run.run_id if run else None))
-    return logged.select("max_depth", "n_rows", "n_skipped", "n_wins", "n_leaves", "rmse")
+    n_wins = F.round("label_total").cast("bigint").alias("n_wins")
+    return logged.select("max_depth", "n_rows", "n_skipped", n_wins, "n_leaves", "rmse")
+
+
+def train_points_model(
+    spark: SparkSession, source: Source, into: Workspace | None = None, label: str = "points_scored"
+) -> DataFrame:
+    """Train a tree for a numeric column as one tracked run, and score the games that it was fitted to.
+
+    Predictions come from the saved model, and ``logged_rmse`` from the run's entry in the log.
+    """
+    store, spec = destination(spark, source, into).models, replace(WIN_TREE, label=label)
+    games = read_table(spark, source, "game_stats")
+    used = games.where(all_usable(spec.columns)).select(*GAME_KEY, *spec.columns)
+    run = train_run(store, games, spec)
+    if run is None:
+        return _no_rows(used, prediction="double", logged_rmse="double")
+    logged = store.runs.read().where(F.col("run_id") == run.run_id).select("model_path", "rmse").first()
+    return score_table(load_pipeline(logged.model_path), used).withColumn("logged_rmse", F.lit(logged.rmse))
+
+
+def retrain_and_promote(spark: SparkSession, source: Source, into: Workspace | None = None) -> DataFrame:
+    """Retrain on the corrected games, and promote the new version if it beats production on the last season.
+
+    That season is held out from the fit. Each of its games is returned with both predictions and the
+    decision. The version is registered either way, but only once for the same games.
+    """
+    store = destination(spark, source, into).models.start_from(read_versions(spark, source), read_runs(spark, source))
+    reports = read_table(spark, source, "game_stats")
+    # Reports without ids go along only to be set aside and counted.
+    games = stored(labelled(corrected_games(reports).unionByName(reports.where(~has_game_key()))))
+    contest = retrain(store, MODEL_NAME, games, WIN_TREE, "season", GAME_KEY)
+    if contest is None:
+        return local_rows(spark, [], CONTEST_COLUMNS)
+    decision = {
+        name: F.lit(getattr(contest, name)).cast(CONTEST_COLUMNS[name])
+        for name in ("version_no", "n_train", "old_rmse", "new_rmse", "promoted")
+    }
+    return contest.scored.withColumns(decision).select(*CONTEST_COLUMNS)
 
 
 def train_register_score(
@@ -197,7 +257,7 @@ def division_models(spark: SparkSession, source: Source, into: Workspace | None
         drops = run.tree.error_drops(FEATURES)
         top_feature = None if run.tree.root.is_leaf else max(drops, key=drops.get)
         errors = run.tree.pruned(0).training_rmse(), run.tree.training_rmse()
-        rows.append((division, run.n_rows, run.n_wins, *errors, top_feature))
+        rows.append((division, run.n_rows, round(run.label_total), *errors, top_feature))
     columns = {
         "division": "string",
         "n_rows": "bigint",

@@ -1,5 +1,6 @@
 """What the jobs of ``versions`` return, in DuckDB SQL, and the tree walk that other checks share."""
 
+from hashmark.football import FEATURES
 from hashmark.plans.profiles_sql import FEATURE_NAMES, IS_USABLE, USABLE_GAMES
 
 # From inputs(run_id, x, ...): "visits" has every input at every node that it passes, "scored" at its leaf.
@@ -39,6 +40,32 @@ UNION ALL
 SELECT game_id, team_id, version_no, NULL FROM game_stats, newest WHERE ({IS_USABLE}) IS NOT TRUE
 """
 
+_NEWEST_REPORT_FIRST = ", ".join(
+    f"{name} DESC NULLS LAST" for name in ("reported_at", "season", "game_date", "points_scored", "win_loss", *FEATURES)
+)
+CORRECTED_GAMES = f"""corrected AS (
+    SELECT * FROM game_stats WHERE game_id IS NOT NULL AND team_id IS NOT NULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY game_id, team_id ORDER BY {_NEWEST_REPORT_FIRST}))"""
+
+FORECAST_GAMES = f"""WITH RECURSIVE {CORRECTED_GAMES},
+dated AS (SELECT * FROM corrected WHERE season IS NOT NULL AND game_date IS NOT NULL),
+form AS (
+    SELECT g.game_id, g.team_id, coalesce(g.win_loss = 'W', false) AS won, count(h.game_id) AS n_prior,
+           [{", ".join(f"round(avg(h.{name}), 6)" for name in FEATURES)}] AS x
+    FROM dated g LEFT JOIN (SELECT * FROM dated WHERE {IS_USABLE}) h
+        ON h.team_id = g.team_id AND h.season = g.season AND h.game_date < g.game_date
+    GROUP BY g.game_id, g.team_id, g.win_loss
+), inputs AS (SELECT * FROM form, {IN_PRODUCTION}), {TREE_WALK},
+sides AS (
+    SELECT game_id, team_id, n_prior, CASE WHEN n_prior > 0 THEN prediction END AS prediction, won,
+           count(*) OVER (PARTITION BY game_id) AS n_sides
+    FROM scored
+)
+SELECT a.game_id, a.team_id, a.n_prior, a.prediction, b.team_id AS opponent_id,
+       b.prediction AS opponent_prediction, a.prediction > b.prediction AS favoured, a.won
+FROM sides a LEFT JOIN (SELECT * FROM sides WHERE n_sides = 2) b ON a.game_id = b.game_id AND a.team_id <> b.team_id
+"""
+
 VERSION_RMSE = f"""{_ALL_SCORES}
 SELECT model_name, version_no, count(*) AS n_rows, {_RMSE} AS rmse,
        avg(abs(prediction - y)) AS mae, avg(prediction) AS mean_prediction

@@ -1,5 +1,6 @@
 """Training on labels other than 0 and 1."""
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from hashmark.functions.features import all_usable
 from hashmark.models.growing import weighted_samples
 from hashmark.models.pipeline import TreeSpec, load_pipeline, score_table
 from hashmark.models.training import train_run
+from hashmark.plans.training import train_points_model
 from hashmark.workspace import read_table
+from tests import brute_force
 
 
 @pytest.mark.parametrize("label", ["points_scored", "0.5D"])
@@ -23,3 +26,37 @@ def test_a_run_logs_the_error_that_an_evaluator_finds(spark, small_dir, workspac
 def test_grouped_training_refuses_other_labels(spark):
     with pytest.raises(Exception, match="needs 0 or 1 in id"):
         weighted_samples(spark.range(3).withColumn("x", F.lit(1.0)), TreeSpec(["x"], "id"))
+
+
+def test_the_points_model_predicts_leaf_means_and_logs_its_true_error(spark, medium_dir, workspace):
+    games = read_table(spark, medium_dir, "game_stats").toPandas()
+    usable = games[np.isfinite(games[[*FEATURES, "points_scored"]].astype(float)).all(axis=1)]
+    scored = train_points_model(spark, medium_dir, workspace).toPandas()
+    assert sorted(scored.points_scored) == sorted(usable.points_scored)
+    means = scored.groupby("prediction").points_scored.mean()
+    assert len(means) <= 16 and means.to_numpy() == pytest.approx(means.index.to_numpy())
+
+    x, y = scored[list(FEATURES)].to_numpy(float), scored.points_scored.to_numpy()
+    (logged_rmse,) = scored.logged_rmse.unique()
+    assert logged_rmse == pytest.approx(brute_force.rmse(scored.prediction, y))
+    assert logged_rmse <= 1.05 * brute_force.greedy_rmse(x, y, 4)
+    (run,) = workspace.models.runs.read().collect()
+    assert (run.label, run.n_rows, run.n_skipped) == ("points_scored", len(usable), len(games) - len(usable))
+
+
+def test_rows_with_an_unusable_label_are_set_aside(spark, workspace):
+    labels = [1.5, 2.5, None, float("nan"), float("inf")]
+    rows = spark.createDataFrame([(1.0, label) for label in labels], "x double, y double")
+    run = train_run(workspace.models, rows, TreeSpec(["x"], "y"))
+    assert (run.n_rows, run.n_skipped, run.tree.training_rmse()) == (2, 3, 0.5)
+    assert [row.bad_column for row in workspace.models.set_aside(run.run_id).read().collect()] == ["y"] * 3
+
+
+def test_a_leaf_that_cannot_be_split_still_adds_its_error(spark, workspace):
+    rows = spark.createDataFrame([(0.0, 0), (0.0, 1), (1.0, 1), (1.0, 1)], "x double, y int")
+    run = train_run(workspace.models, rows, TreeSpec(["x"], "y"))
+    assert run.tree.training_rmse() == pytest.approx(brute_force.rmse([0.5, 0.5, 1, 1], [0, 1, 1, 1]))
+
+
+def test_no_points_model_without_games(spark, empty_dir):
+    assert train_points_model(spark, empty_dir).collect() == []
