@@ -6,7 +6,7 @@ A job that needs a version which the registry lacks returns no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.football import FEATURES, LABEL, MODEL_NAME, usable_games
+from hashmark.football import FEATURES, GAME_KEY, LABEL, MODEL_NAME, corrected_games, usable_games, won
 from hashmark.models.evaluation import (
     area_under_roc,
     calibration,
@@ -23,12 +23,14 @@ from hashmark.models.scoring import OneTree
 from hashmark.models.store import ModelStore
 from hashmark.models.tree import shares
 from hashmark.models.what_if import INTERVAL_COLUMNS, interval_effects, shuffled_errors
-from hashmark.session import checkpointed, local_rows
+from hashmark.operators.history import prior_means, with_opponents
+from hashmark.session import checkpointed, local_rows, stored
 from hashmark.workspace import Source, Workspace, destination, read_registry, read_runs, read_table
 
 CUTOFF_PERCENTAGES = range(10, 100, 10)
 # A prediction from here up calls the game a win.
 WIN_CUTOFF = 0.5
+FORM_DECIMALS = 6
 
 SCORED_COLUMNS = {
     "game_id": "bigint",
@@ -36,6 +38,16 @@ SCORED_COLUMNS = {
     "version_no": "bigint",
     "prediction": "double",
 }
+FORECAST_COLUMNS = {
+    "game_id": "bigint",
+    "team_id": "bigint",
+    "n_prior": "bigint",
+    "prediction": "double",
+    "opponent_id": "bigint",
+    "opponent_prediction": "double",
+    "favoured": "boolean",
+    "won": "boolean",
+}
 COMPARISON_COLUMNS = {
     "season": "int",
     "n_rows": "bigint",
@@ -112,6 +124,23 @@ def score_with_version(
     return warehouse.replace("game_predictions", scored.select(*SCORED_COLUMNS))
 
 
+def forecast_games(spark: SparkSession, source: Source) -> DataFrame:
+    """Name each game's favourite from what was known before it: both teams' averages so far that season.
+
+    The production version scores the averages of a team's usable, corrected games of earlier dates. A team
+    without any gets no prediction, and a game without exactly two teams no opponent or favourite.
+    """
+    tree = _win_tree(spark, source, PRODUCTION)
+    if tree is None:
+        return local_rows(spark, [], FORECAST_COLUMNS)
+    dated = corrected_games(read_table(spark, source, "game_stats")).dropna(subset=["season", "game_date"])
+    games = stored(dated.select(*GAME_KEY, "season", "game_date", *FEATURES, (won() == 1).alias("won")))
+    form = tree.predict(prior_means(games, ["team_id", "season"], "game_date", FEATURES, FORM_DECIMALS))
+    sides = games.join(form, ["team_id", "season", "game_date"]).select(*GAME_KEY, "n_prior", "prediction", "won")
+    matches = with_opponents(stored(sides), "game_id", "team_id", "prediction")
+    return matches.withColumn("favoured", F.col("prediction") > F.col("opponent_prediction")).select(*FORECAST_COLUMNS)
+
+
 def version_errors(registry: Registry, games: DataFrame) -> DataFrame:
     """The errors of every version of every model on the usable games."""
     figures = error_figures(version_outcomes(registry, usable_games(games), FEATURES, LABEL), VERSION_KEY)
@@ -207,8 +236,8 @@ def saved_model_importances(spark: SparkSession, source: Source) -> DataFrame:
     if scorer is None:
         return local_rows(spark, [], IMPORTANCE_COLUMNS)
     today = scorer.tree.reweighted(node_tallies(scorer, _games(spark, source), LABEL))
-    stored, current = (shares(tree.error_drops(FEATURES)) for tree in (scorer.tree, today))
-    return local_rows(spark, [(f, stored[f], current[f]) for f in FEATURES], IMPORTANCE_COLUMNS)
+    trained, current = (shares(tree.error_drops(FEATURES)) for tree in (scorer.tree, today))
+    return local_rows(spark, [(f, trained[f], current[f]) for f in FEATURES], IMPORTANCE_COLUMNS)
 
 
 def partial_dependence(spark: SparkSession, source: Source) -> DataFrame:
