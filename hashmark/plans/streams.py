@@ -14,7 +14,7 @@ from hashmark.sources.lines import Inbox
 from hashmark.streaming.ingest import FileIngest, Upsert
 from hashmark.streaming.job import FILES_PER_BATCH
 from hashmark.streaming.reports import WEEKLY_ERROR_COLUMNS, TeamAverages, TeamLeaderboards, WeeklyModelError
-from hashmark.streaming.requests import ProductionScoring, RequestScoring, RequestTraffic
+from hashmark.streaming.requests import ProductionScoring, RequestScoring, RequestTraffic, VersionScoring
 from hashmark.workspace import Source, Workspace, read_registry, read_table
 
 
@@ -74,6 +74,19 @@ def score_requests(
     return job.run(requests, follow, into.clean_up)
 
 
+def serve_versions(requests: DataFrame, into: Workspace, follow: bool = False) -> DataFrame:
+    """Answer each request once, from the versions registered by then, and say which one it asked for.
+
+    A new version can be called by its number without a restart. An earlier ``unknown_model`` stays final.
+    """
+    return version_scoring(into).run(requests, follow, into.clean_up)
+
+
+def version_scoring(workspace: Workspace) -> VersionScoring:
+    """The job behind ``serve_versions``, for a caller that starts and stops it."""
+    return VersionScoring(workspace.spark, workspace.folder("version_responses"), workspace.models, FEATURES)
+
+
 def serve_production(requests: DataFrame, into: Workspace, follow: bool = False) -> DataFrame:
     """Answer each request once, with whichever version of its model is in production by then."""
     return production_scoring(into).run(requests, follow, into.clean_up)

@@ -92,6 +92,12 @@ class RequestScoring(ScoringJob):
         return registry.forest_by_version(self.features)
 
 
+class VersionScoring(RequestScoring):
+    """Like ``RequestScoring``, but every response repeats the model and version that its request named."""
+
+    context = {"request_id": "bigint", "model_name": "string", "version_no": "bigint"}
+
+
 class ProductionScoring(ScoringJob):
     """Answers each request with the production version of the model that it names.
 
