@@ -28,6 +28,7 @@ STREAMS = {
     "model_error": (streams.model_error, "game_stats"),
     "request_traffic": (streams.request_traffic, "scoring_requests"),
     "score_requests": (streams.score_requests, "scoring_requests"),
+    "serve_versions": (streams.serve_versions, "scoring_requests"),
     "serve_production": (streams.serve_production, "scoring_requests"),
 }
 
@@ -111,7 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     reading = argparse.ArgumentParser(add_help=False)
-    reading.add_argument("--format", default="csv", help="csv, json, parquet, orc or another Spark format")
+    reading.add_argument("--format", default="csv", help="csv, json, jsonl, parquet, orc or another Spark format")
     reading.add_argument("--separator", default=",")
     reading.add_argument("--header", action=argparse.BooleanOptionalAction, default=True)
     reading.add_argument("--infer-types", action=argparse.BooleanOptionalAction, default=True)

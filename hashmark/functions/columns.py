@@ -16,6 +16,17 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def distinct_names(wanted: Iterable[str]) -> list[str]:
+    """Names that differ even without regard to case: one that is taken gets its position appended."""
+    names, taken = [], set()
+    for position, name in enumerate(wanted):
+        while name.lower() in taken:
+            name = f"{name}_{position}"
+        names.append(name)
+        taken.add(name.lower())
+    return names
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema in the text form that Spark's readers take."""
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())

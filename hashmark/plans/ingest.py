@@ -9,21 +9,24 @@ from hashmark.football import (
     FEATURED_TEAM,
     GAME_COLUMNS,
     GAME_FILE_COLUMNS,
+    GAME_KEY,
     PLAYER_COLUMNS,
     PLAYER_FILE_COLUMNS,
     TEAM_COLUMNS,
 )
 from hashmark.functions.columns import count_where
+from hashmark.operators.census import column_census
 from hashmark.operators.joins import union_all
 from hashmark.plans.leaderboards import ranked_team_games
 from hashmark.session import local_rows, run_concurrently
 from hashmark.sources.catalog import Warehouse
-from hashmark.sources.files import FileFormat, conform
-from hashmark.sources.ingest import ingest_file
+from hashmark.sources.files import JSON_OBJECTS, FileFormat, conform
+from hashmark.sources.ingest import PLACEHOLDER_COLUMN, ingest_file
 from hashmark.sources.landing import plan_loads
 from hashmark.sources.lines import Inbox
 from hashmark.sources.merge import LatestReports
 from hashmark.sources.quarantine import MISTYPED, RAGGED, load_with_quarantine
+from hashmark.sources.tables import AppendTable, Storage
 from hashmark.workspace import Source, Workspace, destination, read_table
 
 GAMES_FILE = "game_stats.csv"
@@ -51,6 +54,11 @@ CATALOG_STEP_COLUMNS = {
     "table_rows": "bigint",
     "table_columns": "int",
 }
+MAINTENANCE_STEP_COLUMNS = {
+    "step_no": "int",
+    "action": "string",
+    **dict.fromkeys(("n_rows", "total_rushing", "live_files", "live_bytes", "stored_bytes"), "bigint"),
+}
 
 
 def load_games(warehouse: Warehouse, landing: str) -> DataFrame:
@@ -93,6 +101,17 @@ def infer_player_feed(warehouse: Warehouse, landing: str) -> DataFrame:
     return ingest_file(warehouse, f"{landing}/{PLAYER_FEED_FILE}", FileFormat("json"), "player_feed_inferred")
 
 
+def describe_player_feed(warehouse: Warehouse, landing: str) -> DataFrame:
+    """Load the player feed's whole objects with no declared schema, and report on the columns they get.
+
+    Nested keys are listed by their path. ``n_broken`` counts the lines that were kept out of the table.
+    """
+    table = "player_feed_objects"
+    feed = ingest_file(warehouse, f"{landing}/{PLAYER_FEED_FILE}", FileFormat(JSON_OBJECTS), table)
+    n_broken = warehouse.broken_lines(table).read().count()
+    return column_census(feed.drop(PLACEHOLDER_COLUMN)).withColumn("n_broken", F.lit(n_broken).cast("bigint"))
+
+
 def load_player_deliveries(warehouse: Warehouse, paths_by_format: Mapping[str, str]) -> DataFrame:
     """Load columnar deliveries of player rows as one table each, and list them under their format."""
 
@@ -125,7 +144,7 @@ def load_incoming_games(warehouse: Warehouse, landing: str) -> DataFrame:
 
 def game_reports(spark: SparkSession, root: str) -> LatestReports:
     """The stored table with the latest report of every team in every game."""
-    return LatestReports(spark, root, GAME_COLUMNS, ["game_id", "team_id"], "reported_at")
+    return LatestReports(spark, root, GAME_COLUMNS, GAME_KEY, "reported_at")
 
 
 def player_reports(spark: SparkSession, root: str) -> LatestReports:
@@ -144,6 +163,29 @@ def merge_game_deliveries(spark: SparkSession, deliveries: Mapping[int, DataFram
     return reports.current.read()
 
 
+def load_and_maintain_players(spark: SparkSession, deliveries: Mapping[int, DataFrame], root: str) -> DataFrame:
+    """Append numbered deliveries of player rows to a table, compact it, and delete the files that this replaced.
+
+    After each of the three actions, the report shows the table's rows and its real files. Only files that
+    this call wrote are deleted; the table's ``unused_folders`` names those of earlier calls.
+    """
+    table = AppendTable(spark, root, PLAYER_COLUMNS)
+
+    def load() -> None:
+        for number, delivery in deliveries.items():
+            table.append(delivery, number)
+
+    actions = {"load": load, "compact": table.compact, "clean": table.remove_superseded}
+    report = []
+    for step_no, (name, action) in enumerate(actions.items(), start=1):
+        action()
+        n_rows, total_rushing = table.read().agg(F.count("*"), F.sum("rushing_yards")).first()
+        on_disk = table.storage()
+        live = Storage.total(on_disk.get(folder, Storage()) for folder in table.folders())
+        report.append((step_no, name, n_rows, total_rushing or 0, *live, Storage.total(on_disk.values()).n_bytes))
+    return local_rows(spark, report, MAINTENANCE_STEP_COLUMNS)
+
+
 def plan_table_loads(spark: SparkSession, source: Source) -> DataFrame:
     """From a listing of many landing folders, the table that each loadable file would become."""
     return plan_loads(read_table(spark, source, "store_listing"), "tables")

@@ -47,6 +47,11 @@ class Warehouse:
         folder = f"{self.root}/{_checked(table).lower()}"
         return SnapshotTable(self.spark, folder, file_format=self.file_format)
 
+    def broken_lines(self, table: str) -> SnapshotTable:
+        """The lines that the table's last load of JSON objects could not take."""
+        columns = {"file_name": "string", "line_text": "string"}
+        return SnapshotTable(self.spark, f"{self.files(table).root}/_broken_lines", columns)
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole contents and columns, and read them back.
 

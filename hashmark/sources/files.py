@@ -7,17 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.functions.columns import column, ddl, quoted
+from hashmark.functions.columns import column, ddl, distinct_names, quoted
 from hashmark.functions.json_values import json_value, parse_object
 from hashmark.functions.text_types import common_type, convert, lossless_type, narrowest_type_bit, parse_text
 from hashmark.operators.projection import evaluate_once
 from hashmark.session import checkpointed
 from hashmark.sources.filesystem import is_folder
+from hashmark.sources.json_lines import parse_objects
 from hashmark.sources.lines import ROW, file_lines, numbered, open_file, without_headers
 
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 QUOTING = {"quote": '"', "escape": '"'}
 BAD_LINE = "bad_line"
+JSON_OBJECTS = "jsonl"
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,8 @@ class FileFormat:
 
     ``columns`` declares the schema, which saves the pass that infers it. Delimited text is matched to
     it by position and JSON by exact key; a field that does not fit its type becomes null.
+
+    The format ``jsonl`` always infers its columns, and from whole objects only; see ``json_lines``.
     """
 
     name: str = "csv"
@@ -48,6 +52,8 @@ def read_file(spark: SparkSession, path: str, file_format: FileFormat = FileForm
     """Read one file, or one folder of like files. Delimited text without lines has no columns."""
     if file_format.name == "csv":
         return _read_delimited(spark, path, file_format)
+    if file_format.name == JSON_OBJECTS:
+        return parse_objects(file_lines(spark, path))
     if file_format.name == "json" and file_format.columns:
         return _read_json_lines(spark, path, file_format.columns)
     reader, visible = open_file(spark, path)
@@ -92,14 +98,7 @@ def profile_fields(fields: DataFrame) -> list[ColumnProfile]:
 
 def column_names(header_fields: Sequence[str]) -> list[str]:
     """Header fields as usable names: an empty or repeated one gets its position appended."""
-    names, taken = [], set()
-    for position, field in enumerate(header_fields):
-        name = field or f"_c{position}"
-        while name.lower() in taken:
-            name = f"{name}_{position}"
-        names.append(name)
-        taken.add(name.lower())
-    return names
+    return distinct_names(field or f"_c{position}" for position, field in enumerate(header_fields))
 
 
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

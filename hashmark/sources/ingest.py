@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from hashmark.session import local_rows, run_concurrently
 from hashmark.sources.catalog import Warehouse
-from hashmark.sources.files import FileFormat, read_file
+from hashmark.sources.files import JSON_OBJECTS, FileFormat, read_file
 from hashmark.sources.filesystem import is_within
+from hashmark.sources.json_lines import broken_lines
 from hashmark.sources.landing import file_manifest, plan_loads
+from hashmark.sources.lines import file_lines
 
 LOAD_REPORT_COLUMNS = {
     "file_name": "string",
@@ -29,13 +31,17 @@ def ingest_file(
     """Replace a table with the contents of one file, and return it as the catalog now serves it.
 
     Unless ``table`` is given, the table takes the file's name up to the first dot. If the load fails,
-    an earlier table of that name stays as it was.
+    an earlier table of that name stays as it was. Lines that the ``jsonl`` format cannot take are kept in
+    the warehouse's ``broken_lines``.
     """
     table = table or path.rstrip("/").rpartition("/")[2].partition(".")[0].lower()
     rows = read_file(warehouse.spark, path, file_format)
     if not rows.columns:
         rows = rows.withColumn(PLACEHOLDER_COLUMN, F.lit(None).cast("string"))
-    return warehouse.replace(table, rows)
+    loaded = warehouse.replace(table, rows)
+    if file_format.name == JSON_OBJECTS:
+        warehouse.broken_lines(table).replace(broken_lines(file_lines(warehouse.spark, path)))
+    return loaded
 
 
 def ingest_directory(

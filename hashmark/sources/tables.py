@@ -11,6 +11,7 @@ if that number is already there. Nothing is deleted unasked: ``unused_folders``
 it may remove, and a long-running writer can ``remove_superseded``. A table takes one writer at a time.
 """
 
+import math
 import re
 import uuid
 from abc import ABC, abstractmethod
@@ -37,12 +38,25 @@ from hashmark.sources.filesystem import (
 COMMIT_NAME = re.compile(r"(\d{12})-[0-9a-f]{32}")
 # Fewer segments than this are not worth rewriting as one.
 FOLD_FROM = 4
+# Compaction aims at this size, and rewrites the folders whose files average less than a quarter of it.
+TARGET_FILE_BYTES = 128 << 20
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer finished first. This write was not committed and can be tried again."""
 
 
+class Storage(NamedTuple):
+    """A number of data files, and their size."""
+
+    n_files: int = 0
+    n_bytes: int = 0
+
+    @classmethod
+    def total(cls, parts: Iterable["Storage"]) -> "Storage":
+        return cls(*map(sum, zip(*parts, strict=True)))
+
+
 class StoredTable(ABC):
     """The numbered writes below one folder. Subclasses decide which of them make up the table."""
 
@@ -119,8 +133,8 @@ class StoredTable(ABC):
         self._commits = dict(sorted({**commits, number: f"{self.root}/{name}"}.items()))
         return f"{self.root}/{name}"
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.format(self.file_format)
+    def _load(self, folders: Sequence[str], **options) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).options(**options)
         if self.columns is not None:
             if not folders:
                 return local_rows(self.spark, [], self.columns)
@@ -152,13 +166,69 @@ class SnapshotTable(StoredTable):
 
 
 class AppendTable(StoredTable):
-    """A table whose every write adds rows."""
+    """A table whose every write adds rows.
+
+    A compaction has a marker of its own kind, so it takes no number away from the writes. It first lists the
+    folders that it stands in for::
+
+        <root>/_replaced/<compacted folder>/<earlier folder>
+        <root>/_compactions/<compacted folder>
+    """
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        self._write(rows.select(*self.columns) if self.columns else rows, self.commits(), number)
+        commits = self.commits()
+        folder = self._write(rows.select(*self.columns) if self.columns else rows, commits, number)
+        if number not in commits:
+            self._own_folders.add(folder)
 
     def folders(self) -> list[str]:
-        return list(self.commits().values())
+        compactions = self._compactions()
+        replaced = {old for name in compactions for old in list_names(self.spark, f"{self.root}/_replaced/{name}")}
+        written = [*(f"{self.root}/{name}" for name in compactions), *self.commits().values()]
+        return [folder for folder in written if folder.rpartition("/")[2] not in replaced]
+
+    def storage(self) -> dict[str, Storage]:
+        """The data files of every folder at the table's location, in use or not. No file is opened."""
+        if not list_names(self.spark, self.root):
+            return {}
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(self.root))
+        folders = files.groupBy(F.regexp_extract("path", r"([^/]*)/[^/]*$", 1)).agg(F.count("*"), F.sum("length"))
+        return {f"{self.root}/{name}": Storage(*figures) for name, *figures in folders.collect()}
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge small files into ones of about ``target_bytes``, without a shuffle, until at most one is left.
+
+        Folders of large files are not touched, so the cost follows what was added since the last compaction.
+        If it stops, readers still see the earlier files. Those stay until ``remove_superseded`` is called.
+        """
+        while True:
+            on_disk = self.storage()
+            live = {folder: on_disk.get(folder, Storage()) for folder in self.folders()}
+            small = {folder: own for folder, own in live.items() if 4 * own.n_bytes < own.n_files * target_bytes}
+            total = Storage.total(small.values())
+            if total.n_files <= 1:
+                return
+            self._merge(list(small), math.ceil(total.n_bytes / target_bytes))
+
+    def _merge(self, folders: Sequence[str], n_files: int) -> None:
+        earlier = self._compactions()
+        name = f"{len(earlier):012d}-{uuid.uuid4().hex}"
+        self._own_folders.add(f"{self.root}/{name}")
+        # Without declared columns, one that only some of the writes have must not get lost.
+        rows = self._load(folders, mergeSchema=True).coalesce(n_files)
+        rows.write.format(self.file_format).option("maxRecordsPerFile", 0).save(f"{self.root}/{name}")
+        for folder in folders:
+            create_marker(self.spark, f"{self.root}/_replaced/{name}/{folder.rpartition('/')[2]}")
+        if not set(folders) <= set(self.folders()):
+            raise ConcurrentWriteError(self.root)
+        create_marker(self.spark, f"{self.root}/_compactions/{name}")
+
+    def _compactions(self) -> list[str]:
+        return sorted(filter(COMMIT_NAME.fullmatch, list_names(self.spark, f"{self.root}/_compactions")))
+
+    def _folders_before_last_write(self) -> list[str]:
+        # Adding rows replaces none, so a repeated batch needs no earlier state.
+        return []
 
 
 class Segment(NamedTuple):
