@@ -23,13 +23,21 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.features import feature_array
 from hashmark.models.pipeline import TreeSpec
-from hashmark.models.scoring import LEAF_ID, LEAF_PREDICTION, VALUES, Forest
+from hashmark.models.scoring import BROADCAST_LIMIT_NODES, VALUES
 from hashmark.models.tree import ROOT_ID, Node, Tally, Tree, error_drop
 from hashmark.operators.running import SLICE, running_totals
-from hashmark.session import stored
+from hashmark.session import local_rows, stored
 
 TREE_NO = "tree_no"
+LEAF_NO = "_leaf_no"
 AMOUNTS = ("n", "wins")
+# Flat arrays keep the code of a deep walk small enough for the JVM to compile it early.
+ROUTE_COLUMNS = {
+    "_feature": "array<int>",
+    "_threshold": "array<double>",
+    "_left": "array<int>",
+    "_wanted": "array<int>",
+}
 # Gains this close to the best are compared again in exact arithmetic; doubles err by far less.
 GAIN_TOLERANCE = 1e-13
 # About 40 MB of counts with seven features in 32 bins.
@@ -147,11 +155,11 @@ class Grower:
         return node_id < 2**self.spec.max_depth - 1 and 0 < node.prediction < 1
 
     def _exact_splits(self, leaves: Collection[Leaf]) -> dict[Leaf, Split]:
-        group = [TREE_NO, LEAF_ID, "feature"]
-        counts = self._of_features(_sum_amounts(self._values_in(leaves), [TREE_NO, LEAF_ID]))
+        ordered, group = sorted(leaves), [LEAF_NO, "feature"]
+        counts = self._of_features(_sum_amounts(self._values_in(ordered), [LEAF_NO]))
         candidates = defaultdict(list)
         for row in _shortlist(running_totals(counts, group, "value", AMOUNTS), [*group, SLICE]).collect():
-            candidates[row[TREE_NO], row[LEAF_ID]].append(_split(row, _midpoint(row.previous, row.value)))
+            candidates[ordered[row[LEAF_NO]]].append(_split(row, _midpoint(row.previous, row.value)))
         return {leaf: _best(splits) for leaf, splits in candidates.items()}
 
     def _binned_splits(self, leaves: Collection[Leaf]) -> dict[Leaf, Split]:
@@ -180,35 +188,46 @@ class Grower:
     def _histograms(self, leaves: Sequence[Leaf]) -> dict[Leaf, np.ndarray]:
         """Each leaf's rows and wins by feature and bin; a dropped feature has none."""
         slots = _cut_slots(self.spec)
-        binned = self._of_features(_to_bins(self._values_in(set(leaves)), slots))
-        counts = _sum_amounts(binned, [TREE_NO, LEAF_ID]).toArrow()
-        number, node_id, feature, place, *amounts = (values.to_numpy() for values in counts.columns)
-        # The leaves are sorted, and so are these codes for them.
-        code = lambda tree, node: (np.asarray(tree, np.int64) << 32) + node
-        index = np.searchsorted(code(*zip(*leaves, strict=True)), code(number, node_id))
         histograms = np.zeros((len(leaves), len(self.spec.features), slots, len(AMOUNTS)), np.int64)
-        histograms[index, feature, place % slots] = np.column_stack(amounts)
+        binned = _to_bins(self._of_features(self._values_in(leaves)), slots)
+        cell = F.expr(f"{LEAF_NO} * {len(self.spec.features) * slots}L + value")
+        cells, *amounts = (values.to_numpy() for values in binned.groupBy(cell).sum(*AMOUNTS).toArrow().columns)
+        histograms.reshape(-1, len(AMOUNTS))[cells] = np.column_stack(amounts)
         return dict(zip(leaves, histograms, strict=True))
 
-    def _values_in(self, leaves: Collection[Leaf]) -> DataFrame:
-        """One row per ``feature`` and ``value`` of the samples in these leaves.
+    def _values_in(self, leaves: Sequence[Leaf]) -> DataFrame:
+        """One row per ``feature`` and ``value`` of the samples in these leaves, whose position is ``LEAF_NO``.
 
-        The trees are sent with a prediction of 1 in those leaves and 0 elsewhere. Only that data
-        changes from pass to pass, so Spark reuses the code that it compiled for the first.
+        Only the trees' data changes from pass to pass, so Spark reuses the code that it compiled for the first.
         """
-        marked = {
-            number: Tree(
-                replace(node, prediction=float((number, node.id) in leaves))
-                for node in tree.nodes.values()
-            )
-            for number, tree in self.trees.items()
-        }
-        arrays = {} if self.cuts is None else {"_cuts": self.cuts}
-        forest = Forest.of(self.samples.sparkSession, marked, TREE_NO, self.spec.features, **arrays)
-        forest = replace(forest, depth=self.spec.max_depth - 1)
-        return forest.find_leaves(forest.attach(self.samples)).selectExpr(
-            "*", f"posexplode(if({LEAF_PREDICTION} = 1, {VALUES}, NULL)) AS (feature, value)"
+        wanted = {leaf: position for position, leaf in enumerate(leaves)}
+        rows = [
+            (number, *self._routes(number, wanted), self.cuts[number] if self.cuts else [])
+            for number in sorted({number for number, _ in leaves})
+        ]
+        table = local_rows(self.samples.sparkSession, rows, {TREE_NO: "int", **ROUTE_COLUMNS, "_cuts": "array<double>"})
+        n_entries = sum(len(features) + len(cuts) for _, features, *_, cuts in rows)
+        routed = self.samples.join(F.broadcast(table) if n_entries <= BROADCAST_LIMIT_NODES else table, TREE_NO)
+        at, steps = "0", []
+        for level in range(self.spec.max_depth - 1):
+            goes_right = f"get({VALUES}, get(_feature, {at})) > get(_threshold, {at})"
+            steps.append(f"get(_left, {at}) + if({goes_right}, 1, 0) AS _node_{level}")
+            at = f"_node_{level}"
+        return routed.selectExpr("*", *steps, f"get(_wanted, {at}) AS {LEAF_NO}").selectExpr(
+            LEAF_NO, *AMOUNTS, "_cuts", f"posexplode(if({LEAF_NO} IS NULL, NULL, {VALUES})) AS (feature, value)"
+        )
+
+    def _routes(self, number: int, wanted: Mapping[Leaf, int]) -> Iterator[list]:
+        """A tree as the arrays of ``ROUTE_COLUMNS``. A right child follows the left, and a leaf leads to itself."""
+        nodes = [node for _, node in self.trees[number].numbered()]
+        position = {node.id: index for index, node in enumerate(nodes)}
+        routes = (
+            (0, math.inf, position[node.id], wanted.get((number, node.id)))
+            if node.is_leaf
+            else (self.spec.features.index(node.feature), node.threshold, position[node.left_id], None)
+            for node in nodes
         )
+        return map(list, zip(*routes, strict=True))
 
     def _of_features(self, counts: DataFrame) -> DataFrame:
         if len(self.features) == len(self.spec.features):

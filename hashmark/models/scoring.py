@@ -146,23 +146,12 @@ class Forest(Scorer):
         return cls(features, depth or 0, keys, packed.drop("max_depth"), n_nodes or 0)
 
     @classmethod
-    def of(
-        cls,
-        spark: SparkSession,
-        trees: Mapping[int, Tree],
-        key: str,
-        features: Sequence[str],
-        **arrays: Mapping[int, Sequence[float]],
-    ) -> "Forest":
-        """From trees in memory by their integer ``key``. Named ``arrays`` travel with each tree."""
-        rows = [
-            (number, pack(tree, features), *(array[number] for array in arrays.values()))
-            for number, tree in trees.items()
-        ]
-        columns = {key: "int", TREE: PACKED_TYPE, **dict.fromkeys(arrays, "array<double>")}
+    def of(cls, spark: SparkSession, trees: Mapping[int, Tree], key: str, features: Sequence[str]) -> "Forest":
+        """From trees in memory by their integer ``key``."""
+        rows = [(number, pack(tree, features)) for number, tree in trees.items()]
         depth = max((tree.depth for tree in trees.values()), default=0)
-        n_nodes = sum(len(array) for row in rows for array in row[1:])
-        return cls(features, depth, [key], local_rows(spark, rows, columns), n_nodes)
+        n_nodes = sum(len(nodes) for _, nodes in rows)
+        return cls(features, depth, [key], local_rows(spark, rows, {key: "int", TREE: PACKED_TYPE}), n_nodes)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         small = self.n_nodes <= BROADCAST_LIMIT_NODES
