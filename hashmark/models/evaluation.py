@@ -13,9 +13,12 @@ from hashmark.functions.columns import count_where
 from hashmark.models.registry import VERSION_KEY, Registry
 from hashmark.models.scoring import LEAF_ID, LEAF_PREDICTION, Forest, OneTree, Scorer
 from hashmark.models.tree import Tally
+from hashmark.operators.joins import union_all
 from hashmark.operators.running import windowed_totals
 
 RUN_NO = "_run_no"
+# At most about 4 MB of run numbers, if every tree is a single leaf.
+NODES_PER_SCAN = 500_000
 
 
 def outcome_counts(scorer: Scorer, rows: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -35,11 +38,20 @@ def node_tallies(scorer: OneTree, rows: DataFrame, label: str) -> dict[int, Tall
 
 
 def run_outcomes(runs: DataFrame, rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """``outcome_counts`` per ``run_id``, for all the runs' trees from one scan of the rows."""
+    """``outcome_counts`` per ``run_id``, for all the runs' trees.
+
+    One scan of the rows serves a block of runs, whose numbers every task gets as an array. The trees' measured
+    size sets the number of blocks, so that array stays small however long the log is.
+    """
     numbered = runs.select("run_id", "max_depth", "nodes", F.monotonically_increasing_id().alias(RUN_NO))
     forest = Forest.stored(numbered, [RUN_NO], features)
-    every_run = forest.trees.agg(F.collect_list(RUN_NO)).scalar()
-    counts = outcome_counts(forest, rows.withColumn(RUN_NO, F.explode(every_run)), label, [RUN_NO])
+    n_blocks = forest.n_nodes // NODES_PER_SCAN + 1
+
+    def paired(block: int) -> DataFrame:
+        own = forest.trees.where(F.pmod(F.xxhash64(RUN_NO), F.lit(n_blocks)) == block)
+        return rows.withColumn(RUN_NO, F.explode(own.agg(F.collect_list(RUN_NO)).scalar()))
+
+    counts = outcome_counts(forest, union_all(map(paired, range(n_blocks))), label, [RUN_NO])
     return counts.join(forest.trees.select(RUN_NO, "run_id"), RUN_NO).drop(RUN_NO)
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from hashmark.models import evaluation
 from hashmark.plans import (
     ingest,
     ingest_sql,
@@ -64,3 +65,8 @@ def test_on_empty_tables(spark, empty_dir, job, sql):
 @pytest.mark.parametrize(("job", "sql"), MODEL_JOBS)
 def test_without_saved_trees(spark, no_models_dir, job, sql):
     assert_matches_sql(job(spark, no_models_dir), no_models_dir, sql)
+
+
+def test_a_long_log_of_runs_is_scored_in_blocks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(evaluation, "NODES_PER_SCAN", 300)
+    assert_matches_sql(versions.version_rmse(spark, small_dir), small_dir, versions_sql.VERSION_RMSE)
