@@ -1,5 +1,7 @@
 """The rules that turn the name of a landing file into the name of a table."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ def is_eligible(name: Column, size: Column) -> Column:
 def table_name(file_name: Column) -> Column:
     """The text before the first dot in lower case, or null if no catalog would accept it."""
     stem = F.substring_index(file_name, ".", 1)
-    return F.when(stem.rlike(rf"\A{IDENTIFIER}\z"), F.lower(stem))
+    # An identifier is ASCII, and the first call of lower() costs each JVM several seconds.
+    return F.when(stem.rlike(rf"\A{IDENTIFIER}\z"), F.translate(stem, ascii_uppercase, ascii_lowercase))
 
 
 def source_file_name() -> Column:

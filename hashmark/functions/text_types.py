@@ -39,7 +39,7 @@ def narrowest_type_bit(text: Column) -> Column:
     Patterns are the slow part, so words are told by their first character and integers match once.
     """
     is_word = (text < "-") | (text >= ":")
-    is_boolean = (F.octet_length(text) <= 5) & F.lower(text).isin("true", "false")
+    is_boolean = F.octet_length(text).between(4, 5) & _is_spelled_as(text, "boolean")
     number = text.try_cast("bigint")
     integer_bit = (
         F.when((F.octet_length(text) < 10) | number.between(*INT_RANGE), TYPE_BITS["int"])
