@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from hashmark.functions.features import all_usable, first_unusable
 from hashmark.models.growing import TREE_NO, grow_trees, weighted_samples
@@ -23,9 +24,11 @@ def set_aside_unusable(
     rows: DataFrame, needed: Sequence[str], rejects: SnapshotTable
 ) -> tuple[DataFrame, int]:
     """Store the rows in which a ``needed`` column is null, NaN or infinite; return the others and how many went."""
-    usable = all_usable(needed)
-    rejects.replace(rows.where(~usable).withColumn("bad_column", first_unusable(needed)))
-    n_skipped = rejects.read().count()
+    usable, written = all_usable(needed), Observation()
+    # Counting after the filter lets it reach the scan, which then skips the row groups that are all clean.
+    unusable = rows.where(~usable).observe(written, F.count("*").alias("n_rows"))
+    rejects.replace(unusable.withColumn("bad_column", first_unusable(needed)))
+    n_skipped = written.get["n_rows"]
     log.info("Set aside %d unusable rows in %s", n_skipped, rejects.root)
     return rows.where(usable), n_skipped
 

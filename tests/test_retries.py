@@ -4,8 +4,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from hashmark.models.training import set_aside_unusable
 from hashmark.operators.ranking import rank_rows
-from hashmark.sources.tables import AppendTable, KeyedTable
+from hashmark.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from tests.support import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_large_table")
@@ -41,3 +42,17 @@ def test_merges(spark, flaky_ids, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"key": "bigint", "id": "bigint"}, ["key"], "id", stripe=7)
     table.merge(flaky_ids.withColumn("key", F.col("id") % 100))
     assert sorted(rows_of(table.read())) == [(key, 300 + key) for key in range(100)]
+
+
+@pytest.mark.parametrize("n_unusable", [0, 130, 400])
+def test_rows_set_aside_are_counted_once(spark, flaky_ids, tmp_path, n_unusable):
+    rows = flaky_ids.withColumn("yards", F.when(F.col("id") >= n_unusable, 1.0))
+    rejects = SnapshotTable(spark, str(tmp_path))
+    usable, n_skipped = set_aside_unusable(rows, ["yards"], rejects)
+    assert (n_skipped, rejects.read().count(), usable.count()) == (n_unusable, n_unusable, 400 - n_unusable)
+
+
+@pytest.mark.parametrize("n_rows", [0, 5])
+def test_nothing_is_set_aside_where_the_optimizer_needs_no_task(spark, tmp_path, n_rows):
+    rows = spark.range(n_rows).withColumn("yards", F.lit(1.0))
+    assert set_aside_unusable(rows, ["yards"], SnapshotTable(spark, str(tmp_path)))[1] == 0
