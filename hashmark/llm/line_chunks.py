@@ -1,7 +1,9 @@
 """Remove runs of lines that the corpus repeats. Runs wholly in the JVM.
 
 Chunk borders depend on nearby lines only, not on line numbers, so a block that two documents hold at
-different places is cut alike in both, apart from a few lines at either end.
+different places is cut alike in both, apart from a few lines at either end. To find those ends, and blocks
+too short to hold a chunk, every two neighbouring non-blank lines are compared as well. That adds a border
+wherever a repeated run begins or ends, so the run goes whole.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,78 +23,124 @@ def line_chunks(text: Column) -> Column:
     than on both sides, which gives chunks of three lines on average and never fewer than two.
     """
 
-    def rolling(hashes: Column) -> Column:
-        before = lambda line: F.coalesce(F.get(hashes, line - 1), F.lit(0))
-        return F.transform(hashes, lambda own, line: F.shiftleft(before(line), 1).bitwiseXOR(own))
-
-    def first_lines(rolled: Column) -> Column:
-        def begins_chunk(line: Column) -> Column:
-            here = F.get(rolled, line)
-            dips = (here < F.get(rolled, line - 1)) & (here < F.get(rolled, line + 1))
-            return (line == 0) | ((line > 1) & dips)
-
-        return F.filter(F.sequence(F.lit(0), F.size(rolled) - 1), begins_chunk)
-
     def cut(lines: Column) -> Column:
-        def chunks(firsts: Column) -> Column:
-            stop = lambda chunk: F.coalesce(F.get(firsts, chunk + 1), F.size(lines))
-            return F.transform(
-                firsts, lambda first, chunk: F.array_join(F.slice(lines, first + 1, stop(chunk) - first), "\n")
-            )
-
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return once(once(once(hashes, rolling), first_lines), chunks)
+        return F.transform(_chunk_spans(lines), lambda span: _passage(lines, span))
 
     return F.when(text.isNotNull(), once(F.split(text, "\n"), cut))
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Every chunk that equals an earlier one byte for byte: its document's ``key`` and ``chunk_no``.
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """Every chunk or pair of lines that equals, byte for byte, one that ended before it began.
 
-    Only hashes are shuffled for the whole corpus; bytes follow for the hashes that occur again.
+    A row has the document's ``key`` and the numbers of the ``first`` and ``last`` line. Only hashes are
+    shuffled for the whole corpus; bytes follow for the hashes that occur again.
     """
-    chunks = (
+    spans = (
         docs.select("doc_id", _document_key().alias("key"), F.col("text"))
-        .select("doc_id", "key", F.posexplode_outer(line_chunks(F.col("text"))).alias("chunk_no", "chunk"))
-        .where(F.btrim("chunk", F.lit(WHITE_SPACE)).contains("\n"))
-        .withColumn("fingerprint", _fingerprint(F.col("chunk")))
+        .select("doc_id", "key", F.inline_outer(once(F.split("text", "\n"), _comparable_spans)))
+        .where(F.col("passage").isNotNull())
+        .withColumn("fingerprint", _fingerprint(F.col("passage")))
     )
-    recurring = chunks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "chunk_no")
-    suspects = stored(chunks.join(broadcast_if_small(recurring), "fingerprint", "left_semi"))
-    originals = stored(suspects.groupBy("chunk").agg(F.min(place).alias("original")))
-    return suspects.join(originals, "chunk").where(place != F.col("original")).select("key", "chunk_no")
+    recurring = spans.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    place = lambda line: F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", F.col(line).alias("line"))
+    suspects = stored(spans.join(broadcast_if_small(recurring), "fingerprint", "left_semi"))
+    originals = stored(suspects.groupBy("passage").agg(F.min(place("last")).alias("original_end")))
+    repeats = suspects.join(originals, "passage").where(place("first") > F.col("original_end"))
+    return repeats.select("key", "first", "last")
 
 
 def remove_repeated_chunks(docs: DataFrame, count_as: str = "n_chunks_removed") -> DataFrame:
-    """Delete from every ``text`` the chunks of two or more non-blank lines that came before.
+    """Delete from every ``text`` all runs of two or more non-blank lines that came before.
 
     The first occurrence stays: that of the smallest ``doc_id`` (null last, ties by a digest of the
-    text), and within a document the earliest. Column ``count_as`` says how many went. Every row is
+    text), and within a document the earliest; a run does not repeat one that it overlaps. Column
+    ``count_as`` says how many chunks went, with the ends of each run as further borders. Every row is
     returned, with an empty text if all its chunks went. Null, empty and one-line texts stay as they are.
     Rows that agree in ``doc_id`` and text are one document and get one result. An empty table gives an
     empty one.
     """
-    removals = repeated_chunks(docs).groupBy("key").agg(F.collect_set("chunk_no").alias("chunk_nos"))
+    line_nos = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
+    removals = repeated_spans(docs).groupBy("key").agg(line_nos.alias("line_nos"))
 
     def cleaned(found: Column) -> dict[str, Column]:
-        chunks, gone = line_chunks(F.col("text")), found["chunk_nos"]
-        rest = once(chunks, lambda own: _without(own, gone))
+        lines, gone = F.split("text", "\n"), found["line_nos"]
+        rest = once(lines, lambda own: _without(own, gone))
+        run_starts = F.array_except(gone, F.transform(gone, lambda line: line + 1))
+        borders = F.array_union(run_starts, F.array_intersect(gone, _chunk_starts(lines)))
         return {
             "text": F.when(found.isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")),
-            count_as: F.coalesce(F.array_size(gone), F.lit(0)).cast("bigint"),
+            count_as: F.when(found.isNull(), 0).otherwise(F.size(borders)).cast("bigint"),
         }
 
     return look_up(docs, _document_key(), broadcast_if_small(removals), cleaned)
 
 
-def _fingerprint(chunk: Column) -> Column:
-    return F.xxhash64(chunk)
+def _chunk_starts(lines: Column) -> Column:
+    def rolling(hashes: Column) -> Column:
+        before = lambda line: F.coalesce(F.get(hashes, line - 1), F.lit(0))
+        return F.transform(hashes, lambda own, line: F.shiftleft(before(line), 1).bitwiseXOR(own))
+
+    def first_lines(rolled: Column) -> Column:
+        def begins_chunk(line: Column) -> Column:
+            here = F.get(rolled, line)
+            dips = (here < F.get(rolled, line - 1)) & (here < F.get(rolled, line + 1))
+            return (line == 0) | ((line > 1) & dips)
+
+        return F.filter(_positions(rolled), begins_chunk)
+
+    return once(once(F.transform(lines, lambda line: F.xxhash64(line)), rolling), first_lines)
+
+
+def _chunk_spans(lines: Column) -> Column:
+    def spans(firsts: Column) -> Column:
+        stop = lambda chunk: F.coalesce(F.get(firsts, chunk + 1), F.size(lines))
+        return F.transform(firsts, lambda first, chunk: _span(first, stop(chunk) - 1))
+
+    return once(_chunk_starts(lines), spans)
+
+
+def _comparable_spans(lines: Column) -> Column:
+    """Each non-blank line up to the next one, and the chunks that reach beyond such a pair."""
+
+    def spans(is_filled: Column) -> Column:
+        def pairs(filled: Column) -> Column:
+            steps = F.transform(filled, lambda line, i: _span(line, F.get(filled, i + 1)))
+            return F.filter(steps, lambda span: span["last"].isNotNull())
+
+        def exceeds_a_pair(span: Column) -> Column:
+            n_filled = F.size(F.filter(_slice(is_filled, span), lambda own: own))
+            has_blank_end = ~(is_filled[span["first"]] & is_filled[span["last"]])
+            return (n_filled > 2) | ((n_filled == 2) & has_blank_end)
+
+        filled = F.filter(_positions(lines), lambda line: is_filled[line])
+        return F.concat(once(filled, pairs), F.filter(_chunk_spans(lines), exceeds_a_pair))
+
+    found = once(F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != ""), spans)
+    return F.transform(found, lambda span: span.withField("passage", _passage(lines, span)))
+
+
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("first"), last.alias("last"))
+
+
+def _slice(values: Column, span: Column) -> Column:
+    return F.slice(values, span["first"] + 1, span["last"] - span["first"] + 1)
+
+
+def _passage(lines: Column, span: Column) -> Column:
+    return F.array_join(_slice(lines, span), "\n")
+
+
+def _fingerprint(passage: Column) -> Column:
+    return F.xxhash64(passage)
+
+
+def _positions(values: Column) -> Column:
+    return F.sequence(F.lit(0), F.size(values) - 1)
 
 
 def _without(values: Column, positions: Column) -> Column:
-    staying = F.array_except(F.sequence(F.lit(0), F.size(values) - 1), positions)
-    return F.transform(staying, lambda position: values[position])
+    return F.transform(F.array_except(_positions(values), positions), lambda position: values[position])
 
 
 def _document_key() -> Column:
