@@ -3,7 +3,8 @@
 A model is a tree of byte contexts. A byte is coded in the longest context that has seen it; each longer
 context costs an escape (method C) and rules out the bytes that it would have coded. The statistics are
 frozen, so a byte's code length depends only on the few bytes before it, and a batch of texts prices each
-of its distinct byte sequences once.
+of its distinct byte sequences once. Models too large to send to every task stay in a table, and give the
+same prices by joins.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,11 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.llm.batches import per_text, struct_of, tally, value_counts
-from hashmark.llm.frames import derive
+from hashmark.llm.batches import list_of, per_text, struct_of, tally, value_counts
+from hashmark.llm.frames import Outputs, derive, look_up, text_key
 from hashmark.llm.words import joined_bytes
-from hashmark.operators.joins import broadcast_if_small
-from hashmark.session import checkpointed
+from hashmark.session import stored
 
 UNDETERMINED = "und"
 BLANK = ord(" ")
@@ -27,6 +27,8 @@ LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else BLANK for by
 # The score weighs a text as at most this many average bytes, so a long text in two languages stays unsure.
 SCORE_BYTES = 32
 MAX_ORDER = 6
+# Sums of decimals do not depend on the order of the rows, so equal models tie exactly.
+EXACT_BITS = "decimal(16, 12)"
 
 
 @dataclass(frozen=True)
@@ -34,47 +36,40 @@ class LanguageModels:
     """Per language, a list of tree levels; level ``k`` holds the contexts of ``k`` bytes.
 
     A level has the sorted ``grams`` (a context and its next byte, as one number) with their
-    ``gram_bits``, and the sorted ``contexts`` with the ``escape_bits`` for leaving them.
+    ``gram_bits``, and the sorted ``contexts`` with the ``escape_bits`` for leaving them. Large models
+    have no ``trees``, but all their ``nodes`` in a table: ``group``, ``level``, ``gram`` and its count ``n``.
     """
 
     order: int
     trees: Mapping[str, Sequence[Mapping[str, np.ndarray]]]
+    nodes: DataFrame | None = None
 
 
 def fit_language_models(docs: DataFrame, order: int = 3, max_nodes: int = 500_000) -> LanguageModels:
     """Count the contexts of up to ``order`` bytes in all texts, by ``lang``.
 
-    Rows with a null text or language are skipped, and repeated rows count each time. The trees together
-    keep the ``max_nodes`` nodes that are most frequent within their language, which bounds their size;
-    rarer sequences are coded through escapes.
+    Rows with a null text or language are skipped, and repeated rows count each time. No count is dropped:
+    up to ``max_nodes`` nodes are held in memory, and more stay in a table, which is slower to code with.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 0 and {MAX_ORDER}")
-    longest = checkpointed(
-        tally(
-            docs,
-            lambda texts: value_counts(_grams(texts, order)[0], "gram"),
-            {"gram": "bigint"},
-            F.col("lang"),
-            _valid_text(),
-        )
+    longest = tally(
+        docs,
+        lambda texts: value_counts(_grams(texts, order)[0], "gram"),
+        {"gram": "bigint"},
+        F.col("lang"),
+        _valid_text(),
     )
-    suffixes = [F.col("gram").bitwiseAND(_low_bytes(level + 1)) for level in range(order + 1)]
-    nodes = (
-        longest.select("group", "n", F.posexplode(F.array(*suffixes)).alias("level", "gram"))
+    nodes = stored(
+        longest.select("group", "n", _suffixes(order).alias("level", "gram"))
         .groupBy("group", "level", "gram")
         .agg(F.sum("n").alias("n"))
     )
-    totals = broadcast_if_small(longest.groupBy("group").agg(F.sum("n").alias("total")))
-    kept = (
-        nodes.join(totals, "group")
-        .orderBy(F.desc(F.col("n") / F.col("total")), "level", "group", "gram")
-        .limit(max_nodes)
-        .toArrow()
-        .sort_by("gram")
-    )
-    languages = sorted(pc.unique(kept["group"]).to_pylist())
-    return LanguageModels(order, {name: _tree(kept.filter(pc.field("group") == name)) for name in languages})
+    if nodes.count() > max_nodes:
+        return LanguageModels(order, {}, nodes)
+    held = nodes.toArrow().sort_by("gram")
+    languages = sorted(pc.unique(held["group"]).to_pylist())
+    return LanguageModels(order, {name: _tree(held.filter(pc.field("group") == name)) for name in languages})
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -85,7 +80,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     bits. Ties go to the language that sorts first. Each row is judged alone by its text, repeats too;
     an empty table gives an empty one.
     """
-    return derive(docs, _prediction(docs, models), _outputs)
+    return _with_prediction(docs, models, _outputs)
 
 
 def keep_identified(
@@ -100,7 +95,7 @@ def keep_identified(
         is_clear = (found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte)
         return {"lang": F.when(is_clear, F.coalesce("lang", found["lang_pred"]))}
 
-    return derive(docs, _prediction(docs, models), verdict).where(F.col("lang").isNotNull())
+    return _with_prediction(docs, models, verdict).where(F.col("lang").isNotNull())
 
 
 def code_lengths(tree: Sequence[Mapping[str, np.ndarray]], grams: np.ndarray) -> np.ndarray:
@@ -117,6 +112,41 @@ def code_lengths(tree: Sequence[Mapping[str, np.ndarray]], grams: np.ndarray) ->
     return bits
 
 
+def joined_code_lengths(models: LanguageModels, grams: DataFrame) -> DataFrame:
+    """``code_lengths`` from a table of nodes: the ``bits`` of each distinct ``gram`` in each language ``group``."""
+    context = ["group", "level", "context"]
+    nodes = models.nodes.withColumn("context", F.shiftright("gram", 8))
+    rooms = stored(nodes.groupBy(*context).agg(F.count("*").alias("n_followers"), F.sum(F.col("n") + 1).alias("room")))
+    nodes = stored(nodes.join(rooms, context).withColumnRenamed("gram", "suffix"))
+    # Whatever follows a context also follows the next shorter one, where an escape rules it out.
+    # Below the empty context, all 256 bytes are equally likely.
+    shorter = nodes.select(
+        "group", (F.col("level") + 1).alias("level"), F.col("suffix").alias("tail"), "n", F.col("room").alias("whole")
+    )
+    excluded = F.coalesce(F.sum("n") / F.max("whole"), F.col("n_followers") / 256)
+    left = F.greatest(1 - excluded, F.lit(float(np.finfo(float).eps)))
+    escapes = stored(
+        nodes.select(*context, "room", "n_followers", F.expr("suffix & (shiftleft(1L, 8 * level) - 1)").alias("tail"))
+        .join(shorter, ["group", "level", "tail"], "left")
+        .groupBy(*context, "room", "n_followers")
+        .agg(F.log2(F.col("room") * left / F.col("n_followers")).alias("escape_bits"))
+    )
+    seen = nodes.select("group", "level", "suffix", F.log2(F.col("room") / F.col("n")).alias("gram_bits"))
+    steps = (
+        grams.select("gram")
+        .distinct()
+        .crossJoin(F.broadcast(rooms.where("level = 0").select("group")))
+        .select("group", "gram", _suffixes(models.order).alias("level", "suffix"))
+        .join(seen, ["group", "level", "suffix"], "left")
+        .withColumn("context", F.shiftright("suffix", 8))
+        .join(escapes, context, "left")
+    )
+    is_seen = F.col("gram_bits").isNotNull()
+    coded = F.coalesce(F.max_by("gram_bits", F.when(is_seen, F.col("level"))), F.lit(8.0))
+    escaped = F.coalesce(F.sum(F.when(~is_seen, F.col("escape_bits")).cast(EXACT_BITS)), F.lit(0))
+    return steps.groupBy("group", "gram").agg((coded + escaped).alias("bits"))
+
+
 def _tree(nodes: pa.Table) -> list[dict[str, np.ndarray]]:
     depths, all_grams, all_counts = (nodes[name].to_numpy() for name in ("level", "gram", "n"))
     tree = []
@@ -138,6 +168,40 @@ def _tree(nodes: pa.Table) -> list[dict[str, np.ndarray]]:
     return tree
 
 
+def _with_prediction(docs: DataFrame, models: LanguageModels, outputs: Outputs) -> DataFrame:
+    if models.nodes is None:
+        return derive(docs, _prediction(docs, models), outputs)
+    return look_up(docs, text_key(F.col("text")), _joined_predictions(docs, models), outputs)
+
+
+def _joined_predictions(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """What ``_prediction`` gives, for each distinct text with a letter, by its ``key``."""
+    order = models.order
+
+    def count(texts: pa.Array) -> pa.Array:
+        grams, offsets = _grams(texts, order)
+        found = pa.table({"text": np.repeat(np.arange(len(texts)), np.diff(offsets)), "gram": grams})
+        sums = found.group_by(["text", "gram"], use_threads=False).aggregate([([], "count_all")]).sort_by("text")
+        owners, distinct, counts = (sums[name].to_numpy() for name in ("text", "gram", "count_all"))
+        return list_of(np.bincount(owners, minlength=len(texts)), struct_of(gram=distinct, n=counts))
+
+    texts = docs.select(text_key(F.col("text")).alias("key"), _codable_text().alias("text")).dropna().distinct()
+    counted = per_text(count, "array<struct<gram: bigint, n: bigint>>", F.col("text"))
+    grams = stored(texts.select("key", counted.alias("grams")).select("key", F.inline("grams")))
+    bits = F.sum(F.col("n").cast("decimal(10, 0)") * F.col("bits").cast(EXACT_BITS)).cast("double")
+    rates = (
+        grams.join(stored(joined_code_lengths(models, grams)), "gram")
+        .groupBy("key", "group")
+        .agg((bits / F.sum("n")).alias("rate"), F.sum("n").alias("n_bytes"))
+        .groupBy("key", "n_bytes")
+        .agg(F.sort_array(F.collect_list(F.struct("rate", "group"))).alias("rates"))
+    )
+    best, weight = F.col("rates")[0], F.least("n_bytes", F.lit(SCORE_BYTES))
+    odds = F.aggregate("rates", F.lit(0.0), lambda total, own: total + F.pow(2, (best["rate"] - own["rate"]) * weight))
+    found = [best["group"].alias("lang_pred"), (1 / odds).alias("score"), best["rate"].alias("bits_per_byte")]
+    return stored(rates.select("key", *found))
+
+
 def _prediction(docs: DataFrame, models: LanguageModels) -> Column:
     result_type = "struct<lang_pred: string, score: double, bits_per_byte: double>"
     if not models.trees:
@@ -159,7 +223,7 @@ def _prediction(docs: DataFrame, models: LanguageModels) -> Column:
         )
         return pc.if_else(texts.is_valid(), found, None)
 
-    return per_text(predict, result_type, F.when(F.col("text").rlike(r"\p{L}"), _valid_text()))
+    return per_text(predict, result_type, _codable_text())
 
 
 def _outputs(found: Column) -> dict[str, Column]:
@@ -194,9 +258,18 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.
     return is_there, np.where(is_there, values[places], 0.0)
 
 
+def _suffixes(order: int) -> Column:
+    """One row per tree level, with the end of ``gram`` that the level sees."""
+    return F.posexplode(F.array(*(F.col("gram").bitwiseAND(_low_bytes(level + 1)) for level in range(order + 1))))
+
+
 def _low_bytes(n: int) -> int:
     return (1 << 8 * n) - 1
 
 
 def _valid_text() -> Column:
     return F.make_valid_utf8("text")
+
+
+def _codable_text() -> Column:
+    return F.when(F.col("text").rlike(r"\p{L}"), _valid_text())

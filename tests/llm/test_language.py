@@ -3,9 +3,16 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from hashmark.llm.language import code_lengths, fit_language_models, identify_languages, keep_identified
+from hashmark.llm.language import (
+    code_lengths,
+    fit_language_models,
+    identify_languages,
+    joined_code_lengths,
+    keep_identified,
+)
 from tests.llm.samples import SYLLABLES, by_id, documents, prose
 
 TRAINING = [(prose(i, 150, language), language) for language in SYLLABLES for i in range(8)]
@@ -61,11 +68,24 @@ def test_code_lengths_equal_a_textbook_coder(spark, models):
 
 
 @pytest.mark.parametrize("max_nodes", [150, 500_000])
-def test_every_context_spends_exactly_its_probability(training, max_nodes):
-    for tree in fit_language_models(training, max_nodes=max_nodes).trees.values():
-        for context in (b" th", b"ung", b"zzz", b"\0\0\0"):
-            grams = (int.from_bytes(context) << 8) + np.arange(256)
-            assert np.exp2(-code_lengths(tree, grams)).sum() == pytest.approx(1)
+def test_every_context_spends_exactly_its_probability(spark, training, max_nodes):
+    models = fit_language_models(training, max_nodes=max_nodes)
+    grams = np.array([(int.from_bytes(own) << 8) + np.arange(256) for own in (b" th", b"ung", b"zzz", b"\0\0\0")])
+    bits = {language: code_lengths(tree, grams.ravel()) for language, tree in models.trees.items()}
+    if models.nodes is not None:
+        table = joined_code_lengths(models, spark.createDataFrame(pa.table({"gram": grams.ravel()})))
+        joined = {(language, gram): own for language, gram, own in table.collect()}
+        bits = {language: np.array([joined[language, gram] for gram in grams.ravel()]) for language in SYLLABLES}
+    for language in SYLLABLES:
+        assert np.exp2(-bits[language]).reshape(grams.shape).sum(axis=1) == pytest.approx(1)
+
+
+def test_models_beyond_the_memory_limit_code_with_all_their_counts(spark, training, models):
+    texts = [prose(50, 40), prose(50, 40), prose(51, 40, "east").upper(), "¿Qué? 12 jazz 日本", "a", "42", "", None]
+    docs, outputs = documents(spark, texts), ("lang_pred", "score", "bits_per_byte")
+    expected = by_id(identify_languages(docs, models), *outputs)
+    found = by_id(identify_languages(docs, fit_language_models(training, max_nodes=150)), *outputs)
+    assert found == {i: pytest.approx(own) for i, own in expected.items()}
 
 
 def test_unseen_texts_get_their_language_whatever_their_label(spark, models):
