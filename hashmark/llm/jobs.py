@@ -1,7 +1,8 @@
 """The corpus operators with production settings, on a folder that holds each table as ``<name>.parquet``.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). Every job reads whole tables and texts.
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Every job
+reads whole tables and texts.
 """
 
 import os
@@ -9,11 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.llm import importance, language, mixing, quality_rules, token_counts, url_filter
+from hashmark.llm import importance, language, mixing, quality_rules, spelling, token_counts, url_filter, whitening
 from hashmark.llm.decontamination import find_contamination
+from hashmark.llm.embedding_dedup import near_duplicate_vectors
 from hashmark.llm.jaccard_join import near_duplicate_groups
 from hashmark.llm.line_chunks import remove_repeated_chunks
 from hashmark.llm.url_filter import Rule
+from hashmark.llm.vectors import is_finite_vector
+from hashmark.session import stored
 from hashmark.sources.filesystem import literal_path
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -27,6 +31,8 @@ URL_RULES = (
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_REPETITION = 2.0
+GRID_STEPS = 256
+WHITENED_COMPONENTS = 4
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -114,3 +120,41 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     taken = (F.col("size") * F.col("copies")).alias("taken")
     planned = planned_mix(read_table(spark, folder, "documents"))
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each finite embedding along the four leading components, one row per component, with the fit's quality.
+
+    Entries are first rounded down to 256ths and counted in those steps. Each of the ``n`` distinct results is
+    fitted once, so a mass of copies does not bend the components.
+    """
+    finite = read_table(spark, folder, "embeddings").where(is_finite_vector(F.col("embedding")))
+    dimension = finite.agg(F.max(F.size("embedding"))).first()[0] or 0
+    steps = F.transform("embedding", lambda entry: F.floor(GRID_STEPS * entry.cast("double")))
+    padding = F.array_repeat(F.lit(0), dimension - F.size("embedding"))
+    rows = finite.select("vec_id", F.concat(steps, padding).alias("steps"))
+    distinct = stored(rows.select("steps").distinct())
+    model = whitening.fit_whitening(distinct, WHITENED_COMPONENTS, "steps")
+    deviation = whitening.exact_deviation(distinct, "steps")
+    whitened = whitening.whiten(rows, model, "steps").select("vec_id", "whitened", deviation.alias("deviation"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def word_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Each frequent word of six or more letters, with the far more frequent spelling that it is a variant of."""
+    occurrences = spelling.word_occurrences(read_table(spark, folder, "documents"))
+    return spelling.group_variants(spelling.count_words(occurrences))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, its group, and whether it is the one to keep."""
+    linked = near_duplicate_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")

@@ -15,8 +15,10 @@ SYLLABLES = {
 CLASHING = (
     "key id count size n words chunk group root pivot shingles weight rate target copies copy_no score lang_pred "
     "n_words n_tokens kept risk host rule verdict n_shingles component_id contaminated record features x_1 "
-    "sampling_key log_weight n_chunks_removed fingerprint own place dotted.name"
+    "sampling_key log_weight n_chunks_removed fingerprint own place dotted.name word letters hash form other whitened "
+    "vector block node tile pivots core n_links"
 ).split()
+UNUSABLE_VECTORS = [None, [1.0, None, 2.0], [float("nan"), 1.0], [1.0, float("-inf")]]
 
 
 def prose(seed, n_words, language="north", line_words=12):
@@ -35,6 +37,11 @@ def documents(spark, texts, ids=None, lang="north", source="web"):
     return frame(spark, list(rows), **DOCUMENT_COLUMNS).repartition(3)
 
 
+def embeddings(spark, vectors, ids=None):
+    rows = zip(ids or range(len(vectors)), vectors, strict=True)
+    return frame(spark, list(rows), vec_id="bigint", embedding="array<double>").repartition(3)
+
+
 def odd_documents(spark):
     """Nulls in every column, blank and very long texts, a repeated row and a repeated id."""
     rows = [
