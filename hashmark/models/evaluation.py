@@ -34,7 +34,7 @@ def outcome_counts(scorer: Scorer, rows: DataFrame, label: str, by: Sequence[str
 def node_tallies(scorer: OneTree, rows: DataFrame, label: str) -> dict[int, Tally]:
     """How the rows pass through each node of one tree."""
     leaves = outcome_counts(scorer, rows, label).collect()
-    return scorer.tree.tallies({leaf.leaf_id: Tally(leaf.n, leaf.wins) for leaf in leaves})
+    return scorer.tree.tallies({leaf.leaf_id: Tally.of_sums(leaf.n, leaf.wins, leaf.wins) for leaf in leaves})
 
 
 def run_outcomes(runs: DataFrame, rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:

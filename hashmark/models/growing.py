@@ -4,10 +4,13 @@ MLlib fits one tree per call, with thresholds drawn from a sample. This module i
 something else: many trees from the same passes over the data (folds, seasons, divisions), or one tree
 that tries every threshold and comes out the same on every run.
 
-Each pass is one aggregation: send the samples down the trees so far, and count them per leaf, feature and
-value. With every threshold allowed, only the best few candidates of each leaf are collected. With bins, a
-leaf's histogram has a fixed size, so it is collected, and the larger of two siblings gets its own by
-subtraction. The trees are held in memory, which suits up to some thousands of them.
+Each pass is one aggregation: send the samples down the trees so far, and add up their number, their labels and
+the labels' squares per leaf, feature and value. With every threshold allowed, only the best few candidates of each
+leaf are collected. With bins, a leaf's histogram has a fixed size, so it is collected, and the larger of two
+siblings gets its own by subtraction. The trees are held in memory, which suits up to some thousands of them.
+
+The label may be any finite number. Sums of whole numbers are exact, so their trees do not depend on how the rows
+are partitioned; with fractions, rounding may decide between splits that are equally good.
 """
 
 import math
@@ -15,10 +18,12 @@ from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import cached_property
 from itertools import batched, chain, pairwise
+from statistics import median_low
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hashmark.functions.features import feature_array
@@ -30,7 +35,9 @@ from hashmark.session import local_rows, stored
 
 TREE_NO = "tree_no"
 LEAF_NO = "_leaf_no"
-AMOUNTS = ("n", "wins")
+AMOUNTS = ("n", "labels", "squares")
+ORIGIN = "_label_origin"
+ORIGIN_SAMPLE = 101
 # Flat arrays keep the code of a deep walk small enough for the JVM to compile it early.
 ROUTE_COLUMNS = {
     "_feature": "array<int>",
@@ -39,8 +46,8 @@ ROUTE_COLUMNS = {
     "_wanted": "array<int>",
 }
 # Gains this close to the best are compared again in exact arithmetic; doubles err by far less.
-GAIN_TOLERANCE = 1e-13
-# About 40 MB of counts with seven features in 32 bins.
+GAIN_TOLERANCE = 1e-9
+# About 50 MB of sums with seven features in 32 bins.
 HISTOGRAMS_PER_PASS = 4096
 
 # A tree's number and a node's id.
@@ -56,7 +63,7 @@ class Split:
     left: Tally
     right: Tally
 
-    @property
+    @cached_property
     def error_drop(self) -> Fraction:
         return error_drop(self.left, self.right)
 
@@ -67,13 +74,13 @@ class Split:
 
 
 def weighted_samples(rows: DataFrame, spec: TreeSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """Merge usable rows that agree in ``keep`` and the features into ``n`` rows with ``wins`` 1s.
+    """Merge usable rows that agree in ``keep`` and the features into one sample with their ``AMOUNTS``.
 
     The result is stored, so all later passes read it instead of the table. Without ``keep``, all
     samples belong to tree 0.
     """
-    groups = rows.groupBy(*(keep or [F.lit(0).alias(TREE_NO)]), *spec.features)
-    return stored(groups.agg(F.count("*").alias("n"), F.sum(_wins(spec)).alias("wins")))
+    groups = _with_amounts(rows, spec).groupBy(*(keep or [F.lit(0).alias(TREE_NO)]), *spec.features, ORIGIN)
+    return stored(groups.agg(*(F.sum(amount).alias(amount) for amount in AMOUNTS)))
 
 
 def grow_trees(samples: DataFrame, spec: TreeSpec) -> dict[int, Tree]:
@@ -88,8 +95,8 @@ def grow_exact_tree(samples: DataFrame, spec: TreeSpec) -> Tree | None:
 
 def best_splits(rows: DataFrame, spec: TreeSpec) -> list[Split]:
     """The best single split of each feature that has two or more values among the usable rows."""
-    samples = rows.withColumns({"n": F.lit(1), "wins": _wins(spec)})
-    ranked = running_totals(_value_counts(samples, spec, []), ["feature"], "value", AMOUNTS)
+    counts = _value_counts(_with_amounts(rows, spec), spec, [ORIGIN])
+    ranked = running_totals(counts, ["feature"], "value", AMOUNTS)
     by_feature = defaultdict(list)
     for row in _shortlist(ranked, ["feature", SLICE]).collect():
         by_feature[row.feature].append(_split(row, _midpoint(row.previous, row.value)))
@@ -111,8 +118,9 @@ class Grower:
         self.cuts = cuts
         self.features = list(spec.features)
         self._parents: dict[Leaf, np.ndarray] = {}
-        roots = samples.groupBy(TREE_NO).sum(*AMOUNTS).collect()
-        self.trees = {number: Tree([_leaf(ROOT_ID, Tally(*tally))]) for number, *tally in roots}
+        roots = samples.groupBy(TREE_NO, ORIGIN).sum(*AMOUNTS).collect()
+        self._origins = {number: origin for number, origin, *_ in roots}
+        self.trees = {number: Tree([_leaf(ROOT_ID, Tally.of_sums(*sums, origin))]) for number, origin, *sums in roots}
 
     @classmethod
     def binned(cls, samples: DataFrame, spec: TreeSpec) -> "Grower":
@@ -152,11 +160,11 @@ class Grower:
 
     def _can_split(self, number: int, node_id: int) -> bool:
         node = self.trees[number].nodes[node_id]
-        return node_id < 2**self.spec.max_depth - 1 and 0 < node.prediction < 1
+        return node_id < 2**self.spec.max_depth - 1 and node.variance > 0
 
     def _exact_splits(self, leaves: Collection[Leaf]) -> dict[Leaf, Split]:
         ordered, group = sorted(leaves), [LEAF_NO, "feature"]
-        counts = self._of_features(_sum_amounts(self._values_in(ordered), [LEAF_NO]))
+        counts = self._of_features(_sum_amounts(self._values_in(ordered), [LEAF_NO, ORIGIN]))
         candidates = defaultdict(list)
         for row in _shortlist(running_totals(counts, group, "value", AMOUNTS), [*group, SLICE]).collect():
             candidates[ordered[row[LEAF_NO]]].append(_split(row, _midpoint(row.previous, row.value)))
@@ -172,9 +180,11 @@ class Grower:
             for leaf, source in sources.items()
         }
         ordered, candidates = list(self._parents), defaultdict(list)
-        for index, feature, slot, left, right in _best_bins(np.array(list(self._parents.values()))):
-            threshold = self.cuts[ordered[index][0]][feature * _cut_slots(self.spec) + slot]
-            candidates[ordered[index]].append(Split(feature, threshold, left, right))
+        for index, feature, slot, *sums in _best_bins(np.array(list(self._parents.values()))):
+            number, _ = ordered[index]
+            sides = (Tally.of_sums(*side, self._origins[number]) for side in sums)
+            threshold = self.cuts[number][feature * _cut_slots(self.spec) + slot]
+            candidates[ordered[index]].append(Split(feature, threshold, *sides))
         return {leaf: _best(splits) for leaf, splits in candidates.items()}
 
     def _cheaper_sibling(self, number: int, node_id: int) -> Leaf:
@@ -186,9 +196,9 @@ class Grower:
         return number, min(parent.left_id, parent.right_id, key=lambda child: nodes[child].row_count)
 
     def _histograms(self, leaves: Sequence[Leaf]) -> dict[Leaf, np.ndarray]:
-        """Each leaf's rows and wins by feature and bin; a dropped feature has none."""
+        """Each leaf's ``AMOUNTS`` by feature and bin; a dropped feature has none."""
         slots = _cut_slots(self.spec)
-        histograms = np.zeros((len(leaves), len(self.spec.features), slots, len(AMOUNTS)), np.int64)
+        histograms = np.zeros((len(leaves), len(self.spec.features), slots, len(AMOUNTS)))
         binned = _to_bins(self._of_features(self._values_in(leaves)), slots)
         cell = F.expr(f"{LEAF_NO} * {len(self.spec.features) * slots}L + value")
         cells, *amounts = (values.to_numpy() for values in binned.groupBy(cell).sum(*AMOUNTS).toArrow().columns)
@@ -213,9 +223,9 @@ class Grower:
             goes_right = f"get({VALUES}, get(_feature, {at})) > get(_threshold, {at})"
             steps.append(f"get(_left, {at}) + if({goes_right}, 1, 0) AS _node_{level}")
             at = f"_node_{level}"
-        return routed.selectExpr("*", *steps, f"get(_wanted, {at}) AS {LEAF_NO}").selectExpr(
-            LEAF_NO, *AMOUNTS, "_cuts", f"posexplode(if({LEAF_NO} IS NULL, NULL, {VALUES})) AS (feature, value)"
-        )
+        placed = routed.selectExpr("*", *steps, f"get(_wanted, {at}) AS {LEAF_NO}")
+        values = f"posexplode(if({LEAF_NO} IS NULL, NULL, {VALUES})) AS (feature, value)"
+        return placed.selectExpr(LEAF_NO, ORIGIN, *AMOUNTS, "_cuts", values)
 
     def _routes(self, number: int, wanted: Mapping[Leaf, int]) -> Iterator[list]:
         """A tree as the arrays of ``ROUTE_COLUMNS``. A right child follows the left, and a leaf leads to itself."""
@@ -248,10 +258,15 @@ class Grower:
         return left.id, right.id
 
 
-def _wins(spec: TreeSpec) -> Column:
-    """The label, which must be 0 or 1: counts of rows and wins determine the errors only then."""
-    label, refusal = F.col(spec.label), F.lit(f"Grouped training needs 0 or 1 in {spec.label}")
-    return F.when(label.isin(0, 1), label.cast("int")).otherwise(F.raise_error(refusal))
+def _with_amounts(rows: DataFrame, spec: TreeSpec) -> DataFrame:
+    """Add each row's ``AMOUNTS``, with its label measured from the ``ORIGIN``.
+
+    Any origin gives the same trees, but a typical label keeps the squares of large ones from swamping their spread.
+    """
+    label = F.col(spec.label).cast("double")
+    origin = median_low([value for (value,) in rows.select(label).take(ORIGIN_SAMPLE)] or [0.0])
+    offset = label - origin
+    return rows.withColumns({"n": F.lit(1), "labels": offset, "squares": offset * offset, ORIGIN: F.lit(origin)})
 
 
 def _shortlist(ranked: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -259,10 +274,7 @@ def _shortlist(ranked: DataFrame, within: Sequence[str]) -> DataFrame:
 
     If none gains anything, the lowest stands for them all.
     """
-    contrast = (
-        "cast(wins_before AS decimal(19)) * n_total - cast(wins_total AS decimal(19)) * n_before"
-    )
-    gain = f"pow(double({contrast}), 2) / n_before / (n_total - n_before)"
+    gain = "pow(labels_before * n_total - labels_total * n_before, 2) / n_before / (n_total - n_before)"
     group = f"OVER (PARTITION BY {', '.join(within)})"
     return (
         ranked.where("previous IS NOT NULL")
@@ -272,25 +284,21 @@ def _shortlist(ranked: DataFrame, within: Sequence[str]) -> DataFrame:
     )
 
 
-def _best_bins(histograms: np.ndarray) -> Iterator[tuple[int, int, int, Tally, Tally]]:
+def _best_bins(histograms: np.ndarray) -> Iterator[tuple[int, int, int, list[float], list[float]]]:
     """Of the splits just above each filled bin, those that gain something and may be their leaf's best.
 
-    Yields the leaf's position, the feature, the bin, and what goes left and right.
+    Yields the leaf's position, the feature, the bin, and the ``AMOUNTS`` that go left and right.
     """
     running = histograms.cumsum(axis=2)
     leaf, feature, slot = histograms[..., 0].nonzero()
     left = running[leaf, feature, slot]
     right = running[leaf, feature, -1] - left
-    # Products of larger counts need Python's integers to stay exact.
-    exact = np.int64 if left.max(initial=0) < 2**31 else object
-    (n_left, wins_left), (n_right, wins_right) = left.T.astype(exact), right.T.astype(exact)
-    contrast = (wins_left * n_right - wins_right * n_left).astype(float)
-    gains = contrast**2 / np.maximum(n_left * n_right, 1).astype(float)
+    (n_left, labels_left, _), (n_right, labels_right, _) = left.T, right.T
+    gains = (labels_left * n_right - labels_right * n_left) ** 2 / np.where(n_right > 0, n_left * n_right, np.inf)
     best = np.zeros(len(histograms))
     np.maximum.at(best, leaf, gains)
     may_be_best = (gains > 0) & (gains >= best[leaf] * (1 - GAIN_TOLERANCE))
-    sides = (map(Tally._make, side[may_be_best].tolist()) for side in (left, right))
-    return zip(*(axis[may_be_best].tolist() for axis in (leaf, feature, slot)), *sides, strict=True)
+    return zip(*(own[may_be_best].tolist() for own in (leaf, feature, slot, left, right)), strict=True)
 
 
 def _parent(number: int, node_id: int) -> Leaf:
@@ -303,12 +311,13 @@ def _best(splits: Sequence[Split]) -> Split:
 
 
 def _split(row: Row, threshold: float) -> Split:
-    left = Tally(row.n_before, row.wins_before)
-    return Split(row.feature, threshold, left, Tally(row.n_total, row.wins_total).minus(left))
+    left = [row[f"{amount}_before"] for amount in AMOUNTS]
+    right = [row[f"{amount}_total"] - row[f"{amount}_before"] for amount in AMOUNTS]
+    return Split(row.feature, threshold, *(Tally.of_sums(*side, row[ORIGIN]) for side in (left, right)))
 
 
 def _leaf(node_id: int, tally: Tally) -> Node:
-    return Node(node_id, tally.mean, tally.rows)
+    return Node(node_id, tally.mean, tally.rows, variance=tally.scatter / tally.rows)
 
 
 def _midpoint(low: float, high: float) -> float:
@@ -338,7 +347,7 @@ def _bin_cuts(samples: DataFrame, spec: TreeSpec) -> dict[int, list[float]]:
     of its rows falls, so a very common one has a bin to itself. The quantiles are exact, so the cuts do
     not depend on how the samples are partitioned.
     """
-    counts = _value_counts(samples, spec, [TREE_NO]).withColumn("one", F.lit(1))
+    counts = _value_counts(samples, spec, [TREE_NO]).selectExpr(TREE_NO, "feature", "value", "n", "1 AS one")
     by_mass = f"{spec.max_bins} * (2 * n_before + n) div (2 * n_total)"
     bins = (
         running_totals(counts, [TREE_NO, "feature"], "value", ["n", "one"])

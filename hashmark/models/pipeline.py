@@ -1,15 +1,15 @@
 """The MLlib model: a vector assembler and a regression tree, fitted and saved as one pipeline."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.models.tree import Node, Tree
+from hashmark.models.tree import ROOT_ID, Node, Tree
 from hashmark.sources.filesystem import list_names, literal_path
 
 VECTOR = "features"
@@ -49,6 +49,46 @@ def fit_pipeline(rows: DataFrame, spec: TreeSpec) -> PipelineModel:
     return Pipeline(stages=[assembler, regressor]).fit(rows.select(*spec.columns))
 
 
+def as_pipeline(spark: SparkSession, tree: Tree, features: Sequence[str]) -> PipelineModel:
+    """A tree from anywhere as the model that ``fit_pipeline`` would give, which plain MLlib can save, load and apply.
+
+    PySpark offers no way to build one but fitting, so the nodes are made through MLlib's JVM classes.
+    """
+    jvm, gateway = spark._jvm.org.apache.spark, spark.sparkContext._gateway
+    leaf, inner, split = jvm.ml.tree.LeafNode, jvm.ml.tree.InternalNode, jvm.ml.tree.ContinuousSplit
+    calculator = jvm.mllib.tree.impurity.VarianceCalculator
+
+    def built(node: Node):
+        rows, mean, variance = node.row_count or 0, node.prediction, node.label_variance
+        sums = gateway.new_array(gateway.jvm.double, 3)
+        sums[:] = [float(rows), rows * mean, rows * (variance + mean**2)]
+        if node.is_leaf:
+            return leaf(mean, variance, calculator(sums, rows))
+        children = built(tree.nodes[node.left_id]), built(tree.nodes[node.right_id])
+        test = split(features.index(node.feature), node.threshold)
+        return inner(mean, variance, node.gain or 0.0, *children, test, calculator(sums, rows))
+
+    regressor = jvm.ml.regression.DecisionTreeRegressionModel(built(tree.root), len(features))
+    assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR)
+    return PipelineModel([assembler, DecisionTreeRegressionModel._from_java(regressor)])
+
+
+def tree_of(model: PipelineModel) -> Tree:
+    """The tree of a pipeline in memory, so that it can score beside others in one scan."""
+    assembler, regressor = model.stages
+
+    def nodes(own, node_id: int) -> Iterator[Node]:
+        node = Node(node_id, own.prediction(), own.impurityStats().rawCount())
+        if own.numDescendants():
+            test, left, right = own.split(), 2 * node_id + 1, 2 * node_id + 2
+            feature = assembler.getInputCols()[test.featureIndex()]
+            node = Node(node_id, node.prediction, node.row_count, feature, test.threshold(), left, right, own.gain())
+            yield from (*nodes(own.leftChild(), left), *nodes(own.rightChild(), right))
+        yield node
+
+    return Tree(nodes(regressor._java_obj.rootNode(), ROOT_ID))
+
+
 def score_table(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
     """Add the model's prediction to rows with usable features."""
     regressor = model.stages[-1]

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.models.pipeline import TreeSpec, load_pipeline
+from hashmark.models.pipeline import TreeSpec, as_pipeline, load_pipeline
 from hashmark.models.registry import (
     ARCHIVED,
     PRODUCTION,
@@ -199,9 +199,14 @@ class ModelStore:
             .select(*VERSION_COLUMNS)
         )
 
-    def load_pipeline(self, name: str, version_no: int) -> PipelineModel:
-        """The MLlib pipeline that a version's run saved."""
+    def load_pipeline(self, name: str, version_no: int, features: Sequence[str] = ()) -> PipelineModel:
+        """A version as an MLlib pipeline that takes the raw feature columns, from the files that its run saved.
+
+        A run that came from another registry has only its logged nodes, and needs the ``features`` in their order.
+        """
         version = self.registry().load(name, version_no)
-        if version is None or version.model_path is None:
+        if version is None or not (version.model_path or features):
             raise LookupError(f"Version {version_no} of {name!r} has no saved pipeline")
+        if version.model_path is None:
+            return as_pipeline(self.spark, version.tree, features)
         return load_pipeline(version.model_path)

@@ -4,30 +4,45 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hashmark.functions.features import all_usable, first_unusable
 from hashmark.models.growing import TREE_NO, grow_trees, weighted_samples
-from hashmark.models.pipeline import TreeSpec, fit_pipeline, save_pipeline, saved_tree
+from hashmark.models.pipeline import TreeSpec, as_pipeline, fit_pipeline, save_pipeline, saved_tree, tree_of
+from hashmark.models.scoring import Forest
 from hashmark.models.store import ModelStore, Run, now
 from hashmark.models.validation import DepthSearch, balanced_folds, cross_validate
 from hashmark.operators.joins import join_groups
-from hashmark.session import local_rows
+from hashmark.session import local_rows, run_concurrently
 from hashmark.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
 
 
+class GroupModel(NamedTuple):
+    """The version that was registered for one group, and its run."""
+
+    name: str
+    version_no: int
+    run: Run
+
+
 def set_aside_unusable(
-    rows: DataFrame, needed: Sequence[str], rejects: SnapshotTable
+    rows: DataFrame, needed: Sequence[str], rejects: SnapshotTable, group: str | None = None
 ) -> tuple[DataFrame, int]:
-    """Store the rows in which a ``needed`` column is null, NaN or infinite; return the others and how many went."""
+    """Store the rows in which a ``needed`` column is not finite, or ``group`` is null.
+
+    Returns the other rows, and how many went.
+    """
     usable, written = all_usable(needed), Observation()
+    if group:
+        usable &= F.col(group).isNotNull()
     # Counting after the filter lets it reach the scan, which then skips the row groups that are all clean.
     unusable = rows.where(~usable).observe(written, F.count("*").alias("n_rows"))
-    rejects.replace(unusable.withColumn("bad_column", first_unusable(needed)))
+    rejects.replace(unusable.withColumn("bad_column", F.coalesce(first_unusable(needed), F.lit(group))))
     n_skipped = written.get["n_rows"]
     log.info("Set aside %d unusable rows in %s", n_skipped, rejects.root)
     return rows.where(usable), n_skipped
@@ -62,51 +77,75 @@ def train_run(
     return run
 
 
-def train_version(
-    store: ModelStore,
-    name: str,
-    rows: DataFrame,
-    spec: TreeSpec,
-    metrics: Mapping[str, float] | None = None,
-) -> tuple[Run, int] | None:
+def train_version(store: ModelStore, name: str, rows: DataFrame, spec: TreeSpec) -> tuple[Run, int] | None:
     """``train_run``, then register it as the next version of ``name``. Returns run and number."""
-    run = train_run(store, rows, spec, metrics)
+    run = train_run(store, rows, spec)
     return run and (run, store.register({name: run.run_id})[name])
 
 
-def tune_depth(
-    store: ModelStore, name: str, rows: DataFrame, spec: TreeSpec, depths: Sequence[int], folds: int
+def tune_run(
+    store: ModelStore, rows: DataFrame, spec: TreeSpec, depths: Sequence[int], fold: Column
 ) -> tuple[DepthSearch, Run | None]:
-    """Choose the depth by cross-validation, refit on all rows, and register the result.
+    """Choose the depth by cross-validation, then ``train_run`` on all rows with it. The label may be any number.
 
-    The run's metrics hold every depth's error. With too few rows to hold any out, nothing is fitted.
+    The run's metrics hold every depth's error and its spread. With fewer than two folds, nothing is fitted.
     """
-    search = cross_validate(rows.where(all_usable(spec.columns)), spec, balanced_folds(folds), depths)
+    search = cross_validate(rows.where(all_usable(spec.columns)), spec, fold, depths)
     if search.best_depth is None:
         return search, None
     metrics = {f"cv_rmse_depth_{depth}": rmse for depth, rmse in search.mean_rmse.items()}
-    run, _ = train_version(store, name, rows, replace(spec, max_depth=search.best_depth), metrics)
+    metrics |= {f"cv_std_depth_{depth}": spread for depth, spread in search.std_rmse.items()}
+    return search, train_run(store, rows, replace(spec, max_depth=search.best_depth), metrics)
+
+
+def tune_depth(
+    store: ModelStore, name: str, rows: DataFrame, spec: TreeSpec, depths: Sequence[int], folds: int
+) -> tuple[DepthSearch, Run | None]:
+    """``tune_run`` on folds of equal size, then register the result as the next version of ``name``."""
+    search, run = tune_run(store, rows, spec, depths, balanced_folds(folds))
+    if run:
+        store.register({name: run.run_id})
     return search, run
 
 
 def train_per_group(
-    store: ModelStore, name: str, rows: DataFrame, spec: TreeSpec, group: str
-) -> dict[str, Run]:
-    """Fit a tree for each value of a text column, and register it as ``<name>/<value>``.
+    store: ModelStore, prefix: str, rows: DataFrame, spec: TreeSpec, group: str
+) -> dict[str, GroupModel]:
+    """Fit, save and log a pipeline for each value of a text column, and register it as ``<prefix><value>``.
 
-    All trees grow in the same passes, and no group has to fit in one task. Rows must be usable.
+    All trees grow in the same passes, and no group has to fit in one task. Unusable rows and those without a group
+    are set aside once for all the runs, under the id in their tag ``set_aside``.
     """
-    started_at = now()
-    samples = weighted_samples(rows, spec, [group])
+    started_at, shared_id = now(), uuid.uuid4().hex
+    usable, n_skipped = set_aside_unusable(rows, spec.columns, store.set_aside(shared_id), group)
+    samples = weighted_samples(usable, spec, [group])
     groups = [value for (value,) in samples.select(group).distinct().collect()]
     if not groups:
         return {}
     numbers = local_rows(store.spark, enumerate(groups), {TREE_NO: "int", group: "string"})
     trees = grow_trees(join_groups(samples, numbers, [group]), spec)
-    runs = {
-        value: Run(spec, trees[number], started_at, tags={group: value})
-        for number, value in enumerate(groups)
-    }
+
+    def saved_run(number: int) -> Run:
+        path = save_pipeline(as_pipeline(store.spark, trees[number], spec.features), store.pipelines_root)
+        tags = {group: groups[number], "set_aside": shared_id}
+        return Run(spec, trees[number], started_at, n_skipped=n_skipped, model_path=path, tags=tags)
+
+    runs = dict(zip(groups, run_concurrently(store.spark, saved_run, range(len(groups))), strict=True))
     store.log(list(runs.values()))
-    store.register({f"{name}/{value}": run.run_id for value, run in runs.items()})
-    return runs
+    versions = store.register({prefix + value: run.run_id for value, run in runs.items()})
+    return {value: GroupModel(prefix + value, versions[prefix + value], run) for value, run in runs.items()}
+
+
+def score_per_group(
+    store: ModelStore, versions: Mapping[str, tuple[str, int]], rows: DataFrame, features: Sequence[str], group: str
+) -> DataFrame:
+    """Add ``model_name``, ``version_no`` and that version's ``prediction`` to the rows of the groups that have one.
+
+    Each version is loaded by name and number as a pipeline. Their trees then score all groups in one scan, where a
+    transform per model would take a scan each. A row without finite features gets a null prediction.
+    """
+    trees = run_concurrently(store.spark, lambda own: tree_of(store.load_pipeline(*own, features)), versions.values())
+    named = [(value, *version, number) for number, (value, version) in enumerate(versions.items())]
+    columns = {group: "string", "model_name": "string", "version_no": "bigint", TREE_NO: "int"}
+    assigned = rows.join(local_rows(store.spark, named, columns), group)
+    return Forest.of(store.spark, dict(enumerate(trees)), TREE_NO, features).predict(assigned).drop(TREE_NO)

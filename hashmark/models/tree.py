@@ -12,6 +12,8 @@ from fractions import Fraction
 from typing import NamedTuple
 
 ROOT_ID = 0
+# What is left of a sum of squares below this share, once its mean is taken out, is rounding error.
+ROUNDING = 1e-14
 NODES_TYPE = (
     "array<struct<id: int, feature: string, threshold: double, left_id: int, right_id: int,"
     " prediction: double, gain: double, row_count: bigint>>"
@@ -19,32 +21,37 @@ NODES_TYPE = (
 
 
 class Tally(NamedTuple):
-    """How many rows there are, and how many of them have label 1."""
+    """How many rows there are, the ``total`` of their labels, and the ``scatter``: their squared error at the mean."""
 
-    rows: int
-    wins: int
+    rows: int = 0
+    total: float = 0
+    scatter: float = 0
+
+    @classmethod
+    def of_sums(cls, rows: float, total: float, squares: float, origin: float = 0) -> "Tally":
+        """From the sums of the labels and of their squares, both taken after subtracting ``origin``."""
+        scatter = squares - total * (total / rows)
+        return cls(int(rows), total + origin * rows, scatter if scatter > ROUNDING * abs(squares) else 0.0)
 
     @property
     def mean(self) -> float:
-        return self.wins / self.rows
+        return self.total / self.rows
 
     def plus(self, other: "Tally") -> "Tally":
-        return Tally(self.rows + other.rows, self.wins + other.wins)
-
-    def minus(self, other: "Tally") -> "Tally":
-        return Tally(self.rows - other.rows, self.wins - other.wins)
+        between = (self.mean - other.mean) ** 2 / (1 / self.rows + 1 / other.rows) if self.rows and other.rows else 0
+        return Tally(self.rows + other.rows, self.total + other.total, self.scatter + other.scatter + between)
 
     def squared_error(self, prediction: float) -> float:
         """The summed squared error of giving all these rows the same prediction."""
-        return self.wins * (1 - prediction) ** 2 + (self.rows - self.wins) * prediction**2
+        return self.scatter + self.rows * (self.mean - prediction) ** 2 if self.rows else 0.0
 
 
 def error_drop(left: Tally, right: Tally) -> Fraction:
     """By exactly how much a split lowers the summed squared error; 0 if a side is empty."""
     if not (left.rows and right.rows):
         return Fraction(0)
-    contrast = left.wins * right.rows - right.wins * left.rows
-    return Fraction(contrast**2, left.rows * right.rows * (left.rows + right.rows))
+    contrast = Fraction(left.total) * right.rows - Fraction(right.total) * left.rows
+    return contrast**2 / (left.rows * right.rows * (left.rows + right.rows))
 
 
 @dataclass(frozen=True)
@@ -52,7 +59,7 @@ class Node:
     """``prediction`` is the mean label of the node's ``row_count`` rows.
 
     ``gain`` is the drop in label variance by its split. A leaf has no split fields. A leaf fresh from
-    MLlib knows its ``variance``; the registry does not keep it.
+    a fit knows its ``variance``; the registry does not keep it.
     """
 
     id: int
@@ -74,6 +81,9 @@ class Node:
     def is_leaf(self) -> bool:
         return self.feature is None
 
+    def as_leaf(self) -> "Node":
+        return Node(self.id, self.prediction, self.row_count, variance=self.variance)
+
 
 class Tree:
     def __init__(self, nodes: Iterable[Node]):
@@ -117,8 +127,7 @@ class Tree:
         for number, node in self.numbered():
             parent = kept.get(number // 2)
             if number == 1 or (parent and not parent.is_leaf):
-                as_leaf = ends_here(number, node)
-                kept[number] = Node(node.id, node.prediction, node.row_count) if as_leaf else node
+                kept[number] = node.as_leaf() if ends_here(number, node) else node
         return Tree(kept.values())
 
     def pruned(self, depth: int) -> "Tree":
@@ -147,7 +156,7 @@ class Tree:
         tallies = {}
         for _, node in reversed(list(self.numbered())):
             if node.is_leaf:
-                tallies[node.id] = leaf_tallies.get(node.id, Tally(0, 0))
+                tallies[node.id] = leaf_tallies.get(node.id, Tally())
             else:
                 tallies[node.id] = tallies[node.left_id].plus(tallies[node.right_id])
         return tallies

@@ -4,12 +4,12 @@ import operator
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from statistics import fmean
+from statistics import fmean, pstdev
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.models.growing import TREE_NO, Grower, grow_trees, weighted_samples
+from hashmark.models.growing import AMOUNTS, ORIGIN, TREE_NO, Grower, grow_trees, weighted_samples
 from hashmark.models.pipeline import TreeSpec
 from hashmark.models.scoring import LEAF_ID, Forest
 from hashmark.models.tree import ROOT_ID, Tally, Tree
@@ -40,10 +40,14 @@ class Holdout:
 
 @dataclass(frozen=True)
 class DepthSearch:
-    """The outcome of a cross-validation. ``mean_rmse`` is empty with fewer than two folds."""
+    """The outcome of a cross-validation: per depth, the mean and population standard deviation of the folds' errors.
+
+    All is empty with fewer than two folds.
+    """
 
     folds: dict[int, Holdout]
     mean_rmse: dict[int, float]
+    std_rmse: dict[int, float]
 
     @property
     def best_depth(self) -> int | None:
@@ -54,14 +58,15 @@ class DepthSearch:
 def cross_validate(
     rows: DataFrame, spec: TreeSpec, fold: Column, depths: Sequence[int]
 ) -> DepthSearch:
-    """Compare ``depths`` on the same folds.
+    """Compare ``depths`` on the same folds, for any numeric label.
 
     A shallow greedy tree is the top of a deep one, so one tree per fold serves every depth, and the
     folds' trees grow in the same passes.
     """
     folds = _hold_out(rows, replace(spec, max_depth=max(depths)), fold, operator.ne)
-    errors = {depth: [holdout.test_rmse(depth) for holdout in folds.values()] for depth in depths}
-    return DepthSearch(folds, {depth: fmean(rmses) for depth, rmses in errors.items() if rmses})
+    errors = {depth: [holdout.test_rmse(depth) for holdout in folds.values()] for depth in depths if folds}
+    means, spreads = ({depth: figure(rmses) for depth, rmses in errors.items()} for figure in (fmean, pstdev))
+    return DepthSearch(folds, means, spreads)
 
 
 def backtest(rows: DataFrame, spec: TreeSpec, period: str) -> dict[int, Holdout]:
@@ -114,8 +119,8 @@ def _hold_out(
     forest = Forest.of(rows.sparkSession, trees, PART, spec.features)
     tested = forest.find_leaves(forest.prepare(samples.where(F.col(PART).isin(*trees))))
     leaves = defaultdict(dict)
-    for number, leaf_id, *tally in tested.groupBy(PART, LEAF_ID).sum("n", "wins").collect():
-        leaves[number][leaf_id] = Tally(*tally)
+    for number, leaf_id, origin, *sums in tested.groupBy(PART, LEAF_ID, ORIGIN).sum(*AMOUNTS).collect():
+        leaves[number][leaf_id] = Tally.of_sums(*sums, origin)
     return {
         number: Holdout(tree, tree.tallies(leaves[number])) for number, tree in sorted(trees.items())
     }

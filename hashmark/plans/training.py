@@ -27,9 +27,8 @@ from hashmark.models.pipeline import (
     score_table,
 )
 from hashmark.models.retraining import retrain
-from hashmark.models.training import train_per_group, train_run, train_version, tune_depth
-from hashmark.models.validation import backtest, cross_validate, eliminate_features, keyed_folds
-from hashmark.operators.joins import dimension_join
+from hashmark.models.training import score_per_group, train_per_group, train_run, train_version, tune_depth, tune_run
+from hashmark.models.validation import DepthSearch, backtest, cross_validate, eliminate_features, keyed_folds
 from hashmark.session import local_rows, stored
 from hashmark.workspace import Source, Workspace, destination, read_runs, read_table, read_versions
 
@@ -37,7 +36,16 @@ WIN_TREE = TreeSpec(FEATURES, LABEL, max_depth=4, max_bins=32)
 # The grid that tuning searches.
 DEPTHS = (3, 5, 7, 10)
 FOLDS = 10
+DIVISION_PREFIX = "division_"
 
+FOLD_COLUMNS = {
+    "max_depth": "int",
+    "fold": "int",
+    "n_train": "bigint",
+    "n_test": "bigint",
+    **dict.fromkeys(("rmse", "mean_rmse", "std_rmse"), "double"),
+    "chosen": "boolean",
+}
 CONTEST_COLUMNS = {
     "game_id": "bigint",
     "team_id": "bigint",
@@ -57,6 +65,21 @@ def _usable_games(spark: SparkSession, source: Source) -> DataFrame:
     return usable_games(read_table(spark, source, "game_stats"))
 
 
+def _division_games(spark: SparkSession, source: Source) -> DataFrame:
+    """Each labelled game once for every division of its team, or once without a division."""
+    divisions = read_table(spark, source, "team_lookup").select("team_id", "division").dropna().distinct()
+    return _all_games(spark, source).join(divisions, "team_id", "left")
+
+
+def _fold_errors(spark: SparkSession, search: DepthSearch) -> DataFrame:
+    rows = [
+        (depth, fold, held.n_train, held.n_test, held.test_rmse(depth), mean, spread, depth == search.best_depth)
+        for (depth, mean), spread in zip(search.mean_rmse.items(), search.std_rmse.values(), strict=True)
+        for fold, held in search.folds.items()
+    ]
+    return local_rows(spark, rows, FOLD_COLUMNS)
+
+
 def _no_rows(rows: DataFrame, **columns: str) -> DataFrame:
     """The shape of a result for which there was nothing to train on."""
     return rows.limit(0).withColumns({name: F.lit(None).cast(t) for name, t in columns.items()})
@@ -183,21 +206,25 @@ def cross_validate_depths(
     """The held-out error of each depth in each fold. Both sides of a game are in the same fold."""
     games = _usable_games(spark, source)
     search = cross_validate(games, WIN_TREE, keyed_folds("game_id", folds), depths)
-    rows = [
-        (depth, fold, held.n_train, held.n_test, held.test_rmse(depth), mean, depth == search.best_depth)
-        for depth, mean in search.mean_rmse.items()
-        for fold, held in search.folds.items()
-    ]
-    columns = {
-        "max_depth": "int",
-        "fold": "int",
-        "n_train": "bigint",
-        "n_test": "bigint",
-        "rmse": "double",
-        "mean_rmse": "double",
-        "is_best": "boolean",
-    }
-    return local_rows(spark, rows, columns)
+    return _fold_errors(spark, search).drop("std_rmse").withColumnRenamed("chosen", "is_best")
+
+
+def tune_points_model(
+    spark: SparkSession,
+    source: Source,
+    into: Workspace | None = None,
+    label: str = "points_scored",
+    depths: Sequence[int] = DEPTHS,
+    folds: int = FOLDS,
+) -> DataFrame:
+    """Cross-validate the depths for a numeric column, then refit the best one as a tracked run.
+
+    Each depth and fold is listed with the depth's mean error and spread; ``refit_rmse`` is the run's training error.
+    """
+    store, spec = destination(spark, source, into).models, replace(WIN_TREE, label=label)
+    search, run = tune_run(store, read_table(spark, source, "game_stats"), spec, depths, keyed_folds("game_id", folds))
+    refit_rmse = F.lit(run and run.tree.training_rmse()).cast("double")
+    return _fold_errors(spark, search).withColumn("refit_rmse", F.when(F.col("chosen"), refit_rmse))
 
 
 def tune_and_refit(
@@ -249,11 +276,10 @@ def season_backtest(spark: SparkSession, source: Source) -> DataFrame:
 
 def division_models(spark: SparkSession, source: Source, into: Workspace | None = None) -> DataFrame:
     """Fit and register a win tree per division, to see whether the same things decide games in all."""
-    divisions = read_table(spark, source, "team_lookup").select("team_id", "division")
-    games = dimension_join(_usable_games(spark, source), divisions.dropna().distinct(), "team_id")
-    runs = train_per_group(destination(spark, source, into).models, MODEL_NAME, games, WIN_TREE, "division")
+    store = destination(spark, source, into).models
+    models = train_per_group(store, DIVISION_PREFIX, _division_games(spark, source), WIN_TREE, "division")
     rows = []
-    for division, run in runs.items():
+    for division, (_, _, run) in models.items():
         drops = run.tree.error_drops(FEATURES)
         top_feature = None if run.tree.root.is_leaf else max(drops, key=drops.get)
         errors = run.tree.pruned(0).training_rmse(), run.tree.training_rmse()
@@ -269,6 +295,16 @@ def division_models(spark: SparkSession, source: Source, into: Workspace | None
     return local_rows(spark, rows, columns)
 
 
+def score_with_division_models(spark: SparkSession, source: Source, into: Workspace | None = None) -> DataFrame:
+    """Register a win tree per division, load every version back, and score each usable game with its division's."""
+    store = destination(spark, source, into).models.start_from(read_versions(spark, source))
+    games = _division_games(spark, source)
+    models = train_per_group(store, DIVISION_PREFIX, games, WIN_TREE, "division")
+    versions = {division: (model.name, model.version_no) for division, model in models.items()}
+    scored = score_per_group(store, versions, games.where(all_usable(FEATURES)), FEATURES, "division")
+    return scored.select("division", "model_name", "version_no", *GAME_KEY, *FEATURES, LABEL, "prediction")
+
+
 def feature_elimination(spark: SparkSession, source: Source) -> DataFrame:
     """How the training error grows as the least important feature is dropped, again and again."""
     rows = [

@@ -19,25 +19,21 @@ def load_usable(data_dir, *columns):
 
 def greedy_tree(x, y, depth):
     """Try every midpoint of every feature. A node is ``(rows, mean, split)``."""
-    n, wins = len(y), int(y.sum())
+    n, total = len(y), Fraction(float(y.sum()))
     best_drop, best = Fraction(0), None
     for feature in range(x.shape[1] if depth else 0):
         values, inverse = np.unique(x[:, feature], return_inverse=True)
         sizes, sums = np.bincount(inverse).cumsum(), np.bincount(inverse, y).cumsum()
         for i in range(len(values) - 1):
-            left, left_wins = int(sizes[i]), int(sums[i])
-            drop = (
-                Fraction(left_wins**2, left)
-                + Fraction((wins - left_wins) ** 2, n - left)
-                - Fraction(wins**2, n)
-            )
+            left, left_total = int(sizes[i]), Fraction(sums[i])
+            drop = left_total**2 / left + (total - left_total) ** 2 / (n - left) - total**2 / n
             if drop > best_drop:
                 best_drop, best = drop, (feature, (values[i] + values[i + 1]) / 2)
     if best is None:
-        return n, wins / n, None
+        return n, float(total / n), None
     goes_left = x[:, best[0]] <= best[1]
     sides = [greedy_tree(x[side], y[side], depth - 1) for side in (goes_left, ~goes_left)]
-    return n, wins / n, (*best, float(best_drop), *sides)
+    return n, float(total / n), (*best, float(best_drop), *sides)
 
 
 def predict(tree, x):

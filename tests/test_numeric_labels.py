@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from hashmark.football import FEATURES
 from hashmark.functions.features import all_usable
-from hashmark.models.growing import weighted_samples
+from hashmark.models.growing import grow_exact_tree, grow_trees, weighted_samples
 from hashmark.models.pipeline import TreeSpec, load_pipeline, score_table
 from hashmark.models.training import train_run
-from hashmark.plans.training import train_points_model
+from hashmark.models.validation import cross_validate
+from hashmark.plans.training import DEPTHS, train_points_model, tune_points_model
 from hashmark.workspace import read_table
 from tests import brute_force
+from tests.support import frame
+
+TOY = TreeSpec(["a", "b"], "y", max_depth=3)
 
 
 @pytest.mark.parametrize("label", ["points_scored", "0.5D"])
@@ -23,9 +27,56 @@ def test_a_run_logs_the_error_that_an_evaluator_finds(spark, small_dir, workspac
     assert workspace.models.runs.read().first().rmse == pytest.approx(RegressionEvaluator().evaluate(scored))
 
 
-def test_grouped_training_refuses_other_labels(spark):
-    with pytest.raises(Exception, match="needs 0 or 1 in id"):
-        weighted_samples(spark.range(3).withColumn("x", F.lit(1.0)), TreeSpec(["x"], "id"))
+def toy_table(spark, offset):
+    """A full grid in each of three folds, so that every node sees every value; the labels have fractions."""
+    rng = np.random.default_rng(1)
+    cells = np.array([(a, b, fold) for a in range(6) for b in range(5) for fold in range(3)] * 2, float)
+    y = np.sin(cells[:, 0]) * cells[:, 1] - 0.3 + rng.standard_normal(len(cells))
+    rows = frame(spark, np.column_stack([cells, y + offset]).tolist(), a="double", b="double", f="double", y="double")
+    return rows, cells[:, :2], y, cells[:, 2]
+
+
+@pytest.mark.parametrize("offset", [0, 1e9])
+def test_trees_on_fractional_labels_equal_the_greedy_tree_however_far_from_zero(spark, offset):
+    rows, x, y, _ = toy_table(spark, offset)
+    samples, expected = weighted_samples(rows, TOY), brute_force.predict(brute_force.greedy_tree(x, y, 3), x)
+    for tree in (grow_exact_tree(samples, TOY), grow_trees(samples, TOY)[0]):
+        found = [brute_force.walk(tree, TOY.features, values).prediction - offset for values in x]
+        assert found == pytest.approx(expected, abs=1e-6)
+        assert tree.training_rmse() == pytest.approx(brute_force.rmse(expected, y))
+        assert tree.pruned(0).training_rmse() == pytest.approx(y.std())
+
+
+def test_cross_validation_of_a_fractional_label_equals_brute_force(spark):
+    rows, x, y, folds = toy_table(spark, 0)
+    search = cross_validate(rows, TOY, F.col("f"), [1, 3])
+    for depth in (1, 3):
+        errors = [brute_force.greedy_rmse(x, y, depth, folds == fold) for fold in range(3)]
+        assert [held.test_rmse(depth) for held in search.folds.values()] == pytest.approx(errors)
+        assert (search.mean_rmse[depth], search.std_rmse[depth]) == pytest.approx((np.mean(errors), np.std(errors)))
+
+
+def test_the_points_model_is_tuned_like_greedy_trees_and_its_refit_is_logged(spark, medium_dir, workspace):
+    x, _, points, game_ids = brute_force.load_usable(medium_dir, "points_scored", "game_id")
+    known = np.array([value is not None for value in points])
+    x, y, folds = x[known], points[known].astype(float), np.array([(own or 0) % 10 for own in game_ids[known]])
+    result = tune_points_model(spark, medium_dir, workspace).toPandas()
+    (run,) = workspace.models.runs.read().collect()
+    assert sorted(result.max_depth) == sorted(DEPTHS * 10)
+    assert list(result.n_test) == [(folds == fold).sum() for fold in result.fold] == list(len(y) - result.n_train)
+    for depth, own in result.groupby("max_depth"):
+        logged = run.metrics[f"cv_rmse_depth_{depth}"], run.metrics[f"cv_std_depth_{depth}"]
+        assert set(zip(own.mean_rmse, own.std_rmse, strict=True)) == {logged}
+        assert logged == pytest.approx((own.rmse.mean(), own.rmse.std(ddof=0)))
+
+    chosen = result[result.chosen]
+    assert set(chosen.max_depth) == {run.max_depth} and set(chosen.mean_rmse) == {result.mean_rmse.min()}
+    assert set(chosen.refit_rmse) == {run.rmse} and result[~result.chosen].refit_rmse.isna().all()
+    held_out = np.mean([brute_force.greedy_rmse(x, y, run.max_depth, folds == fold) for fold in range(10)])
+    assert chosen.mean_rmse.min() == pytest.approx(held_out, rel=0.05)
+    assert run.rmse == pytest.approx(brute_force.greedy_rmse(x, y, run.max_depth), rel=0.05)
+    assert (run.label, run.n_rows) == ("points_scored", len(y)) and run.n_skipped > 0
+    assert load_pipeline(run.model_path).stages[0].getInputCols() == list(FEATURES)
 
 
 def test_the_points_model_predicts_leaf_means_and_logs_its_true_error(spark, medium_dir, workspace):

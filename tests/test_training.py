@@ -269,7 +269,8 @@ def test_tuning_registers_the_best_depth_with_all_errors(spark, medium_dir, work
     assert chosen.refit_rmse == pytest.approx(brute_force.greedy_rmse(*games[:2], chosen.max_depth), rel=0.05)
     (run,) = store.runs.read().collect()
     assert (run.max_depth, run.n_rows) == (chosen.max_depth, len(games[1]))
-    assert run.metrics == {f"cv_rmse_depth_{row.max_depth}": row.cv_rmse for row in result}
+    spreads = {f"cv_std_depth_{depth}": pytest.approx(0.025, abs=0.024) for depth in training.DEPTHS}
+    assert run.metrics == {f"cv_rmse_depth_{row.max_depth}": row.cv_rmse for row in result} | spreads
     assert store.registry().load(MODEL_NAME, 1).run_id == run.run_id
 
 
@@ -307,7 +308,8 @@ def test_every_division_gets_its_own_registered_tree(spark, workspace, store, re
         if row.n_rows >= 200:
             assert row.rmse <= 1.1 * brute_force.greedy_rmse(x[own], y[own], 4)
     last = result[-1]
-    assert store.registry().load(f"{MODEL_NAME}/{last.division}").tree.training_rmse() == last.rmse
+    registered = store.registry().load(f"division_{last.division}")
+    assert registered.tree.training_rmse() == pytest.approx(last.rmse, rel=1e-14)
 
 
 def test_features_are_dropped_one_by_one(spark, medium_dir, games):
@@ -331,6 +333,8 @@ def test_features_are_dropped_one_by_one(spark, medium_dir, games):
         (training.cross_validate_depths, 0),
         (training.season_backtest, 0),
         (training.division_models, 0),
+        (training.score_with_division_models, 0),
+        (training.tune_points_model, 0),
         (training.feature_elimination, 0),
         (training.feature_importances, 7),
         (training.tune_and_refit, 4),
