@@ -32,10 +32,16 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())
 
 
+def sql_text(value: str | None) -> str:
+    """A string, or null, as a constant in SQL text. Spark would expand an unescaped ``${name}``."""
+    if value is None:
+        return "NULL"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def string_array(values: Iterable[str]) -> str:
     """Strings as an array constant in SQL text."""
-    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
-    return "array(" + ", ".join(f"'{value}'" for value in escaped) + ")"
+    return f"array({', '.join(map(sql_text, values))})"
 
 
 def count_where(condition: Column, amount: Column) -> Column:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # What every catalog accepts in a table or database name.
 IDENTIFIER = "[A-Za-z0-9_]+"
+# A piece of a file that is delivered as a folder of ordered parts, as a pattern and as a glob.
+PART_NAME = "part-([0-9]+)-of-([0-9]+)"
+PART_GLOB = "part-[0-9]*-of-*[0-9]"
 
 
 def is_eligible(name: Column, size: Column) -> Column:
@@ -21,6 +24,16 @@ def table_name(file_name: Column) -> Column:
     return F.when(stem.rlike(rf"\A{IDENTIFIER}\z"), F.translate(stem, ascii_uppercase, ascii_lowercase))
 
 
+def nested_table_name(path: Column) -> Column:
+    """Like ``table_name`` for a relative path up to its last dot, with underscores for the slashes."""
+    return F.when(path.rlike(r"\A[^.]*\.[^./]*\z"), table_name(F.translate(path, "/", "_")))
+
+
 def source_file_name() -> Column:
-    """The name of the file a row was read from, without the URL escapes that Spark adds."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    """The name of the file a row was read from."""
+    return unescaped(F.col("_metadata.file_name"))
+
+
+def unescaped(path: Column) -> Column:
+    """A path without the URL escapes that Spark adds."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

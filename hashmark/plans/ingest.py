@@ -1,6 +1,7 @@
 """Jobs that load football files into tables, and look after those tables."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,9 @@ from hashmark.sources.files import JSON_OBJECTS, FileFormat, conform
 from hashmark.sources.ingest import PLACEHOLDER_COLUMN, ingest_file
 from hashmark.sources.landing import plan_loads
 from hashmark.sources.lines import Inbox
-from hashmark.sources.merge import LatestReports
+from hashmark.sources.maintenance import LOAD_NO, Storage, append_deliveries, clean, compact, measure
+from hashmark.sources.merge import LatestReports, read_or_empty
 from hashmark.sources.quarantine import MISTYPED, RAGGED, load_with_quarantine
-from hashmark.sources.tables import AppendTable, Storage
 from hashmark.workspace import Source, Workspace, destination, read_table
 
 GAMES_FILE = "game_stats.csv"
@@ -35,6 +36,7 @@ TEAMS_FILE = "team_lookup.csv"
 LEGACY_PLAYERS_FILE = "legacy/player.txt"
 PLAYER_FEED_FILE = "feeds/player.json"
 INCOMING_FOLDER = "incoming"
+TEXT_ENDINGS = (".txt", ".csv", ".json")
 
 # The keys of the player feed, spelled as it sends them.
 PLAYER_FEED_KEYS = {
@@ -46,6 +48,9 @@ PLAYER_FEED_KEYS = {
     "RUSHING_YARDS": "bigint",
     "PASSING_YARDS": "bigint",
 }
+# What every delivery of players has, and what only those of some seasons have.
+LASTING_COLUMNS = ("game_id", "team_id", "player_id", "player_name", "season", "rushing_yards")
+OCCASIONAL_COLUMNS = ("field_position", "passing_yards", "receiving_yards")
 CATALOG_STEP_COLUMNS = {
     "step_no": "int",
     "action": "string",
@@ -95,8 +100,8 @@ def load_player_feed(warehouse: Warehouse, landing: str) -> DataFrame:
 def infer_player_feed(warehouse: Warehouse, landing: str) -> DataFrame:
     """Load the JSON-lines player feed with a column for every key that any line has, typed by its values.
 
-    This shows what a feed really sends before its columns are declared. Broken lines become rows with
-    their text in ``_corrupt_record``.
+    This shows what a feed really sends before its columns are declared. A line that is not exactly one object
+    becomes a row with its text in ``_corrupt_record``.
     """
     return ingest_file(warehouse, f"{landing}/{PLAYER_FEED_FILE}", FileFormat("json"), "player_feed_inferred")
 
@@ -114,15 +119,37 @@ def describe_player_feed(warehouse: Warehouse, landing: str) -> DataFrame:
 
 def load_player_deliveries(warehouse: Warehouse, paths_by_format: Mapping[str, str]) -> DataFrame:
     """Load columnar deliveries of player rows as one table each, and list them under their format."""
+    return union_all(_by_format(warehouse, paths_by_format, "player")).drop("receiving_yards", "reported_at")
 
+
+def load_evolving_deliveries(warehouse: Warehouse, paths_by_format: Mapping[str, str]) -> DataFrame:
+    """Load folders of player files whose columns changed over the seasons, each as one table that loses none.
+
+    A column is null in the rows of the files that lack it.
+    """
+    columns = {"file_format": "string"} | {name: PLAYER_COLUMNS[name] for name in LASTING_COLUMNS + OCCASIONAL_COLUMNS}
+    return union_all(conform(table, columns) for table in _by_format(warehouse, paths_by_format, "player_merged"))
+
+
+def _by_format(warehouse: Warehouse, paths_by_format: Mapping[str, str], prefix: str) -> list[DataFrame]:
     def load(file_format: str) -> DataFrame:
-        path, table = paths_by_format[file_format], f"player_{file_format}"
-        rows = ingest_file(warehouse, path, FileFormat(file_format), table)
+        rows = ingest_file(warehouse, paths_by_format[file_format], FileFormat(file_format), f"{prefix}_{file_format}")
         return rows.select(F.lit(file_format).alias("file_format"), "*")
 
     warehouse.create_database()
-    tables = run_concurrently(warehouse.spark, load, paths_by_format)
-    return union_all(tables).drop("receiving_yards", "reported_at")
+    return run_concurrently(warehouse.spark, load, paths_by_format)
+
+
+def load_raw_lines(warehouse: Warehouse, landing: str) -> DataFrame:
+    """Load every line of the visible text, CSV and JSON files at any depth into one table, to search before parsing."""
+    return ingest_file(warehouse, landing, FileFormat("text", endings=TEXT_ENDINGS), "raw_lines")
+
+
+def reload_player_seasons(warehouse: Warehouse, deliveries: Mapping[int, DataFrame]) -> DataFrame:
+    """Load numbered deliveries of players in order. Each replaces or adds the seasons that it holds, and no other."""
+    for number, delivery in deliveries.items():
+        warehouse.replace_partitions("player_by_season", delivery.withColumn(LOAD_NO, F.lit(number)), "season")
+    return read_or_empty(warehouse, "player_by_season", {**PLAYER_COLUMNS, LOAD_NO: "int"})
 
 
 def load_incoming_games(warehouse: Warehouse, landing: str) -> DataFrame:
@@ -142,48 +169,44 @@ def load_incoming_games(warehouse: Warehouse, landing: str) -> DataFrame:
     )
 
 
-def game_reports(spark: SparkSession, root: str) -> LatestReports:
-    """The stored table with the latest report of every team in every game."""
-    return LatestReports(spark, root, GAME_COLUMNS, GAME_KEY, "reported_at")
+def game_reports(warehouse: Warehouse) -> LatestReports:
+    """The table with the latest report of every team in every game."""
+    return LatestReports(warehouse, "current_games", GAME_COLUMNS, GAME_KEY, "reported_at")
 
 
-def player_reports(spark: SparkSession, root: str) -> LatestReports:
-    """The stored table with the latest report of every player in every game."""
-    return LatestReports(spark, root, PLAYER_COLUMNS, ["game_id", "player_id"], "reported_at")
+def player_reports(warehouse: Warehouse) -> LatestReports:
+    """The table with the latest report of every player in every game."""
+    return LatestReports(warehouse, "current_players", PLAYER_COLUMNS, ["game_id", "player_id"], "reported_at")
 
 
-def merge_game_deliveries(spark: SparkSession, deliveries: Mapping[int, DataFrame], root: str) -> DataFrame:
+def merge_game_deliveries(warehouse: Warehouse, deliveries: Mapping[int, DataFrame]) -> DataFrame:
     """Merge deliveries of game reports one by one, and return the stored table.
 
     A delivery's number identifies it for good, so one that was merged before changes nothing.
     """
-    reports = game_reports(spark, root)
+    reports = game_reports(warehouse)
     for number, delivery in deliveries.items():
         reports.merge(delivery, number)
-    return reports.current.read()
+    return reports.read()
 
 
-def load_and_maintain_players(spark: SparkSession, deliveries: Mapping[int, DataFrame], root: str) -> DataFrame:
+def load_and_maintain_players(
+    warehouse: Warehouse, deliveries: Mapping[int, DataFrame], table: str = "player_log"
+) -> DataFrame:
     """Append numbered deliveries of player rows to a table, compact it, and delete the files that this replaced.
 
     After each of the three actions, the report shows the table's rows and its real files. Only files that
-    this call wrote are deleted; the table's ``unused_folders`` names those of earlier calls.
+    this run wrote are deleted; those of earlier runs are named in a warning.
     """
-    table = AppendTable(spark, root, PLAYER_COLUMNS)
-
-    def load() -> None:
-        for number, delivery in deliveries.items():
-            table.append(delivery, number)
-
-    actions = {"load": load, "compact": table.compact, "clean": table.remove_superseded}
+    actions = {"load": partial(append_deliveries, deliveries=deliveries), "compact": compact, "clean": clean}
     report = []
     for step_no, (name, action) in enumerate(actions.items(), start=1):
-        action()
-        n_rows, total_rushing = table.read().agg(F.count("*"), F.sum("rushing_yards")).first()
-        on_disk = table.storage()
-        live = Storage.total(on_disk.get(folder, Storage()) for folder in table.folders())
-        report.append((step_no, name, n_rows, total_rushing or 0, *live, Storage.total(on_disk.values()).n_bytes))
-    return local_rows(spark, report, MAINTENANCE_STEP_COLUMNS)
+        action(warehouse, table)
+        rows = read_or_empty(warehouse, table, PLAYER_COLUMNS)
+        n_rows, total_rushing = rows.agg(F.count("*"), F.sum("rushing_yards")).first()
+        live, on_disk = measure(warehouse, table)
+        report.append((step_no, name, n_rows, total_rushing or 0, *Storage.total(live.values()), on_disk.n_bytes))
+    return local_rows(warehouse.spark, report, MAINTENANCE_STEP_COLUMNS)
 
 
 def plan_table_loads(spark: SparkSession, source: Source) -> DataFrame:

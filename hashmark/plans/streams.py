@@ -28,8 +28,8 @@ def ingest_files(
 
 def upsert_players(players: DataFrame, into: Workspace, follow: bool = False) -> DataFrame:
     """Keep the latest report of every player in every game."""
-    root = into.folder("players")
-    return Upsert(into.spark, root, player_reports(into.spark, root)).run(players, follow, into.clean_up)
+    job = Upsert(into.spark, into.folder("players"), player_reports(into.warehouse))
+    return job.run(players, follow, into.clean_up)
 
 
 def team_leaderboards(players: DataFrame, into: Workspace, follow: bool = False) -> DataFrame:
@@ -61,16 +61,15 @@ def model_error(
 
 def request_traffic(requests: DataFrame, into: Workspace, follow: bool = False) -> DataFrame:
     """Count requests per hour and model version."""
-    return RequestTraffic(into.spark, into.folder("request_traffic")).run(requests, follow, into.clean_up)
+    return RequestTraffic(into.folder("request_traffic"), into.warehouse).run(requests, follow, into.clean_up)
 
 
 def score_requests(
     requests: DataFrame, into: Workspace, follow: bool = False, source: Source | None = None
 ) -> DataFrame:
-    """Answer each request once, with the version that it names, even one registered in the meantime."""
-    source = source or into
-    models = source.models if isinstance(source, Workspace) else read_registry(into.spark, source)
-    job = RequestScoring(into.spark, into.folder("named_responses"), models, FEATURES)
+    """Answer each request once, with the version that it names among those registered when this run starts."""
+    registry = read_registry(into.spark, source or into)
+    job = RequestScoring(into.spark, into.folder("named_responses"), registry, FEATURES)
     return job.run(requests, follow, into.clean_up)
 
 

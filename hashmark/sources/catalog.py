@@ -1,16 +1,27 @@
-"""Names for stored tables in the session's catalog."""
+"""Stored tables and their partitions in the session's catalog.
+
+Replacing a table, or some of its partitions, writes a new folder and then points the catalog at it. So a
+failed write changes nothing, no other partition is touched, and rows may be computed from the table itself.
+"""
 
 import json
 import re
 import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hashmark.functions.columns import quoted
+from hashmark.functions.columns import column, quoted, sql_text
 from hashmark.functions.file_names import IDENTIFIER
-from hashmark.sources.filesystem import list_names, qualified
-from hashmark.sources.tables import SnapshotTable
+from hashmark.sources.filesystem import list_names, qualified, remove_own_folder
+from hashmark.sources.layout import Layout, partition_folders, partition_value, save_definition, saved_definition
+from hashmark.sources.tables import AppendTable, SnapshotTable
+
+PARTITIONS_PER_STATEMENT = 100
 
 
 class Warehouse:
@@ -24,6 +35,9 @@ class Warehouse:
         self.database = _checked(database)
         self.root = qualified(spark, root)
         self.file_format = file_format
+        self._own_writes: dict[str, set[str]] = defaultdict(set)
+        # The tables whose newest files the catalog may not know yet, because a change stopped halfway.
+        self._changing: set[str] = set()
 
     def create_database(self) -> None:
         """Create the database unless it exists."""
@@ -42,8 +56,12 @@ class Warehouse:
         """The table's rows, through the catalog."""
         return self.spark.table(self.full_name(table))
 
+    def read_stored(self, table: str) -> DataFrame:
+        """The table's rows, whether or not the catalog knew it so far."""
+        return self.read(table) if self.layout(table) and self.restore(table) else self.files(table).read()
+
     def files(self, table: str) -> SnapshotTable:
-        """The table's stored data, whether or not the catalog knows it."""
+        """The writes that replaced the whole table."""
         folder = f"{self.root}/{_checked(table).lower()}"
         return SnapshotTable(self.spark, folder, file_format=self.file_format)
 
@@ -52,50 +70,89 @@ class Warehouse:
         columns = {"file_name": "string", "line_text": "string"}
         return SnapshotTable(self.spark, f"{self.files(table).root}/_broken_lines", columns)
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole contents and columns, and read them back.
+    def layout(self, table: str) -> Layout | None:
+        """How the stored table is partitioned; None if it is not, or has no files."""
+        definition = (location := self._location(table)) and saved_definition(self.spark, location)
+        return definition[1] if definition else None
 
-        The catalog changes only after the new files are complete, so a failed write leaves the
-        earlier table as it was, and ``rows`` may even be computed from it.
+    def partitions(self, table: str) -> list[str]:
+        """The partitions that the catalog lists, as ``<column>=<value>``."""
+        return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.full_name(table)}").collect()]
+
+    def live_folders(self, table: str) -> dict[str, str]:
+        """The folder that holds each partition's rows. A table without partitions has one, named by empty text."""
+        if (location := self._location(table)) is None:
+            return {}
+        return self._partition_folders(location) if saved_definition(self.spark, location) else {"": location}
+
+    def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
+        """Make ``rows`` the table's whole contents and columns, and read them back."""
+        self._changing.add(table)
+        placed = layout.arranged(rows) if layout else rows
+        location = self.files(table).replace(placed, save=partial(self._save, table, layout))
+        self.register(table, location, rows.schema)
+        return self.read(table)
+
+    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, arrange: bool = True) -> DataFrame:
+        """Replace whole, or add, each partition for which there are ``rows``, and read the table back.
+
+        The first load creates the table; later ones must bring its columns. The catalog switches partition by
+        partition, so after a stop each is wholly old or wholly new, and a rerun finishes the load. Without
+        ``arrange``, the rows are written by the tasks that hold them.
         """
-        self.register(table, self.files(table).replace(rows), rows.schema)
+        if not self.restore(table):
+            return self.replace(table, rows, Layout(partition_by))
+        layout = self.layout(table)
+        if layout is None or layout.partition_by.lower() != partition_by.lower():
+            raise ValueError(f"{self.full_name(table)} is not partitioned by {partition_by}")
+        rows = self._in_columns_of(table, rows)
+        self._changing.add(table)
+        reloads = self._reloads(self._location(table))
+        folder = reloads.append(layout.arranged(rows) if arrange else rows, save=partial(self._save, table, layout))
+        self._point(table, layout, partition_folders(self.spark, folder))
+        self._changing.discard(table)
         return self.read(table)
 
+    def append(self, table: str, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Add rows as new files beside the table's own. The first load creates the table, in this ``layout``."""
+        if not self.restore(table):
+            self.replace(table, rows, layout)
+            return
+        rows, layout = self._in_columns_of(table, rows), self.layout(table)
+        (layout.arranged(layout.checked(rows)) if layout else rows).write.insertInto(self.full_name(table))
+
     def register(
         self, table: str, location: str | None = None, schema: StructType | None = None
     ) -> None:
         """Expose existing files as a table in place of any earlier entry, without rewriting them.
 
-        By default these are the table's latest stored files, and they supply the schema.
+        By default these are the table's latest stored files, and they supply the schema and the partitions.
         """
         self.create_database()
-        if location is None:
-            location = next(iter(self.files(table).folders()), None)
-            if location is None:
-                raise FileNotFoundError(f"{self.full_name(table)} has no stored files")
+        if not (location := location or self._location(table)):
+            raise FileNotFoundError(f"{self.full_name(table)} has no stored files")
         # The catalog would resolve a relative location against the database's folder.
         location = qualified(self.spark, location)
-        if not self.exists(table):
-            self._create(table, location, schema)
-            return
-        self._require_external(table)
-        # Creating the entry is the step that can fail, so it happens before the old one is touched.
-        successor = f"successor_{uuid.uuid4().hex}"
-        self._create(successor, location, schema)
-        if self._shape(successor) == self._shape(table):
-            # Only the files change, which takes one step: readers never find the table missing.
-            self.drop(successor)
-            self.spark.sql(f"ALTER TABLE {self.full_name(table)} SET LOCATION :to", {"to": location})
+        if self.exists(table) or saved_definition(self.spark, location):
+            self._succeed(table, location, schema)
         else:
-            self.drop(table)
-            self.spark.sql(f"ALTER TABLE {self.full_name(successor)} RENAME TO {self.full_name(table)}")
+            self._create(table, location, schema)
+        self._changing.discard(table)
+
+    def restore(self, table: str) -> bool:
+        """Register the table's stored files if the catalog lacks them, and say whether there is such a table."""
+        if table not in self._changing and self.exists(table):
+            return True
+        if self._location(table):
+            self.register(table)
+        return self.exists(table)
 
     def register_missing(self) -> None:
         """Register the stored tables that the catalog lacks, as a new in-memory catalog does."""
         self.create_database()
         for table in list_names(self.spark, self.root):
-            if re.fullmatch(IDENTIFIER, table) and not self.exists(table) and self.files(table).folders():
-                self.register(table)
+            if re.fullmatch(IDENTIFIER, table):
+                self.restore(table)
 
     def drop(self, table: str) -> None:
         """Remove the catalog entry if there is one. The files stay."""
@@ -103,12 +160,101 @@ class Warehouse:
             self._require_external(table)
             self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
 
+    def unused_folders(self, table: str) -> list[str]:
+        """What superseded and unfinished writes left behind, for a retention job. Ask only while none is running."""
+        whole = self.files(table).written_folders()
+        return self._unused(table, [*whole, *(own for one in whole for own in self._reloads(one).written_folders())])
+
+    def remove_superseded(self, table: str) -> None:
+        """Delete those of the ``unused_folders`` that this very object wrote. Earlier reads may then fail."""
+        self.restore(table)
+        for folder in self._unused(table, self._own_writes[table]):
+            remove_own_folder(self.spark, folder)
+            self._own_writes[table].discard(folder)
+
+    def _location(self, table: str) -> str | None:
+        return next(iter(self.files(table).folders()), None)
+
+    def _reloads(self, location: str) -> AppendTable:
+        """The writes that replaced some partitions of the table at ``location``."""
+        return AppendTable(self.spark, f"{location}.reloads")
+
+    def _partition_folders(self, location: str) -> dict[str, str]:
+        writes = [location, *self._reloads(location).folders()]
+        return {name: folder for write in writes for name, folder in partition_folders(self.spark, write).items()}
+
+    def _unused(self, table: str, writes: Iterable[str]) -> list[str]:
+        live, unused = set(self.live_folders(table).values()), []
+        in_use = {self._location(table), *(folder.rpartition("/")[0] for folder in live)}
+        for write in writes:
+            unused += set(partition_folders(self.spark, write).values()) - live if write in in_use else [write]
+        return sorted(unused)
+
+    def _in_columns_of(self, table: str, rows: DataFrame) -> DataFrame:
+        own = self.read(table)
+        typed = lambda frame: {(name.lower(), sql_type) for name, sql_type in frame.dtypes}
+        if differing := typed(rows) ^ typed(own):
+            raise ValueError(f"The rows and {self.full_name(table)} differ in the columns {sorted(differing)}")
+        return rows.select(*(column(name).alias(name) for name in own.columns))
+
+    def _save(self, table: str, layout: Layout | None, rows: DataFrame, folder: str) -> None:
+        self._own_writes[table].add(folder)
+        if layout is None:
+            rows.write.format(self.file_format).save(folder)
+            return
+        writer = layout.checked(rows).write.format(self.file_format).partitionBy(layout.partition_by)
+        if layout.bucket_by:
+            # Spark writes buckets only for a table, so the files get a catalog entry for the time being.
+            self.create_database()
+            interim = f"interim_{uuid.uuid4().hex}"
+            bucketed = writer.bucketBy(layout.n_buckets, layout.bucket_by).sortBy(layout.bucket_by)
+            bucketed.saveAsTable(self.full_name(interim), path=folder)
+            self.drop(interim)
+        else:
+            writer.save(folder)
+        save_definition(self.spark, folder, rows.schema, layout)
+
     def _create(self, table: str, location: str, schema: StructType | None) -> None:
-        self.spark.catalog.createTable(self.full_name(table), location, self.file_format, schema)
+        name = self.full_name(table)
+        if definition := saved_definition(self.spark, location):
+            schema, layout = definition
+            columns, provider = schema.toNullable().toDDL(), self.file_format
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING {provider} {layout.clauses()} LOCATION :at", {"at": location}
+            )
+            self._point(table, layout, self._partition_folders(location))
+            return
+        self.spark.catalog.createTable(name, location, self.file_format, schema)
+        if schema is None and self._shape(table)["partition_columns"]:
+            # Another program partitioned these files.
+            self.spark.catalog.recoverPartitions(name)
+
+    def _succeed(self, table: str, location: str, schema: StructType | None) -> None:
+        """Build the new entry under another name first, so that a failure leaves neither half of it nor none."""
+        if had_entry := self.exists(table):
+            self._require_external(table)
+        successor = f"successor_{uuid.uuid4().hex}"
+        self._create(successor, location, schema)
+        if had_entry and (shape := self._shape(successor)) == self._shape(table) and not shape["partition_columns"]:
+            # Only the files change, which takes one step: readers never find the table missing.
+            self.drop(successor)
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} SET LOCATION :to", {"to": location})
+        else:
+            self.drop(table)
+            self.spark.sql(f"ALTER TABLE {self.full_name(successor)} RENAME TO {self.full_name(table)}")
+
+    def _point(self, table: str, layout: Layout, folders: Mapping[str, str]) -> None:
+        """Give the named partitions these folders, adding those that the catalog lacks."""
+        alter, known = f"ALTER TABLE {self.full_name(table)}", set(self.partitions(table))
+        partition = lambda name: f"PARTITION ({quoted(layout.partition_by)} = {sql_text(partition_value(name))})"
+        for names in batched(sorted(folders.keys() - known), PARTITIONS_PER_STATEMENT):
+            self.spark.sql(f"{alter} ADD " + " ".join(f"{partition(n)} LOCATION {sql_text(folders[n])}" for n in names))
+        for name in sorted(folders.keys() & known):
+            self.spark.sql(f"{alter} {partition(name)} SET LOCATION {sql_text(folders[name])}")
 
-    def _shape(self, table: str) -> tuple:
-        description = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} AS JSON").first()[0]
-        return tuple(map(json.loads(description).get, ("columns", "provider", "partition_columns")))
+    def _shape(self, table: str) -> dict:
+        description = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} AS JSON").first()[0])
+        return {key: description.get(key) for key in ("columns", "provider", "partition_columns")}
 
     def _require_external(self, table: str) -> None:
         if self.spark.catalog.getTable(self.full_name(table)).tableType != "EXTERNAL":

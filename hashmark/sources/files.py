@@ -1,24 +1,22 @@
 """Readers for landing files: delimited text, JSON lines and Spark's self-describing formats."""
 
-import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hashmark.functions.columns import column, ddl, distinct_names, quoted
+from hashmark.functions.columns import column, ddl, quoted
 from hashmark.functions.json_values import json_value, parse_object
-from hashmark.functions.text_types import common_type, convert, lossless_type, narrowest_type_bit, parse_text
+from hashmark.functions.text_types import convert, parse_text
 from hashmark.operators.projection import evaluate_once
-from hashmark.session import checkpointed
-from hashmark.sources.filesystem import is_folder
-from hashmark.sources.json_lines import parse_objects
-from hashmark.sources.lines import ROW, file_lines, numbered, open_file, without_headers
+from hashmark.sources.delimited import ColumnProfile, column_names, headings, profile_files, split_fields
+from hashmark.sources.json_lines import broken_lines, object_schemas, parse_objects
+from hashmark.sources.lines import LandingFile, text_below
 
-# A quote inside a quoted field is doubled, and a backslash is an ordinary character.
-QUOTING = {"quote": '"', "escape": '"'}
 BAD_LINE = "bad_line"
+CORRUPT_RECORD = "_corrupt_record"
 JSON_OBJECTS = "jsonl"
 
 
@@ -29,7 +27,14 @@ class FileFormat:
     ``columns`` declares the schema, which saves the pass that infers it. Delimited text is matched to
     it by position and JSON by exact key; a field that does not fit its type becomes null.
 
-    The format ``jsonl`` always infers its columns, and from whole objects only; see ``json_lines``.
+    Without ``columns``, JSON takes them from its whole objects; see ``json_lines``. Then ``json`` keeps any other
+    lines in ``_corrupt_record``, while ``jsonl``, which always infers, leaves them out.
+
+    A folder of Parquet or ORC files gets every column that any of them has, matched by name. Files that disagree
+    on a type are refused, unless ``columns`` declares one that Spark can widen them to.
+
+    ``text`` gives every line, blank ones too, as ``value``. From a folder it takes the files at any depth that are
+    not hidden and have one of the ``endings``, and adds their relative ``file_name``.
     """
 
     name: str = "csv"
@@ -37,68 +42,49 @@ class FileFormat:
     infer_types: bool = True
     separator: str = ","
     columns: Mapping[str, str] | None = None
+    endings: Sequence[str] = ("",)
 
 
 @dataclass(frozen=True)
-class ColumnProfile:
-    """``stored_type`` is the ``sql_type``, or text where that type would round a long integer."""
-
-    sql_type: str = "string"
-    stored_type: str = "string"
-    null_count: int = 0
+class Scan:
+    """A file that is ready to be read: its columns are ``inferred``, if its format needs that."""
+
+    file: LandingFile
+    file_format: FileFormat
+    inferred: StructType | None = None
+
+    def rows(self) -> DataFrame:
+        """The file's rows. Delimited text without lines, and JSON objects without keys, have no columns."""
+        file, name, columns = self.file, self.file_format.name, self.file_format.columns
+        if name == "csv":
+            return _read_delimited(file, self.file_format, self.inferred)
+        if self.inferred is not None:
+            keeps_broken = name == "json" and not broken_lines(file.lines()).isEmpty()
+            return parse_objects(file.lines(), self.inferred, CORRUPT_RECORD if keeps_broken else None)
+        if name == "json":
+            return _read_json_lines(file, columns)
+        if name == "text":
+            return text_below(file.spark, file.path, self.file_format.endings) if file.is_collection else file.text()
+        reader, visible = file.open()
+        reader = reader.schema(ddl(columns)) if columns else reader.option("mergeSchema", True)
+        return reader.format(name).load(visible)
+
+
+def prepare_scans(spark: SparkSession, paths: Sequence[str], file_format: FileFormat = FileFormat()) -> list[Scan]:
+    """A scan for each path. Whatever must be inferred is inferred for all of them in one pass."""
+    files, name = [LandingFile(spark, path) for path in paths], file_format.name
+    if name == "csv" and file_format.infer_types and not file_format.columns:
+        schemas = map(_stored_schema, profile_files(spark, files, file_format.header, file_format.separator))
+    elif files and (name == JSON_OBJECTS or (name == "json" and not file_format.columns)):
+        schemas = object_schemas(spark, files)
+    else:
+        schemas = [None] * len(files)
+    return [Scan(file, file_format, schema) for file, schema in zip(files, schemas, strict=True)]
 
 
 def read_file(spark: SparkSession, path: str, file_format: FileFormat = FileFormat()) -> DataFrame:
-    """Read one file, or one folder of like files. Delimited text without lines has no columns."""
-    if file_format.name == "csv":
-        return _read_delimited(spark, path, file_format)
-    if file_format.name == JSON_OBJECTS:
-        return parse_objects(file_lines(spark, path))
-    if file_format.name == "json" and file_format.columns:
-        return _read_json_lines(spark, path, file_format.columns)
-    reader, visible = open_file(spark, path)
-    reader = reader.format(file_format.name)
-    return (reader.schema(ddl(file_format.columns)) if file_format.columns else reader).load(visible)
-
-
-def delimited_lines(
-    spark: SparkSession, path: str, header: bool = True, separator: str = ","
-) -> tuple[list[str], DataFrame]:
-    """The fields of the first non-blank line as they are written, if there is one, and the data lines."""
-    lines = numbered(file_lines(spark, path))
-    first = lines.head()
-    if first is None:
-        return [], lines
-    if header and is_folder(spark, path):
-        lines = without_headers(checkpointed(lines))
-    elif header:
-        lines = lines.where((F.col(ROW) != first[ROW]) | (F.col("line_text") != first.line_text))
-    return next(csv.reader([first.line_text], delimiter=separator)), lines
-
-
-def split_fields(lines: DataFrame, names: Sequence[str], separator: str = ",") -> DataFrame:
-    """Lines as string columns. Empty and missing fields are null; extra ones are dropped."""
-    fields = F.from_csv("line_text", ddl(dict.fromkeys(names, "string")), {"sep": separator, **QUOTING})
-    return lines.select(F.inline(F.array(fields)))
-
-
-def profile_fields(fields: DataFrame) -> list[ColumnProfile]:
-    """The narrowest type that fits every value of each string column, from one pass over all rows."""
-    text = F.col("text")
-    figures = (
-        fields.select(F.posexplode(F.array(*map(quoted, fields.columns))).alias("position", "text"))
-        .groupBy("position")
-        .agg(F.bit_or(narrowest_type_bit(text)), F.count_if(text.isNull()))
-    )
-    profiles = [ColumnProfile()] * len(fields.columns)
-    for position, bits, nulls in figures.collect():
-        profiles[position] = ColumnProfile(common_type(bits), lossless_type(bits), nulls)
-    return profiles
-
-
-def column_names(header_fields: Sequence[str]) -> list[str]:
-    """Header fields as usable names: an empty or repeated one gets its position appended."""
-    return distinct_names(field or f"_c{position}" for position, field in enumerate(header_fields))
+    """Read one file, be it whole or in ordered parts, or one folder of like files."""
+    return prepare_scans(spark, [path], file_format)[0].rows()
 
 
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -116,29 +102,32 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _read_delimited(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
-    header, separator = file_format.header, file_format.separator
-    first, lines = delimited_lines(spark, path, header, separator)
-    if file_format.columns:
-        fields = split_fields(lines, list(file_format.columns), separator)
-        return fields.select(
-            *(parse_text(column(name), t).alias(name) for name, t in file_format.columns.items())
-        )
-    if not first:
-        return spark.range(0).select()
-    names = column_names(first if header else [""] * len(first))
-    fields = split_fields(lines, names, separator)
-    if not file_format.infer_types:
+def _stored_schema(profiles: Sequence[ColumnProfile]) -> StructType:
+    names = column_names([profile.heading for profile in profiles])
+    columns = {name: profile.stored_type for name, profile in zip(names, profiles, strict=True)}
+    return StructType.fromDDL(ddl(columns)) if columns else StructType()
+
+
+def _read_delimited(file: LandingFile, file_format: FileFormat, inferred: StructType | None) -> DataFrame:
+    header, separator, declared = file_format.header, file_format.separator, file_format.columns
+    if not (names := list(declared or column_names(headings(file, header, separator)))):
+        return file.spark.range(0).select()
+    fields = (file.data_lines() if header else file.lines()).select(split_fields(names, separator))
+    if declared:
+        return fields.select(*(parse_text(column(name), t).alias(name) for name, t in declared.items()))
+    if inferred is None:
         return fields
-    profiles = zip(names, profile_fields(fields), strict=True)
-    return fields.select(*(column(name).cast(p.stored_type).alias(name) for name, p in profiles))
+    types = {quoted(field.name): field.dataType.simpleString() for field in inferred}
+    return fields.selectExpr(*(f"cast({name} AS {sql_type}) AS {name}" for name, sql_type in types.items()))
 
 
-def _read_json_lines(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def _read_json_lines(file: LandingFile, columns: Mapping[str, str]) -> DataFrame:
     """One row per line. A line that is no JSON object keeps its text in ``BAD_LINE``."""
     record = F.expr(parse_object("line_text", dict.fromkeys(columns, "variant")))
-    parsed = evaluate_once(file_lines(spark, path), ["line_text"], record=record)
-    return parsed.selectExpr(
-        *(f"{json_value(f'record.{quoted(key)}', t)} AS {quoted(key)}" for key, t in columns.items()),
-        f"if(record IS NULL, line_text, NULL) AS {BAD_LINE}",
+    values = (f"{json_value(f'record.{quoted(key)}', t)} AS {quoted(key)}" for key, t in columns.items())
+    # A variant cannot hold an object that repeats a key, so the few lines without a record are parsed again.
+    row = F.when(F.col("record").isNotNull(), F.expr(f"struct({', '.join(values)})")).when(
+        F.expr(parse_object("line_text", {})).isNotNull(), F.from_json("line_text", ddl(columns))
     )
+    parsed = evaluate_once(evaluate_once(file.lines(), ["line_text"], record=record), ["line_text"], row=row)
+    return parsed.select("row.*", F.when(F.col("row").isNull(), F.col("line_text")).alias(BAD_LINE))

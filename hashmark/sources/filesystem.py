@@ -1,8 +1,11 @@
 """Folder metadata through Hadoop, so any URI that the cluster can read works with its credentials."""
 
+import io
 import re
-from dataclasses import dataclass
+from functools import cache, partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 # On a local disk Hadoop hides ``.name.crc``, takes it for the checksums of ``name``, and fails to form that
@@ -11,18 +14,15 @@ WITHOUT_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-
-
-@dataclass(frozen=True)
-class Entry:
-    name: str
-    size: int
-    is_folder: bool
+# Chains of Java methods that turn a listed entry into text.
+NAME = ("org.apache.hadoop.fs.FileStatus.getPath", "org.apache.hadoop.fs.Path.getName")
+SIZE = ("org.apache.hadoop.fs.FileStatus.getLen", "java.lang.Object.toString")
+IS_FOLDER = ("org.apache.hadoop.fs.FileStatus.isDirectory", "java.lang.Object.toString")
 
 
 def open_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as its Java object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_path(spark, path)
     return location.getFileSystem(_hadoop_settings(spark)), location
 
 
@@ -41,43 +41,54 @@ def matching_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
     """The sorted names of the files directly in ``folder`` that match; the others never leave the JVM."""
     filesystem, location = open_raw_path(spark, folder)
     statuses = filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(glob))
-    return sorted(status.getPath().getName() for status in statuses if status.isFile())
+    entries = _entries(spark, statuses)
+    return sorted(entries["name"].filter(pc.invert(entries["is_folder"])).to_pylist())
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """The entries directly in ``folder``, including the empty and hidden ones that Spark skips."""
+def list_folder(spark: SparkSession, folder: str) -> pa.Table:
+    """The ``name``, ``size_bytes`` and ``is_folder`` of the entries directly in ``folder``, hidden ones included."""
     filesystem, location = open_raw_path(spark, folder)
     if not filesystem.exists(location):
         raise FileNotFoundError(f"There is no folder {folder}")
-    return [
-        Entry(status.getPath().getName(), status.getLen(), status.isDirectory())
-        for status in filesystem.listStatus(location)
-    ]
+    return _entries(spark, filesystem.listStatus(location))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly in ``folder``, or none if it is absent."""
     filesystem, location = open_path(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return [status.getPath().getName() for status in filesystem.listStatus(location)]
-
-
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """``len(list_names(...))`` without fetching each name from the JVM."""
-    filesystem, location = open_path(spark, folder)
-    return len(filesystem.listStatus(location)) if filesystem.exists(location) else 0
+    return _of_each(spark, filesystem.listStatus(location), *NAME) if filesystem.exists(location) else []
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which every file system shows either whole or not at all."""
+    create_file(spark, path, "")
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
     filesystem, location = open_path(spark, path)
-    filesystem.create(location, False).close()
+    stream = filesystem.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    filesystem, location = open_path(spark, folder)
-    return filesystem.getContentSummary(location).getLength()
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a file, or None if it is absent."""
+    filesystem, location = open_path(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with open_bytes(spark, path) as stream:
+        return stream.read().decode()
+
+
+def open_bytes(spark: SparkSession, path: str, unpack: bool = False) -> io.BufferedReader:
+    """A file for reading a little of it here. To ``unpack`` is to apply the codec that its extension names."""
+    filesystem, location = open_raw_path(spark, path)
+    if not unpack:
+        return io.BufferedReader(_JavaStream(filesystem.open(location)))
+    codecs = spark._jvm.org.apache.spark.sql.execution.datasources.CodecStreams
+    return io.BufferedReader(_JavaStream(codecs.createInputStream(_hadoop_settings(spark), location)))
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
@@ -87,9 +98,8 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI with its special characters escaped."""
-    filesystem, location = open_path(spark, path)
-    return filesystem.makeQualified(location).toUri().toString()
+    """``path`` as an absolute URI with its special characters escaped, as Spark names the files that it reads."""
+    return _java_path(spark, qualified(spark, path)).toUri().toString()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -108,5 +118,64 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _java_path(spark: SparkSession, path: str):
+    return _java_class(spark.sparkContext._gateway, "org.apache.hadoop.fs.Path")(path)
+
+
 def _hadoop_settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def _entries(spark: SparkSession, statuses) -> pa.Table:
+    names, sizes, flags = (pa.array(_of_each(spark, statuses, *own), pa.string()) for own in (NAME, SIZE, IS_FOLDER))
+    are_folders = flags.cast(pa.bool_())
+    sizes = pc.if_else(are_folders, 0, sizes.cast(pa.int64()))
+    return pa.table({"name": names, "size_bytes": sizes, "is_folder": are_folders})
+
+
+def _of_each(spark: SparkSession, statuses, *methods: str) -> list[str]:
+    """Call the methods on all entries inside the JVM, and fetch the results at once. No name holds a slash."""
+    gateway = spark.sparkContext._gateway
+    java, n_entries = partial(_java_class, gateway), len(statuses)
+    # Py4J passes an array only as exactly the declared type.
+    objects = gateway.new_array(java("java.lang.Object"), n_entries)
+    java("java.lang.System").arraycopy(statuses, 0, objects, 0, n_entries)
+    values = java("java.util.ArrayList")(java("java.util.Arrays").asList(objects))
+    for method in methods:
+        values.replaceAll(_as_operator(gateway, method))
+    joined = java("java.lang.String").join("/", values)
+    return joined.split("/") if joined else []
+
+
+@cache
+def _java_class(gateway, name: str):
+    return getattr(gateway.jvm, name)
+
+
+@cache
+def _as_operator(gateway, method: str):
+    """A public Java method without arguments, given by its full name, as a Java function of its object."""
+    owner, _, name = method.rpartition(".")
+    java = gateway.jvm.java
+    reflected = _java_class(gateway, owner)._java_lang_class.getMethod(name, gateway.new_array(java.lang.Class, 0))
+    handle = java.lang.invoke.MethodHandles.publicLookup().unreflect(reflected)
+    operator = java.util.function.UnaryOperator._java_lang_class
+    return java.lang.invoke.MethodHandleProxies.asInterfaceInstance(operator, handle)
+
+
+class _JavaStream(io.RawIOBase):
+    def __init__(self, stream):
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        chunk = self._stream.readNBytes(len(buffer))
+        buffer[: len(chunk)] = chunk
+        return len(chunk)
+
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()

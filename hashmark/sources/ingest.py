@@ -1,15 +1,19 @@
-"""Full refreshes of catalog tables from landing files."""
+"""Loading catalog tables from landing files: one file, one folder, a whole tree, or some partitions."""
+
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.session import local_rows, run_concurrently
+from hashmark.functions.columns import quoted
+from hashmark.session import checkpointed, local_rows, run_concurrently
 from hashmark.sources.catalog import Warehouse
-from hashmark.sources.files import JSON_OBJECTS, FileFormat, read_file
+from hashmark.sources.files import JSON_OBJECTS, FileFormat, Scan, prepare_scans
 from hashmark.sources.filesystem import is_within
 from hashmark.sources.json_lines import broken_lines
-from hashmark.sources.landing import file_manifest, plan_loads
-from hashmark.sources.lines import file_lines
+from hashmark.sources.landing import file_manifest, plan_loads, plan_tree_loads
+from hashmark.sources.listing import list_files
 
 LOAD_REPORT_COLUMNS = {
     "file_name": "string",
@@ -18,6 +22,8 @@ LOAD_REPORT_COLUMNS = {
     "row_count": "bigint",
     "column_count": "int",
 }
+TABLE_FIGURES = {"file_format": "string", "row_count": "bigint", "column_count": "int", "null_count": "bigint"}
+FORMATS_BY_EXTENSION = {"json": FileFormat(JSON_OBJECTS), "txt": FileFormat("text")}
 # Parquet cannot store a table without columns, which is what a file of blank lines would give.
 PLACEHOLDER_COLUMN = "_no_columns"
 
@@ -27,45 +33,107 @@ def ingest_file(
     path: str,
     file_format: FileFormat = FileFormat(),
     table: str | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Replace a table with the contents of one file, and return it as the catalog now serves it.
 
-    Unless ``table`` is given, the table takes the file's name up to the first dot. If the load fails,
-    an earlier table of that name stays as it was. Lines that the ``jsonl`` format cannot take are kept in
-    the warehouse's ``broken_lines``.
+    Unless ``table`` is given, the table takes the file's name up to the first dot. With ``partition_by``, only the
+    partitions for which the file has rows are replaced or added. If the load fails, an earlier table of that name
+    stays as it was. Lines that the ``jsonl`` format cannot take are kept in the warehouse's ``broken_lines``.
     """
     table = table or path.rstrip("/").rpartition("/")[2].partition(".")[0].lower()
-    rows = read_file(warehouse.spark, path, file_format)
-    if not rows.columns:
-        rows = rows.withColumn(PLACEHOLDER_COLUMN, F.lit(None).cast("string"))
-    loaded = warehouse.replace(table, rows)
-    if file_format.name == JSON_OBJECTS:
-        warehouse.broken_lines(table).replace(broken_lines(file_lines(warehouse.spark, path)))
-    return loaded
+    (scan,) = prepare_scans(warehouse.spark, [path], file_format)
+    return _load(warehouse, table, scan, partition_by)
 
 
 def ingest_directory(
-    warehouse: Warehouse, landing: str, file_format: FileFormat = FileFormat()
+    warehouse: Warehouse,
+    landing: str,
+    file_format: FileFormat = FileFormat(),
+    by_extension: Mapping[str, FileFormat] | None = None,
 ) -> DataFrame:
     """Load every eligible file directly in ``landing`` into a table of its own, and report on each.
 
-    All names are checked before the first write; a file whose name is unusable or claimed twice is
-    ``rejected`` and the others are ``loaded``. Every table is replaced whole, so after a stop the job
-    is simply run again.
+    A file is read in ``file_format``, unless ``by_extension`` has its extension in lower case. All names are checked
+    before the first write; a file whose name is unusable or claimed twice is ``rejected`` and the others are
+    ``loaded``. Every table is replaced whole, so after a stop the job is simply run again.
     """
-    spark = warehouse.spark
-    if is_within(spark, warehouse.root, landing):
+
+    def figures(table: DataFrame, _: FileFormat) -> tuple:
+        return table.count(), len(table.columns)
+
+    _require_apart(warehouse, landing)
+    listing = file_manifest(warehouse.spark, landing).withColumn("folder", F.lit(landing))
+    plan = plan_loads(listing, warehouse.root).withColumnRenamed("entry_name", "file_name").collect()
+    chosen = [file for file in plan if file.status == "ok"]
+    loaded = _load_all(warehouse, landing, chosen, file_format, by_extension or {}, figures)
+    report = [(file.file_name, file.table_name, "loaded", *loaded[file.table_name]) for file in chosen]
+    report += [(file.file_name, None, "rejected", None, None) for file in plan if file.status != "ok"]
+    return local_rows(warehouse.spark, report, LOAD_REPORT_COLUMNS)
+
+
+def ingest_tree(
+    warehouse: Warehouse,
+    landing: str,
+    file_format: FileFormat = FileFormat(),
+    by_extension: Mapping[str, FileFormat] = FORMATS_BY_EXTENSION,
+) -> DataFrame:
+    """Like ``ingest_directory`` for the files at any depth, with a reader per extension unless told otherwise.
+
+    ``feeds/player.json`` becomes the table ``feeds_player``. The report has every file, also those ``skipped`` for
+    not being eligible, and counts the rows, columns and null cells of each registered table.
+    """
+
+    def figures(table: DataFrame, own_format: FileFormat) -> tuple:
+        n_rows, *n_values = table.selectExpr("count(*)", *(f"count({quoted(name)})" for name in table.columns)).first()
+        name = "json" if own_format.name == JSON_OBJECTS else own_format.name
+        return name, n_rows, len(n_values), n_rows * len(n_values) - sum(n_values)
+
+    _require_apart(warehouse, landing)
+    plan = plan_tree_loads(checkpointed(list_files(warehouse.spark, landing)))
+    loaded = _load_all(warehouse, landing, plan.where("status = 'ok'").collect(), file_format, by_extension, figures)
+    rows = [(table, *own) for table, own in loaded.items()]
+    tables = local_rows(warehouse.spark, rows, {"table_name": "string", **TABLE_FIGURES})
+    report = plan.join(tables, "table_name", "left").replace("ok", "loaded", "status")
+    return report.select("file_name", "status", "table_name", *TABLE_FIGURES)
+
+
+def _require_apart(warehouse: Warehouse, landing: str) -> None:
+    if is_within(warehouse.spark, warehouse.root, landing):
         raise ValueError(f"The table root {warehouse.root} lies in the landing folder {landing}")
-    listing = file_manifest(spark, landing).withColumn("folder", F.lit(landing))
-    # One row per table to load, largest first so that the longest load does not start last.
-    plan = sorted(plan_loads(listing, warehouse.root).collect(), key=lambda file: -file.size_bytes)
+
+
+def _load_all(
+    warehouse: Warehouse,
+    landing: str,
+    files: list,
+    file_format: FileFormat,
+    by_extension: Mapping[str, FileFormat],
+    figures: Callable[[DataFrame, FileFormat], tuple],
+) -> dict[str, tuple]:
+    """Load planned files, with one inferring pass per format and one write per table. Returns each table's figures."""
+    by_format = defaultdict(dict)
+    # Largest first, so that the longest load does not start last.
+    for file in sorted(files, key=lambda file: -file.size_bytes):
+        extension = file.file_name.rpartition(".")[2].lower()
+        by_format[extension if extension in by_extension else None][file.table_name] = f"{landing}/{file.file_name}"
+    scans = {}
+    for extension, paths in by_format.items():
+        prepared = prepare_scans(warehouse.spark, list(paths.values()), by_extension.get(extension, file_format))
+        scans.update(zip(paths, prepared, strict=True))
+
+    def load(table: str) -> tuple:
+        return figures(_load(warehouse, table, scans[table]).drop(PLACEHOLDER_COLUMN), scans[table].file_format)
+
     warehouse.create_database()
+    return dict(zip(scans, run_concurrently(warehouse.spark, load, scans), strict=True))
 
-    def load(file) -> tuple:
-        if file.status != "ok":
-            return file.entry_name, None, "rejected", None, None
-        table = ingest_file(warehouse, f"{landing}/{file.entry_name}", file_format, file.table_name)
-        width = 0 if table.columns == [PLACEHOLDER_COLUMN] else len(table.columns)
-        return file.entry_name, file.table_name, "loaded", table.count(), width
 
-    return local_rows(spark, run_concurrently(spark, load, plan), LOAD_REPORT_COLUMNS)
+def _load(warehouse: Warehouse, table: str, scan: Scan, partition_by: str | None = None) -> DataFrame:
+    rows = scan.rows()
+    if not rows.columns:
+        rows = rows.withColumn(PLACEHOLDER_COLUMN, F.lit(None).cast("string"))
+    loaded = warehouse.replace_partitions(table, rows, partition_by) if partition_by else warehouse.replace(table, rows)
+    if scan.file_format.name == JSON_OBJECTS:
+        warehouse.broken_lines(table).replace(broken_lines(scan.file.lines()))
+    return loaded

@@ -6,13 +6,15 @@ value fits the type that its key gets.
 """
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from hashmark.functions.columns import distinct_names, quoted
 from hashmark.functions.json_values import SECRET_KEY, parse_object
+from hashmark.sources.lines import FILE_NO, LandingFile, lines_of_files
 
 # The words of a variant's schema, and what they are stored as. Text takes mixed values as they were written.
 SCHEMA_WORD = re.compile(r"`(?:[^`]|``)*`|(?P<key>\w+)(?=:)|OBJECT<>|(?P<type>[A-Z]+)(?:\(\d+,\d+\))?")
@@ -24,33 +26,38 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~_is_object()).select("file_name", "line_text")
 
 
-def parse_objects(lines: DataFrame) -> DataFrame:
-    """A row for every other line, with a column for each key that any of them has.
+def object_schemas(spark: SparkSession, files: Sequence[LandingFile]) -> list[StructType]:
+    """For each file, a field for every key that any of its objects has. One job merges them all in the tasks.
 
-    A key gets the first of bigint, double, boolean, array, struct and string that fits all its values. Keys
-    that differ only in case get their position appended, as stored columns cannot.
+    A key gets the first of bigint, double, boolean, array, struct and string that fits all its values.
     """
-    objects = lines.where(_is_object())
-    schema = _common_schema(objects)
-    if schema is None:
-        return objects.select()
-    record = F.from_json("line_text", schema, {"columnNameOfCorruptRecord": SECRET_KEY})
-    return objects.select(F.inline(F.array(record.cast(_storable(schema)))))
 
+    def stored_word(word: re.Match) -> str:
+        return quoted(word["key"]) if word["key"] else STORED_AS.get(word["type"] or word[0], word[0])
 
-def _is_object() -> Column:
-    return F.expr(parse_object("line_text", {})).isNotNull() & F.try_parse_json("line_text").isNotNull()
+    objects = lines_of_files(spark, dict(enumerate(files))).where(_is_object())
+    merged = objects.groupBy(FILE_NO).agg(F.schema_of_variant_agg(F.try_parse_json("line_text")))
+    found = {number: DataType.fromDDL(SCHEMA_WORD.sub(stored_word, text)) for number, text in merged.collect()}
+    return [own if isinstance(own := found.get(number), StructType) else StructType() for number in range(len(files))]
 
 
-def _common_schema(objects: DataFrame) -> StructType | None:
-    """The schema of all the objects, merged in the tasks; None if they have no key."""
+def parse_objects(lines: DataFrame, schema: StructType, broken_in: str | None = None) -> DataFrame:
+    """A row for every whole object, and for every broken line if ``broken_in`` names a first column for its text.
+
+    Keys that differ only in case get their position appended, as stored columns cannot.
+    """
+    is_object = _is_object()
+    text = F.when(is_object, F.col("line_text")) if broken_in else F.col("line_text")
+    record = F.from_json(text, schema, {"columnNameOfCorruptRecord": SECRET_KEY}).cast(_storable(schema))
+    fields = [F.inline(F.array(record))] if schema.fields else []
+    if not broken_in:
+        return lines.where(is_object).select(*fields)
+    names = distinct_names([broken_in, *_storable(schema).names])
+    return lines.select(F.when(~is_object, F.col("line_text")), *fields).toDF(*names)
 
-    def stored_word(word: re.Match) -> str:
-        return quoted(word["key"]) if word["key"] else STORED_AS.get(word["type"] or word[0], word[0])
 
-    merged = objects.agg(F.schema_of_variant_agg(F.try_parse_json("line_text"))).first()[0]
-    schema = DataType.fromDDL(SCHEMA_WORD.sub(stored_word, merged))
-    return schema if isinstance(schema, StructType) else None
+def _is_object() -> Column:
+    return F.expr(parse_object("line_text", {})).isNotNull() & F.try_parse_json("line_text").isNotNull()
 
 
 def _storable(data_type: DataType) -> DataType:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.functions.file_names import is_eligible, table_name
+from hashmark.functions.file_names import PART_NAME, is_eligible, nested_table_name, table_name
 from hashmark.operators.joins import broadcast_if_small
-from hashmark.session import local_rows, run_concurrently
-from hashmark.sources.files import column_names, delimited_lines, profile_fields, split_fields
-from hashmark.sources.filesystem import list_folder
+from hashmark.session import local_rows
+from hashmark.sources.delimited import profile_files
+from hashmark.sources.lines import LandingFile
+from hashmark.sources.listing import list_entries
 
 SCHEMA_REPORT_COLUMNS = {
     "file_name": "string",
@@ -21,13 +22,14 @@ SCHEMA_REPORT_COLUMNS = {
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One level of ``folder`` as ``entry_name``, ``size_bytes`` and whether a load would take it.
 
-    A subfolder has a trailing slash and size 0. No file is opened.
+    A subfolder has a trailing slash and size 0, unless it is a file in parts. No file is opened.
     """
-    entries = [
-        (f"{entry.name}/", 0) if entry.is_folder else (entry.name, entry.size)
-        for entry in list_folder(spark, folder)
-    ]
-    listing = local_rows(spark, entries, {"entry_name": "string", "size_bytes": "bigint"})
+    is_part = ~F.col("is_folder") & F.col("path").rlike(rf"/{PART_NAME}\z")
+    entries = list_entries(spark, folder, depth=2).where(is_part | ~F.col("path").contains("/"))
+    merged = entries.groupBy(F.substring_index("path", "/", 1).alias("name")).agg(
+        F.sum("size_bytes").alias("size_bytes"), F.every("is_folder").alias("is_folder")
+    )
+    listing = merged.selectExpr("name || if(is_folder, '/', '') AS entry_name", "size_bytes")
     return listing.withColumn("eligible", is_eligible(F.col("entry_name"), F.col("size_bytes")))
 
 
@@ -40,37 +42,47 @@ def plan_loads(listing: DataFrame, table_root: str) -> DataFrame:
     named = listing.where(is_eligible(F.col("entry_name"), F.col("size_bytes"))).select(
         "folder", "entry_name", "size_bytes", table_name(F.col("entry_name")).alias("table_name")
     )
-    # A window would put all the files that claim one name into one task; a count does not.
-    claims = named.dropna(subset="table_name").groupBy("folder", "table_name").count()
-    contested = broadcast_if_small(claims.where(F.col("count") > 1))
     status = (
         F.when(F.col("table_name").isNull(), "bad_name")
         .when(F.col("count").isNotNull(), "collision")
         .otherwise("ok")
     )
     location = F.concat(F.lit(f"{table_root}/"), "folder", F.lit("/"), "table_name")
-    return named.join(contested, ["folder", "table_name"], "left").select(
+    return _with_rivals(named, ["folder", "table_name"]).select(
         *named.columns, location.alias("table_location"), status.alias("status")
     )
 
 
+def plan_tree_loads(files: DataFrame) -> DataFrame:
+    """Add a ``status`` to every file of ``list_files``, and a ``table_name`` made of its path where that is ``ok``.
+
+    A file is ``skipped`` if it is not eligible. It is ``rejected`` if its name starts with the dot, or if the table's
+    name is unusable or claimed twice.
+    """
+    own_name = F.substring_index("file_name", "/", -1)
+    is_taken = is_eligible(own_name, F.col("size_bytes"))
+    named = files.withColumn("table_name", F.when(is_taken, nested_table_name(F.col("file_name"))))
+    is_unusable = own_name.startswith(".") | F.col("table_name").isNull() | F.col("count").isNotNull()
+    status = F.when(~is_taken, "skipped").when(is_unusable, "rejected").otherwise("ok")
+    usable_name = F.when(status == "ok", F.col("table_name")).alias("table_name")
+    return _with_rivals(named, ["table_name"]).select(*files.columns, usable_name, status.alias("status"))
+
+
 def inferred_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that loading would infer for each CSV file in ``folder``, with their null counts."""
-
-    def describe(file_name: str) -> list[tuple]:
-        header, lines = delimited_lines(spark, f"{folder}/{file_name}")
-        if not header:
-            return []
-        profiles = profile_fields(split_fields(lines, column_names(header)))
-        return [
-            (file_name, position, name, profile.sql_type.removesuffix("_ntz"), profile.null_count)
-            for position, (name, profile) in enumerate(zip(header, profiles, strict=True))
-        ]
-
-    names = [
-        entry.name
-        for entry in list_folder(spark, folder)
-        if entry.name.endswith(".csv") and entry.size and not entry.is_folder
+    chosen = file_manifest(spark, folder).where("endswith(entry_name, '.csv') AND size_bytes > 0")
+    names = [entry.entry_name for entry in chosen.collect()]
+    profiles = profile_files(spark, [LandingFile(spark, f"{folder}/{name}") for name in names])
+    rows = [
+        (name, position, profile.heading, profile.sql_type.removesuffix("_ntz"), profile.null_count)
+        for name, columns in zip(names, profiles, strict=True)
+        for position, profile in enumerate(columns)
     ]
-    reports = run_concurrently(spark, describe, names)
-    return local_rows(spark, [row for report in reports for row in report], SCHEMA_REPORT_COLUMNS)
+    return local_rows(spark, rows, SCHEMA_REPORT_COLUMNS)
+
+
+def _with_rivals(named: DataFrame, claim: list[str]) -> DataFrame:
+    """Add the ``count`` of the files that make the same ``claim``, or null if no other does."""
+    # A window would put all the files that claim one name into one task; a count does not.
+    claims = named.dropna(subset="table_name").groupBy(*claim).count()
+    return named.join(broadcast_if_small(claims.where(F.col("count") > 1)), claim, "left")

@@ -3,45 +3,171 @@
 Spark never reads a file whose name starts with a dot or an underscore, and lets an extension choose a
 codec. Such a file is opened through a Hadoop mount table that shows it under another name. The table
 exists only in the reader's options, so tasks read the file where it lies and nothing is copied.
+
+A file too large for one writer may come in parts: a folder with the file's name that holds ``part-00000-of-00003``
+and so on, each ending with a whole line. It reads as the parts end to end, so it has one header.
 """
 
+import io
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from hashmark.functions.file_names import source_file_name
-from hashmark.operators.joins import broadcast_if_small
-from hashmark.sources.filesystem import WITHOUT_CHECKSUMS, as_uri, literal_path, matching_files
+from hashmark.functions.file_names import PART_GLOB, PART_NAME, source_file_name, unescaped
+from hashmark.operators.joins import broadcast_if_small, union_all
+from hashmark.session import checkpointed, local_rows
+from hashmark.sources.filesystem import WITHOUT_CHECKSUMS, as_uri, is_folder, literal_path, matching_files, open_bytes
 
 CODEC_EXTENSIONS = ("bz2", "deflate", "gz", "gzip", "lz4", "lzo", "snappy", "zst", "zstd")
+FILE_NO = "file_no"
 SPLIT_START = "_split_start"
 ROW = "_row"
+# Below this, ``ROW`` counts the rows of one task.
+ROWS_PER_TASK = 1 << 33
 
 
-def open_file(spark: SparkSession, path: str) -> tuple[DataFrameReader, str]:
-    """A reader, and the path under which it finds exactly this file or folder.
+class FirstLine(NamedTuple):
+    """A file's first non-blank line, the number of the part that holds it, and its offset there."""
 
-    An extension names a codec only if it follows another, as in ``games.csv.gz``; ``games.gz`` is text.
-    """
-    name = path.rstrip("/").rpartition("/")[2]
-    stem, _, extension = name.rpartition(".")
-    names_codec = extension.lower() in CODEC_EXTENSIONS
-    is_packed = names_codec and "." in stem.lstrip(".")
-    if not name.startswith((".", "_")) and is_packed == names_codec:
-        return spark.read.options(**WITHOUT_CHECKSUMS), literal_path(path)
-    alias = f"file.{extension}" if is_packed else "file"
-    reader, folder = _mounted(spark, {alias: path})
-    return reader, f"{folder}/{alias}"
+    text: str
+    part: int = 0
+    offset: int = 0
 
 
-def file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The non-blank lines of a file, or of the files in a folder, as ``file_name`` and ``line_text``."""
-    reader, visible = open_file(spark, path)
-    return _non_blank(reader.text(visible), source_file_name())
+@dataclass(frozen=True)
+class LandingFile:
+    """What lies at ``path``: one file, one file in parts, or a collection, which is a folder of like files."""
+
+    spark: SparkSession
+    path: str
+
+    @cached_property
+    def is_folder(self) -> bool:
+        return is_folder(self.spark, self.path)
+
+    @cached_property
+    def parts(self) -> list[str]:
+        """The names of the parts in order, if it has any. All must have arrived."""
+        names = matching_files(self.spark, self.path, PART_GLOB) if self.is_folder else []
+        found = {(int(m[1]), int(m[2])): name for name in names if (m := re.fullmatch(PART_NAME, name))}
+        if sorted(found) != [(number, len(names)) for number in range(len(names))]:
+            raise ValueError(f"The parts of {self.path} are not one complete set")
+        return [found[key] for key in sorted(found)]
+
+    @property
+    def is_collection(self) -> bool:
+        return self.is_folder and not self.parts
+
+    @cached_property
+    def first_line(self) -> FirstLine | None:
+        """Only a collection needs a Spark job for this; of a file, just the start is read."""
+        if self.is_collection:
+            first = self.lines().head()
+            return first and FirstLine(first.line_text)
+        for number, piece in enumerate([self._part(name) for name in self.parts] or [self]):
+            # Latin-1 keeps a line's length that of its bytes.
+            with io.TextIOWrapper(open_bytes(self.spark, piece.path, piece._is_packed), "latin-1", newline="") as lines:
+                offset = 0
+                for line in lines:
+                    text = line.rstrip("\r\n").encode("latin-1").decode("utf-8" if offset else "utf-8-sig", "replace")
+                    if text.strip(" "):
+                        return FirstLine(text, number, offset)
+                    offset += len(line)
+        return None
+
+    @property
+    def alias(self) -> str | None:
+        """The name under which Spark reads it as meant, if that is not its own."""
+        if not self._name.startswith((".", "_")) and self._is_packed == self._names_codec:
+            return None
+        return f"file.{self._name.rpartition('.')[2]}" if self._is_packed else "file"
+
+    def open(self) -> tuple[DataFrameReader, str]:
+        """A reader, and the path under which it finds exactly this file or folder."""
+        if self.alias:
+            reader, folder = _mounted(self.spark, {self.alias: self.path})
+            visible = f"{folder}/{self.alias}"
+        else:
+            reader, visible = self.spark.read.options(**WITHOUT_CHECKSUMS), literal_path(self.path)
+        return reader.option("pathGlobFilter", PART_GLOB) if self.parts else reader, visible
+
+    def text(self) -> DataFrame:
+        """Every line as ``value``, the blank ones too."""
+        reader, visible = self.open()
+        return reader.text(visible)
+
+    def lines(self) -> DataFrame:
+        """The non-blank lines as ``line_text``, with the ``file_name`` that each comes from."""
+        return _non_blank(self.text(), source_file_name() if self.is_collection else F.lit(self._name))
+
+    def data_lines(self) -> DataFrame:
+        """The ``lines`` without the header, which is dropped by its position: a later line equal to it stays."""
+        if self.first_line is None:
+            return self.lines()
+        if self.is_collection:
+            return self._collection_data
+        _, number, offset = self.first_line
+        opening = self._part(self.parts[number]) if self.parts else self
+        # Only blank lines precede the header, so it is the first row of the task that starts reading before it.
+        is_header = (F.col(ROW) % ROWS_PER_TASK == 0) & (F.col(SPLIT_START) < max(offset, 1))
+        lines = numbered(opening.lines()).where(~is_header).drop(ROW)
+        if not self.parts:
+            return lines
+        others = self.text().where(F.col("_metadata.file_name") != self.parts[number])
+        return lines.union(_non_blank(others, F.lit(""))).withColumn("file_name", F.lit(self._name))
+
+    @cached_property
+    def _collection_data(self) -> DataFrame:
+        return without_headers(checkpointed(numbered(self.lines())))
+
+    @property
+    def _name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def _names_codec(self) -> bool:
+        return self._name.rpartition(".")[2].lower() in CODEC_EXTENSIONS
+
+    @property
+    def _is_packed(self) -> bool:
+        """An extension names a codec only if it follows another, as in ``games.csv.gz``; ``games.gz`` is text."""
+        return self._names_codec and "." in self._name.rpartition(".")[0].lstrip(".")
+
+    def _part(self, name: str) -> "LandingFile":
+        return LandingFile(self.spark, f"{self.path}/{name}")
+
+
+def lines_of_files(spark: SparkSession, files: Mapping[int, LandingFile]) -> DataFrame:
+    """The non-blank lines of numbered files as ``file_no`` and ``line_text``, in as few scans as their names allow."""
+    ordinary = {number: file for number, file in files.items() if not (file.alias or file.is_collection)}
+    scans, shared = [], set()
+    for in_parts in (False, True):
+        alike = {number: file.path for number, file in ordinary.items() if file.is_folder == in_parts}
+        if len(alike) > 1:
+            scans.append(_shared_scan(spark, alike, in_parts))
+            shared |= alike.keys()
+    scans += [files[number].lines().withColumn(FILE_NO, F.lit(number)) for number in files.keys() - shared]
+    return union_all(scan.select(FILE_NO, "line_text") for scan in scans)
+
+
+def text_below(spark: SparkSession, folder: str, endings: Sequence[str] = ("",)) -> DataFrame:
+    """Every line of the files at any depth whose name has one of the ``endings``, as ``file_name`` and ``value``.
+
+    The name is relative to ``folder``. Files are skipped if any part of it starts with a dot or an underscore.
+    """
+    text = spark.read.options(**WITHOUT_CHECKSUMS).text(literal_path(folder), recursiveFileLookup=True)
+    path = F.substr("_metadata.file_path", F.lit(len(as_uri(spark, folder).rstrip("/")) + 2))
+    ending = "|".join(map(re.escape, endings))
+    # Spark applies a test of the path alone while it lists, so other files are never opened.
+    chosen = text.where(path.rlike(rf"({ending})(/{PART_NAME})?\z") & ~path.rlike(r"(\A|/)[._]"))
+    return chosen.select(unescaped(F.regexp_replace(path, rf"/{PART_NAME}\z", "")).alias("file_name"), "value")
 
 
 def numbered(lines: DataFrame) -> DataFrame:
@@ -92,6 +218,19 @@ class Inbox:
         return F.concat(F.lit(f"{self.subfolder}/"), name)
 
 
+def _shared_scan(spark: SparkSession, paths: Mapping[int, str], in_parts: bool) -> DataFrame:
+    reader = spark.read.options(pathGlobFilter=PART_GLOB if in_parts else "*", **WITHOUT_CHECKSUMS)
+    uri = F.col("_metadata.file_path")
+    if in_parts:
+        uri = F.left(uri, F.length(uri) - F.length("_metadata.file_name") - 1)
+    lines = _non_blank(reader.text([literal_path(path) for path in paths.values()]), uri)
+    known = [(as_uri(spark, path), number) for number, path in paths.items()]
+    numbers = local_rows(spark, known, {"file_name": "string", FILE_NO: "int"})
+    unknown = F.raise_error(F.concat(F.lit("Read an unlisted file: "), "file_name"))
+    # There is a row per path, and those are in this process's memory already.
+    return lines.join(F.broadcast(numbers), "file_name", "left").withColumn(FILE_NO, F.coalesce(FILE_NO, unknown))
+
+
 def _mounted(spark: SparkSession, paths_by_alias: Mapping[str, str]) -> tuple[DataFrameReader, str]:
     """A reader, and a folder in which it sees each path under its alias."""
     table = f"landing{uuid.uuid4().hex}"

@@ -4,32 +4,73 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.sources.tables import AppendTable, KeyedTable
+from hashmark.operators.grouping import latest_rows
+from hashmark.session import local_rows
+from hashmark.sources.catalog import Warehouse
+from hashmark.sources.layout import is_among
+from hashmark.sources.tables import AppendTable
+
+
+def merge_latest(
+    warehouse: Warehouse, table: str, delivery: DataFrame, keys: Sequence[str], newest_by: str, partition_by: str
+) -> None:
+    """Insert new keys and update known ones, by rewriting the partitions that the delivery touches.
+
+    A row's partition must follow from its keys. The latest row wins, so repeating a merge is harmless.
+    """
+    if warehouse.restore(table):
+        current = warehouse.read(table)
+        if partition_by not in current.columns:
+            raise ValueError(f"{warehouse.full_name(table)} is not partitioned by {partition_by}")
+        if not (touched := [value for (value,) in delivery.select(partition_by).distinct().collect()]):
+            return
+        delivery = current.where(is_among(partition_by, touched)).unionByName(delivery)
+    warehouse.replace_partitions(table, latest_rows(delivery, keys, newest_by), partition_by)
+
+
+def read_or_empty(warehouse: Warehouse, table: str, columns: Mapping[str, str]) -> DataFrame:
+    """The ``columns`` of a table that its first delivery will create."""
+    if not warehouse.restore(table):
+        return local_rows(warehouse.spark, [], columns)
+    return warehouse.read(table).select(*columns)
 
 
 class LatestReports:
-    """The latest report of every key in ``current``, and the reports without a key in ``rejects``.
+    """The latest report of every key in a catalog table, and the reports without a key in ``rejects``.
 
-    ``layout`` is passed on to ``KeyedTable``.
+    Runs of ``stripe`` consecutive values of the first key, an integer, share a partition. Ids are handed out over
+    time, so a delivery of recent reports touches few partitions however large the table is.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
-        root: str,
+        warehouse: Warehouse,
+        table: str,
         columns: Mapping[str, str],
         keys: Sequence[str],
         newest_by: str,
-        **layout: int,
+        stripe: int = 65_536,
+        partitions: int = 1_024,
     ):
-        self.current = KeyedTable(spark, f"{root}/current", columns, keys, newest_by, **layout)
-        self.rejects = AppendTable(spark, f"{root}/rejects", columns)
+        self.warehouse = warehouse
+        self.table = table
+        self.columns = columns
+        self.keys = keys
+        self.newest_by = newest_by
+        self.rejects = AppendTable(warehouse.spark, f"{warehouse.files(table).root}/_rejects", columns)
+        # The column's name records the layout, so merging with another one fails.
+        self._partition_by = f"stripes_of_{stripe}_in_{partitions}"
+        self._partition = F.expr(f"pmod({keys[0]} div {stripe}, {partitions})").alias(self._partition_by)
 
     def merge(self, delivery: DataFrame, number: int) -> None:
         """Take in one delivery. Passing the same ``number`` again, as after a stop, changes nothing."""
-        keyed = reduce(operator.and_, (F.col(key).isNotNull() for key in self.current.keys))
-        self.rejects.append(delivery.where(~keyed), number)
-        self.current.merge(delivery.where(keyed))
+        has_key = reduce(operator.and_, (F.col(key).isNotNull() for key in self.keys))
+        self.rejects.append(delivery.where(~has_key), number)
+        keyed = delivery.where(has_key).select(*self.columns, self._partition)
+        merge_latest(self.warehouse, self.table, keyed, self.keys, self.newest_by, self._partition_by)
+
+    def read(self) -> DataFrame:
+        return read_or_empty(self.warehouse, self.table, self.columns)

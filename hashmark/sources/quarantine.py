@@ -13,7 +13,7 @@ from hashmark.functions.text_types import parse_text
 from hashmark.operators.projection import evaluate_once
 from hashmark.session import cached
 from hashmark.sources.catalog import Warehouse
-from hashmark.sources.files import QUOTING
+from hashmark.sources.delimited import QUOTING
 from hashmark.sources.lines import Inbox, numbered, without_headers
 
 QUARANTINE_COLUMNS = {"file_name": "string", "line_text": "string", "reason": "string"}

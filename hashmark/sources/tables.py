@@ -11,52 +11,27 @@ if that number is already there. Nothing is deleted unasked: ``unused_folders``
 it may remove, and a long-running writer can ``remove_superseded``. A table takes one writer at a time.
 """
 
-import math
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from itertools import chain
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hashmark.functions.columns import ddl
-from hashmark.operators.grouping import latest_rows
-from hashmark.operators.joins import union_all
 from hashmark.session import local_rows
-from hashmark.sources.filesystem import (
-    count_entries,
-    create_marker,
-    folder_bytes,
-    list_names,
-    literal_path,
-    remove_own_folder,
-)
+from hashmark.sources.filesystem import create_marker, list_names, literal_path, remove_own_folder
 
 COMMIT_NAME = re.compile(r"(\d{12})-[0-9a-f]{32}")
-# Fewer segments than this are not worth rewriting as one.
-FOLD_FROM = 4
-# Compaction aims at this size, and rewrites the folders whose files average less than a quarter of it.
-TARGET_FILE_BYTES = 128 << 20
+
+# Writes rows to a new folder.
+type Save = Callable[[DataFrame, str], None]
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer finished first. This write was not committed and can be tried again."""
 
 
-class Storage(NamedTuple):
-    """A number of data files, and their size."""
-
-    n_files: int = 0
-    n_bytes: int = 0
-
-    @classmethod
-    def total(cls, parts: Iterable["Storage"]) -> "Storage":
-        return cls(*map(sum, zip(*parts, strict=True)))
-
-
 class StoredTable(ABC):
     """The numbered writes below one folder. Subclasses decide which of them make up the table."""
 
@@ -71,19 +46,11 @@ class StoredTable(ABC):
         self.root = root.rstrip("/")
         self.columns = columns
         self.file_format = file_format
-        self._marker_folder = f"{self.root}/_commits"
-        self._markers: set[str] = set()
-        self._commits: dict[int, str] = {}
-        self._own_folders: set[str] = set()
 
     def commits(self) -> dict[int, str]:
         """The folder of every finished write by its number, oldest first."""
-        # Markers are only ever added, so their number tells whether there are any new ones.
-        if count_entries(self.spark, self._marker_folder) != len(self._markers):
-            self._markers = set(list_names(self.spark, self._marker_folder))
-            matches = filter(None, map(COMMIT_NAME.fullmatch, sorted(self._markers)))
-            self._commits = {int(match[1]): f"{self.root}/{match[0]}" for match in matches}
-        return self._commits
+        matches = map(COMMIT_NAME.fullmatch, sorted(list_names(self.spark, f"{self.root}/_commits")))
+        return {int(match[1]): f"{self.root}/{match[0]}" for match in matches if match}
 
     @abstractmethod
     def folders(self) -> list[str]:
@@ -91,319 +58,80 @@ class StoredTable(ABC):
 
     def read(self) -> DataFrame:
         """The table's current rows. Later writes do not change the returned DataFrame."""
-        return self._load(self.folders())
+        folders, reader = self.folders(), self.spark.read.format(self.file_format)
+        if self.columns is not None:
+            if not folders:
+                return local_rows(self.spark, [], self.columns)
+            reader = reader.schema(ddl(self.columns))
+        elif not folders:
+            raise FileNotFoundError(f"No table has been stored in {self.root}")
+        return reader.load([literal_path(folder) for folder in folders])
 
-    def unused_folders(self) -> list[str]:
-        """The folders of superseded and unfinished writes. Ask only while no write is running."""
-        used = {folder[len(self.root) + 1 :].partition("/")[0] for folder in self.folders()}
+    def written_folders(self) -> list[str]:
+        """The folders of all writes, be they current, superseded or unfinished."""
         names = filter(COMMIT_NAME.fullmatch, list_names(self.spark, self.root))
-        return [f"{self.root}/{name}" for name in sorted(names) if name not in used]
-
-    def remove_superseded(self) -> None:
-        """Delete what this very object wrote and later writes replaced. Earlier reads may then fail.
-
-        What the last write replaced stays, since a stream that repeats its last batch reads it again.
-        """
-        for folder in self._own_folders - {*self.folders(), *self._folders_before_last_write()}:
-            remove_own_folder(self.spark, folder)
-            self._own_folders.remove(folder)
+        return [f"{self.root}/{name}" for name in sorted(names)]
 
-    def _folders_before_last_write(self) -> list[str]:
-        return list(self.commits().values())[-2:-1]
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and unfinished writes. Ask only while no write is running."""
+        return sorted(set(self.written_folders()) - set(self.folders()))
 
-    def _write(
-        self,
-        rows: DataFrame,
-        commits: Mapping[int, str],
-        number: int | None = None,
-        partition: str | None = None,
-    ) -> str:
+    def _write(self, rows: DataFrame, commits: Mapping[int, str], number: int | None, save: Save | None) -> str:
         """Write on top of ``commits``, the state from which ``rows`` were computed."""
-        if number in commits:
-            return commits[number]
         if number is None:
             number = max(commits, default=-1) + 1
         name = f"{number:012d}-{uuid.uuid4().hex}"
-        writer = rows.write.format(self.file_format)
-        (writer.partitionBy(partition) if partition else writer).save(f"{self.root}/{name}")
+        if save:
+            save(rows, f"{self.root}/{name}")
+        else:
+            rows.write.format(self.file_format).save(f"{self.root}/{name}")
         if self.commits() != commits:
             raise ConcurrentWriteError(self.root)
-        create_marker(self.spark, f"{self._marker_folder}/{name}")
-        self._markers = self._markers | {name}
-        self._commits = dict(sorted({**commits, number: f"{self.root}/{name}"}.items()))
+        create_marker(self.spark, f"{self.root}/_commits/{name}")
         return f"{self.root}/{name}"
 
-    def _load(self, folders: Sequence[str], **options) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).options(**options)
-        if self.columns is not None:
-            if not folders:
-                return local_rows(self.spark, [], self.columns)
-            reader = reader.schema(ddl(self.columns))
-        elif not folders:
-            raise FileNotFoundError(f"No table has been stored in {self.root}")
-        return reader.load([literal_path(folder) for folder in folders])
-
 
 class SnapshotTable(StoredTable):
     """A table whose every write replaces all rows, and may change the columns."""
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> str:
+    _own_folders: tuple[str, ...] = ()
+
+    def replace(self, rows: DataFrame, number: int | None = None, save: Save | None = None) -> str:
         """Make ``rows`` the table's contents, and return their folder."""
         commits = self.commits()
-        folder = self._write(rows, commits, number)
-        if number not in commits:
-            self._own_folders.add(folder)
-        return folder
+        if number in commits:
+            return commits[number]
+        self._own_folders += (self._write(rows, commits, number, save),)
+        return self._own_folders[-1]
 
     def update(self, change: Callable[[DataFrame], DataFrame], number: int | None = None) -> None:
         """Replace the contents by a function of themselves."""
         commits = self.commits()
         if number not in commits:
-            self._own_folders.add(self._write(change(self.read()), commits, number))
+            self._own_folders += (self._write(change(self.read()), commits, number, None),)
 
     def folders(self) -> list[str]:
         return list(self.commits().values())[-1:]
 
+    def remove_superseded(self) -> None:
+        """Delete what this very object wrote and later replaced. Earlier reads may then fail.
 
-class AppendTable(StoredTable):
-    """A table whose every write adds rows.
-
-    A compaction has a marker of its own kind, so it takes no number away from the writes. It first lists the
-    folders that it stands in for::
-
-        <root>/_replaced/<compacted folder>/<earlier folder>
-        <root>/_compactions/<compacted folder>
-    """
-
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        commits = self.commits()
-        folder = self._write(rows.select(*self.columns) if self.columns else rows, commits, number)
-        if number not in commits:
-            self._own_folders.add(folder)
-
-    def folders(self) -> list[str]:
-        compactions = self._compactions()
-        replaced = {old for name in compactions for old in list_names(self.spark, f"{self.root}/_replaced/{name}")}
-        written = [*(f"{self.root}/{name}" for name in compactions), *self.commits().values()]
-        return [folder for folder in written if folder.rpartition("/")[2] not in replaced]
-
-    def storage(self) -> dict[str, Storage]:
-        """The data files of every folder at the table's location, in use or not. No file is opened."""
-        if not list_names(self.spark, self.root):
-            return {}
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(self.root))
-        folders = files.groupBy(F.regexp_extract("path", r"([^/]*)/[^/]*$", 1)).agg(F.count("*"), F.sum("length"))
-        return {f"{self.root}/{name}": Storage(*figures) for name, *figures in folders.collect()}
-
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Merge small files into ones of about ``target_bytes``, without a shuffle, until at most one is left.
-
-        Folders of large files are not touched, so the cost follows what was added since the last compaction.
-        If it stops, readers still see the earlier files. Those stay until ``remove_superseded`` is called.
+        What the last write replaced stays, since a stream that repeats its last batch reads it again.
         """
-        while True:
-            on_disk = self.storage()
-            live = {folder: on_disk.get(folder, Storage()) for folder in self.folders()}
-            small = {folder: own for folder, own in live.items() if 4 * own.n_bytes < own.n_files * target_bytes}
-            total = Storage.total(small.values())
-            if total.n_files <= 1:
-                return
-            self._merge(list(small), math.ceil(total.n_bytes / target_bytes))
-
-    def _merge(self, folders: Sequence[str], n_files: int) -> None:
-        earlier = self._compactions()
-        name = f"{len(earlier):012d}-{uuid.uuid4().hex}"
-        self._own_folders.add(f"{self.root}/{name}")
-        # Without declared columns, one that only some of the writes have must not get lost.
-        rows = self._load(folders, mergeSchema=True).coalesce(n_files)
-        rows.write.format(self.file_format).option("maxRecordsPerFile", 0).save(f"{self.root}/{name}")
-        for folder in folders:
-            create_marker(self.spark, f"{self.root}/_replaced/{name}/{folder.rpartition('/')[2]}")
-        if not set(folders) <= set(self.folders()):
-            raise ConcurrentWriteError(self.root)
-        create_marker(self.spark, f"{self.root}/_compactions/{name}")
-
-    def _compactions(self) -> list[str]:
-        return sorted(filter(COMMIT_NAME.fullmatch, list_names(self.spark, f"{self.root}/_compactions")))
-
-    def _folders_before_last_write(self) -> list[str]:
-        # Adding rows replaces none, so a repeated batch needs no earlier state.
-        return []
-
-
-class Segment(NamedTuple):
-    """A folder with one partition's rows from the writes ``since`` to ``number``."""
-
-    since: int
-    number: int
-    folder: str
-
-
-class PartitionedTable(StoredTable):
-    """A table whose writes add a sorted segment to each partition that they touch.
-
-    A write also folds a partition's newest segments into its own once they outweigh the one before them.
-    So a write costs in proportion to its rows, and a partition keeps a logarithmic number of segments.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, columns: Mapping[str, str], partition: str, order: Sequence[str]
-    ):
-        super().__init__(spark, root, columns)
-        self._partition = partition
-        self._order = order
-        self._sizes: dict[str, int] = {}
-        self._state: dict[int, list[Segment]] = {}
-        self._earlier_state: dict[int, list[Segment]] = {}
-        self._state_number = -1
+        for folder in self._own_folders[:-2]:
+            remove_own_folder(self.spark, folder)
+        self._own_folders = self._own_folders[-2:]
 
-    def folders(self) -> list[str]:
-        return _folders_of(self._segments().values())
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        """Reduce the rows that go into one segment. They have the partition as a further column."""
-        return rows
+class AppendTable(StoredTable):
+    """A table whose every write adds rows."""
 
-    def _add(self, rows: DataFrame, number: int | None = None) -> None:
+    def append(self, rows: DataFrame, number: int | None = None, save: Save | None = None) -> str:
+        """Add ``rows``, and return their folder."""
         commits = self.commits()
         if number in commits:
-            return
-        following = max(commits, default=-1) + 1
-        number = following if number is None else number
-        if number < following:
-            raise ValueError(f"Write {number} comes after write {following - 1} in {self.root}")
-
-        value, since = F.col(self._partition), F.lit(number)
-        rows = rows.select(*self.columns, value.cast("bigint"))
-        due = {own: folded for own, segments in self._segments().items() if (folded := self._due(segments))}
-        if due:
-            folder_value = F.regexp_extract("_metadata.file_path", r"=(-?\d+)[^/]*/[^/]*$", 1)
-            rows = rows.union(self._load(_folders_of(due.values())).select("*", folder_value.cast("bigint")))
-            oldest = [F.lit(n).cast("bigint") for own, folded in due.items() for n in (own, folded[0].since)]
-            since = F.coalesce(F.try_element_at(F.create_map(*oldest), value), since)
-        named = self._combine(rows).withColumn(self._partition, F.concat(value, F.lit("_"), since))
-        # Rebalancing gives each partition few files, and splits a large one over several tasks.
-        placed = named.hint("rebalance", self._partition).sortWithinPartitions(self._partition, *self._order)
-        self._write(placed, commits, number, self._partition)
-        self._own_folders |= {own[-1].folder for own in self._segments().values() if own[-1].number == number}
-
-    def _due(self, segments: Sequence[Segment]) -> Sequence[Segment]:
-        """The segments from the oldest on that is no larger than all after it, if they are enough."""
-        if len(segments) < FOLD_FROM:
-            return []
-        for segment in segments:
-            if segment.folder not in self._sizes:
-                self._sizes[segment.folder] = folder_bytes(self.spark, segment.folder)
-        sizes = [self._sizes[segment.folder] for segment in segments]
-        starts = (i for i in range(len(sizes) - FOLD_FROM + 1) if sizes[i] <= sum(sizes[i + 1 :]))
-        return segments[next(starts, len(sizes)) :]
-
-    def _segments(self) -> dict[int, list[Segment]]:
-        """Each partition's current segments, oldest first. Only writes not seen before are listed."""
-        for number, commit in self.commits().items():
-            if number > self._state_number:
-                state = dict(self._state)
-                for value, added in self._segments_of(number, commit).items():
-                    state[value] = [*(s for s in state.get(value, []) if s.number < added.since), added]
-                self._earlier_state, self._state, self._state_number = self._state, state, number
-        return self._state
-
-    def _segments_of(self, number: int, commit: str) -> dict[int, Segment]:
-        segments = {}
-        for name in (name for name in list_names(self.spark, commit) if "=" in name):
-            match = re.fullmatch(rf"{self._partition}=(-?\d+)(?:_(\d+))?", name)
-            if not match:
-                raise ValueError(f"{commit} is not partitioned by {self._partition}")
-            segments[int(match[1])] = Segment(int(match[2] or number), number, f"{commit}/{name}")
-        return segments
-
-    def _folders_before_last_write(self) -> list[str]:
-        self._segments()
-        return _folders_of(self._earlier_state.values())
-
-
-class DailyTable(PartitionedTable):
-    """An append-only table that files rows by day, sorted by its first column, so readers can skip most."""
-
-    DAY = "epoch_day"
-
-    def __init__(self, spark: SparkSession, root: str, columns: Mapping[str, str]):
-        super().__init__(spark, root, columns, self.DAY, list(columns)[:1])
-
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add rows that have the table's columns and a ``DAY``, counted from 1970-01-01. Numbers must rise."""
-        self._add(rows, number)
-
-    def folders(self, days: Collection[int] | None = None, before: int | None = None) -> list[str]:
-        state = self._segments()
-        if before is not None and before <= self._state_number:
-            if before < self._state_number:
-                raise ValueError(f"Only the last write to {self.root} can be left out")
-            state = self._earlier_state
-        return _folders_of(state.values() if days is None else [state.get(day, []) for day in days])
-
-    def read(self, days: Collection[int] | None = None, before: int | None = None) -> DataFrame:
-        """All rows, or those of some days. A write that may be repeated reads the table ``before`` itself."""
-        return self._load(self.folders(days, before))
-
-
-class DailySums(DailyTable):
-    """A daily table of ``amounts`` that add up over the writes, for each value of the other columns."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: Mapping[str, str], amounts: Mapping[str, str]):
-        super().__init__(spark, root, {**keys, **amounts})
-        self._keys = list(keys)
-        self._sums = [F.sum(name).alias(name) for name in amounts]
-
-    def read(self, days: Collection[int] | None = None, before: int | None = None) -> DataFrame:
-        return super().read(days, before).groupBy(*self._keys).agg(*self._sums)
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._keys, self.DAY).agg(*self._sums)
-
-
-class KeyedTable(PartitionedTable):
-    """A table that serves the latest row of every key. A merge writes its delivery, and a read resolves it.
-
-    Runs of ``stripe`` consecutive values of the first key, an integer, share a bucket. Ids are handed
-    out over time, so a delivery of recent rows touches few buckets however large the table is.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        columns: Mapping[str, str],
-        keys: Sequence[str],
-        newest_by: str,
-        stripe: int = 65_536,
-        buckets: int = 1_024,
-    ):
-        # The folder names record the layout, so opening the table with another one fails.
-        super().__init__(spark, root, columns, f"stripes_of_{stripe}_in_{buckets}", keys)
-        self.keys = list(keys)
-        self.newest_by = newest_by
-        self._bucket = F.expr(f"pmod({keys[0]} div {stripe}, {buckets})")
-
-    def merge(self, rows: DataFrame) -> None:
-        """Insert new keys and update known ones; keys must not be null. Repeating it is harmless."""
-        self._add(rows.withColumn(self._partition, self._bucket))
-
-    def read(self) -> DataFrame:
-        """The current rows. Only the keys of a bucket's later segments are compared."""
-        buckets = self._segments().values()
-        settled = self._load([own[0].folder for own in buckets if len(own) == 1])
-        if not (later := _folders_of(own[1:] for own in buckets)):
-            return settled
-        oldest, changes = self._load([own[0].folder for own in buckets if len(own) > 1]), self._load(later)
-        changed = changes.select(*self.keys)
-        rivals = changes.unionByName(oldest.join(changed, self.keys, "left_semi"))
-        unchanged = oldest.join(changed, self.keys, "left_anti")
-        return union_all([settled, unchanged, latest_rows(rivals, self.keys, self.newest_by)])
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, [*self.keys, self._partition], self.newest_by)
-
+            return commits[number]
+        return self._write(rows.select(*self.columns) if self.columns else rows, commits, number, save)
 
-def _folders_of(partitions: Iterable[Sequence[Segment]]) -> list[str]:
-    return [segment.folder for segment in chain.from_iterable(partitions)]
+    def folders(self) -> list[str]:
+        return list(self.commits().values())

@@ -9,8 +9,8 @@ from hashmark.session import local_rows
 from hashmark.sources.lines import Inbox
 from hashmark.sources.merge import LatestReports
 from hashmark.sources.quarantine import QUARANTINE_COLUMNS, good_and_bad
-from hashmark.sources.tables import AppendTable, StoredTable
-from hashmark.streaming.job import FILES_PER_BATCH, StreamJob, paced_reader
+from hashmark.sources.tables import AppendTable
+from hashmark.streaming.job import FILES_PER_BATCH, TableJob, paced_reader
 
 HIDDEN_FILE_POLL_SECONDS = 60
 CLAIM_COLUMNS = {"number": "bigint", "name": "string"}
@@ -30,7 +30,7 @@ class CheckedLines:
             self.quarantine.append(bad, number)
 
 
-class FileIngest(StreamJob):
+class FileIngest(TableJob):
     """Appends the lines of an inbox's files that fit ``columns``, and quarantines the others.
 
     Spark's file source never lists a name that starts with a dot or an underscore. The job looks for those
@@ -80,7 +80,7 @@ class FileIngest(StreamJob):
         self.take_hidden_files()
 
 
-class Upsert(StreamJob):
+class Upsert(TableJob):
     """Merges every batch into ``reports``. The table is the state, so executors hold none."""
 
     def __init__(self, spark: SparkSession, root: str, reports: LatestReports):
@@ -90,8 +90,8 @@ class Upsert(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.reports.merge(batch, batch_id)
 
-    def tables(self) -> list[StoredTable]:
-        return [self.reports.current, self.reports.rejects]
+    def remove_superseded(self) -> None:
+        self.reports.warehouse.remove_superseded(self.reports.table)
 
     def result(self) -> DataFrame:
-        return self.reports.current.read()
+        return self.reports.read()

@@ -1,20 +1,29 @@
-"""What the streaming jobs share: a file source, saved progress, and a sink that can repeat a batch."""
+"""What the streaming jobs share: a file source, saved progress, and sinks that can repeat a batch."""
 
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from hashmark.functions.columns import ddl
 from hashmark.session import overridden, releasing_scratch
 from hashmark.sources.filesystem import literal_path
-from hashmark.sources.tables import StoredTable
+from hashmark.sources.tables import SnapshotTable
 
 FILES_PER_BATCH = 1000
 # By default Spark silently skips a file that is dated a week before the newest one it has seen.
 MAX_FILE_AGE = "36500d"
+# For state that outgrows the heap. A batch uploads only its changes, from which a new executor restores the store.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost a second lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 _starting = threading.Lock()
 
@@ -38,9 +47,8 @@ def parquet_stream(
 class StreamJob(ABC):
     """A job that keeps its tables and its progress below ``root``.
 
-    After a stop, Spark repeats the unfinished batch with the same id and the same rows. Each job numbers
-    its writes by that id, or writes in a way that can be repeated, so nothing is lost or doubled. No job
-    sets a watermark: a report counts however late it comes.
+    After a stop, Spark repeats the unfinished batch with the same id, rows and state, and every sink takes a
+    repeated batch without doubling it. No job sets a watermark: a report counts however late it comes.
     """
 
     output_mode = "append"
@@ -55,36 +63,21 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the job's tables up to date with one batch of the transformed stream."""
+    def with_sink(self, writer: DataStreamWriter, clean_up: bool) -> DataStreamWriter:
+        """Say where the transformed stream goes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def tables(self) -> list[StoredTable]:
-        """The tables that the job writes."""
-        return [value for value in vars(self).values() if isinstance(value, StoredTable)]
-
     def start(self, stream: DataFrame, clean_up: bool = False, **trigger) -> StreamingQuery:
         """Run from where the job last stopped. ``trigger`` takes Spark's trigger options.
 
         With ``clean_up``, every batch deletes its scratch copies and the folders of this run that it no
         longer needs. Leave it off if others read the job's tables for longer than a batch takes.
         """
-
-        def write_and_clean_up(batch: DataFrame, batch_id: int) -> None:
-            with releasing_scratch(self.spark):
-                self.write_batch(batch, batch_id)
-            for table in self.tables():
-                table.remove_superseded()
-
-        writer = (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/progress")
-            .foreachBatch(write_and_clean_up if clean_up else self.write_batch)
-        )
+        writer = self.with_sink(self.transform(stream).writeStream.outputMode(self.output_mode), clean_up)
+        writer = writer.option("checkpointLocation", f"{self.root}/progress")
         # The query takes its own copy of the settings as it starts, so jobs must start one at a time.
         with _starting, overridden(stream.sparkSession, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -98,7 +91,29 @@ class StreamJob(ABC):
         query.awaitTermination()
 
 
-class SummaryJob(StreamJob):
+class TableJob(StreamJob):
+    """A job that writes each batch itself: numbered by the batch's id, or in a way that can be repeated."""
+
+    @abstractmethod
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the job's tables up to date with one batch of the transformed stream."""
+
+    def remove_superseded(self) -> None:
+        """Delete what this run wrote and has since replaced."""
+        for table in vars(self).values():
+            if isinstance(table, SnapshotTable):
+                table.remove_superseded()
+
+    def with_sink(self, writer: DataStreamWriter, clean_up: bool) -> DataStreamWriter:
+        def write_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+            with releasing_scratch(self.spark):
+                self.write_batch(batch, batch_id)
+            self.remove_superseded()
+
+        return writer.foreachBatch(write_and_clean_up if clean_up else self.write_batch)
+
+
+class SummaryJob(TableJob):
     """A job whose ``transform`` is an aggregation with few groups, which Spark keeps as state.
 
     Every batch holds all the groups, so ``write_batch`` replaces a table and may be repeated. It must not

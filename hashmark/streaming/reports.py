@@ -10,7 +10,7 @@ from hashmark.models.tree import Tree
 from hashmark.operators.grouping import group_average, measure_totals
 from hashmark.operators.ranking import POSITION, contenders, top_rows_per_group
 from hashmark.sources.tables import SnapshotTable
-from hashmark.streaming.job import StreamJob, SummaryJob
+from hashmark.streaming.job import SummaryJob, TableJob
 
 AVERAGE_COLUMNS = {
     "season": "int",
@@ -61,7 +61,7 @@ class TeamAverages(SummaryJob):
         return self.averages.read()
 
 
-class TeamLeaderboards(StreamJob):
+class TeamLeaderboards(TableJob):
     """Every team's ``size`` best single-game rushing performances, from a stream of player reports.
 
     A row that falls off a list can never return to it, so the stored lists are all the state.

@@ -1,8 +1,7 @@
 """Streams of scoring requests, in which a request may be delivered any number of times, at any time.
 
-Remembering every id in Spark's state would grow without end, and a watermark would forget some. But all
-deliveries of a request carry the same ``received_at``. So the jobs file the ids they have handled by day,
-sorted by id, and a batch looks only at the days and the range of ids that it mentions.
+A watermark would forget ids, so Spark's state keeps them all. It lies in RocksDB on the executors' disks, a few
+dozen bytes per request, divided among the shuffle partitions that the session has when a job first starts.
 """
 
 from abc import abstractmethod
@@ -10,53 +9,66 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from hashmark.functions.columns import ddl
 from hashmark.models.registry import PRODUCTION, VERSION_KEY, Registry
 from hashmark.models.scoring import Scorer
 from hashmark.models.store import ModelStore
-from hashmark.serving.responses import ANSWER_COLUMNS, answer, distinct_requests
-from hashmark.session import cached, checkpointed
-from hashmark.sources.tables import DailySums, DailyTable
-from hashmark.streaming.job import StreamJob
-
-DAY = DailyTable.DAY
-# About 32 MB as a hash table.
-BROADCAST_LIMIT_IDS = 1_000_000
+from hashmark.serving.responses import ANSWER_COLUMNS, answer
+from hashmark.session import cached
+from hashmark.sources.catalog import Warehouse
+from hashmark.sources.merge import merge_latest, read_or_empty
+from hashmark.sources.tables import AppendTable
+from hashmark.streaming.job import STATE_ON_DISK, StreamJob, TableJob
+
 TRAFFIC_KEY = {"hour_start": "timestamp_ntz", "model_name": "string", "version_no": "bigint"}
 TRAFFIC_COUNTS = {"n_deliveries": "bigint", "n_requests": "bigint", "payload_bytes": "bigint"}
 
 
-def with_day(requests: DataFrame) -> DataFrame:
-    return requests.withColumn(DAY, F.unix_date(F.col("received_at").cast("date")))
+def first_deliveries(requests: DataFrame) -> DataFrame:
+    return requests.dropDuplicates(["request_id"])
+
+
+class RequestScoring(StreamJob):
+    """Answers each request once, with the version that it names in the registry as it was at the start.
+
+    This is one streaming query into Spark's file sink, whose log shows readers of the folder ``responses`` only the
+    files of finished batches. No Python runs per batch.
+    """
+
+    settings = STATE_ON_DISK
+
+    def __init__(self, spark: SparkSession, root: str, registry: Registry, features: Sequence[str]):
+        super().__init__(spark, root)
+        self.scorer = registry.forest_by_version(features)
+        self.responses = f"{self.root}/responses"
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return answer(first_deliveries(stream), self.scorer)
 
+    def with_sink(self, writer: DataStreamWriter, clean_up: bool) -> DataStreamWriter:
+        return writer.format("parquet").option("path", self.responses)
 
-def handled_before(batch: DataFrame, ledger: DailyTable, batch_id: int) -> DataFrame:
-    """The batch's request ids that earlier batches wrote to ``ledger``."""
-    days = batch.groupBy(DAY).agg(F.count("*"), F.min("request_id"), F.max("request_id")).collect()
-    ids = batch.select("request_id")
-    if not days:
-        return ids
-    numbers, n_rows, lowest, highest = zip(*days, strict=True)
-    earlier = ledger.read(numbers, before=batch_id).select("request_id")
-    in_range = earlier.where(F.col("request_id").between(min(lowest), max(highest)))
-    return in_range.join(F.broadcast(ids) if sum(n_rows) <= BROADCAST_LIMIT_IDS else ids, "request_id", "left_semi")
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(ddl({"request_id": "bigint", **ANSWER_COLUMNS})).parquet(self.responses)
 
 
-class ScoringJob(StreamJob):
-    """Answers each request once, and appends the answers to ``responses``.
+class LiveScoring(TableJob):
+    """Answers each request once, from a store that is checked before every batch.
 
-    ``models`` is a fixed registry, or a store. A store is checked before every batch, so a new version or
-    a promotion takes effect without a restart.
+    A new version or a promotion therefore takes effect without a restart. A request's first answer is final.
     """
 
+    settings = STATE_ON_DISK
     # What a response repeats of its request and of the model that answered it.
-    context: Mapping[str, str] = {"request_id": "bigint"}
+    context: Mapping[str, str]
 
-    def __init__(self, spark: SparkSession, root: str, models: Registry | ModelStore, features: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, store: ModelStore, features: Sequence[str]):
         super().__init__(spark, root)
-        self.models = models
+        self.store = store
         self.features = features
-        self.responses = DailyTable(spark, f"{self.root}/responses", {**self.context, **ANSWER_COLUMNS})
+        self.responses = AppendTable(spark, f"{self.root}/responses", {**self.context, **ANSWER_COLUMNS})
         self._scorer = None
         self._loaded_from = None
 
@@ -65,40 +77,34 @@ class ScoringJob(StreamJob):
         """The trees of ``registry`` that answer requests."""
 
     def current_scorer(self) -> Scorer:
-        is_live = isinstance(self.models, ModelStore)
-        state = self.models.versions.folders() if is_live else []
-        if state != self._loaded_from:
-            self._scorer = self.scorer_of(self.models.registry() if is_live else self.models)
-            self._loaded_from = state
+        if (state := self.store.versions.folders()) != self._loaded_from:
+            self._scorer, self._loaded_from = self.scorer_of(self.store.registry()), state
         return self._scorer
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_day(stream)
+        return first_deliveries(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            handled = handled_before(batch, self.responses, batch_id)
-            new = distinct_requests(batch, [*VERSION_KEY, DAY]).join(handled, "request_id", "anti")
-            self.responses.append(answer(new, self.current_scorer(), [*self.context, DAY]), batch_id)
+        if batch_id in self.responses.commits():
+            # The answers are there, but Spark saves the batch's ids only while its rows are read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.responses.append(answer(batch, self.current_scorer(), list(self.context)), batch_id)
 
     def result(self) -> DataFrame:
         return self.responses.read()
 
 
-class RequestScoring(ScoringJob):
-    """Answers each request with the version that it names."""
+class VersionScoring(LiveScoring):
+    """Answers with the version that a request names, and repeats that model and version in the response."""
+
+    context = {"request_id": "bigint", "model_name": "string", "version_no": "bigint"}
 
     def scorer_of(self, registry: Registry) -> Scorer:
         return registry.forest_by_version(self.features)
 
 
-class VersionScoring(RequestScoring):
-    """Like ``RequestScoring``, but every response repeats the model and version that its request named."""
-
-    context = {"request_id": "bigint", "model_name": "string", "version_no": "bigint"}
-
-
-class ProductionScoring(ScoringJob):
+class ProductionScoring(LiveScoring):
     """Answers each request with the production version of the model that it names.
 
     A request is never split between versions, and every response says which version served it.
@@ -111,36 +117,38 @@ class ProductionScoring(ScoringJob):
         return registry.forest(live, ["model_name"], self.features)
 
 
-class RequestTraffic(StreamJob):
-    """Deliveries, distinct requests and payload bytes per clock hour and model version."""
+class RequestTraffic(TableJob):
+    """Deliveries, distinct requests and payload bytes per clock hour and model version, in a table by day.
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.ledger = DailyTable(spark, f"{self.root}/request_ids", {"request_id": "bigint"})
-        self.counts = DailySums(spark, f"{self.root}/traffic", TRAFFIC_KEY, TRAFFIC_COUNTS)
+    Spark keeps the running counts, and each batch merges those that changed. They only rise, so the highest is newest.
+    """
+
+    output_mode = "update"
+    settings = STATE_ON_DISK
+
+    def __init__(self, root: str, warehouse: Warehouse, table: str = "request_traffic"):
+        super().__init__(warehouse.spark, root)
+        self.warehouse = warehouse
+        self.table = table
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # date_trunc would pass through the session's time zone, which lacks an hour every spring.
         midnight = F.col("received_at").cast("date").cast("timestamp_ntz")
         hour_start = midnight + F.make_dt_interval(hours=F.hour("received_at"))
         size = F.coalesce(F.octet_length("payload"), F.lit(0))
-        return with_day(stream).select(
-            "request_id", DAY, hour_start.alias("hour_start"), *VERSION_KEY, size.alias("size")
+        deliveries = stream.select("request_id", hour_start.alias("hour_start"), *VERSION_KEY, size.alias("size"))
+        amounts = deliveries.selectExpr(*TRAFFIC_KEY, "1", "0", "0").union(
+            first_deliveries(deliveries).selectExpr(*TRAFFIC_KEY, "0", "1", "size")
         )
+        counted = amounts.toDF(*TRAFFIC_KEY, *TRAFFIC_COUNTS).groupBy(*TRAFFIC_KEY)
+        return counted.agg(*(F.sum(name).alias(name) for name in TRAFFIC_COUNTS))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        requests = checkpointed(batch.groupBy(*batch.columns).agg(F.count("*").alias("n_deliveries")))
-        handled = handled_before(requests, self.ledger, batch_id).withColumn("_old", F.lit(True))
-        marked, is_new = requests.join(handled, "request_id", "left"), F.col("_old").isNull()
-        added = marked.select(
-            DAY,
-            *TRAFFIC_KEY,
-            "n_deliveries",
-            is_new.cast("bigint").alias("n_requests"),
-            F.when(is_new, F.col("size")).otherwise(0).alias("payload_bytes"),
-        )
-        self.ledger.append(marked.where(is_new), batch_id)
-        self.counts.append(added, batch_id)
+        with cached(batch.withColumn("day", F.col("hour_start").cast("date"))) as changed:
+            merge_latest(self.warehouse, self.table, changed, list(TRAFFIC_KEY), "n_deliveries", "day")
+
+    def remove_superseded(self) -> None:
+        self.warehouse.remove_superseded(self.table)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return read_or_empty(self.warehouse, self.table, TRAFFIC_KEY | TRAFFIC_COUNTS)

@@ -36,7 +36,7 @@ class Workspace:
         return cls(spark, scratch_folder(spark, "workspace"), f"{DATABASE}_{uuid.uuid4().hex}")
 
     def folder(self, job: str) -> str:
-        """The home of a job that keeps its own tables and progress, such as a merge or a stream."""
+        """The home of a job that keeps its own tables and progress, such as a stream."""
         return f"{self.root}/jobs/{job}"
 
 
@@ -47,7 +47,7 @@ type Source = Workspace | str
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One of the football ``TABLES`` in its usual names and types, however it was loaded."""
     if isinstance(source, Workspace):
-        return conform(source.warehouse.files(name).read(), TABLES[name])
+        return conform(source.warehouse.read_stored(name), TABLES[name])
     return _read_parquet(spark, source, name, TABLES[name])
 
 

@@ -1,6 +1,7 @@
 """Helpers for running SQL over the same tables and for comparing rows."""
 
 import math
+import uuid
 from collections import namedtuple
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import duckdb
 import pyarrow as pa
 
 from hashmark.session import local_rows
+from hashmark.sources.catalog import Warehouse
 
 SPARK_TYPE_NAMES = {
     "INTEGER": "int",
@@ -26,6 +28,11 @@ def rows_of(result):
     return [tuple(row) for row in result.collect()]
 
 
+def reopened(warehouse):
+    """The same files as a later run sees them, with an empty catalog."""
+    return Warehouse(warehouse.spark, f"later_{uuid.uuid4().hex}", warehouse.root)
+
+
 def connect(data_dir):
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):

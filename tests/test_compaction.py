@@ -1,4 +1,4 @@
-"""Merging the small files of an append-only table, and freeing what that replaces."""
+"""Appending to a catalog table, merging its small files, and freeing what that replaces."""
 
 from pathlib import Path
 
@@ -7,96 +7,100 @@ from pyspark.sql import functions as F
 
 from hashmark.plans.ingest import load_and_maintain_players
 from hashmark.sources import tables
-from hashmark.sources.tables import AppendTable
+from hashmark.sources.layout import Layout
+from hashmark.sources.maintenance import LOAD_NO, append_deliveries, clean, compact, measure
 from hashmark.workspace import read_table
-from tests.support import assert_same_rows, rows_of
-
-COLUMNS = {"id": "bigint"}
-
-
-def loaded(spark, root, n_loads=3):
-    table = AppendTable(spark, str(root), COLUMNS)
-    for number in range(n_loads):
-        table.append(spark.range(4, numPartitions=2), number)
-    return table
-
-
-def data_files(root):
-    return sorted(Path(root).glob("*/part-*"))
-
-
-def test_compaction_keeps_the_rows_and_the_numbers_of_the_writes(spark, tmp_path):
-    table = loaded(spark, tmp_path)
-    earlier, rows = table.read(), rows_of(table.read())
-    table.compact()
-    files = data_files(tmp_path)
-    table.compact()
-    assert data_files(tmp_path) == files and len(table.read().inputFiles()) == 1
-    assert_same_rows(rows_of(earlier), rows)
-
-    for number in (1, 3):
-        table.append(spark.range(9, 10), number)
-    table.compact()
-    table.remove_superseded()
-    assert len(data_files(tmp_path)) == 1 and table.unused_folders() == []
-    assert_same_rows(rows_of(AppendTable(spark, str(tmp_path), COLUMNS).read()), [*rows, (9,)])
-
-
-def test_large_files_are_not_rewritten(spark, tmp_path):
-    table = loaded(spark, tmp_path)
-    table.append(spark.range(50_000, numPartitions=1).select(F.xxhash64("id").alias("id")))
-    large = table.folders()[-1]
-    table.compact(target_bytes=100_000)
-    assert large in table.folders() and len(table.folders()) == 2 and table.read().count() == 50_012
-
-
-def test_a_stopped_compaction_changes_nothing_and_can_be_rerun(spark, tmp_path, monkeypatch):
-    table, create_marker = loaded(spark, tmp_path), tables.create_marker
-    folders = table.folders()
-
-    def failing(spark, path):
-        if "/_compactions/" in path:
-            raise OSError("stopped for the test")
-        create_marker(spark, path)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(tables, "create_marker", failing)
-        table.compact()
-    assert table.folders() == folders
-    table.compact()
-    table.remove_superseded()
-    assert table.read().count() == 12 and len(data_files(tmp_path)) == 1
-
-
-def test_cleaning_spares_what_others_wrote(spark, tmp_path):
-    earlier = loaded(spark, tmp_path).folders()
-    (tmp_path / "notes.txt").write_text("keep")
-    table = loaded(spark, tmp_path, n_loads=4)
-    table.compact()
-    table.remove_superseded()
-    assert table.unused_folders() == earlier and (tmp_path / "notes.txt").exists()
-    assert table.read().count() == 16
-
-
-def test_compaction_keeps_a_column_that_only_some_writes_have(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path))
-    table.append(spark.range(1))
-    table.append(spark.range(1, 2).withColumn("note", F.lit("late")))
-    table.compact()
-    assert_same_rows(rows_of(table.read()), [(0, None), (1, "late")])
-
-
-def test_the_report_shows_the_real_files(spark, odd_dir, tmp_path):
+from tests.support import assert_same_rows, reopened, rows_of
+
+
+def load(warehouse, n_loads=3, layout=None):
+    rows = warehouse.spark.range(8, numPartitions=2).withColumn("k", F.nullif(F.col("id") % 2, F.lit(0)))
+    append_deliveries(warehouse, "t", dict.fromkeys(range(n_loads), rows), layout)
+    return rows_of(warehouse.read("t"))
+
+
+def data_files(warehouse):
+    return sorted(Path(warehouse.root.removeprefix("file:")).rglob("part-*"))
+
+
+@pytest.mark.parametrize("layout, n_files", [(None, 1), (Layout("k"), 2), (Layout("k", LOAD_NO, 1), 2)])
+def test_compaction_keeps_the_rows_and_the_numbers_of_the_deliveries(warehouse, layout, n_files):
+    rows = load(warehouse, layout=layout)
+    earlier = warehouse.spark.read.parquet(*warehouse.read("t").inputFiles())
+    compact(warehouse, "t")
+    files = data_files(warehouse)
+    compact(warehouse, "t")
+    assert data_files(warehouse) == files and len(warehouse.read("t").inputFiles()) == n_files
+    assert earlier.count() == 24
+    assert_same_rows(rows_of(warehouse.read("t")), rows)
+
+    rows = load(warehouse, n_loads=4)
+    compact(warehouse, "t")
+    clean(warehouse, "t")
+    assert (len(rows), len(data_files(warehouse)), warehouse.unused_folders("t")) == (32, n_files, [])
+    assert_same_rows(rows_of(reopened(warehouse).read_stored("t")), rows)
+
+
+def test_a_delivery_that_arrived_in_part_is_completed(spark, warehouse):
+    delivery = spark.range(6).select((F.col("id") % 2).alias("id"))
+    for rows in (delivery.limit(3), delivery, delivery):
+        append_deliveries(warehouse, "t", {7: rows})
+    assert sorted(rows_of(warehouse.read("t"))) == [(0, 7)] * 3 + [(1, 7)] * 3
+
+
+def test_partitions_of_large_files_are_not_rewritten(spark, warehouse):
+    load(warehouse, layout=Layout("k"))
+    large = spark.range(25_000, numPartitions=1).select(F.xxhash64("id").alias("id"), F.expr("5L AS k"))
+    append_deliveries(warehouse, "t", {8: large, 9: large})
+    before = warehouse.live_folders("t")
+    compact(warehouse, "t", target_bytes=100_000)
+    assert [name for name, folder in warehouse.live_folders("t").items() if folder == before[name]] == ["k=5"]
+    assert sorted(files.n_files for files in measure(warehouse, "t")[0].values()) == [1, 1, 2]
+    assert warehouse.read("t").count() == 50_024
+
+
+def test_a_stopped_compaction_changes_nothing_and_can_be_rerun(warehouse, monkeypatch):
+    load(warehouse)
+    files = warehouse.read("t").inputFiles()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(tables, "create_marker", lambda *_: 1 / 0)
+        compact(warehouse, "t")
+    assert warehouse.read("t").inputFiles() == files
+    compact(warehouse, "t")
+    clean(warehouse, "t")
+    assert warehouse.read("t").count() == 24 and len(data_files(warehouse)) == 1
+
+
+def test_cleaning_spares_and_names_what_other_runs_wrote(warehouse, caplog):
+    load(warehouse)
+    (earlier,) = warehouse.live_folders("t").values()
+    notes = Path(warehouse.files("t").root.removeprefix("file:"), "notes.txt")
+    notes.write_text("keep")
+    later = reopened(warehouse)
+    load(later, n_loads=4)
+    compact(later, "t")
+    clean(later, "t")
+    assert later.unused_folders("t") == [earlier] and earlier in caplog.text and notes.exists()
+    assert later.read("t").count() == 32
+
+
+def test_a_delivery_with_a_new_column_is_refused_instead_of_losing_it(spark, warehouse):
+    warehouse.append("t", spark.range(1))
+    with pytest.raises(ValueError, match="note"):
+        warehouse.append("t", spark.range(1, 2).withColumn("note", F.lit("late")))
+
+
+def test_the_report_shows_the_real_files(spark, odd_dir, warehouse):
     players = read_table(spark, odd_dir, "player")
-    report = load_and_maintain_players(spark, {0: players, 1: players.limit(0), 2: players}, str(tmp_path))
-    load, compact, clean = report.orderBy("step_no").collect()
+    report = load_and_maintain_players(warehouse, {0: players, 1: players.limit(0), 2: players})
+    loaded, compacted, cleaned = steps = report.orderBy("step_no").collect()
     total = sum(row.rushing_yards or 0 for row in players.collect())
-    assert {(row.n_rows, row.total_rushing) for row in (load, compact, clean)} == {(2 * players.count(), 2 * total)}
-    assert load.live_files >= 3 and load.stored_bytes == load.live_bytes
-    assert compact.stored_bytes == load.live_bytes + compact.live_bytes
-    (file,) = data_files(tmp_path)
-    assert (clean.live_files, clean.live_bytes, clean.stored_bytes) == (1, compact.live_bytes, file.stat().st_size)
+    assert {(row.n_rows, row.total_rushing) for row in steps} == {(2 * players.count(), 2 * total)}
+    assert loaded.live_files >= 3 and loaded.stored_bytes == loaded.live_bytes
+    assert compacted.stored_bytes == loaded.live_bytes + compacted.live_bytes
+    (file,) = data_files(warehouse)
+    assert cleaned[-3:] == (1, compacted.live_bytes, file.stat().st_size)
 
 
-def test_a_table_without_deliveries_has_no_files(spark, tmp_path):
-    assert {row[2:] for row in rows_of(load_and_maintain_players(spark, {}, f"{tmp_path}/new"))} == {(0,) * 5}
+def test_a_table_without_deliveries_has_no_files(warehouse):
+    assert {row[2:] for row in rows_of(load_and_maintain_players(warehouse, {}))} == {(0,) * 5}

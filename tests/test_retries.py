@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from hashmark.models.training import set_aside_unusable
 from hashmark.operators.ranking import rank_rows
-from hashmark.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from hashmark.sources.merge import LatestReports
+from hashmark.sources.tables import AppendTable, SnapshotTable
 from tests.support import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_large_table")
@@ -38,9 +39,9 @@ def test_appends(spark, flaky_ids, tmp_path):
     assert sorted(rows_of(table.read())) == [(i,) for i in range(400)]
 
 
-def test_merges(spark, flaky_ids, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), {"key": "bigint", "id": "bigint"}, ["key"], "id", stripe=7)
-    table.merge(flaky_ids.withColumn("key", F.col("id") % 100))
+def test_merges(warehouse, flaky_ids):
+    table = LatestReports(warehouse, "t", {"key": "bigint", "id": "bigint"}, ["key"], "id", stripe=7)
+    table.merge(flaky_ids.withColumn("key", F.col("id") % 100), 0)
     assert sorted(rows_of(table.read())) == [(key, 300 + key) for key in range(100)]
 
 

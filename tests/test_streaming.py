@@ -1,6 +1,7 @@
 """Each stream is stopped in the middle of a batch, restarted, and must still end with the batch result."""
 
 import os
+import shutil
 import time
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -22,11 +23,11 @@ from hashmark.sources.lines import Inbox
 from hashmark.streaming.ingest import FileIngest, Upsert
 from hashmark.streaming.job import parquet_stream
 from hashmark.streaming.reports import TeamAverages, TeamLeaderboards, WeeklyModelError
-from hashmark.streaming.requests import ProductionScoring, RequestScoring, RequestTraffic
+from hashmark.streaming.requests import ProductionScoring, RequestScoring, RequestTraffic, VersionScoring
 from hashmark.workspace import Workspace, read_registry, read_table
 from tests import brute_force
 from tests.sample_tables import GAME, GAME_HEADER, GAME_ROW, ROW, START, arrow_table, plain_body
-from tests.support import assert_same_rows, records, rows_of, run_sql, write_files
+from tests.support import assert_same_rows, records, reopened, rows_of, run_sql, write_files
 
 
 @pytest.fixture(params=["before its last commit", "after its last commit"])
@@ -56,16 +57,36 @@ def file_by_file(spark, data_dir, table):
     return parquet_stream(spark, f"{data_dir}/{table}.parquet", TABLES[table], files_per_batch=1)
 
 
-def test_requests_are_answered_once(spark, odd_dir, tmp_path, run_with_a_stop):
+@pytest.mark.parametrize("lost", [["progress/commits"], ["progress/commits", "responses/_spark_metadata"]])
+def test_the_file_sink_answers_once_after_a_stop_and_ignores_a_very_late_repeat(spark, odd_dir, tmp_path, lost):
+    inbox = shutil.copytree(f"{odd_dir}/scoring_requests.parquet", tmp_path / "scoring_requests.parquet")
+    registry, root = read_registry(spark, odd_dir), tmp_path / "job"
+    stream = file_by_file(spark, tmp_path, "scoring_requests")
+    RequestScoring(spark, str(root), registry, FEATURES).run(stream)
+    # Without these entries, the last batch stopped after writing its files.
+    last_batch = max(path.name for path in root.glob("progress/commits/[0-9]*"))
+    for entry in (path for log in lost for path in root.glob(f"{log}/*{last_batch}*")):
+        entry.unlink()
+
+    years_later = (-77, START + timedelta(days=3650), MODEL_NAME, 1, None)
+    for name, row in {"newer": years_later, "repeat": records(odd_dir, "scoring_requests")[0]}.items():
+        pq.write_table(arrow_table("scoring_requests", [row]), inbox / name)
+        responses = RequestScoring(spark, str(root), registry, FEATURES).run(stream)
+    assert_same_rows(rows_of(responses), [*run_sql(odd_dir, SCORE_REQUESTS), (-77, None, None, "bad_payload")])
+    assert list(root.glob("progress/state/**/*.changelog"))
+
+
+def test_requests_are_answered_once(spark, odd_dir, workspace, tmp_path, run_with_a_stop):
     registry = read_registry(spark, odd_dir)
+    store = workspace.models.start_from(registry.versions, registry.runs)
     stream = file_by_file(spark, odd_dir, "scoring_requests")
-    responses = run_with_a_stop(lambda: RequestScoring(spark, str(tmp_path), registry, FEATURES), stream)
-    assert_same_rows(responses, run_sql(odd_dir, SCORE_REQUESTS))
+    responses = run_with_a_stop(lambda: VersionScoring(spark, str(tmp_path), store, FEATURES), stream)
+    assert_same_rows([(row[0], *row[3:]) for row in responses], run_sql(odd_dir, SCORE_REQUESTS))
 
 
-def test_traffic_counts_deliveries_and_distinct_requests(spark, odd_dir, tmp_path, run_with_a_stop):
+def test_traffic_counts_deliveries_and_distinct_requests(spark, odd_dir, warehouse, tmp_path, run_with_a_stop):
     stream = file_by_file(spark, odd_dir, "scoring_requests")
-    traffic = run_with_a_stop(lambda: RequestTraffic(spark, str(tmp_path)), stream, 2)
+    traffic = run_with_a_stop(lambda: RequestTraffic(str(tmp_path), reopened(warehouse)), stream)
     expected = defaultdict(lambda: [0, 0, 0])
     for request, deliveries in Counter(records(odd_dir, "scoring_requests")).items():
         counts = expected[request.received_at.replace(minute=0), request.model_name, request.version_no]
@@ -74,14 +95,14 @@ def test_traffic_counts_deliveries_and_distinct_requests(spark, odd_dir, tmp_pat
     assert_same_rows(traffic, [(*key, *counts) for key, counts in expected.items()])
 
 
-def test_players_keep_their_latest_report(spark, odd_dir, tmp_path, run_with_a_stop):
+def test_players_keep_their_latest_report(spark, odd_dir, warehouse, tmp_path, run_with_a_stop):
     root, keys = str(tmp_path), ["game_id", "player_id"]
     stream = file_by_file(spark, odd_dir, "player")
-    current = run_with_a_stop(lambda: Upsert(spark, root, player_reports(spark, root)), stream, 2)
+    current = run_with_a_stop(lambda: Upsert(spark, root, player_reports(warehouse)), stream, 2)
     players = read_table(spark, odd_dir, "player")
     keyed = players.dropna(subset=keys)
     assert_same_rows(current, rows_of(latest_rows(keyed, keys, "reported_at")))
-    assert player_reports(spark, root).rejects.read().count() == players.count() - keyed.count()
+    assert player_reports(warehouse).rejects.read().count() == players.count() - keyed.count()
 
 
 def test_team_averages(spark, odd_dir, tmp_path, run_with_a_stop):
@@ -164,7 +185,7 @@ def test_hidden_files_are_loaded_once_wherever_a_stop_falls(spark, tmp_path, mon
 def test_a_version_registered_in_mid_stream_is_served_and_late_repeats_are_not(spark, odd_dir, tmp_path):
     source = read_registry(spark, odd_dir)
     store = Workspace.scratch(spark).models.start_from(source.versions, source.runs)
-    job = RequestScoring(spark, f"{tmp_path}/job", store, FEATURES)
+    job = VersionScoring(spark, f"{tmp_path}/job", store, FEATURES)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     query = job.start(parquet_stream(spark, str(inbox), TABLES["scoring_requests"]), clean_up=True)
@@ -180,7 +201,6 @@ def test_a_version_registered_in_mid_stream_is_served_and_late_repeats_are_not(s
         query.stop()
     expected = [(0, "unknown_model"), *((number, None) for number in range(1, 7))]
     assert_same_rows(rows_of(job.result().select("request_id", "error_code")), expected)
-    assert len(list(tmp_path.glob("job/responses/*/epoch_day=*"))) == len(job.responses.folders()) < 4
 
 
 def test_a_promotion_takes_effect_while_the_stream_runs(spark, odd_dir, tmp_path):
