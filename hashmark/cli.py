@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 
 from hashmark.football import MODEL_NAME, TABLES
 from hashmark.models.registry import STAGES
-from hashmark.plans import ingest, leaderboards, profiles, reports, serving, streams, training, versions
-from hashmark.session import build_session, releasing_scratch
+from hashmark.plans import by_team, ingest, leaderboards, profiles, reports, serving, streams, training, versions
+from hashmark.session import build_session, local_rows, releasing_scratch
 from hashmark.sources.files import FileFormat
 from hashmark.sources.filesystem import qualified
-from hashmark.sources.ingest import ingest_directory, ingest_file
+from hashmark.sources.ingest import FORMATS_BY_EXTENSION, ingest_directory, ingest_file, ingest_tree
 from hashmark.sources.lines import Inbox
+from hashmark.sources.maintenance import compact, measure
 from hashmark.streaming.job import parquet_stream
 from hashmark.workspace import DATABASE, Workspace
 
@@ -37,7 +38,7 @@ def jobs_taking(*parameters: str) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``hashmark.plans`` whose first parameters have these names."""
     return {
         name: job
-        for module in (ingest, leaderboards, reports, profiles, training, versions, serving)
+        for module in (ingest, leaderboards, by_team, reports, profiles, training, versions, serving)
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -52,12 +53,28 @@ LANDING_JOBS = jobs_taking("warehouse", "landing")
 
 def load_folder(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Load every eligible file of a landing folder into a table of its own."""
-    return ingest_directory(workspace.warehouse, options.landing, _file_format(options))
+    load = ingest_tree if options.recursive else ingest_directory
+    by_extension = FORMATS_BY_EXTENSION if options.by_extension else {}
+    return load(workspace.warehouse, options.landing, _file_format(options), by_extension)
 
 
 def load_file(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
-    """Replace one table with the contents of one file."""
-    return ingest_file(workspace.warehouse, options.path, _file_format(options), options.table)
+    """Replace one table, or some of its partitions, with the contents of one file."""
+    return ingest_file(workspace.warehouse, options.path, _file_format(options), options.table, options.partition_by)
+
+
+def compact_table(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    """Merge a table's small files, and show what each partition then reads."""
+    if not workspace.warehouse.restore(options.table):
+        raise LookupError(f"There is no table {options.table}")
+    compact(workspace.warehouse, options.table)
+    rows = sorted((name, *files) for name, files in measure(workspace.warehouse, options.table)[0].items())
+    return local_rows(workspace.spark, rows, {"partition": "string", "n_files": "bigint", "n_bytes": "bigint"})
+
+
+def show_game_log(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    """List a team's player games from the tables that the job team_game_log stored."""
+    return by_team.game_log(workspace.warehouse, options.team)
 
 
 def run_landing_job(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
@@ -112,16 +129,22 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     reading = argparse.ArgumentParser(add_help=False)
-    reading.add_argument("--format", default="csv", help="csv, json, jsonl, parquet, orc or another Spark format")
+    reading.add_argument("--format", default="csv", help="csv, json, jsonl, text, parquet, orc or another format")
     reading.add_argument("--separator", default=",")
     reading.add_argument("--header", action=argparse.BooleanOptionalAction, default=True)
     reading.add_argument("--infer-types", action=argparse.BooleanOptionalAction, default=True)
-    command("ingest", load_folder, parents=[reading]).add_argument("landing")
+    folder = command("ingest", load_folder, parents=[reading])
+    folder.add_argument("landing")
+    folder.add_argument("--recursive", action="store_true", help="take subfolders too, and report on every file")
+    folder.add_argument("--by-extension", action="store_true", help="read *.json as JSON lines and *.txt as text")
     one_file = command("load", load_file, parents=[reading])
     one_file.add_argument("path")
     one_file.add_argument("--table", help="by default the file's name up to the first dot")
+    one_file.add_argument("--partition-by", help="replace only the values of this column that the file holds")
 
+    command("compact", compact_table).add_argument("table")
     command("sql", run_sql).add_argument("query")
+    command("games", show_game_log).add_argument("team", help="a code such as SF")
 
     def job_command(name: str, action: Callable, jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
         listing = "\n".join(f"  {key}\n      {job.__doc__.splitlines()[0]}" for key, job in jobs.items())

@@ -25,6 +25,28 @@ def dimension_join(
     return facts.join(dimension if members is None else dimension.where(members), key)
 
 
+def pruned_to_members(tables: Sequence[DataFrame], members: DataFrame, key: str) -> list[DataFrame]:
+    """Restrict tables that are partitioned by ``key`` to the keys of some dimension rows.
+
+    The keys become constants, so the catalog prunes the partitions before any file is listed, whichever joins
+    follow. There is one key per chosen partition, and Spark holds those in this process anyway.
+    """
+    keys = [value for (value,) in members.select(key).dropna().distinct().collect()]
+    return [table.where(F.col(key).isin(keys)) for table in tables]
+
+
+def bucket_join(left: DataFrame, right: DataFrame, bucket_by: str, partition_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join on both columns of two tables' common layout, bucket by bucket and without a shuffle.
+
+    Spark ignores buckets unless they cover every column that the join equates, and a partition column cannot be
+    among them. So the partitions are matched by a range, which it checks after matching the buckets' column.
+    """
+    other = {name: f"_other_{name}" for name in (bucket_by, partition_by)}
+    other_bucket, other_partition = map(F.col, other.values())
+    matches = (F.col(bucket_by) == other_bucket) & F.col(partition_by).between(other_partition, other_partition)
+    return left.join(right.withColumnsRenamed(other), matches, how).drop(*other.values())
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all the tables, with columns matched by name."""
     return reduce(lambda first, second: first.unionByName(second), tables)

@@ -5,19 +5,31 @@ import pytest
 
 from hashmark.cli import LANDING_JOBS, STREAMS, TABLE_JOBS, main
 from hashmark.football import GAME_FILE_COLUMNS, PLAYER_FILE_COLUMNS, TEAM_COLUMNS
+from hashmark.plans.by_team_sql import TEAM_GAME_LOG
 from hashmark.plans.leaderboards_sql import TEAM_RUSHING_LEADERBOARD
 from hashmark.workspace import Workspace, read_registry, read_table
 from tests.sample_tables import GAME, GAME_HEADER, ROW, START, arrow_table, split_body
 from tests.support import assert_same_rows, connect, run_sql, write_files
 
 
+@pytest.fixture
+def hashmark(spark, tmp_path):
+    def run(*command):
+        # Each command gets a database of its own, like a new session with an empty catalog.
+        name = f"run_{uuid.uuid4().hex}"
+        main([f"--workspace={tmp_path}/home", f"--database={name}", f"--output={tmp_path}/{name}", *command])
+        return [tuple(row.values()) for row in pq.read_table(tmp_path / name).to_pylist()]
+
+    return run
+
+
 def test_every_job_says_what_it_does():
     assert {"team_rushing_leaderboard", "tune_and_refit", "score_requests"} <= set(TABLE_JOBS)
     assert {"load_games", "load_incoming_games"} <= set(LANDING_JOBS)
     assert all(job.__doc__ for job in {**TABLE_JOBS, **LANDING_JOBS}.values())
 
 
-def test_from_a_landing_folder_to_a_served_prediction(spark, small_dir, tmp_path):
+def test_from_a_landing_folder_to_a_served_prediction(spark, hashmark, small_dir, tmp_path):
     landing, inbox = tmp_path / "landing", tmp_path / "inbox"
     landing.mkdir()
     inbox.mkdir()
@@ -29,12 +41,6 @@ def test_from_a_landing_folder_to_a_served_prediction(spark, small_dir, tmp_path
     request = (1, START, "decisiontree", 99, split_body([ROW]))
     pq.write_table(arrow_table("scoring_requests", [request]), inbox / "first.parquet")
 
-    def hashmark(*command):
-        # Each command gets a database of its own, like a new session with an empty catalog.
-        name = f"run_{uuid.uuid4().hex}"
-        main([f"--workspace={tmp_path}/home", f"--database={name}", f"--output={tmp_path}/{name}", *command])
-        return [tuple(row.values()) for row in pq.read_table(tmp_path / name).to_pylist()]
-
     try:
         assert [row[2] for row in hashmark("ingest", str(landing))] == ["loaded"] * 3
         counting = "SELECT count(*) AS n FROM game_stats JOIN team_lookup USING (team_id)"
@@ -55,6 +61,17 @@ def test_from_a_landing_folder_to_a_served_prediction(spark, small_dir, tmp_path
     assert (served_version, error) == (1, None) and prediction > 0.5
 
 
+def test_trees_partitions_and_compaction_from_the_command_line(hashmark, odd_dir, tmp_path):
+    landing = write_files(tmp_path / "landing", {"a/b.txt": "x\n", "c.csv": "n,k\n1,1\n2,2\n", "d": "n,k\n3,2\n"})
+    report = hashmark("ingest", landing, "--recursive", "--by-extension")
+    assert [row[3] for row in sorted(report)] == ["text", "csv", None]
+    hashmark("load", f"{landing}/c.csv", "--table=t", "--partition-by=k")
+    assert sorted(hashmark("load", f"{landing}/d", "--table=t", "--partition-by=k")) == [(1, 1), (3, 2)]
+    assert [row[:2] for row in hashmark("compact", "t")] == [("k=1", 1), ("k=2", 1)]
+    hashmark("run", "team_game_log", f"--source={odd_dir}")
+    assert_same_rows(hashmark("games", "SF"), run_sql(odd_dir, TEAM_GAME_LOG))
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_every_stream_fills_its_table(spark, odd_dir, tmp_path, name):
     home = Workspace(spark, f"{tmp_path}/home", f"stream_{name}")

@@ -4,6 +4,8 @@ import pytest
 
 from hashmark.models import evaluation
 from hashmark.plans import (
+    by_team,
+    by_team_sql,
     ingest,
     ingest_sql,
     leaderboards,
@@ -38,6 +40,7 @@ def checked_jobs(*modules):
 
 MODEL_JOBS = checked_jobs((versions, versions_sql), (serving, serving_sql))
 JOBS = MODEL_JOBS + checked_jobs(
+    (by_team, by_team_sql),
     (ingest, ingest_sql),
     (leaderboards, leaderboards_sql),
     (profiles, profiles_sql),
