@@ -54,8 +54,9 @@ def count_words(
     occurrences: DataFrame, min_letters: int = MIN_LETTERS, min_occurrences: int = MIN_OCCURRENCES
 ) -> DataFrame:
     """Each distinct ``word`` that is long and frequent enough, with its number of occurrences ``n``."""
-    counts = occurrences.where(F.length("word") >= min_letters).groupBy("word").agg(F.count("*").alias("n"))
-    return counts.where(F.col("n") >= min_occurrences)
+    counts = occurrences.groupBy("word").agg(F.count("*").alias("n"))
+    # As one test this stays after the count. Spark would push a test of the length down to every occurrence.
+    return counts.where(F.when(F.col("n") >= min_occurrences, F.length("word")) - min_letters >= 0)
 
 
 def group_variants(vocabulary: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
