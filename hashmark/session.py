@@ -92,6 +92,17 @@ def releasing_scratch(spark: SparkSession) -> Iterator[None]:
             remove_own_folder(spark, folder)
 
 
+def stored_alone(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Run a step, keep its result ``stored``, and delete the copies that it made on the way."""
+    outer = _copies_to_release.get()
+    with releasing_scratch(spark):
+        result = stored(step())
+        kept = _copies_to_release.get().pop()
+    if outer is not None:
+        outer.append(kept)
+    return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them."""

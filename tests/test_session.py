@@ -3,7 +3,19 @@ from types import SimpleNamespace
 
 import pytest
 
-from hashmark.session import overridden, releasing_scratch, run_concurrently, scratch_folder, shared_folder, stored
+from hashmark.session import (
+    overridden,
+    releasing_scratch,
+    run_concurrently,
+    scratch_folder,
+    shared_folder,
+    stored,
+    stored_alone,
+)
+
+
+def exists(rows):
+    return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -17,10 +29,17 @@ def test_only_the_copies_made_within_a_block_are_released(spark):
     with releasing_scratch(spark):
         within = stored(spark.range(3))
         assert within.count() == 3
-    exists = lambda rows: Path(rows.inputFiles()[0].removeprefix("file://")).exists()
     assert exists(before) and not exists(within)
 
 
+def test_a_step_keeps_only_its_result_and_that_until_the_outer_block_ends(spark):
+    copies = []
+    with releasing_scratch(spark):
+        result = stored_alone(spark, lambda: copies.append(stored(spark.range(3))) or copies[0])
+        assert result.count() == 3 and not exists(copies[0])
+    assert not exists(result)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
