@@ -5,11 +5,13 @@ of the same name, and working columns get names that no input can have.
 """
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.session import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 Outputs = Callable[[Column], Mapping[str, Column]]
@@ -61,6 +63,32 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, outputs: Outputs) ->
     return joined.withColumns(dict(outputs(F.col(match)))).drop(probe, target, match)
 
 
+def derive_by_shelves(
+    docs: DataFrame,
+    shelves: Sequence,
+    value_by: Callable[..., Column],
+    combine: Callable[[Column, Column], Column],
+    outputs: Outputs,
+) -> DataFrame:
+    """``derive`` from ``text`` with a model that is held one shelf at a time, so that its size is no limit.
+
+    Each shelf takes a pass over the texts, and ``combine`` merges its value with that of the earlier ones. Only these
+    values are stored in between. The last pass is that of the result, so a single shelf costs no join.
+    """
+    key, holder, earlier = text_key(F.col("text")), spare_name(), None
+
+    def with_earlier(rows: DataFrame, own_key: Column) -> DataFrame:
+        if earlier is None:
+            return rows
+        return look_up(rows, own_key, earlier, lambda match: {holder: combine(match[holder], F.col(holder))})
+
+    for shelf in shelves[:-1]:
+        values = docs.select(key.alias("key"), value_by(shelf).alias(holder)).dropDuplicates(["key"])
+        earlier = stored(with_earlier(values, F.col("key")))
+    rows = with_earlier(docs.withColumn(holder, value_by(shelves[-1])), key)
+    return rows.withColumns(dict(outputs(F.col(holder)))).drop(holder)
+
+
 def keep_where(rows: DataFrame, judge: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """The rows, in their own columns, for which ``judge(rows, name)`` sets column ``name`` to true."""
     verdict = spare_name()

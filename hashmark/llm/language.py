@@ -3,10 +3,13 @@
 A model is a tree of byte contexts. A byte is coded in the longest context that has seen it; each longer
 context costs an escape (method C) and rules out the bytes that it would have coded. The statistics are
 frozen, so a byte's code length depends only on the few bytes before it, and a batch of texts prices each
-of its distinct byte sequences once. Models too large to send to every task stay in a table, and give the
-same prices by joins.
+of its distinct byte sequences once.
+
+All contexts that price a byte end in the byte before it. So the trees come apart into branches by that byte, which
+are packed onto shelves of bounded size. Tasks hold one shelf at a time, and a text's bits add up over the shelves.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.batches import list_of, per_text, struct_of, tally, value_counts
-from hashmark.llm.frames import Outputs, derive, look_up, text_key
+from hashmark.llm.frames import Outputs, derive, derive_by_shelves, once
 from hashmark.llm.words import joined_bytes
 from hashmark.session import stored
 
@@ -27,29 +30,48 @@ LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else BLANK for by
 # The score weighs a text as at most this many average bytes, so a long text in two languages stays unsure.
 SCORE_BYTES = 32
 MAX_ORDER = 6
-# Sums of decimals do not depend on the order of the rows, so equal models tie exactly.
-EXACT_BITS = "decimal(16, 12)"
+# About 50 MB of arrays.
+SHELF_NODES = 2_000_000
+# Sums of such multiples do not depend on their order, so equal models tie exactly however they are shelved.
+BIT_STEP = 2.0**-32
+PREDICTION_TYPE = "struct<lang_pred: string, score: double, bits_per_byte: double>"
+
+# Level ``k`` holds the contexts of ``k`` bytes: the sorted ``grams`` (a context and its next byte, as one number)
+# with their ``gram_bits``, and the sorted ``contexts`` with the ``escape_bits`` for leaving them.
+ContextTree = Sequence[Mapping[str, np.ndarray]]
+# Per language, the range of its branches that the shelf holds.
+Shelf = Mapping[str, range]
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Per language, a list of tree levels; level ``k`` holds the contexts of ``k`` bytes.
-
-    A level has the sorted ``grams`` (a context and its next byte, as one number) with their
-    ``gram_bits``, and the sorted ``contexts`` with the ``escape_bits`` for leaving them. Large models
-    have no ``trees``, but all their ``nodes`` in a table: ``group``, ``level``, ``gram`` and its count ``n``.
-    """
+    """The table ``nodes`` has the language as ``group``, a ``gram`` with its ``level`` and ``branch``, and ``n``."""
 
     order: int
-    trees: Mapping[str, Sequence[Mapping[str, np.ndarray]]]
-    nodes: DataFrame | None = None
+    nodes: DataFrame
+    shelves: Sequence[Shelf]
+
+    @property
+    def languages(self) -> list[str]:
+        return sorted({language for shelf in self.shelves for language in shelf})
+
+    def trees_on(self, shelf: Shelf) -> dict[str, ContextTree]:
+        """Load a shelf. Its trees price the grams of their own branches."""
+        (first, opening), (last, closing) = min(shelf.items()), max(shelf.items())
+        group, branch = F.col("group"), F.col("branch")
+        is_elsewhere = ((group == first) & (branch < opening.start)) | ((group == last) & (branch >= closing.stop))
+        nodes = self.nodes.where(group.between(first, last) & (branch.isNull() | ~is_elsewhere))
+        held = nodes.toArrow().sort_by("gram")
+        return {language: _tree(held.filter(pc.field("group") == language)) for language in shelf}
 
 
-def fit_language_models(docs: DataFrame, order: int = 3, max_nodes: int = 500_000) -> LanguageModels:
+def fit_language_models(docs: DataFrame, order: int = 3, max_nodes: int = SHELF_NODES) -> LanguageModels:
     """Count the contexts of up to ``order`` bytes in all texts, by ``lang``.
 
-    Rows with a null text or language are skipped, and repeated rows count each time. No count is dropped:
-    up to ``max_nodes`` nodes are held in memory, and more stay in a table, which is slower to code with.
+    Rows with a null text or language are skipped, and repeated rows count each time. No count is dropped: a shelf
+    holds up to ``max_nodes`` nodes, or one larger branch, and each further shelf costs one more pass when coding.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 0 and {MAX_ORDER}")
@@ -64,12 +86,10 @@ def fit_language_models(docs: DataFrame, order: int = 3, max_nodes: int = 500_00
         longest.select("group", "n", _suffixes(order).alias("level", "gram"))
         .groupBy("group", "level", "gram")
         .agg(F.sum("n").alias("n"))
+        .withColumn("branch", F.when(F.col("level") > 0, F.shiftright("gram", 8) % 256))
     )
-    if nodes.count() > max_nodes:
-        return LanguageModels(order, {}, nodes)
-    held = nodes.toArrow().sort_by("gram")
-    languages = sorted(pc.unique(held["group"]).to_pylist())
-    return LanguageModels(order, {name: _tree(held.filter(pc.field("group") == name)) for name in languages})
+    sizes = nodes.dropna().groupBy("group", "branch").count().collect()
+    return LanguageModels(order, nodes, _shelved(sorted(sizes), max_nodes))
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -88,8 +108,12 @@ def keep_identified(
 ) -> DataFrame:
     """The rows that are clearly in one learned language, with a null ``lang`` set to that language.
 
-    A text goes if it is ``und``, scores below ``min_score``, or is not compressed by any model.
+    A text goes if it is ``und``, scores below ``min_score``, or is not compressed by any model. If no language
+    was learned, nothing can be judged: only null and letterless texts go, with a warning.
     """
+    if not models.shelves:
+        log.warning("No text has a language to learn from, so none is rejected for its language")
+        return docs.where(_codable_text().isNotNull())
 
     def verdict(found: Column) -> dict[str, Column]:
         is_clear = (found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte)
@@ -98,7 +122,7 @@ def keep_identified(
     return _with_prediction(docs, models, verdict).where(F.col("lang").isNotNull())
 
 
-def code_lengths(tree: Sequence[Mapping[str, np.ndarray]], grams: np.ndarray) -> np.ndarray:
+def code_lengths(tree: ContextTree, grams: np.ndarray) -> np.ndarray:
     """The bits for the last byte of each gram, given the bytes before it."""
     bits = np.zeros(len(grams))
     waiting = np.arange(len(grams))
@@ -112,39 +136,19 @@ def code_lengths(tree: Sequence[Mapping[str, np.ndarray]], grams: np.ndarray) ->
     return bits
 
 
-def joined_code_lengths(models: LanguageModels, grams: DataFrame) -> DataFrame:
-    """``code_lengths`` from a table of nodes: the ``bits`` of each distinct ``gram`` in each language ``group``."""
-    context = ["group", "level", "context"]
-    nodes = models.nodes.withColumn("context", F.shiftright("gram", 8))
-    rooms = stored(nodes.groupBy(*context).agg(F.count("*").alias("n_followers"), F.sum(F.col("n") + 1).alias("room")))
-    nodes = stored(nodes.join(rooms, context).withColumnRenamed("gram", "suffix"))
-    # Whatever follows a context also follows the next shorter one, where an escape rules it out.
-    # Below the empty context, all 256 bytes are equally likely.
-    shorter = nodes.select(
-        "group", (F.col("level") + 1).alias("level"), F.col("suffix").alias("tail"), "n", F.col("room").alias("whole")
-    )
-    excluded = F.coalesce(F.sum("n") / F.max("whole"), F.col("n_followers") / 256)
-    left = F.greatest(1 - excluded, F.lit(float(np.finfo(float).eps)))
-    escapes = stored(
-        nodes.select(*context, "room", "n_followers", F.expr("suffix & (shiftleft(1L, 8 * level) - 1)").alias("tail"))
-        .join(shorter, ["group", "level", "tail"], "left")
-        .groupBy(*context, "room", "n_followers")
-        .agg(F.log2(F.col("room") * left / F.col("n_followers")).alias("escape_bits"))
-    )
-    seen = nodes.select("group", "level", "suffix", F.log2(F.col("room") / F.col("n")).alias("gram_bits"))
-    steps = (
-        grams.select("gram")
-        .distinct()
-        .crossJoin(F.broadcast(rooms.where("level = 0").select("group")))
-        .select("group", "gram", _suffixes(models.order).alias("level", "suffix"))
-        .join(seen, ["group", "level", "suffix"], "left")
-        .withColumn("context", F.shiftright("suffix", 8))
-        .join(escapes, context, "left")
-    )
-    is_seen = F.col("gram_bits").isNotNull()
-    coded = F.coalesce(F.max_by("gram_bits", F.when(is_seen, F.col("level"))), F.lit(8.0))
-    escaped = F.coalesce(F.sum(F.when(~is_seen, F.col("escape_bits")).cast(EXACT_BITS)), F.lit(0))
-    return steps.groupBy("group", "gram").agg((coded + escaped).alias("bits"))
+def _shelved(sizes: Sequence[tuple[str, int, int]], max_nodes: int) -> list[Shelf]:
+    """Pack branches, given in order with their numbers of nodes. A language's ranges cover all 256 bytes."""
+    shelves, room = [], 0
+    for language, branch, n_nodes in sizes:
+        start = 0
+        if n_nodes > room:
+            if shelves and language in shelves[-1]:
+                shelves[-1][language], start = range(shelves[-1][language].start, branch), branch
+            shelves.append({})
+            room = max_nodes
+        shelves[-1].setdefault(language, range(start, 256))
+        room -= n_nodes
+    return shelves
 
 
 def _tree(nodes: pa.Table) -> list[dict[str, np.ndarray]]:
@@ -169,61 +173,46 @@ def _tree(nodes: pa.Table) -> list[dict[str, np.ndarray]]:
 
 
 def _with_prediction(docs: DataFrame, models: LanguageModels, outputs: Outputs) -> DataFrame:
-    if models.nodes is None:
-        return derive(docs, _prediction(docs, models), outputs)
-    return look_up(docs, text_key(F.col("text")), _joined_predictions(docs, models), outputs)
+    def added(earlier: Column, own: Column) -> Column:
+        return own.withField("bits", F.zip_with(earlier["bits"], own["bits"], lambda first, second: first + second))
 
+    def predicted(coded: Column) -> Column:
+        bits, n_bytes = coded["bits"], coded["n_bytes"]
+        weight = F.least(n_bytes, F.lit(SCORE_BYTES)) / n_bytes
 
-def _joined_predictions(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """What ``_prediction`` gives, for each distinct text with a letter, by its ``key``."""
-    order = models.order
+        def by_fewest(fewest: Column) -> Column:
+            language = F.element_at(F.lit(models.languages), F.array_position(bits, fewest).cast("int"))
+            odds = F.aggregate(bits, F.lit(0.0), lambda total, own: total + F.pow(2, (fewest - own) * weight))
+            return F.struct(language, 1 / odds, fewest / n_bytes).cast(PREDICTION_TYPE)
 
-    def count(texts: pa.Array) -> pa.Array:
-        grams, offsets = _grams(texts, order)
-        found = pa.table({"text": np.repeat(np.arange(len(texts)), np.diff(offsets)), "gram": grams})
-        sums = found.group_by(["text", "gram"], use_threads=False).aggregate([([], "count_all")]).sort_by("text")
-        owners, distinct, counts = (sums[name].to_numpy() for name in ("text", "gram", "count_all"))
-        return list_of(np.bincount(owners, minlength=len(texts)), struct_of(gram=distinct, n=counts))
-
-    texts = docs.select(text_key(F.col("text")).alias("key"), _codable_text().alias("text")).dropna().distinct()
-    counted = per_text(count, "array<struct<gram: bigint, n: bigint>>", F.col("text"))
-    grams = stored(texts.select("key", counted.alias("grams")).select("key", F.inline("grams")))
-    bits = F.sum(F.col("n").cast("decimal(10, 0)") * F.col("bits").cast(EXACT_BITS)).cast("double")
-    rates = (
-        grams.join(stored(joined_code_lengths(models, grams)), "gram")
-        .groupBy("key", "group")
-        .agg((bits / F.sum("n")).alias("rate"), F.sum("n").alias("n_bytes"))
-        .groupBy("key", "n_bytes")
-        .agg(F.sort_array(F.collect_list(F.struct("rate", "group"))).alias("rates"))
+        return F.when(coded.isNotNull(), once(F.array_min(bits), by_fewest))
+
+    if not models.shelves:
+        return derive(docs, F.lit(None).cast(PREDICTION_TYPE), outputs)
+    return derive_by_shelves(
+        docs, models.shelves, lambda shelf: _coded(models, shelf), added, lambda coded: outputs(predicted(coded))
     )
-    best, weight = F.col("rates")[0], F.least("n_bytes", F.lit(SCORE_BYTES))
-    odds = F.aggregate("rates", F.lit(0.0), lambda total, own: total + F.pow(2, (best["rate"] - own["rate"]) * weight))
-    found = [best["group"].alias("lang_pred"), (1 / odds).alias("score"), best["rate"].alias("bits_per_byte")]
-    return stored(rates.select("key", *found))
 
 
-def _prediction(docs: DataFrame, models: LanguageModels) -> Column:
-    result_type = "struct<lang_pred: string, score: double, bits_per_byte: double>"
-    if not models.trees:
-        return F.lit(None).cast(result_type)
-    order, shared = models.order, docs.sparkSession.sparkContext.broadcast(dict(models.trees))
+def _coded(models: LanguageModels, shelf: Shelf) -> Column:
+    """A text's ``n_bytes``, and for every language the ``bits`` of those bytes that the shelf prices."""
+    order, languages = models.order, models.languages
+    shared = models.nodes.sparkSession.sparkContext.broadcast(models.trees_on(shelf))
 
-    def predict(texts: pa.Array) -> pa.Array:
+    def code(texts: pa.Array) -> pa.Array:
         grams, offsets = _grams(texts, order)
         coded = pc.dictionary_encode(grams)
         distinct, positions = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        bits = (code_lengths(tree, distinct)[positions] for tree in shared.value.values())
-        n_bytes = np.diff(offsets)
-        rates = np.array([np.add.reduceat(own, offsets[:-1]) for own in bits]) / n_bytes
-        odds = np.exp2((rates.min(axis=0) - rates) * np.minimum(n_bytes, SCORE_BYTES))
-        found = struct_of(
-            lang_pred=pa.array(list(shared.value)).take(rates.argmin(axis=0)),
-            score=1 / odds.sum(axis=0),
-            bits_per_byte=rates.min(axis=0),
-        )
-        return pc.if_else(texts.is_valid(), found, None)
-
-    return per_text(predict, result_type, _codable_text())
+        branches, bits = (distinct >> 8) % 256, np.zeros((len(texts), len(languages)))
+        for place, language in enumerate(shelf, languages.index(min(shelf))):
+            is_here = (branches >= shelf[language].start) & (branches < shelf[language].stop)
+            prices = np.zeros(len(distinct))
+            prices[is_here] = np.rint(code_lengths(shared.value[language], distinct[is_here]) / BIT_STEP) * BIT_STEP
+            bits[:, place] = np.add.reduceat(prices[positions], offsets[:-1])
+        lists = list_of(np.full(len(texts), len(languages)), bits.ravel())
+        return pc.if_else(texts.is_valid(), struct_of(n_bytes=np.diff(offsets), bits=lists), None)
+
+    return per_text(code, "struct<n_bytes: bigint, bits: array<double>>", _codable_text())
 
 
 def _outputs(found: Column) -> dict[str, Column]:

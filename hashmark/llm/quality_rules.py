@@ -6,7 +6,9 @@ itself. A text is compared with both by Jensen-Shannon distance, which lies betw
 """
 
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.columns import ddl
 from hashmark.llm.batches import per_text, struct_of, tally, value_counts
-from hashmark.llm.frames import derive
+from hashmark.llm.frames import derive_by_shelves
 from hashmark.llm.words import GOLDEN, NOT_ALPHANUMERIC, WHITE_SPACE, Words, joined_bytes, spread
 from hashmark.operators.ranking import top_rows_per_group
 from hashmark.session import stored
@@ -37,12 +39,34 @@ CHARACTER_CLASSES = {
 CLASS_OF_BYTE = np.array([[byte in own for own in CHARACTER_CLASSES.values()] for byte in range(256)], float)
 REPEAT_WIDTH = 3
 SHARE_STEPS = 1000
-MAX_LANGUAGES = 1000
+SHELF_BYTES = 16 << 20
+LANGUAGES_TOGETHER = 64
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 DISTANCES = {"nearest_lang": "string", "class_distance": "double", "word_distance": "double"}
 
-# Per language: "classes" and "words" as shares, and the "common" words, after which "words" has the rest.
-References = Mapping[str, Mapping]
+
+@dataclass(frozen=True)
+class References:
+    """A row per language ``group``: its median ``classes``, its ``n_common`` commonest ``words`` of its ``total``.
+
+    Tasks hold one of ``n_shelves`` parts at a time, so there may be any number of languages.
+    """
+
+    table: DataFrame
+    n_common: int
+    n_shelves: int
+
+    def on_shelf(self, shelf: int) -> dict[str, dict]:
+        """Per language: "classes" and "words" as shares, and the "common" words, after which "words" has the rest."""
+        rows = self.table.where(F.pmod(F.xxhash64("group"), F.lit(self.n_shelves)) == shelf).collect()
+        return {
+            row.group: {
+                "classes": _shares(np.array([row.classes[name] for name in CHARACTER_CLASSES])),
+                "common": [word.term for word in row.words],
+                "words": _shares(np.diff([0, *np.cumsum([word.n for word in row.words]), row.total])),
+            }
+            for row in sorted(rows, key=lambda row: row.group)
+        }
 
 
 def fit_references(docs: DataFrame, n_common: int = 24) -> References:
@@ -60,23 +84,15 @@ def fit_references(docs: DataFrame, n_common: int = 24) -> References:
     keys = {"kind": "string", "term": "string"}
     counts = stored(tally(docs, count, keys, F.col("lang"), F.make_valid_utf8("text")))
     words = counts.where("kind = 'word'")
-    totals = dict(words.groupBy("group").agg(F.sum("n")).limit(MAX_LANGUAGES + 1).collect())
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"The corpus names more than {MAX_LANGUAGES} languages")
-    common = sorted(top_rows_per_group(words, ["group"], [F.desc("n"), "term"], n_common).collect())
-    median = F.percentile(F.col("term").cast("int"), 0.5, F.col("n"))
-    classes = counts.where("kind != 'word'").groupBy("group", "kind").agg(median).collect()
-    medians = {(language, name): step for language, name, step in classes}
-
-    def reference(language: str) -> dict:
-        own = {row.term: row.n for row in common if row.group == language}
-        return {
-            "classes": _shares(np.array([medians[language, name] for name in CHARACTER_CLASSES])),
-            "common": list(own),
-            "words": _shares(np.array([*own.values(), totals[language] - sum(own.values())])),
-        }
-
-    return {language: reference(language) for language in sorted(totals)}
+    totals = words.groupBy("group").agg(F.sum("n").alias("total"))
+    commonest = top_rows_per_group(words, ["group"], [F.desc("n"), "term"], n_common)
+    common = commonest.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("term", "n"))).alias("words"))
+    median = F.percentile(F.col("term").cast("int"), 0.5, F.col("n")).alias("median")
+    medians = counts.where("kind != 'word'").groupBy("group", "kind").agg(median)
+    by_kind = F.map_from_entries(F.collect_list(F.struct("kind", "median"))).alias("classes")
+    table = stored(totals.join(common, "group").join(medians.groupBy("group").agg(by_kind), "group"))
+    longest, n_bytes = table.agg(F.max(F.size("words")), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return References(table, longest or 0, (n_bytes or 0) // SHELF_BYTES + 1)
 
 
 def judge_quality(
@@ -100,27 +116,37 @@ def judge_quality(
     apply. Of equally near languages the first by name is taken. Each row is judged alone by its text,
     repeats too; an empty table gives an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(dict(references))
-    n_common = max((len(reference["common"]) for reference in references.values()), default=0)
 
-    def measure(texts: pa.Array) -> pa.Array:
-        classes = _class_counts(texts)
-        return struct_of(**_counts(texts, classes), **_distances(texts, classes, shared.value))
+    def measured(shelf: int) -> Column:
+        shared = docs.sparkSession.sparkContext.broadcast(references.on_shelf(shelf))
+
+        def measure(texts: pa.Array) -> pa.Array:
+            classes = _class_counts(texts)
+            return struct_of(**_counts(texts, classes), **_nearest(texts, classes, shared.value))
+
+        return per_text(measure, ddl(dict.fromkeys(COUNTS, "bigint") | DISTANCES), F.col("text"))
+
+    def nearer(*found: Column) -> Column:
+        distances = (own["class_distance"] + own["word_distance"] for own in found)
+        ranked = (
+            F.struct(far.isNull().alias("none"), far.alias("far"), own["nearest_lang"].alias("name"), own.alias("own"))
+            for far, own in zip(distances, found, strict=True)
+        )
+        return F.least(*ranked)["own"]
 
     def verdict(found: Column) -> dict[str, Column]:
         n_words = found["n_words"]
         base_failed = (n_words < min_words) | (100 * found["n_repeat_words"] > max_repeat_percent * n_words)
         diverges = (
             found["class_distance"] > _widened(max_class_distance, len(CHARACTER_CLASSES), found["word_chars"])
-        ) | (found["word_distance"] > _widened(max_word_distance, n_common + 1, n_words))
+        ) | (found["word_distance"] > _widened(max_word_distance, references.n_common + 1, n_words))
         return {
             **{name: found[name] for name in (*COUNTS, *DISTANCES)},
             "base_failed": base_failed,
             "kept": ~base_failed & ~F.coalesce(diverges, F.lit(False)),
         }
 
-    result_type = ddl(dict.fromkeys(COUNTS, "bigint") | DISTANCES)
-    return derive(docs, per_text(measure, result_type, F.col("text")), verdict)
+    return derive_by_shelves(docs, range(references.n_shelves), measured, nearer, verdict)
 
 
 def jensen_shannon_distance(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -169,34 +195,36 @@ def _counts(texts: pa.Array, classes: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def _distances(texts: pa.Array, classes: np.ndarray, references: References) -> dict[str, pa.Array]:
-    if not references:
-        return {name: pa.nulls(len(texts), sql_type) for name, sql_type in DISTANCES.items()}
-    terms = _terms(texts)
-    vocabulary = pa.array(sorted({word for reference in references.values() for word in reference["common"]}))
-    width = len(vocabulary) + 1
-    columns = pc.index_in(terms.strings(), vocabulary).fill_null(width - 1).to_numpy()
-    term_counts = np.bincount(terms.owners() * width + columns, minlength=len(texts) * width).reshape(-1, width)
-
-    def from_reference(reference: Mapping) -> list[np.ndarray]:
-        common = term_counts[:, pc.index_in(reference["common"], vocabulary).to_numpy()]
-        histogram = np.column_stack([common, terms.counts - common.sum(axis=1)])
-        return [
-            jensen_shannon_distance(_shares(classes), reference["classes"]),
-            jensen_shannon_distance(_shares(histogram), reference["words"]),
-        ]
-
-    distances = np.array([from_reference(reference) for reference in references.values()])
-    nearest = distances.sum(axis=1).argmin(axis=0)
-    class_distance, word_distance = distances[nearest, :, np.arange(len(texts))].T
+def _nearest(texts: pa.Array, classes: np.ndarray, references: Mapping[str, dict]) -> dict[str, pa.Array]:
+    nearest, distances = np.zeros(len(texts), np.intp), np.full((2, len(texts)), np.inf)
+    for number, own in enumerate(_distances(texts, classes, references)):
+        is_nearer = own.sum(axis=0) < distances.sum(axis=0)
+        nearest[is_nearer], distances[:, is_nearer] = number, own[:, is_nearer]
     is_blank = classes.sum(axis=1) == classes[:, list(CHARACTER_CLASSES).index("space")]
+    is_unknown = is_blank | (not references)
     return {
-        "nearest_lang": pa.array(list(references)).take(pa.array(nearest, mask=is_blank)),
-        "class_distance": pa.array(class_distance, mask=is_blank),
-        "word_distance": pa.array(word_distance, mask=is_blank),
+        "nearest_lang": pa.array(list(references), pa.string()).take(pa.array(nearest, mask=is_unknown)),
+        "class_distance": pa.array(distances[0], mask=is_unknown),
+        "word_distance": pa.array(distances[1], mask=is_unknown),
     }
 
 
+def _distances(texts: pa.Array, classes: np.ndarray, references: Mapping[str, dict]) -> Iterator[np.ndarray]:
+    """For each reference in turn, the texts' class distances and word distances."""
+    terms = _terms(texts)
+    strings, owners, class_shares = terms.strings(), terms.owners(), _shares(classes)
+    for some in batched(references.values(), LANGUAGES_TOGETHER):
+        vocabulary = pa.array(sorted({word for reference in some for word in reference["common"]}))
+        width = len(vocabulary) + 1
+        columns = pc.index_in(strings, vocabulary).fill_null(width - 1).to_numpy()
+        term_counts = np.bincount(owners * width + columns, minlength=len(texts) * width).reshape(-1, width)
+        for reference in some:
+            common = term_counts[:, pc.index_in(reference["common"], vocabulary).to_numpy()]
+            word_shares = _shares(np.column_stack([common, terms.counts - common.sum(axis=1)]))
+            by_classes = jensen_shannon_distance(class_shares, reference["classes"])
+            yield np.array([by_classes, jensen_shannon_distance(word_shares, reference["words"])])
+
+
 def _terms(texts: pa.Array) -> Words:
     """Words as the histograms see them: without ASCII punctuation and capitals."""
     return Words.of(texts, NOT_ALPHANUMERIC, lower=True)

@@ -3,16 +3,9 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from hashmark.llm.language import (
-    code_lengths,
-    fit_language_models,
-    identify_languages,
-    joined_code_lengths,
-    keep_identified,
-)
+from hashmark.llm.language import code_lengths, fit_language_models, identify_languages, keep_identified
 from tests.llm.samples import SYLLABLES, by_id, documents, prose
 
 TRAINING = [(prose(i, 150, language), language) for language in SYLLABLES for i in range(8)]
@@ -67,15 +60,14 @@ def test_code_lengths_equal_a_textbook_coder(spark, models):
         assert found[i] == (min(rates, key=rates.get), pytest.approx(min(rates.values())))
 
 
-@pytest.mark.parametrize("max_nodes", [150, 500_000])
+@pytest.mark.parametrize("max_nodes", [600, 500_000])
 def test_every_context_spends_exactly_its_probability(spark, training, max_nodes):
     models = fit_language_models(training, max_nodes=max_nodes)
     grams = np.array([(int.from_bytes(own) << 8) + np.arange(256) for own in (b" th", b"ung", b"zzz", b"\0\0\0")])
-    bits = {language: code_lengths(tree, grams.ravel()) for language, tree in models.trees.items()}
-    if models.nodes is not None:
-        table = joined_code_lengths(models, spark.createDataFrame(pa.table({"gram": grams.ravel()})))
-        joined = {(language, gram): own for language, gram, own in table.collect()}
-        bits = {language: np.array([joined[language, gram] for gram in grams.ravel()]) for language in SYLLABLES}
+    bits = {language: np.zeros(grams.size) for language in SYLLABLES}
+    for shelf in models.shelves:
+        for language, tree in models.trees_on(shelf).items():
+            bits[language] += code_lengths(tree, grams.ravel()) * np.isin((grams.ravel() >> 8) % 256, shelf[language])
     for language in SYLLABLES:
         assert np.exp2(-bits[language]).reshape(grams.shape).sum(axis=1) == pytest.approx(1)
 
@@ -84,8 +76,9 @@ def test_models_beyond_the_memory_limit_code_with_all_their_counts(spark, traini
     texts = [prose(50, 40), prose(50, 40), prose(51, 40, "east").upper(), "¿Qué? 12 jazz 日本", "a", "42", "", None]
     docs, outputs = documents(spark, texts), ("lang_pred", "score", "bits_per_byte")
     expected = by_id(identify_languages(docs, models), *outputs)
-    found = by_id(identify_languages(docs, fit_language_models(training, max_nodes=150)), *outputs)
-    assert found == {i: pytest.approx(own) for i, own in expected.items()}
+    shelved = fit_language_models(training, max_nodes=600)
+    assert sum(map(len, shelved.shelves)) > len(SYLLABLES)
+    assert by_id(identify_languages(docs, shelved), *outputs) == expected
 
 
 def test_unseen_texts_get_their_language_whatever_their_label(spark, models):
@@ -111,3 +104,9 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_the_filter_drops_foreign_and_letterless_texts_and_fills_in_languages(spark, models):
     docs = documents(spark, [prose(9, 50, "south"), "Это совсем другой язык", "42", None], lang=None)
     assert by_id(keep_identified(docs, models), "lang") == {0: "south"}
+
+
+def test_without_labels_the_filter_drops_only_letterless_texts_and_warns(spark, caplog):
+    docs = documents(spark, [prose(9, 50), "42", None], lang=None)
+    assert by_id(keep_identified(docs, fit_language_models(docs)), "lang") == {0: None}
+    assert "No text has a language" in caplog.text

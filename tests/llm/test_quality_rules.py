@@ -1,10 +1,12 @@
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from hashmark.llm.quality_rules import COUNTS, fit_references, jensen_shannon_distance, judge_quality
+from hashmark.llm import quality_rules
+from hashmark.llm.quality_rules import COUNTS, DISTANCES, fit_references, jensen_shannon_distance, judge_quality
 from tests.llm.samples import by_id, documents, prose, words_of
 
 
@@ -59,3 +61,34 @@ def test_without_references_only_the_base_rules_apply(spark):
     docs = documents(spark, [distinct(49), distinct(50), half_repeated, half_repeated + " w25", None], lang=None)
     found = by_id(judge_quality(docs, fit_references(docs)), "kept", "class_distance")
     assert found == {i: (kept, None) for i, kept in enumerate([False, True, True, False, False])}
+
+
+def test_references_distances_and_verdicts_equal_brute_force(spark):
+    def classes(text):
+        members = quality_rules.CHARACTER_CLASSES.values()
+        return np.array([sum(byte in own for byte in text.encode()) for own in members]) / len(text)
+
+    def words(text, common):
+        counts = [text.lower().split().count(word) for word in common]
+        return np.array([*counts, len(text.split()) - sum(counts)]) / len(text.split())
+
+    texts = [prose(i, 60 + 20 * i) for i in range(9)] + [prose(9, 90).upper(), prose(10, 300, "east")]
+    docs, counts = documents(spark, texts), Counter(" ".join(texts).lower().split())
+    common = sorted(counts, key=lambda word: (-counts[word], word))[:8]
+    medians = np.median([np.rint(1000 * classes(text)) for text in texts], axis=0)
+    found = by_id(judge_quality(docs, fit_references(docs, 8)), "class_distance", "word_distance", "kept")
+    for i, text in enumerate(texts):
+        by_classes = jensen_shannon_distance(classes(text), medians / medians.sum())
+        by_words = jensen_shannon_distance(words(text, common), words(" ".join(texts), common))
+        chance = np.array([7 / len("".join(text.split())), 8 / len(text.split())]) / (8 * math.log(2))
+        is_kept = (np.square([by_classes, by_words]) <= np.square([0.2, 0.35]) + chance).all()
+        assert found[i] == (pytest.approx(by_classes), pytest.approx(by_words), is_kept) and is_kept == (i < 9)
+
+
+def test_five_thousand_labels_are_no_obstacle_and_shelves_change_nothing(spark):
+    texts = [prose(i, 8) for i in range(4999)] + [prose(0, 8)]
+    references = fit_references(documents(spark, texts, lang=[f"label {i}" for i in range(5000)]))
+    docs = documents(spark, [*texts[:5], "", None])
+    found = by_id(judge_quality(docs, references), *DISTANCES)
+    assert [found[i][0] for i in range(7)] == [*(f"label {i}" for i in range(5)), None, None]
+    assert by_id(judge_quality(docs, replace(references, n_shelves=3)), *DISTANCES) == found
