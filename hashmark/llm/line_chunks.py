@@ -1,138 +1,150 @@
-"""Remove runs of lines that the corpus repeats. Runs wholly in the JVM.
+"""Remove chunks of lines that the corpus repeats. Runs wholly in the JVM.
 
-Chunk borders depend on nearby lines only, not on line numbers, so a block that two documents hold at
-different places is cut alike in both, apart from a few lines at either end. To find those ends, and blocks
-too short to hold a chunk, every two neighbouring non-blank lines are compared as well. That adds a border
-wherever a repeated run begins or ends, so the run goes whole.
+A hash rolls over the hashes of every two neighbouring non-blank lines, and only chooses borders: one wherever it
+dips, and one wherever its frequency in the corpus changes, which is where a repeated block begins or ends. Neither
+depends on line numbers, so a block that two documents hold at different places is cut alike in both. The line at a
+border belongs to the chunks on both sides, so every chunk has two lines or more. Whole chunks are then compared,
+byte for byte, and nothing else is ever removed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.llm.frames import look_up, once, text_key
+from hashmark.llm.frames import WORD, look_up, once, text_key
 from hashmark.operators.joins import broadcast_if_small
 from hashmark.session import stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+SHINGLE_WORDS = 5
 
 
-def line_chunks(text: Column) -> Column:
-    """Cut a text at some of its line feeds; joining the chunks with line feeds restores it.
+def rolling_windows(text: Column) -> Column:
+    """For each non-blank line but the last: its number ``first``, the next one's ``last``, and their ``hash``."""
 
-    A hash rolls over the hashes of each line and the one before. A chunk begins wherever it is lower
-    than on both sides, which gives chunks of three lines on average and never fewer than two.
-    """
+    def windows(lines: Column) -> Column:
+        def window(line: Column, i: Column) -> Column:
+            following = F.get(lines, i + 1)
+            rolled = F.shiftleft(line["hash"], 1).bitwiseXOR(following["hash"]).bitwiseXOR(following["no"] - line["no"])
+            return F.struct(line["no"].alias("first"), following["no"].alias("last"), rolled.alias("hash"))
 
-    def cut(lines: Column) -> Column:
-        return F.transform(_chunk_spans(lines), lambda span: _passage(lines, span))
+        return F.filter(F.transform(lines, window), lambda own: own["last"].isNotNull())
 
-    return F.when(text.isNotNull(), once(F.split(text, "\n"), cut))
+    def hashed(line: Column, number: Column) -> Column:
+        is_filled = F.btrim(line, F.lit(WHITE_SPACE)) != ""
+        return F.when(is_filled, F.struct(number.alias("no"), _line_hash(line).alias("hash")))
 
+    return once(F.array_compact(F.transform(F.split(text, "\n"), hashed)), windows)
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Every chunk or pair of lines that equals, byte for byte, one that ended before it began.
 
-    A row has the document's ``key`` and the numbers of the ``first`` and ``last`` line. Only hashes are
-    shuffled for the whole corpus; bytes follow for the hashes that occur again.
-    """
-    spans = (
-        docs.select("doc_id", _document_key().alias("key"), F.col("text"))
-        .select("doc_id", "key", F.inline_outer(once(F.split("text", "\n"), _comparable_spans)))
-        .where(F.col("passage").isNotNull())
-        .withColumn("fingerprint", _fingerprint(F.col("passage")))
-    )
-    recurring = spans.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    place = lambda line: F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", F.col(line).alias("line"))
-    suspects = stored(spans.join(broadcast_if_small(recurring), "fingerprint", "left_semi"))
-    originals = stored(suspects.groupBy("passage").agg(F.min(place("last")).alias("original_end")))
-    repeats = suspects.join(originals, "passage").where(place("first") > F.col("original_end"))
-    return repeats.select("key", "first", "last")
-
-
-def remove_repeated_chunks(docs: DataFrame, count_as: str = "n_chunks_removed") -> DataFrame:
-    """Delete from every ``text`` all runs of two or more non-blank lines that came before.
-
-    The first occurrence stays: that of the smallest ``doc_id`` (null last, ties by a digest of the
-    text), and within a document the earliest; a run does not repeat one that it overlaps. Column
-    ``count_as`` says how many chunks went, with the ends of each run as further borders. Every row is
-    returned, with an empty text if all its chunks went. Null, empty and one-line texts stay as they are.
-    Rows that agree in ``doc_id`` and text are one document and get one result. An empty table gives an
-    empty one.
+def recurring_chunks(docs: DataFrame) -> DataFrame:
+    """The chunks whose rolling hashes occur more than once; no other can be repeated.
+
+    A row has the ``doc_id``, ``key`` and text ``length`` of its document, the numbers of its ``first`` and ``last``
+    line, and its ``passage``. Only hashes are counted for the whole corpus.
     """
-    line_nos = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
-    removals = repeated_spans(docs).groupBy("key").agg(line_nos.alias("line_nos"))
+    texts = docs.select("doc_id", _document_key().alias("key"), "text")
+    windows = texts.select("key", F.inline_outer(rolling_windows(F.col("text")))).dropna()
+    recurring = windows.groupBy("hash").count().where("count > 1")
+    in_order = F.sort_array(F.collect_set(F.struct("first", "last", "hash", "count")))
+    found = windows.join(broadcast_if_small(recurring), "hash").groupBy("key").agg(in_order.alias("windows"))
+    spans = broadcast_if_small(found.select("key", _chunk_spans(F.col("windows")).alias("spans")))
 
-    def cleaned(found: Column) -> dict[str, Column]:
-        lines, gone = F.split("text", "\n"), found["line_nos"]
-        rest = once(lines, lambda own: _without(own, gone))
-        run_starts = F.array_except(gone, F.transform(gone, lambda line: line + 1))
-        borders = F.array_union(run_starts, F.array_intersect(gone, _chunk_starts(lines)))
-        return {
-            "text": F.when(found.isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")),
-            count_as: F.when(found.isNull(), 0).otherwise(F.size(borders)).cast("bigint"),
-        }
+    def cut(lines: Column) -> Column:
+        passage = lambda span: F.array_join(F.slice(lines, span["first"] + 1, span["last"] - span["first"] + 1), "\n")
+        return F.transform("spans", lambda span: span.withField("passage", passage(span)))
+
+    chosen = texts.join(spans, "key").withColumn("length", F.octet_length("text"))
+    return chosen.select("doc_id", "key", "length", F.inline_outer(once(F.split("text", "\n"), cut)))
 
-    return look_up(docs, _document_key(), broadcast_if_small(removals), cleaned)
 
+def repeated_chunks(docs: DataFrame) -> DataFrame:
+    """Every chunk that equals one that ended before it began, with the key and length of that one's ``source``."""
 
-def _chunk_starts(lines: Column) -> Column:
-    def rolling(hashes: Column) -> Column:
-        before = lambda line: F.coalesce(F.get(hashes, line - 1), F.lit(0))
-        return F.transform(hashes, lambda own, line: F.shiftleft(before(line), 1).bitwiseXOR(own))
+    def place(line: str) -> Column:
+        return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "length", F.col(line).alias("line"))
 
-    def first_lines(rolled: Column) -> Column:
-        def begins_chunk(line: Column) -> Column:
-            here = F.get(rolled, line)
-            dips = (here < F.get(rolled, line - 1)) & (here < F.get(rolled, line + 1))
-            return (line == 0) | ((line > 1) & dips)
+    chunks = stored(recurring_chunks(docs))
+    originals = stored(chunks.groupBy("passage").agg(F.min(place("last")).alias("original")))
+    repeats = chunks.join(originals, "passage").where(place("first") > F.col("original"))
+    return repeats.selectExpr("key", "length", "first", "last", "original.key source", "original.length source_length")
 
-        return F.filter(_positions(rolled), begins_chunk)
 
-    return once(once(F.transform(lines, lambda line: F.xxhash64(line)), rolling), first_lines)
+def remove_repeated_chunks(
+    docs: DataFrame, count_as: str = "n_chunks_removed", spare_from_percent: int | None = None
+) -> DataFrame:
+    """Delete from every ``text`` the chunks that came before.
 
+    The first occurrence stays: that of the smallest ``doc_id`` (null last, ties by a digest of the text), and within
+    a document the earliest; a chunk does not repeat one that it overlaps. Column ``count_as`` says how many chunks
+    went. Every row is returned, with an empty text if all its lines went. Null, empty and one-line texts stay as they
+    are. Rows that agree in ``doc_id`` and text are one document and get one result. An empty table gives an empty one.
 
-def _chunk_spans(lines: Column) -> Column:
-    def spans(firsts: Column) -> Column:
-        stop = lambda chunk: F.coalesce(F.get(firsts, chunk + 1), F.size(lines))
-        return F.transform(firsts, lambda first, chunk: _span(first, stop(chunk) - 1))
+    Cutting a near copy would leave a scrap that no longer resembles its original. So ahead of near-duplicate removal,
+    pass its similarity as ``spare_from_percent``: a chunk then stays if its source is that similar as a whole, both
+    in length and in five-word shingles.
+    """
+    repeats = repeated_chunks(docs)
+    if spare_from_percent is not None:
+        repeats = stored(repeats)
+        repeats = repeats.join(_near_copies(docs, repeats, spare_from_percent), ["key", "source"], "left_anti")
+    spans = F.collect_set(F.sequence("first", "last"))
+    removals = repeats.groupBy("key").agg(F.array_distinct(F.flatten(spans)).alias("gone"), F.size(spans).alias("n"))
 
-    return once(_chunk_starts(lines), spans)
+    def cleaned(found: Column) -> dict[str, Column]:
+        rest = once(F.split("text", "\n"), lambda lines: _without(lines, found["gone"]))
+        return {
+            "text": F.when(found.isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")),
+            count_as: F.coalesce(found["n"], F.lit(0)).cast("bigint"),
+        }
+
+    return look_up(docs, _document_key(), broadcast_if_small(removals), cleaned)
 
 
-def _comparable_spans(lines: Column) -> Column:
-    """Each non-blank line up to the next one, and the chunks that reach beyond such a pair."""
+def _chunk_spans(windows: Column) -> Column:
+    """Cut a document's recurring windows, in order, into the ``first`` and ``last`` lines of chunks."""
 
-    def spans(is_filled: Column) -> Column:
-        def pairs(filled: Column) -> Column:
-            steps = F.transform(filled, lambda line, i: _span(line, F.get(filled, i + 1)))
-            return F.filter(steps, lambda span: span["last"].isNotNull())
+    def continues(i: Column) -> Column:
+        before, own = F.get(windows, i - 1), F.get(windows, i)
+        return F.coalesce((before["last"] == own["first"]) & (before["count"] == own["count"]), F.lit(False))
 
-        def exceeds_a_pair(span: Column) -> Column:
-            n_filled = F.size(F.filter(_slice(is_filled, span), lambda own: own))
-            has_blank_end = ~(is_filled[span["first"]] & is_filled[span["last"]])
-            return (n_filled > 2) | ((n_filled == 2) & has_blank_end)
+    def begins_chunk(i: Column) -> Column:
+        following = F.when(continues(i + 1), F.get(windows, i + 1)["hash"])
+        return ~continues(i) | _dips(F.get(windows, i - 1)["hash"], windows[i]["hash"], following)
 
-        filled = F.filter(_positions(lines), lambda line: is_filled[line])
-        return F.concat(once(filled, pairs), F.filter(_chunk_spans(lines), exceeds_a_pair))
+    def spans(starts: Column) -> Column:
+        last = lambda chunk: windows[F.coalesce(F.get(starts, chunk + 1), F.size(windows)) - 1]["last"].alias("last")
+        return F.transform(starts, lambda start, chunk: F.struct(windows[start]["first"].alias("first"), last(chunk)))
 
-    found = once(F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != ""), spans)
-    return F.transform(found, lambda span: span.withField("passage", _passage(lines, span)))
+    return once(F.filter(_positions(windows), begins_chunk), spans)
 
 
-def _span(first: Column, last: Column) -> Column:
-    return F.struct(first.alias("first"), last.alias("last"))
+def _dips(before: Column, own: Column, following: Column) -> Column:
+    return own <= F.least(before, following)
 
 
-def _slice(values: Column, span: Column) -> Column:
-    return F.slice(values, span["first"] + 1, span["last"] - span["first"] + 1)
+def _near_copies(docs: DataFrame, repeats: DataFrame, percent: int) -> DataFrame:
+    """Those pairs of ``key`` and ``source`` in ``repeats`` that are two similar documents."""
+    lengths = F.col("length").cast("bigint"), F.col("source_length")
+    alike = repeats.where("key != source").where(100 * F.least(*lengths) >= percent * F.greatest(*lengths))
+    pairs = stored(alike.select("key", "source").distinct())
+    is_exact = F.substring_index("key", ":", -1) == F.substring_index("source", ":", -1)
+    compared = pairs.where(~is_exact).select(F.explode(F.array("key", "source")).alias("key")).distinct()
 
+    def shingles(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, SHINGLE_WORDS))))
 
-def _passage(lines: Column, span: Column) -> Column:
-    return F.array_join(_slice(lines, span), "\n")
+    texts = docs.select(_document_key().alias("key"), "text").join(broadcast_if_small(compared), "key", "left_semi")
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    sets = stored(texts.distinct().select("key", once(words, shingles).alias("own")))
+    both = pairs.where(~is_exact).join(sets, "key").join(sets.toDF("source", "other"), "source")
+    n_common, n_both = F.size(F.array_intersect("own", "other")), F.size("own") + F.size("other")
+    similar = both.where((100 + percent) * n_common.cast("bigint") >= percent * n_both.cast("bigint"))
+    return pairs.where(is_exact).union(similar.select("key", "source"))
 
 
-def _fingerprint(passage: Column) -> Column:
-    return F.xxhash64(passage)
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(line)
 
 
 def _positions(values: Column) -> Column:
