@@ -3,13 +3,14 @@
 import html
 import re
 from dataclasses import dataclass
+from itertools import batched
 
+ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 # An unclosed comment or script hides the rest of the page, as it does in a browser.
-HIDDEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z))", re.DOTALL | re.IGNORECASE
-)
-TAG = re.compile(r"<(/?[A-Za-z][A-Za-z0-9]*+|[!?])([^<>]*+)>")
-TARGET = re.compile(r"""\s(?:href|src)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"']++))""", re.IGNORECASE)
+HIDDEN = rf"!--.*?(?:-->|\Z)|(script|style|noscript|template)(?=[\s/>]){ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
+# What only begins like a tag matches too, without its end, so that nothing is scanned twice.
+MARKUP = re.compile(rf"<(?:{HIDDEN}|(/?[a-z][^\s/<>]*+|[!?])({ATTRIBUTES})(>?))", re.DOTALL | re.IGNORECASE | re.ASCII)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+(=)\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 LINKING = frozenset("a area iframe img link".split())
 INLINE = frozenset("a abbr b bdi cite code em font i kbd mark q s small span strong sub sup time u var wbr".split())
 
@@ -23,9 +24,12 @@ class Page:
 
 def read_page(markup: str) -> Page:
     """Every tag that is not inline ends a line; lines are trimmed and blank ones dropped."""
-    pieces = TAG.split(HIDDEN.sub("", markup))
-    title, links, lines = None, [], [[pieces[0]]]
-    for tag, attributes, following in zip(pieces[1::3], pieces[2::3], pieces[3::3], strict=True):
+    opening, *pieces = MARKUP.split(markup)
+    title, links, lines = None, [], [[opening]]
+    for _, tag, attributes, end, following in batched(pieces, 5):
+        if not end:
+            lines[-1].append(f"<{tag}{attributes}{following}" if tag else following)
+            continue
         tag = tag.lower()
         if tag.lstrip("/") in INLINE:
             lines[-1].append(following)
@@ -33,12 +37,19 @@ def read_page(markup: str) -> Page:
             lines.append([following])
         if tag == "title" and title is None:
             title = _plain(following)
-        elif tag in LINKING and (target := TARGET.search(attributes)):
-            links.append({"tag": tag, "url": _plain(target[target.lastindex])})
+        elif tag in LINKING and (target := _target(attributes)) is not None:
+            links.append({"tag": tag, "url": _plain(target)})
     texts = (_plain("".join(line)) for line in lines if line != [""])
     return Page(title, "\n".join(filter(None, texts)), links)
 
 
+def _target(attributes: str) -> str | None:
+    for name, is_set, *spellings in ATTRIBUTE.findall(attributes):
+        if is_set and name.lower() in ("href", "src"):
+            return "".join(spellings)
+    return None
+
+
 def _plain(text: str) -> str:
     try:
         text = html.unescape(text)

@@ -23,8 +23,13 @@ from hashmark.llm.batches import slices
 from hashmark.llm.html_text import read_page
 
 BLANK_LINE = b"\r\n\r\n"
-CHARSET = re.compile(r"""charset=["']?([\w-]+)""", re.IGNORECASE)
-# A compressed body that grows beyond this is reported as undecodable; real pages are far smaller.
+# Servers and some archivers end header lines with a bare line feed.
+HEADER_END = re.compile(rb"\r?\n\r?\n|\Z")
+CHARSET = re.compile(rb"""charset\s*+=\s*+["']?([\w-]+)""", re.IGNORECASE)
+DECLARED_CHARSET = re.compile(
+    rb"""<(?:meta\s[^<>]*?charset|\?xml\s[^<>]*?encoding)\s*+=\s*+["']?([\w-]+)""", re.IGNORECASE
+)
+# A body is held whole, so one that was packed to burst a reader's memory must be stopped. Real pages are far smaller.
 MAX_INFLATED_BYTES = 256 << 20
 DERIVED_COLUMNS = {
     "warc_type": "string",
@@ -62,7 +67,7 @@ def write_archives(records: DataFrame, folder: str) -> None:
     lines.write.text(folder, compression="gzip", lineSep=BLANK_LINE.decode())
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> DataFrame:
     """Make a ``metadata`` record of every response, and a ``conversion`` record of every textual one.
 
     The metadata is JSON with all the response's WARC and HTTP headers, its title and its links; the
@@ -70,17 +75,17 @@ def derive_records(records: DataFrame) -> DataFrame:
     own digest. Their ids follow from the response's, so a retry makes the same records. The result has
     the ``DERIVED_COLUMNS`` and the whole ``record``; other input columns are not carried over.
 
-    ``problem`` is ``truncated``, ``digest_mismatch`` or ``undecodable`` on the records of a damaged
-    response. A null or unreadable record gives one row with only the problem ``unreadable``. Records of
-    other types give nothing, an empty body gives an empty text, and a repeated response gives its records
-    again. An empty table gives an empty one.
+    ``problem`` is ``truncated``, ``digest_mismatch`` or ``undecodable`` on the records of a damaged response, and
+    ``too_large`` where a compressed body outgrows ``max_inflated_bytes``; the last two get no conversion. A null or
+    unreadable record gives one row with only the problem ``unreadable``. Records of other types give nothing, an
+    empty body gives an empty text, and a repeated response gives its records again. An empty table gives an empty one.
     """
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(DERIVED_COLUMNS.items())
         for batch in batches:
             for part in slices(batch["record"]):
-                rows = [row for record in part.to_pylist() for row in _derivatives(record or b"")]
+                rows = [row for record in part.to_pylist() for row in _derivatives(record or b"", max_inflated_bytes)]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     derived = records.select("record").mapInArrow(derive, ddl(DERIVED_COLUMNS))
@@ -102,8 +107,8 @@ def _records(archive: bytes) -> Iterator[bytes | None]:
         yield None
 
 
-def _derivatives(record: bytes) -> list[dict]:
-    header, _, block = record.partition(BLANK_LINE)
+def _derivatives(record: bytes, max_inflated_bytes: int) -> list[dict]:
+    header, block = HEADER_END.split(record, maxsplit=1)
     version, fields = _fields(header)
     named = _named(fields)
     length = _length(named)
@@ -114,7 +119,7 @@ def _derivatives(record: bytes) -> list[dict]:
 
     block = block[:length]
     is_http = block.startswith(b"HTTP/")
-    http_header, _, payload = block.partition(BLANK_LINE) if is_http else (b"", b"", block)
+    http_header, payload = HEADER_END.split(block, maxsplit=1) if is_http else (b"", block)
     status, http_fields = _fields(http_header)
     http = _named(http_fields) if is_http else named
     digests = {"block": named.get("warc-block-digest"), "payload": named.get("warc-payload-digest")}
@@ -126,10 +131,9 @@ def _derivatives(record: bytes) -> list[dict]:
         problem = "digest_mismatch"
     media_type = http.get("content-type", "text/html").lower()
     if media_type.startswith(("text/", "application/xhtml")):
-        text = _decoded(payload, http)
-        if text is None:
-            problem = problem or "undecodable"
-        elif "html" in media_type:
+        body, obstacle = _unpacked(payload, http, max_inflated_bytes)
+        problem, text = problem or obstacle, None if obstacle else _decoded(body, media_type)
+        if text is not None and "html" in media_type:
             page = read_page(text)
             text, envelope = page.text, {**envelope, "title": page.title, "links": page.links}
 
@@ -163,7 +167,7 @@ def _record(source: dict[str, str], warc_type: str, content_type: str, content:
 
 def _fields(header: bytes) -> tuple[str, Fields]:
     """A header's first line, and its fields in order, with continuation lines joined."""
-    first, *lines = header.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+    first, *lines = re.sub(r"\n[ \t]", " ", header.decode(errors="replace").replace("\r\n", "\n")).split("\n")
     parts = (line.partition(":") for line in lines)
     return first, [(name, value.strip()) for name, colon, value in parts if colon]
 
@@ -186,25 +190,30 @@ def _contradicts(digest: str | None, data: bytes) -> bool:
     return value != actual.hex() and value.rstrip("=") != base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def _decoded(payload: bytes, http: dict[str, str]) -> str | None:
-    """The body as text, after undoing chunks and compression; None if that fails."""
+def _unpacked(payload: bytes, http: dict[str, str], max_inflated_bytes: int) -> tuple[bytes, str | None]:
+    """The body after undoing chunks and compression, and the problem if that fails."""
     coding = http.get("content-encoding", "identity").lower()
     try:
         if "chunked" in http.get("transfer-encoding", "").lower():
             payload = _unchunked(payload)
         if coding in ("gzip", "x-gzip", "deflate"):
             inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-            payload = inflater.decompress(payload, MAX_INFLATED_BYTES)
+            payload = inflater.decompress(payload, max_inflated_bytes + 1)
+            if len(payload) > max_inflated_bytes:
+                return b"", "too_large"
             coding = "identity" if inflater.eof else coding
     except (ValueError, OverflowError, zlib.error):
-        return None
-    if coding not in ("identity", ""):
-        return None
-    charset = CHARSET.search(http.get("content-type", "")) or CHARSET.search(payload[:1024].decode("latin-1"))
+        return b"", "undecodable"
+    return payload, None if coding in ("identity", "") else "undecodable"
+
+
+def _decoded(body: bytes, media_type: str) -> str:
+    """The text in the charset that the header names, or else that the body declares anywhere, or else in UTF-8."""
+    charset = CHARSET.search(media_type.encode()) or DECLARED_CHARSET.search(body)
     try:
-        return payload.decode(charset[1] if charset else "utf-8", "replace")
+        return body.decode(charset[1].decode() if charset else "utf-8", "replace")
     except (LookupError, UnicodeError):
-        return payload.decode(errors="replace")
+        return body.decode(errors="replace")
 
 
 def _unchunked(payload: bytes) -> bytes:

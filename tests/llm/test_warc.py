@@ -4,12 +4,13 @@ import base64
 import gzip
 import hashlib
 import json
+from html.parser import HTMLParser
 
 import pytest
 
-from hashmark.llm.html_text import read_page
+from hashmark.llm.html_text import INLINE, LINKING, read_page
 from hashmark.llm.warc import derive_records, read_archives, write_archives
-from tests.support import frame
+from tests.support import frame, run_sql
 
 PAGE = (
     "<html><head><title>Tea &amp; cake</title><script>var p = '</p>';</script></head><body><!-- <a href=no> -->"
@@ -97,6 +98,54 @@ def test_archives_round_trip_byte_for_byte(spark, tmp_path):
     assert [row.problem for row in rows] == [None] * 8 + ["unreadable"]
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<!--", "<script>", "<a href='", "&#1", "<a  href", "</script "])
+def test_bare_line_feeds_a_late_charset_and_a_body_that_bursts_the_limit(spark):
+    late = f"<head><!--{' ' * 5000}--><meta charset=iso-8859-1></head>é".encode("latin-1")
+    block = b"HTTP/1.1 200 OK\nContent-Type: text/html\n\n<p>bare</p>"
+    header = b"WARC/1.0\nWARC-Type: response\nWARC-Record-ID: <urn:test:bare>\nContent-Length: %d\n\n" % len(block)
+    packed = lambda n: response(n, gzip.compress(b"x" * n), "Content-Encoding: gzip")
+    records = [header + block, response("late", late, "Content-Type: text/html"), packed(9), packed(10)]
+    rows = derive_records(frame(spark, [(own,) for own in records], record="binary"), max_inflated_bytes=9).collect()
+    assert [row.content for row in rows if row.warc_type == "conversion"] == ["bare", "é", "x" * 9]
+    assert [row.problem for row in rows if row.warc_type == "metadata"] == [None, None, None, "too_large"]
+
+
+class Outline(HTMLParser):
+    """The lines and links of a page by the standard library's parser."""
+
+    def __init__(self, markup):
+        super().__init__()
+        self.lines, self.links, self.hidden = [""], [], None
+        self.feed(markup)
+        self.close()
+
+    def handle_starttag(self, tag, attributes):
+        self.hidden = self.hidden or (tag if tag in ("script", "style", "noscript", "template") else None)
+        if not self.hidden:
+            self.lines += [] if tag in INLINE else [""]
+            self.links += [url for name, url in attributes if tag in LINKING and name in ("href", "src")][:1]
+
+    def handle_endtag(self, tag):
+        self.lines += [] if self.hidden or tag in INLINE else [""]
+        self.hidden = None if tag == self.hidden else self.hidden
+
+    def handle_data(self, data):
+        self.lines[-1] += "" if self.hidden else data
+
+
+def test_text_and_links_agree_with_the_standard_parser(medium_dir):
+    odd = [
+        "<style-guide>shown</style-guide><template-card>too</template-card>",
+        '<script src="x"/><p>after</p>',
+        """<a title="x > y href='/no'" href="/z">link</a> <img alt='<!--' src=i.png> 1 < 2""",
+    ]
+    for markup in [PAGE, *odd, *(html for (html,) in run_sql(medium_dir, "SELECT html FROM pages"))]:
+        page, outline = read_page(markup), Outline(markup)
+        assert page.text == "\n".join(" ".join(line.split()) for line in outline.lines if line.split())
+        assert [link["url"] for link in page.links] == outline.links
+
+
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<!--", "<script>", "<a href='", "&#1", "<a  href", "</script ", '<a " a="', "<script "]
+)
 def test_broken_markup_is_read_in_linear_time(piece):
     assert read_page(f"<p>kept</p>{piece * 100_000}>").text.startswith("kept")
