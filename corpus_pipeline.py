@@ -5,29 +5,37 @@ columns of ``docs``; the last repeats rows and numbers the copies. Empty tables
 operator's docstring says what happens to nulls, ties and repeated rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.functions.columns import column
 from hashmark.llm.decontamination import drop_contaminated
 from hashmark.llm.frames import has_word, spare_name
-from hashmark.llm.jaccard_join import drop_near_duplicates
+from hashmark.llm.jaccard_join import MIN_PERCENT, drop_near_duplicates
 from hashmark.llm.jobs import planned_mix, read_table
 from hashmark.llm.language import fit_language_models, keep_identified
 from hashmark.llm.line_chunks import remove_repeated_chunks
 from hashmark.llm.mixing import emit_copies
-from hashmark.session import stored
+from hashmark.session import stored_alone
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Learn the corpus's languages, and drop the texts that are null, letterless or in none of them."""
+    """Learn the corpus's languages, and drop the texts that are null, letterless or in none of them.
+
+    If no text has a ``lang`` to learn from, only the null and letterless ones go.
+    """
     return keep_identified(docs, fit_language_models(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut out runs of lines that came before, update ``n_chars``, and drop what this leaves without words."""
+    """Cut out chunks of lines that came before, update ``n_chars``, and drop what this leaves without words.
+
+    A copy or near copy keeps what it shares with its original, so that the next stage knows it and drops it whole.
+    """
     n_removed = spare_name()
-    cleaned = remove_repeated_chunks(docs, n_removed)
+    cleaned = remove_repeated_chunks(docs, n_removed, spare_from_percent=MIN_PERCENT)
     is_untouched = F.col(n_removed) == 0
     n_chars = F.when(is_untouched, F.col("n_chars")).otherwise(F.length("text"))
     return cleaned.where(is_untouched | has_word(F.col("text"))).withColumn("n_chars", n_chars).drop(n_removed)
@@ -62,5 +70,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
