@@ -1,9 +1,12 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from hashmark.llm import jobs
 from hashmark.llm.importance import N_BUCKETS, fit_log_ratios, labelled_target, resample
-from tests.llm.samples import by_id, documents, prose
-from tests.support import frame
+from hashmark.llm.words import Words
+from tests.llm.samples import by_id, documents, prose, words_of
+from tests.support import frame, records
 
 
 def test_unlabelled_texts_like_the_target_are_kept(spark):
@@ -37,3 +40,20 @@ def test_tied_rows_are_kept_together_and_an_empty_target_is_even(spark):
     assert not ratios.any()
     assert resample(docs, ratios, 0.25).where("kept").count() == 4
     assert resample(docs, ratios, 0).where("kept").count() == 0
+
+
+def test_the_job_has_the_ratios_and_the_top_k_of_a_plain_count(spark, small_dir):
+    def buckets(text):
+        words = words_of(text)
+        grams = pa.array([*words, *map(" ".join, zip(words, words[1:], strict=False))])
+        return (Words.of(grams).shingles(2, whole_if_short=True)[0] % N_BUCKETS).astype(int)
+
+    docs = {doc.doc_id: buckets(doc.text) for doc in records(small_dir, "documents") if words_of(doc.text)}
+    labels = {label.doc_id: label.quality for label in records(small_dir, "labels")}
+    count = lambda ids: np.bincount(np.concatenate([docs[i] for i in ids]), minlength=N_BUCKETS)
+    raw, target = count(docs) + 1, count(i for i in docs if labels.get(i) == 1)
+    ratios = np.log(0.95 * (target / target.sum()) / (raw / raw.sum()) + 0.05)
+    found = jobs.resampled_documents(spark, small_dir).dropna().orderBy("sampling_key").collect()
+    assert {row.doc_id: row.log_weight for row in found} == pytest.approx({i: ratios[b].sum() for i, b in docs.items()})
+    k = round(np.mean(list(labels.values())) * len(docs))
+    assert [row.kept for row in found] == [False] * (len(docs) - k) + [True] * k

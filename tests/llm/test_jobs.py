@@ -1,13 +1,16 @@
 """The production jobs against SQL and labels, and the pipeline on planted cases."""
 
+import math
+import zlib
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hashmark.llm import jobs, jobs_sql
-from tests.llm.samples import documents, prose
-from tests.support import assert_matches_sql, frame
+from tests.llm.samples import by_id, documents, prose, words_of
+from tests.support import assert_matches_sql, frame, records
 
 
 def test_near_duplicates_match_sql(spark, medium_dir):
@@ -30,6 +33,20 @@ def test_quality_counts_match_sql_and_good_documents_stay(spark, medium_dir):
 def test_held_out_languages_are_right(spark, medium_dir):
     found = jobs.document_languages(spark, medium_dir).join(jobs.read_table(spark, medium_dir, "documents"), "doc_id")
     assert found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
+    assert all(held == (zlib.crc32(b"%d" % doc_id) % 3 == 1) for doc_id, held in by_id(found, "held_out").items())
+
+
+def test_the_mix_takes_each_document_at_the_rate_of_its_source(spark, medium_dir):
+    docs, found = records(medium_dir, "documents"), jobs.source_mix(spark, medium_dir).collect()
+    sizes, totals = {doc.doc_id: len(words_of(doc.text)) for doc in docs}, Counter()
+    for doc in docs:
+        totals[doc.source] += sizes[doc.doc_id]
+    for row in found:
+        rate = row.target / totals[row.source]
+        assert (row.size, row.source_size) == (sizes[row.doc_id], totals[row.source]) and rate <= 2
+        assert row.taken in (row.size * math.floor(rate), row.size * math.ceil(rate))
+    assert sum({row.source: row.target for row in found}.values()) == pytest.approx(1.5 * totals.total())
+    assert sum(row.taken for row in found) == pytest.approx(1.5 * totals.total(), rel=0.05)
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
@@ -38,13 +55,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = [prose(i, 120, ("north", "south")[i % 2]) for i in range(10)]
     texts += ["12345", block, f"{prose(53, 240)}\n{block}", block]
     texts += [single_line, f"{single_line} ther", f"{prose(54, 60)} {item}"]
-    languages = ["north", "south"] * 5 + ["north"] * 7
+    lines = prose(55, 12 * 40).split("\n")
+    edited = lambda at: "\n".join([*lines[:at], f"ther {lines[at]}", *lines[at + 1 :], block])
+    texts += [edited(3), edited(17), edited(17), edited(30)]
+    languages = ["north", "south"] * 5 + ["north"] * 11
     documents(spark, texts, lang=languages).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [(1, item)], item_id="bigint", text="string").write.parquet(str(tmp_path / "benchmark.parquet"))
 
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     copies = Counter(row.doc_id for row in rows)
-    assert set(copies) == {*range(10), 11, 12, 14} and set(copies.values()) == {1, 2}
+    assert set(copies) == {*range(10), 11, 12, 14, 17} and set(copies.values()) == {1, 2}
     final = {row.doc_id: row for row in rows}
     assert all(final[i].text == texts[i] for i in (*range(10), 11, 14))
     assert final[12].n_chars == len(final[12].text) < len(texts[12]) - len(block) / 2
+    assert final[17].text == texts[17].removesuffix(f"\n{block}")
