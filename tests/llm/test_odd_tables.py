@@ -30,6 +30,7 @@ OPERATORS = {
     "decontamination": lambda docs: find_contamination(docs, benchmark(docs.sparkSession)),
     "mixing": jobs.planned_mix,
 }
+DROPPED_IDS = {"language_id": [5, 6, 7], "line_dedup": [], "near_duplicates": [1], "decontamination": [None]}
 
 
 @pytest.fixture(scope="module")
@@ -62,12 +63,14 @@ def test_native_operators_run_no_python(spark, name):
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_a_stage_keeps_the_columns_of_odd_and_empty_tables(spark, folder, name, stage):
+def test_a_stage_keeps_the_columns_and_the_right_rows_of_odd_and_empty_tables(spark, folder, name, stage):
     docs = with_clashing_columns(odd_documents(spark))
     result = stage(spark, docs, folder)
+    rows = result.collect()
     if name == "source_mix":
         assert set(result.columns) == set(docs.columns)
     else:
-        assert result.dtypes == docs.dtypes
-    assert {row["dotted.name"] for row in result.collect()} == {"extra"}
+        gone = Counter(row.doc_id for row in docs.collect()) - Counter(row.doc_id for row in rows)
+        assert (result.dtypes, gone) == (docs.dtypes, Counter(DROPPED_IDS[name]))
+    assert {row["dotted.name"] for row in rows} == {"extra"}
     assert stage(spark, docs.limit(0), folder).collect() == []
