@@ -263,10 +263,11 @@ def _with_amounts(rows: DataFrame, spec: TreeSpec) -> DataFrame:
 
     Any origin gives the same trees, but a typical label keeps the squares of large ones from swamping their spread.
     """
-    label = F.col(spec.label).cast("double")
-    origin = median_low([value for (value,) in rows.select(label).take(ORIGIN_SAMPLE)] or [0.0])
+    is_whole = rows.select(spec.label).dtypes[0][1] in ("tinyint", "smallint", "int")
+    label = F.col(spec.label).cast("bigint" if is_whole else "double")
+    origin = median_low([value for (value,) in rows.select(label).take(ORIGIN_SAMPLE)] or [0])
     offset = label - origin
-    return rows.withColumns({"n": F.lit(1), "labels": offset, "squares": offset * offset, ORIGIN: F.lit(origin)})
+    return rows.withColumns({"n": F.lit(1), "labels": offset, "squares": F.pow(offset, 2), ORIGIN: F.lit(origin)})
 
 
 def _shortlist(ranked: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -274,7 +275,8 @@ def _shortlist(ranked: DataFrame, within: Sequence[str]) -> DataFrame:
 
     If none gains anything, the lowest stands for them all.
     """
-    gain = "pow(labels_before * n_total - labels_total * n_before, 2) / n_before / (n_total - n_before)"
+    contrast = "double(labels_before) * n_total - double(labels_total) * n_before"
+    gain = f"pow({contrast}, 2) / n_before / (n_total - n_before)"
     group = f"OVER (PARTITION BY {', '.join(within)})"
     return (
         ranked.where("previous IS NOT NULL")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hashmark.football import FEATURES, LABEL, MODEL_NAME, labelled, usable_games
 from hashmark.models import training as tracked
 from hashmark.models.growing import (
+    ORIGIN,
     TREE_NO,
     Grower,
     best_splits,
@@ -104,7 +105,8 @@ def test_neighbouring_doubles_are_still_separated(spark):
 def test_gains_are_compared_exactly_at_counts_that_doubles_cannot_hold(spark):
     big = 10**17
     rows = [(0, 1.0, 0.0, big, big), (0, 2.0, 0.0, big, 0), (0, 3.0, 0.0, big + 1, big + 1)]
-    samples = frame(spark, rows, tree_no="int", a="double", b="double", n="bigint", wins="bigint")
+    samples = frame(spark, rows, tree_no="int", a="double", b="double", n="bigint", labels="bigint")
+    samples = samples.withColumns({"squares": F.col("labels").cast("double"), ORIGIN: F.lit(0)})
     assert grow_exact_tree(samples, replace(TOY, max_depth=1)).root.threshold == 2.5
 
 
