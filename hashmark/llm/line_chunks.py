@@ -7,6 +7,8 @@ border belongs to the chunks on both sides, so every chunk has two lines or more
 byte for byte, and nothing else is ever removed.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,7 +83,7 @@ def remove_repeated_chunks(
 
     Cutting a near copy would leave a scrap that no longer resembles its original. So ahead of near-duplicate removal,
     pass its similarity as ``spare_from_percent``: a chunk then stays if its source is that similar as a whole, both
-    in length and in five-word shingles.
+    in length and in lower-cased five-word shingles.
     """
     repeats = repeated_chunks(docs)
     if spare_from_percent is not None:
@@ -135,7 +137,7 @@ def _near_copies(docs: DataFrame, repeats: DataFrame, percent: int) -> DataFrame
         return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, SHINGLE_WORDS))))
 
     texts = docs.select(_document_key().alias("key"), "text").join(broadcast_if_small(compared), "key", "left_semi")
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    words = F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(WORD), F.lit(0))
     sets = stored(texts.distinct().select("key", once(words, shingles).alias("own")))
     both = pairs.where(~is_exact).join(sets, "key").join(sets.toDF("source", "other"), "source")
     n_common, n_both = F.size(F.array_intersect("own", "other")), F.size("own") + F.size("other")

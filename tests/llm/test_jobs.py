@@ -57,7 +57,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts += [single_line, f"{single_line} ther", f"{prose(54, 60)} {item}"]
     lines = prose(55, 12 * 40).split("\n")
     edited = lambda at: "\n".join([*lines[:at], f"ther {lines[at]}", *lines[at + 1 :], block])
-    texts += [edited(3), edited(17), edited(17), edited(30)]
+    texts += [edited(3), edited(17), edited(17), "\n".join([*lines[:20], *map(str.title, lines[20:]), block])]
     languages = ["north", "south"] * 5 + ["north"] * 11
     documents(spark, texts, lang=languages).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [(1, item)], item_id="bigint", text="string").write.parquet(str(tmp_path / "benchmark.parquet"))
