@@ -89,10 +89,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", *quality_rules.DISTANCES)
 
 
-def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's verdict by ``URL_RULES``, or by trees that learned what spam hosts look like."""
+def page_url_verdicts(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Each page's verdict by ``URL_RULES``, or by trees that learned from ``labelled`` (url, unwanted).
+
+    Without such a table, spam words in the pages' own hosts give the labels.
+    """
     pages = read_table(spark, folder, "pages")
-    model = url_filter.fit_url_model(url_filter.label_by_terms(pages))
+    model = url_filter.fit_url_model(url_filter.label_by_terms(pages) if labelled is None else labelled)
     return url_filter.judge_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict", "risk")
 
 

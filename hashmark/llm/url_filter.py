@@ -3,17 +3,18 @@
 Features, rules and trees are all SQL expressions, so judging a table is one scan in the JVM.
 """
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.llm.frames import derive, look_up, once
-from hashmark.session import checkpointed
+from hashmark.models.pipeline import SAVED_NODE_SCHEMA
+from hashmark.session import checkpointed, scratch_folder
+from hashmark.sources.filesystem import literal_path
 
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Words in a host name that mark gambling, adult, pharmacy and advertising sites.
@@ -104,11 +105,7 @@ def fit_url_model(
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(table)
     trainer = GBTClassifier(maxIter=n_trees, maxDepth=depth, maxBins=64, stepSize=0.3, seed=seed)
     fitted = trainer.fit(checkpointed(vectors.select("label", "features")))
-    terms = [
-        f"{weight!r}D * {_tree_sql(iter(tree.toDebugString.splitlines()[1:]))}"
-        for weight, tree in zip(fitted.treeWeights, fitted.trees, strict=True)
-    ]
-    return UrlModel(" + ".join(terms), suffixes)
+    return UrlModel(_margin_sql(labelled.sparkSession, fitted), suffixes)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, block_from: float = 0.5) -> DataFrame:
@@ -176,12 +173,18 @@ def _suffix(host: Column) -> Column:
     return F.substring_index(F.substring_index(host, ".", -1), ":", 1)
 
 
-def _tree_sql(lines: Iterator[str]) -> str:
-    """Turn MLlib's outline of a tree, which lists a test before its two branches, into SQL."""
-    line = next(lines).strip()
-    if line.startswith("Predict: "):
-        return f"({line.removeprefix('Predict: ')}D)"
-    feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    low = _tree_sql(lines)
-    next(lines)
-    return f"IF({{features}}[{feature}] <= {threshold}D, {low}, {_tree_sql(lines)})"
+def _margin_sql(spark: SparkSession, fitted: GBTClassificationModel) -> str:
+    """The weighted sum of the trees, from the nodes that MLlib saves: PySpark has no call that lists them."""
+    folder = scratch_folder(spark, "url-trees")
+    fitted.save(folder)
+    reader = spark.read.schema(f"treeID int, nodeData struct<{SAVED_NODE_SCHEMA}>")
+    nodes = {(tree, node.id): node for tree, node in reader.parquet(literal_path(f"{folder}/data")).collect()}
+
+    def branch(tree: int, node_id: int) -> str:
+        node = nodes[tree, node_id]
+        if node.leftChild < 0:
+            return f"({node.prediction!r}D)"
+        test = f"{{features}}[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]!r}D"
+        return f"IF({test}, {branch(tree, node.leftChild)}, {branch(tree, node.rightChild)})"
+
+    return " + ".join(f"{weight!r}D * {branch(tree, 0)}" for tree, weight in enumerate(fitted.treeWeights))
