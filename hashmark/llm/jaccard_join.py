@@ -7,6 +7,8 @@
 3. Tasks compare the sets of a neighbourhood in blocks of bounded size and return spanning trees.
 4. Blocks of one neighbourhood meet each other only for members that are not yet connected to its pivot,
    so a family of any size costs one comparison block per few hundred members.
+5. Where many members stay unconnected, as pages from one template do, that would be quadratic. Such neighbourhoods
+   are split again by the further shingles that linked sets must share; see ``shared_paths``.
 """
 
 from collections.abc import Iterator
@@ -23,6 +25,7 @@ from hashmark.llm.batches import list_of, per_text, slices
 from hashmark.llm.components import connected_components
 from hashmark.llm.frames import has_word, look_up, spare_name, text_key
 from hashmark.llm.partenum import shingle_sets, signatures
+from hashmark.llm.shared_paths import path_buckets, tiles, tiles_per_member
 from hashmark.llm.words import spread
 from hashmark.operators.joins import broadcast_if_small
 from hashmark.session import stored
@@ -32,6 +35,8 @@ MIN_PERCENT = 80
 CROWD = 24
 BLOCK_SHINGLES = 1 << 18
 BLOCK_SETS = 512
+# With more blocks of unconnected members than this, a neighbourhood is loose.
+MAX_OUTER_BLOCKS = 2
 MATRIX_COLUMNS = 4096
 SIGNED_TOGETHER_BYTES = 8 << 20
 
@@ -280,21 +285,44 @@ def _verified_components(neighbours: DataFrame, sets: DataFrame, percent: int) -
     if outsiders.isEmpty():
         return components
     counts = _block_counts(outsiders, "n_outer")
+    is_loose = F.col("n_outer") > MAX_OUTER_BLOCKS
+    finer = _finer_blocks(placed.join(counts.where(is_loose), "pivot"), sets, percent)
+    if finer is None:
+        across = _meetings(outsiders, split, counts)
+    else:
+        across = _meetings(outsiders, split, counts.where(~is_loose)).union(finer)
+    return connected_components(components.union(_compare(across, sets, percent)))
 
-    def meetings(side: DataFrame, outer: Column, inner: Column) -> DataFrame:
+
+def _meetings(outsiders: DataFrame, members: DataFrame, counts: DataFrame) -> DataFrame:
+    """For the pivots in ``counts``, blocks in which every outsider meets every member of its neighbourhood."""
+
+    def sent(side: DataFrame, outer: Column, inner: Column) -> DataFrame:
         rows = side.join(counts, "pivot").withColumn("outer", F.explode(outer)).withColumn("inner", F.explode(inner))
         return rows.select("key", "pivot", (F.col("outer") * F.col("n_blocks") + F.col("inner")).alias("block"))
 
-    across = meetings(outsiders, F.array(_own_block("n_outer")), _all_blocks("n_blocks")).union(
-        meetings(split, _all_blocks("n_outer"), F.array(_own_block("n_blocks")))
-    )
-    return connected_components(components.union(_compare(across.distinct(), sets, percent)))
+    visiting = sent(outsiders, F.array(_own_block("n_outer")), _all_blocks("n_blocks"))
+    return visiting.union(sent(members, _all_blocks("n_outer"), F.array(_own_block("n_blocks")))).distinct()
+
+
+def _finer_blocks(loose: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+    """Blocks that hold all links missing among the ``loose`` members, or None if their ``_meetings`` cost no more."""
+    if not (n_meeting := loose.agg(2 * F.sum("n_outer")).first()[0]):
+        return None
+    family = sets.join(loose.select("key", "root").distinct(), "key").withColumn("load", _load() / BLOCK_SHINGLES)
+    members = stored(path_buckets(stored(family), percent))
+    if (members.agg(F.sum(tiles_per_member())).first()[0] or 0) >= n_meeting:
+        return None
+    return tiles(members).toDF("key", "pivot", "block")
 
 
 def _block_counts(members: DataFrame, name: str) -> DataFrame:
     """Into how many blocks each pivot's members go, so that a block has few sets and few shingles."""
-    load = F.least(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_SETS)), F.lit(BLOCK_SHINGLES // 2))
-    return stored(members.groupBy("pivot").agg(F.ceil(F.sum(load) / BLOCK_SHINGLES).alias(name)))
+    return stored(members.groupBy("pivot").agg(F.ceil(F.sum(_load()) / BLOCK_SHINGLES).alias(name)))
+
+
+def _load() -> Column:
+    return F.least(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_SETS)), F.lit(BLOCK_SHINGLES // 2))
 
 
 def _own_block(n_blocks: str) -> Column:

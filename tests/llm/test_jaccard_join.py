@@ -21,10 +21,12 @@ def shingles_of(text):
 
 def brute_force(texts):
     sets = [shingles_of(text) for text in texts]
-    labels = list(range(len(texts)))
-    for a, first in enumerate(sets):
-        for b, second in enumerate(sets[:a]):
-            if first and labels[a] != labels[b] and 100 * len(first & second) >= 80 * len(first | second):
+    bits = {shingle: 1 << place for place, shingle in enumerate(set().union(*sets))}
+    masks, labels = [sum(map(bits.get, own)) for own in sets], list(range(len(texts)))
+    for a, first in enumerate(masks):
+        for b, second in enumerate(masks[:a]):
+            is_link = first and 100 * (first & second).bit_count() >= 80 * (first | second).bit_count()
+            if is_link and labels[a] != labels[b]:
                 low, high = sorted((labels[a], labels[b]))
                 labels = [low if label == high else label for label in labels]
     return {i: (len(own), labels[i]) for i, own in enumerate(sets)}
@@ -71,6 +73,25 @@ def test_groups_equal_brute_force_with_boilerplate_families_and_chains(spark, mo
     assert found == brute_force(texts)
 
 
+def templated(n_texts, n_values, rng):
+    """Pages of 200 words, of which twelve are filled in. Two link if at most four of those differ."""
+    word = lambda place: f"slot{place}is{rng.randrange(n_values)}" if place % 16 == 10 else f"fixed{place}"
+    return [" ".join(map(word, range(200))) for _ in range(n_texts)]
+
+
+def test_a_templated_family_is_split_again_and_keeps_every_link(spark, monkeypatch):
+    texts = templated(1500, 7, random.Random(5))
+    compared, compare = [], jaccard_join._compare
+    counting = lambda blocks, *rest: (compared.append(blocks.count()), compare(blocks, *rest))[1]
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    found = by_id(near_duplicate_groups(documents(spark, texts)), "n_shingles", "component_id")
+    assert found == brute_force(texts)
+    assert 20 < sum(doc_id != component_id for doc_id, (_, component_id) in found.items()) < 500
+    # Blocks against blocks would send every set about two hundred times.
+    assert compared[-1] < 25 * len(texts)
+
+
 def test_exactly_eighty_percent_links_and_less_does_not(spark):
     words = lambda prefix, n: " ".join(f"{prefix}{i}" for i in range(n + 4))
     texts = [words("a", 80), words("a", 100), words("b", 79), words("b", 100)]
