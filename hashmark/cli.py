@@ -60,7 +60,8 @@ def load_folder(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
 
 def load_file(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Replace one table, or some of its partitions, with the contents of one file."""
-    return ingest_file(workspace.warehouse, options.path, _file_format(options), options.table, options.partition_by)
+    target = options.table, options.partition_by, options.merge_columns
+    return ingest_file(workspace.warehouse, options.path, _file_format(options), *target)
 
 
 def compact_table(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
@@ -141,6 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
     one_file.add_argument("path")
     one_file.add_argument("--table", help="by default the file's name up to the first dot")
     one_file.add_argument("--partition-by", help="replace only the values of this column that the file holds")
+    one_file.add_argument("--merge-columns", action="store_true", help="let those partitions add or lack columns")
 
     command("compact", compact_table).add_argument("table")
     command("sql", run_sql).add_argument("query")

@@ -21,6 +21,7 @@ from hashmark.operators.joins import union_all
 from hashmark.plans.leaderboards import ranked_team_games
 from hashmark.session import local_rows, run_concurrently
 from hashmark.sources.catalog import Warehouse
+from hashmark.sources.evolution import reload_merging_columns
 from hashmark.sources.files import JSON_OBJECTS, FileFormat, conform
 from hashmark.sources.ingest import PLACEHOLDER_COLUMN, ingest_file
 from hashmark.sources.landing import plan_loads
@@ -152,6 +153,13 @@ def reload_player_seasons(warehouse: Warehouse, deliveries: Mapping[int, DataFra
     return read_or_empty(warehouse, "player_by_season", {**PLAYER_COLUMNS, LOAD_NO: "int"})
 
 
+def reload_drifting_players(warehouse: Warehouse, deliveries: Mapping[int, DataFrame]) -> DataFrame:
+    """Reload seasons of players from a feed that gains and loses columns over time, keeping every column."""
+    for number, delivery in deliveries.items():
+        reload_merging_columns(warehouse, "player_by_season", delivery.withColumn(LOAD_NO, F.lit(number)), "season")
+    return warehouse.read_stored("player_by_season")
+
+
 def load_incoming_games(warehouse: Warehouse, landing: str) -> DataFrame:
     """Load the incoming game files against the declared schema, and account for each file's lines."""
     inbox = Inbox(landing, INCOMING_FOLDER)

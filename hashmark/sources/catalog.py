@@ -13,6 +13,7 @@ from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashmark.functions.columns import column, quoted, sql_text
@@ -121,6 +122,18 @@ class Warehouse:
         rows, layout = self._in_columns_of(table, rows), self.layout(table)
         (layout.arranged(layout.checked(rows)) if layout else rows).write.insertInto(self.full_name(table))
 
+    def add_columns(self, table: str, columns: StructType) -> None:
+        """Give a partitioned table further columns, which are null in its present rows. No file is rewritten."""
+        if not (self.restore(table) and (layout := self.layout(table))):
+            raise ValueError(f"{self.full_name(table)} is not a partitioned table")
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in columns)
+        # A write without rows leaves the new definition beside the files, where a new catalog finds it.
+        no_rows = self.read(table).limit(0).select("*", *nulls)
+        self._changing.add(table)
+        self._reloads(self._location(table)).append(no_rows, save=partial(self._save, table, layout))
+        self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD COLUMNS ({columns.toNullable().toDDL()})")
+        self._changing.discard(table)
+
     def register(
         self, table: str, location: str | None = None, schema: StructType | None = None
     ) -> None:
@@ -179,13 +192,18 @@ class Warehouse:
         """The writes that replaced some partitions of the table at ``location``."""
         return AppendTable(self.spark, f"{location}.reloads")
 
+    def _writes(self, location: str | None) -> list[str]:
+        """The table's finished writes, oldest first. The last one defines its columns."""
+        return [location, *self._reloads(location).folders()] if location else []
+
     def _partition_folders(self, location: str) -> dict[str, str]:
-        writes = [location, *self._reloads(location).folders()]
+        writes = self._writes(location)
         return {name: folder for write in writes for name, folder in partition_folders(self.spark, write).items()}
 
     def _unused(self, table: str, writes: Iterable[str]) -> list[str]:
         live, unused = set(self.live_folders(table).values()), []
-        in_use = {self._location(table), *(folder.rpartition("/")[0] for folder in live)}
+        location = self._location(table)
+        in_use = {location, *self._writes(location)[-1:], *(folder.rpartition("/")[0] for folder in live)}
         for write in writes:
             unused += set(partition_folders(self.spark, write).values()) - live if write in in_use else [write]
         return sorted(unused)
@@ -216,7 +234,8 @@ class Warehouse:
 
     def _create(self, table: str, location: str, schema: StructType | None) -> None:
         name = self.full_name(table)
-        if definition := saved_definition(self.spark, location):
+        definitions = (saved_definition(self.spark, write) for write in reversed(self._writes(location)))
+        if definition := next(filter(None, definitions), None):
             schema, layout = definition
             columns, provider = schema.toNullable().toDDL(), self.file_format
             self.spark.sql(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hashmark.functions.columns import quoted
 from hashmark.session import checkpointed, local_rows, run_concurrently
 from hashmark.sources.catalog import Warehouse
+from hashmark.sources.evolution import reload_merging_columns
 from hashmark.sources.files import JSON_OBJECTS, FileFormat, Scan, prepare_scans
 from hashmark.sources.filesystem import is_within
 from hashmark.sources.json_lines import broken_lines
@@ -34,16 +35,20 @@ def ingest_file(
     file_format: FileFormat = FileFormat(),
     table: str | None = None,
     partition_by: str | None = None,
+    merge_columns: bool = False,
 ) -> DataFrame:
     """Replace a table with the contents of one file, and return it as the catalog now serves it.
 
     Unless ``table`` is given, the table takes the file's name up to the first dot. With ``partition_by``, only the
-    partitions for which the file has rows are replaced or added. If the load fails, an earlier table of that name
-    stays as it was. Lines that the ``jsonl`` format cannot take are kept in the warehouse's ``broken_lines``.
+    partitions for which the file has rows are replaced or added, and with ``merge_columns`` the file may have other
+    columns than the table. If the load fails, an earlier table of that name keeps its rows. Lines that the ``jsonl``
+    format cannot take are kept in the warehouse's ``broken_lines``.
     """
+    if merge_columns and not partition_by:
+        raise ValueError("Columns are merged only in a load of some partitions")
     table = table or path.rstrip("/").rpartition("/")[2].partition(".")[0].lower()
     (scan,) = prepare_scans(warehouse.spark, [path], file_format)
-    return _load(warehouse, table, scan, partition_by)
+    return _load(warehouse, table, scan, partition_by, merge_columns)
 
 
 def ingest_directory(
@@ -129,11 +134,18 @@ def _load_all(
     return dict(zip(scans, run_concurrently(warehouse.spark, load, scans), strict=True))
 
 
-def _load(warehouse: Warehouse, table: str, scan: Scan, partition_by: str | None = None) -> DataFrame:
+def _load(
+    warehouse: Warehouse, table: str, scan: Scan, partition_by: str | None = None, merge_columns: bool = False
+) -> DataFrame:
     rows = scan.rows()
     if not rows.columns:
         rows = rows.withColumn(PLACEHOLDER_COLUMN, F.lit(None).cast("string"))
-    loaded = warehouse.replace_partitions(table, rows, partition_by) if partition_by else warehouse.replace(table, rows)
+    if merge_columns:
+        loaded = reload_merging_columns(warehouse, table, rows, partition_by)
+    elif partition_by:
+        loaded = warehouse.replace_partitions(table, rows, partition_by)
+    else:
+        loaded = warehouse.replace(table, rows)
     if scan.file_format.name == JSON_OBJECTS:
         warehouse.broken_lines(table).replace(broken_lines(scan.file.lines()))
     return loaded
