@@ -2,7 +2,7 @@
 
 import operator
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from statistics import fmean, pstdev
 
@@ -109,10 +109,11 @@ def _hold_out(
 ) -> dict[int, Holdout]:
     """Test a tree on each part, after fitting it to the parts for which ``trains(other, part)``."""
     samples = weighted_samples(rows.withColumn(PART, part.cast("int")), spec, [PART])
-    parts = sorted(number for (number,) in samples.select(PART).distinct().collect())
+    n_values = (F.approx_count_distinct(name, rsd=0.2) for name in spec.features)
+    parts, *variety = samples.agg(F.sort_array(F.collect_set(PART)), *n_values).first()
     if len(parts) < 2:
         return {}
-    samples = _clustered(samples, spec.features)
+    samples = _clustered(samples, dict(zip(spec.features, variety, strict=True)))
     shared_out = samples.withColumn(TREE_NO, F.explode(F.lit(parts)))
     trees = grow_trees(shared_out.where(trains(F.col(PART), F.col(TREE_NO))), spec)
 
@@ -126,13 +127,12 @@ def _hold_out(
     }
 
 
-def _clustered(samples: DataFrame, features: Sequence[str]) -> DataFrame:
+def _clustered(samples: DataFrame, variety: Mapping[str, int]) -> DataFrame:
     """Spread the samples over all cores, with like ones together, before many trees read them.
 
     Each task then counts for only some of the leaves. Sorting by the features with the fewest values
     first gives the longest runs of samples that take the same way down.
     """
-    variety = samples.agg(*(F.approx_count_distinct(name, rsd=0.2).alias(name) for name in features)).first()
-    order = sorted(features, key=variety.asDict().get)
+    order = sorted(variety, key=variety.get)
     tasks = max(samples.sparkSession.sparkContext.defaultParallelism, len(samples.inputFiles()))
     return stored(samples.repartitionByRange(tasks, *order).sortWithinPartitions(*order))
