@@ -5,12 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.football import FEATURED_TEAM, PLAYER_FILE_COLUMNS, corrected_games
+from hashmark.football import FEATURED_TEAM, PLAYER_COLUMNS, PLAYER_FILE_COLUMNS, corrected_games
 from hashmark.operators.joins import bucket_join, dimension_join, pruned_to_members
 from hashmark.operators.ranking import top_rows
 from hashmark.plans.leaderboards import LIST_SIZE, best_game_first, team_games
 from hashmark.session import run_concurrently
 from hashmark.sources.catalog import Warehouse
+from hashmark.sources.deletion import delete_matching
 from hashmark.sources.layout import Layout
 from hashmark.workspace import Source, Workspace, destination, read_table
 
@@ -55,6 +56,17 @@ def leaderboard(warehouse: Warehouse, team: str = FEATURED_TEAM, size: int = LIS
     return top_rows(team_games(players, teams, team), best_game_first(), size)
 
 
+def delete_unknown_teams(warehouse: Warehouse) -> None:
+    """Take the rows whose team id is null or not listed out of the tables of ``store_by_team``.
+
+    These are the rows that every join with the teams loses, so totals with and without names then agree. The
+    partitions of listed teams keep their files.
+    """
+    teams, *facts = _stored_tables(warehouse)
+    for table, rows in zip((PLAYERS, GAMES), facts, strict=True):
+        delete_matching(warehouse, table, rows.select("team_id").distinct().join(teams, "team_id", "left_anti"))
+
+
 def team_game_log(
     spark: SparkSession, source: Source, into: Workspace | None = None, team: str = FEATURED_TEAM
 ) -> DataFrame:
@@ -73,6 +85,14 @@ def stored_team_leaderboard(
     return leaderboard(warehouse, team)
 
 
+def purge_unknown_teams(spark: SparkSession, source: Source, into: Workspace | None = None) -> DataFrame:
+    """Store players and games by team, delete those of unknown teams, and list the player rows that stay."""
+    warehouse = destination(spark, source, into).warehouse
+    store_by_team(warehouse, source)
+    delete_unknown_teams(warehouse)
+    return warehouse.read(PLAYERS).select(*PLAYER_COLUMNS)
+
+
 def _stored_tables(warehouse: Warehouse) -> list[DataFrame]:
     if not all(map(warehouse.restore, (TEAMS, PLAYERS, GAMES))):
         raise FileNotFoundError(f"The tables by team have not been stored in {warehouse.root}")

@@ -1,6 +1,6 @@
 """What the jobs of ``by_team`` return, in DuckDB SQL over the source tables."""
 
-from hashmark.football import GAME_COLUMNS, GAME_KEY
+from hashmark.football import GAME_COLUMNS, GAME_KEY, PLAYER_COLUMNS
 from hashmark.plans.leaderboards_sql import TEAM_RUSHING_LEADERBOARD
 
 _LATEST_FIRST = ", ".join(f"{name} DESC NULLS LAST" for name in ("reported_at", *GAME_COLUMNS) if name not in GAME_KEY)
@@ -17,3 +17,7 @@ LEFT JOIN games g ON p.game_id = g.game_id AND p.team_id = g.team_id
 """
 
 STORED_TEAM_LEADERBOARD = TEAM_RUSHING_LEADERBOARD
+
+PURGE_UNKNOWN_TEAMS = f"""
+SELECT {", ".join(PLAYER_COLUMNS)} FROM player WHERE team_id IN (SELECT team_id FROM team_lookup)
+"""

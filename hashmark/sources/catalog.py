@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from hashmark.functions.columns import column, quoted, sql_text
 from hashmark.functions.file_names import IDENTIFIER
-from hashmark.sources.filesystem import list_names, qualified, remove_own_folder
+from hashmark.sources.filesystem import create_marker, list_names, qualified, remove_own_folder
 from hashmark.sources.layout import Layout, partition_folders, partition_value, save_definition, saved_definition
 from hashmark.sources.tables import AppendTable, SnapshotTable
 
@@ -39,6 +39,8 @@ class Warehouse:
         self._own_writes: dict[str, set[str]] = defaultdict(set)
         # The tables whose newest files the catalog may not know yet, because a change stopped halfway.
         self._changing: set[str] = set()
+        # Per table location: how many of its reloads have been listed, and the newest folder of their partitions.
+        self._listed: dict[str, tuple[int, dict[str, str]]] = {}
 
     def create_database(self) -> None:
         """Create the database unless it exists."""
@@ -94,22 +96,31 @@ class Warehouse:
         self.register(table, location, rows.schema)
         return self.read(table)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, arrange: bool = True) -> DataFrame:
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition_by: str, arrange: bool = True, even_if_empty: Iterable[str] = ()
+    ) -> DataFrame:
         """Replace whole, or add, each partition for which there are ``rows``, and read the table back.
 
         The first load creates the table; later ones must bring its columns. The catalog switches partition by
         partition, so after a stop each is wholly old or wholly new, and a rerun finishes the load. Without
-        ``arrange``, the rows are written by the tasks that hold them.
+        ``arrange``, the rows are written by the tasks that hold them. Those of the table's ``partitions`` that
+        ``even_if_empty`` names are replaced also if no row falls in them.
         """
         if not self.restore(table):
             return self.replace(table, rows, Layout(partition_by))
         layout = self.layout(table)
         if layout is None or layout.partition_by.lower() != partition_by.lower():
             raise ValueError(f"{self.full_name(table)} is not partitioned by {partition_by}")
+
+        def save(placed: DataFrame, target: str) -> None:
+            self._save(table, layout, placed, target)
+            for name in even_if_empty:
+                # An object store has no empty folders.
+                create_marker(self.spark, f"{target}/{name}/_replaced")
+
         rows = self._in_columns_of(table, rows)
         self._changing.add(table)
-        reloads = self._reloads(self._location(table))
-        folder = reloads.append(layout.arranged(rows) if arrange else rows, save=partial(self._save, table, layout))
+        folder = self._reloads(self._location(table)).append(layout.arranged(rows) if arrange else rows, save=save)
         self._point(table, layout, partition_folders(self.spark, folder))
         self._changing.discard(table)
         return self.read(table)
@@ -197,8 +208,13 @@ class Warehouse:
         return [location, *self._reloads(location).folders()] if location else []
 
     def _partition_folders(self, location: str) -> dict[str, str]:
-        writes = self._writes(location)
-        return {name: folder for write in writes for name, folder in partition_folders(self.spark, write).items()}
+        """A finished reload never gains a partition, so each is listed once, however long a stream goes on merging."""
+        reloads = self._reloads(location).folders()
+        n_listed, reloaded = self._listed.get(location, (0, {}))
+        for write in reloads[n_listed:]:
+            reloaded = reloaded | partition_folders(self.spark, write)
+        self._listed[location] = len(reloads), reloaded
+        return partition_folders(self.spark, location) | reloaded
 
     def _unused(self, table: str, writes: Iterable[str]) -> list[str]:
         live, unused = set(self.live_folders(table).values()), []
