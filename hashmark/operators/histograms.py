@@ -7,17 +7,27 @@ infinite values are skipped, and empty bins are listed.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.functions.bins import bin_index, bin_start
 from hashmark.functions.columns import count_where
-from hashmark.functions.features import is_finite
+from hashmark.functions.features import feature_array, is_finite
 from hashmark.operators.joins import join_groups, union_all
 from hashmark.operators.statistics import value_counts
 from hashmark.session import checkpointed, local_rows
 
 SCALE = ("_low", "_high", "_bins")
+BASELINE_COLUMNS = {
+    "feature": "string",
+    "_low": "double",
+    "_high": "double",
+    "_bins": "int",
+    "bin": "int",
+    "n_baseline": "bigint",
+}
+# Added to every bin, so that an empty one has a share with a logarithm.
+PSEUDO_COUNT = 0.5
 
 
 def histogram(
@@ -75,6 +85,43 @@ def compare_with_baseline(
     return binned.select("feature", "bin", *series)
 
 
+def baseline_bins(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
+    """The baseline's side of ``compare_with_baseline`` in ``BASELINE_COLUMNS``, to keep for rows that come later.
+
+    It has ``bins`` + 2 rows per column at most, whatever the size of ``rows``.
+    """
+    counts = checkpointed(value_counts(rows, columns).where(is_finite("value")))
+    scales = _scales(counts, ["feature"], bins).where("_low < _high")
+    return _count_bins(counts, scales, ["feature"], {"n_baseline": F.lit(True)}, F.expr("sequence(-1, _bins)"))
+
+
+def count_in_bins(rows: DataFrame, baseline: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group, the ``count`` of finite values in each filled bin of ``baseline_bins``. ``rows`` may be a stream."""
+    named = F.explode(F.map_from_arrays(F.lit(list(columns)), feature_array(columns))).alias("feature", "value")
+    scales = F.broadcast(baseline.where("bin = 0").select("feature", *SCALE))
+    values = rows.select(*by, named).where(is_finite("value")).join(scales, "feature")
+    return values.groupBy(*by, "feature", bin_index(F.col("value"), *map(F.col, SCALE)).alias("bin")).count()
+
+
+def stability(counts: DataFrame, baseline: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From ``count_in_bins``, each group's and feature's ``n_values``, ``n_outside`` the baseline's span, and ``psi``.
+
+    That is the population stability index: the sum of (p - q) ln(p / q) over a bin's shares p of the group and q of
+    the baseline. By custom, below 0.1 means no change and above 0.25 a large one, given some hundreds of values.
+    """
+    group = [*by, "feature"]
+    every_bin = counts.select(*group).distinct().join(F.broadcast(baseline), "feature")
+    filled = join_groups(every_bin, counts, [*group, "bin"], "left").fillna(0, "count")
+    smoothed = (F.col(name) + PSEUDO_COUNT for name in ("count", "n_baseline"))
+    own, usual = (n / F.sum(n).over(Window.partitionBy(*group)) for n in smoothed)
+    terms = filled.withColumn("term", (own - usual) * F.log(own / usual))
+    return terms.groupBy(*group).agg(
+        F.sum("count").alias("n_values"),
+        count_where(F.expr("bin IN (-1, _bins)"), F.col("count")).alias("n_outside"),
+        F.sum("term").alias("psi"),
+    )
+
+
 def _scales(counts: DataFrame, axis: Sequence[str], bins: int | Column) -> DataFrame:
     extremes = counts.groupBy(*axis).agg(F.min("value").alias("_low"), F.max("value").alias("_high"))
     return extremes.withColumn("_bins", F.lit(bins))

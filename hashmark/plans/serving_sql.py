@@ -118,6 +118,38 @@ FROM grid g LEFT JOIN binned b ON b.feature = g.feature AND b.bin = g.bin
 GROUP BY ALL
 """
 
+DAILY_REQUEST_DRIFT = f"""
+WITH {PARSED_REQUESTS}, {GAME_VALUES},
+scale AS (
+    SELECT feature, min(v) AS low, max(v) AS high FROM game_values WHERE isfinite(v)
+    GROUP BY feature HAVING low < high
+), all_values AS (
+    SELECT NULL::DATE AS "day", feature, v FROM game_values WHERE isfinite(v)
+    UNION ALL
+    SELECT received_on, unnest({list(FEATURES)!r}), unnest(x)
+    FROM request_rows JOIN (SELECT DISTINCT request_id, received_at::DATE AS received_on FROM scoring_requests)
+    USING (request_id)
+), counts AS (
+    SELECT "day", feature, count(*) AS n,
+           CASE WHEN v < low THEN -1 WHEN v > high THEN 15
+                ELSE least(floor(15 * (v - low) / (high - low)), 14) END AS bin
+    FROM all_values JOIN scale USING (feature) GROUP BY ALL
+), grid AS (
+    SELECT DISTINCT "day", feature, unnest(range(-1, 16)) AS bin FROM counts WHERE "day" IS NOT NULL
+), shares AS (
+    SELECT g.*, coalesce(sent.n, 0) AS n,
+           (coalesce(sent.n, 0) + 0.5) / (sum(sent.n) OVER one + 8.5) AS p,
+           (coalesce(games.n, 0) + 0.5) / (sum(games.n) OVER one + 8.5) AS q
+    FROM grid g
+    LEFT JOIN counts sent ON sent.feature = g.feature AND sent.bin = g.bin AND sent."day" = g."day"
+    LEFT JOIN counts games ON games.feature = g.feature AND games.bin = g.bin AND games."day" IS NULL
+    WINDOW one AS (PARTITION BY g."day", g.feature)
+)
+SELECT "day", feature, sum(n)::BIGINT AS n_values, (sum(n) FILTER (bin IN (-1, 15)))::BIGINT AS n_outside,
+       sum((p - q) * ln(p / q)) AS psi
+FROM shares GROUP BY ALL
+"""
+
 REPLAY_REQUESTS = f"""
 WITH RECURSIVE {PARSED_REQUESTS},
 newest AS (

@@ -1,7 +1,7 @@
 """The football streams, each with its own folder in a workspace.
 
 A function processes what has arrived and returns its table; called again, it resumes where it stopped.
-With ``follow``, it keeps running instead. ``source`` supplies what does not stream: teams and models.
+With ``follow``, it keeps running instead. ``source`` supplies what does not stream: teams, games and models.
 """
 
 from pyspark.sql import DataFrame
@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from hashmark.football import FEATURES, GAME_FILE_COLUMNS, MODEL_NAME
 from hashmark.models.registry import PRODUCTION
 from hashmark.plans.ingest import player_reports
+from hashmark.plans.profiles import HISTOGRAM_BINS
 from hashmark.session import local_rows
 from hashmark.sources.lines import Inbox
+from hashmark.streaming.drift import DailyDrift
 from hashmark.streaming.ingest import FileIngest, Upsert
 from hashmark.streaming.job import FILES_PER_BATCH
 from hashmark.streaming.reports import WEEKLY_ERROR_COLUMNS, TeamAverages, TeamLeaderboards, WeeklyModelError
@@ -64,6 +66,19 @@ def request_traffic(requests: DataFrame, into: Workspace, follow: bool = False)
     return RequestTraffic(into.folder("request_traffic"), into.warehouse).run(requests, follow, into.clean_up)
 
 
+def request_drift(
+    requests: DataFrame, into: Workspace, follow: bool = False, source: Source | None = None
+) -> DataFrame:
+    """Measure per day how far each requested feature has moved from the games stored at the first start.
+
+    Until there are games to compare with, the requests wait and there are no rows.
+    """
+    job = DailyDrift(into.spark, into.folder("request_drift"), FEATURES)
+    if not job.fix_baseline(read_table(into.spark, source or into, "game_stats"), HISTOGRAM_BINS):
+        return job.result()
+    return job.run(requests, follow, into.clean_up)
+
+
 def score_requests(
     requests: DataFrame, into: Workspace, follow: bool = False, source: Source | None = None
 ) -> DataFrame:
