@@ -12,7 +12,8 @@ from hashmark.football import MODEL_NAME, TABLES
 from hashmark.models.registry import STAGES
 from hashmark.plans import by_team, ingest, leaderboards, profiles, reports, serving, streams, training, versions
 from hashmark.session import build_session, local_rows, releasing_scratch
-from hashmark.sources.files import FileFormat
+from hashmark.sources.deletion import delete_matching
+from hashmark.sources.files import FileFormat, read_file
 from hashmark.sources.filesystem import qualified
 from hashmark.sources.ingest import FORMATS_BY_EXTENSION, ingest_directory, ingest_file, ingest_tree
 from hashmark.sources.lines import Inbox
@@ -28,6 +29,7 @@ STREAMS = {
     "team_average_points": (streams.team_average_points, "game_stats"),
     "model_error": (streams.model_error, "game_stats"),
     "request_traffic": (streams.request_traffic, "scoring_requests"),
+    "request_drift": (streams.request_drift, "scoring_requests"),
     "score_requests": (streams.score_requests, "scoring_requests"),
     "serve_versions": (streams.serve_versions, "scoring_requests"),
     "serve_production": (streams.serve_production, "scoring_requests"),
@@ -73,6 +75,13 @@ def compact_table(workspace: Workspace, options: argparse.Namespace) -> DataFram
     return local_rows(workspace.spark, rows, {"partition": "string", "n_files": "bigint", "n_bytes": "bigint"})
 
 
+def delete_rows(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    """Delete the rows of a partitioned table that match a file of keys, and show what each partition lost."""
+    keys = read_file(workspace.spark, options.keys, _file_format(options))
+    n_deleted = delete_matching(workspace.warehouse, options.table, keys)
+    return local_rows(workspace.spark, sorted(n_deleted.items()), {"partition": "string", "n_deleted": "bigint"})
+
+
 def show_game_log(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """List a team's player games from the tables that the job team_game_log stored."""
     return by_team.game_log(workspace.warehouse, options.team)
@@ -144,6 +153,10 @@ def build_parser() -> argparse.ArgumentParser:
     one_file.add_argument("--partition-by", help="replace only the values of this column that the file holds")
     one_file.add_argument("--merge-columns", action="store_true", help="let those partitions add or lack columns")
 
+    deletion = command("delete", delete_rows, parents=[reading])
+    deletion.add_argument("table")
+    deletion.add_argument("keys", help="file with some of the table's columns; a row must match in all of them")
+
     command("compact", compact_table).add_argument("table")
     command("sql", run_sql).add_argument("query")
     command("games", show_game_log).add_argument("team", help="a code such as SF")
