player_season_leaders: shuffle the reports only once

Symptom: player_season_leaders wrote 135 MB and read 176 MB of shuffle for 36 MB of input.
Evidence: Picking the latest reports dealt them out by game (86 MB) and scattered each player's season, so 2.2 million partial sums (41 MB, read twice) were shuffled for 308,191 totals.
Fix: Deal the reports out by ranges of season, team, player and game, so that the task that picks the latest ones also sums them. A busy team or player still spreads over tasks, and a report repeated en masse is combined first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 410 -> 263 s, shuffle 1.52 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.54 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 503 -> 172 MB; at 6 GB of input CPU 1137 -> 822 s, shuffle 10.21 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 3.24 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 537 -> 243 MB; with hot keys, at 1 GB of input CPU 312 -> 287 s, shuffle 1.27 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.62 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 503 -> 172 MB.

@@ -1,13 +1,18 @@
-"""Grouped figures. Everything here combines rows before it shuffles them."""
+"""Grouped figures. Everything here combines a hot key's rows before it shuffles them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.columns import count_where
 from hashmark.operators.joins import dimension_join, union_all
 
+# Ranges are uneven, and a task may sort its range twice. Together that should not exceed one input partition.
+RANGES_PER_PARTITION = 3
+# Hot keys are found from this many counts, however large the table is.
+KEY_CLASSES = 1_024
+
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], newest_by: str) -> DataFrame:
     """One row per key: the one with the greatest ``newest_by``, null counting as earliest.
@@ -20,6 +25,20 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], newest_by: str) -> DataFra
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
+def in_key_ranges(rows: DataFrame, keys: Sequence[str], newest_by: str) -> DataFrame:
+    """Shuffle rows into ranges of ``keys``, in place of the shuffle that ``latest_rows`` on those keys would make.
+
+    Rows that share the first keys then lie together, ready to be summed or written, while a large group still
+    spreads over many tasks. A single key cannot be spread, so a hot one is cut down to its latest row beforehand.
+
+    Finding the hot keys and the ranges' borders takes a pass each, so ``rows`` should come straight from files.
+    """
+    n_ranges = RANGES_PER_PARTITION * max(rows.rdd.getNumPartitions(), 1)
+    is_hot = _may_be_hot(rows, keys, share=0.5 / n_ranges)
+    thinned = rows.where(~is_hot).unionByName(latest_rows(rows.where(is_hot), keys, newest_by))
+    return thinned.repartitionByRange(n_ranges, *keys)
+
+
 def measure_totals(facts: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Per key: ``n_rows``, the ``n_values`` non-null measures and their ``total``."""
     return facts.groupBy(*keys).agg(
@@ -56,3 +75,14 @@ def rows_per_key(tables: dict[str, DataFrame], key: str) -> DataFrame:
     return union_all(counts).groupBy(key).agg(
         *(count_where(F.col("_table") == name, F.col("count")).alias(name) for name in tables)
     )
+
+
+def _may_be_hot(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
+    """A test for the keys whose hash class exceeds the average one by more than ``share`` of all rows.
+
+    Usually there is none. The test is then a constant, and Spark drops whatever it guards from the plan.
+    """
+    key_class = F.pmod(F.xxhash64(*keys), F.lit(KEY_CLASSES))
+    counts = dict(rows.groupBy(key_class).count().collect())
+    limit = sum(counts.values()) * (1 / KEY_CLASSES + share)
+    return key_class.isin([number for number, n_rows in counts.items() if n_rows > limit])

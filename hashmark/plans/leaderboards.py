@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.football import FEATURED_TEAM
-from hashmark.operators.grouping import latest_rows
+from hashmark.operators.grouping import in_key_ranges, latest_rows
 from hashmark.operators.joins import dimension_join
 from hashmark.operators.ranking import (
     POSITION,
@@ -84,8 +84,10 @@ def player_season_leaders(spark: SparkSession, source: Source) -> DataFrame:
     game = ["game_id", *player_season]
     reports = read_table(spark, source, "player").dropna(subset=game)
     reports = reports.select(*game, "rushing_yards", "passing_yards", "reported_at")
+    # The task that picks a player's latest reports also sums them, so only totals are shuffled again.
+    by_player = in_key_ranges(reports, [*player_season, "game_id"], "reported_at")
     totals = (
-        latest_rows(reports, game, "reported_at")
+        latest_rows(by_player, game, "reported_at")
         .groupBy(*player_season)
         .agg(
             F.count("*").alias("n_games"),

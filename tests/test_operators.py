@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hashmark.football import FEATURES
 from hashmark.functions.features import binary_label
-from hashmark.operators.grouping import latest_rows
+from hashmark.operators.grouping import in_key_ranges, latest_rows
 from hashmark.operators.histograms import column_histogram, compare_columns
 from hashmark.operators.joins import broadcast_if_small, dimension_join, join_groups
 from hashmark.operators.ranking import contenders, rank_rows, sort_rows, top_rows
@@ -69,6 +69,25 @@ def test_the_latest_row_wins_whole_and_ties_go_to_the_greater_row(spark):
     assert_same_rows(rows_of(latest), [(1, None, 2), (2, 1.0, 0), (3, math.nan, 4)])
 
 
+@pytest.mark.parametrize(("n_rows", "n_hot"), [(0, 0), (1, 0), (300, 0), (300, 300), (0, 300)])
+def test_key_ranges_change_no_latest_row(spark, n_rows, n_hot):
+    rng, values, keys = random.Random(0), [None, -1, 0, 1, 2], ["team", "id"]
+    rows = [tuple(rng.choices(values, k=4)) for _ in range(n_rows)]
+    rows += [(team, 1, *rng.choices(values, k=2)) for team in (None, 1) for _ in range(n_hot)]
+    reports = frame(spark, 2 * rows, team="int", id="int", x="int", at="int")
+    latest = latest_rows(in_key_ranges(reports, keys, "at"), keys, "at")
+    assert latest.dtypes == reports.dtypes
+    assert_same_rows(rows_of(latest), rows_of(latest_rows(reports, keys, "at")))
+
+
+@pytest.mark.parametrize("game", ["id", "if(id % 5 = 0, 0, id)"], ids=["hot group", "hot key"])
+def test_a_fifth_of_the_rows_do_not_meet_in_one_key_range(spark, game):
+    team = "if(id % 5 = 0, 0, id % 97)"
+    reports = spark.range(24_000, numPartitions=8).selectExpr(f"{team} AS team", f"{game} AS game", "id AS at")
+    ranges = in_key_ranges(reports, ["team", "game"], "at")
+    assert max(n for _, n in ranges.groupBy(F.spark_partition_id()).count().collect()) < 2_000
+
+
 def test_top_rows_are_numbered_with_ties_by_the_later_columns(spark):
     rows = [(63, "b"), (None, "a"), (158, "z"), (63, "a"), (38, "c"), (63, "a")]
     top = top_rows(frame(spark, rows, yards="int", name="string"), [F.desc("yards"), "name"], 4)

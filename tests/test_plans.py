@@ -35,6 +35,14 @@ def test_numbering_all_rows_needs_no_window_over_them(spark, small_dir):
     assert "row_number" not in plan and "rank(" not in plan and "SortMergeJoin" not in plan
 
 
+def test_season_totals_are_summed_where_the_latest_reports_are_picked(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(leaderboards, "rank_rows", lambda totals, *_, **__: totals)
+    plan = physical_plan(leaderboards.player_season_leaders(spark, small_dir))
+    dealt_by = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"partitioning\((.*)\)", plan)]
+    assert dealt_by == [["season", "team_id", "player_id", "game_id"], ["season", "team_id", "player_id"]]
+    assert "rangepartitioning(season" in plan and len(read_columns(plan)) == 1
+
+
 def test_team_averages_are_summed_before_the_join(spark, small_dir):
     tree = physical_plan(reports.team_average_points(spark, small_dir)).partition("\n\n")[0]
     assert tree.index("Join") < tree.rindex("HashAggregate")
