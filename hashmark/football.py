@@ -1,5 +1,7 @@
 """The football tables, and the features and label that the win model takes from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +104,9 @@ def has_game_key() -> Column:
     return F.col("game_id").isNotNull() & F.col("team_id").isNotNull()
 
 
-def corrected_games(reports: DataFrame) -> DataFrame:
-    """The latest report of every team in every game, as a merge of all reports would leave it."""
-    return latest_rows(reports.where(has_game_key()), GAME_KEY, "reported_at")
+def corrected_games(reports: DataFrame, key: Sequence[str] = GAME_KEY) -> DataFrame:
+    """The latest report of every team in every game, as a merge of all reports would leave it.
+
+    ``key`` may add columns that follow from the game and the team, so that reports dealt out by them stay in place.
+    """
+    return latest_rows(reports.where(has_game_key()), key, "reported_at")

@@ -1,11 +1,13 @@
 """Players and games stored by team, so that a report on one team reads only that team's files."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.football import FEATURED_TEAM, PLAYER_COLUMNS, PLAYER_FILE_COLUMNS, corrected_games
+from hashmark.operators.grouping import in_key_ranges
 from hashmark.operators.joins import bucket_join, dimension_join, pruned_to_members
 from hashmark.operators.ranking import top_rows
 from hashmark.plans.leaderboards import LIST_SIZE, best_game_first, team_games
@@ -29,9 +31,13 @@ def store_by_team(warehouse: Warehouse, source: Source, rows_per_bucket: int = R
     teams, players, games = (read_table(warehouse.spark, source, name) for name in (TEAMS, "player", "game_stats"))
     largest = players.groupBy("team_id").count().agg(F.max("count")).first()[0] or 1
     layout = Layout("team_id", "game_id", math.ceil(largest / rows_per_bucket))
-    tables = [(TEAMS, teams, None), (PLAYERS, players, layout), (GAMES, corrected_games(games), layout)]
+    writes = [
+        partial(warehouse.replace, TEAMS, teams),
+        partial(warehouse.replace, PLAYERS, players, layout),
+        partial(_store_games, warehouse, games, layout),
+    ]
     warehouse.create_database()
-    run_concurrently(warehouse.spark, lambda table: warehouse.replace(*table), tables)
+    run_concurrently(warehouse.spark, lambda write: write(), writes)
 
 
 def game_log(warehouse: Warehouse, team: str = FEATURED_TEAM) -> DataFrame:
@@ -93,6 +99,13 @@ def purge_unknown_teams(spark: SparkSession, source: Source, into: Workspace | N
     return warehouse.read(PLAYERS).select(*PLAYER_COLUMNS)
 
 
+def _store_games(warehouse: Warehouse, reports: DataFrame, layout: Layout) -> None:
+    """Deal the reports out in the order of the table's files, so that the task that corrects a game also writes it."""
+    key = ["team_id", "_bucket", "game_id"]
+    by_file = in_key_ranges(reports.withColumn("_bucket", layout.bucket()), key, "reported_at")
+    warehouse.replace(GAMES, corrected_games(by_file, key).drop("_bucket"), layout, arrange=False)
+
+
 def _stored_tables(warehouse: Warehouse) -> list[DataFrame]:
     if not all(map(warehouse.restore, (TEAMS, PLAYERS, GAMES))):
         raise FileNotFoundError(f"The tables by team have not been stored in {warehouse.root}")

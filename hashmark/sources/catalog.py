@@ -88,10 +88,13 @@ class Warehouse:
             return {}
         return self._partition_folders(location) if saved_definition(self.spark, location) else {"": location}
 
-    def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
-        """Make ``rows`` the table's whole contents and columns, and read them back."""
+    def replace(self, table: str, rows: DataFrame, layout: Layout | None = None, arrange: bool = True) -> DataFrame:
+        """Make ``rows`` the table's whole contents and columns, and read them back.
+
+        Without ``arrange``, the rows are written by the tasks that hold them.
+        """
         self._changing.add(table)
-        placed = layout.arranged(rows) if layout else rows
+        placed = layout.arranged(rows) if layout and arrange else rows
         location = self.files(table).replace(placed, save=partial(self._save, table, layout))
         self.register(table, location, rows.schema)
         return self.read(table)

@@ -7,12 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from hashmark.football import GAME_COLUMNS, corrected_games
 from hashmark.plans import by_team
 from hashmark.plans.by_team_sql import STORED_TEAM_LEADERBOARD, TEAM_GAME_LOG
 from hashmark.session import overridden
 from hashmark.sources.ingest import ingest_file
 from hashmark.sources.layout import NULL_PARTITION, Layout
 from hashmark.workspace import read_table
+from tests.sample_tables import odd_tables, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, reopened, rows_of, write_files
 
 
@@ -122,3 +124,33 @@ def test_reports_on_one_team_read_no_other_partition_and_join_without_a_shuffle(
     best = by_team.leaderboard(later)
     assert "dynamicpruningexpression(team_id" in physical_plan(best)
     assert_matches_sql(best, odd_dir, STORED_TEAM_LEADERBOARD)
+
+
+def test_games_are_corrected_and_stored_with_one_shuffle_and_in_few_files(spark, medium_dir, warehouse, monkeypatch):
+    written = {}
+
+    def save(table, layout, rows, folder, original=warehouse._save):
+        written[table] = rows
+        original(table, layout, rows, folder)
+
+    monkeypatch.setattr(warehouse, "_save", save)
+    by_team.store_by_team(warehouse, medium_dir, rows_per_bucket=2_000)
+    assert len(re.findall(r"\(\d+\) Exchange", physical_plan(written[by_team.GAMES]))) == 1
+
+    games, layout = warehouse.read(by_team.GAMES), warehouse.layout(by_team.GAMES)
+    n_filled = games.select("team_id", layout.bucket()).distinct().count()
+    assert layout.n_buckets > 1
+    assert len(games.inputFiles()) < n_filled + written[by_team.GAMES].rdd.getNumPartitions()
+
+
+@pytest.mark.parametrize("n_copies", [0, 2_000])
+def test_the_stored_games_are_the_corrected_ones_despite_null_keys_and_repeats(spark, warehouse, tmp_path, n_copies):
+    tables = odd_tables()
+    report = next(row for row in tables["game_stats"] if None not in row[:2])
+    tables["game_stats"] += n_copies * [report, (None, *report[1:])]
+    source = write_tables(tmp_path, tables)
+    by_team.store_by_team(warehouse, source, rows_per_bucket=60)
+    games = warehouse.read(by_team.GAMES)
+    assert dict(games.dtypes) == GAME_COLUMNS
+    expected = corrected_games(read_table(spark, source, "game_stats"))
+    assert_same_rows(rows_of(games.select(*GAME_COLUMNS)), rows_of(expected))
